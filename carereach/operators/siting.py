@@ -1,0 +1,142 @@
+"""Where to put facilities: the most central spot of a group, and the spots that cover the most people.
+
+Both take points with `easting_m`, `northing_m` and a positive number of `people`.
+"""
+
+import math
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carereach.functions.arrays import run_starts, unpack_lists
+from carereach.functions.projection import PLANE
+from carereach.operators.lookup import lookup
+from carereach.runtime import checkpointed, measured, shuffle_partitions
+
+# A site is accepted once its mean distance is proven to be within this of the least possible.
+_RELATIVE_ERROR = 5e-4
+_ABSOLUTE_ERROR_M = 0.5
+_FIRST_CELLS_PER_DISTANCE = 16
+_MOST_CELLS_PER_DISTANCE = 256
+_ELLIPSE_STEPS = 300
+
+
+def _best_offsets(cells: pa.Array) -> pa.Array:
+    """For each list of weighted points, their median and a lower bound on the mean distance to any spot.
+
+    This is the ellipsoid method: the slope at an ellipse's centre rules out half of it and bounds what
+    the other half can gain. It needs no smoothness, so a median that is itself a point is no special case.
+    """
+    group, weight, *position = unpack_lists(cells)
+    points, starts = np.stack(position, axis=1), np.flatnonzero(run_starts(group))
+    weight = weight / np.add.reduceat(weight, starts)[group]
+    centre, best = np.zeros((2, len(cells), 2))
+    shape = np.eye(2) * (1 + np.maximum.reduceat(np.hypot(*position), starts))[:, None, None]
+    upper, lower = np.full(len(cells), np.inf), np.zeros(len(cells))
+    for _ in range(_ELLIPSE_STEPS):
+        away = centre[group] - points
+        distance = np.sqrt(np.einsum("ij,ij->i", away, away))
+        mean = np.add.reduceat(weight * distance, starts)
+        slope = np.add.reduceat(away * (weight / np.maximum(distance, 1e-300))[:, None], starts)
+        tilt = np.einsum("gij,gi->gj", shape, slope)
+        gain = np.hypot(*tilt.T)
+        best[mean < upper] = centre[mean < upper]
+        upper, lower = np.minimum(upper, mean), np.maximum(lower, mean - gain)
+        unsure = upper - lower > (_RELATIVE_ERROR * lower + _ABSOLUTE_ERROR_M) / 50
+        if not unsure.any():
+            break
+        direction = tilt[unsure] / gain[unsure, None]
+        step = np.einsum("gij,gj->gi", shape[unsure], direction)
+        centre[unsure] -= step / 3
+        shape[unsure] = (shape[unsure] - (1 - 3**-0.5) * step[:, :, None] * direction[:, None, :]) * 2 * 3**-0.5
+    return pa.StructArray.from_arrays([*best.T, lower], names=["dx", "dy", "floor_m"])
+
+
+def median_sites(points: DataFrame, key: str) -> DataFrame:
+    """Per key: `n_points`, `people`, the site with the least mean distance to them, and that `mean_m`.
+
+    No group is ever collected. Each pass merges the points into cells that grow with their distance from
+    the present site, so their number depends on the resolution and not on the group. Merging can only
+    lower a mean distance, so the cells give a lower bound as well as a better site. The same pass
+    measures the present site exactly, and a group is finished when the two agree. Two passes are usual.
+    """
+    points = checkpointed(points.select(key, "people", *PLANE))
+    centroid = (F.expr(f"sum(people * {axis}) / sum(people) AS site_{name}") for axis, name in zip(PLANE, "xy"))
+    sites, n_open, _ = measured(points.groupBy(key).agg(*centroid, F.expr("0D AS floor_m")))
+    solve = F.arrow_udf(_best_offsets, "dx double, dy double, floor_m double")
+    resolution, finished = _FIRST_CELLS_PER_DISTANCE, []
+    while n_open or not finished:
+        offsets = lookup(points, sites, [key], "inner", size=n_open).selectExpr(
+            *sites.columns, "people", "easting_m - site_x AS dx", "northing_m - site_y AS dy"
+        )
+        sized = offsets.selectExpr("*", f"pow(2, ceil(log2(greatest(abs(dx), abs(dy), 1)))) / {resolution} AS size")
+        cells = sized.groupBy(*sites.columns, "size", F.expr("floor(dx / size)"), F.expr("floor(dy / size)")).agg(
+            F.expr("count(*) AS n_points"),
+            F.expr("sum(people) AS people"),
+            F.expr("sum(people * sqrt(dx * dx + dy * dy)) AS person_m"),
+            F.expr("sum(people * dx) / sum(people) AS dx"),
+            F.expr("sum(people * dy) / sum(people) AS dy"),
+        )
+        groups = cells.repartition(shuffle_partitions(points.sparkSession), key).groupBy(*sites.columns)
+        solved = groups.agg(
+            F.expr("sum(n_points) AS n_points"),
+            F.expr("sum(people) AS people"),
+            F.expr("sum(person_m) / sum(people) AS mean_m"),
+            solve(F.expr("sort_array(collect_list(struct(people, dx, dy)))")).alias("move"),
+        ).withColumn("floor_m", F.greatest("floor_m", "move.floor_m"))
+        proven = f"mean_m <= floor_m * (1 + {_RELATIVE_ERROR}D) + {_ABSOLUTE_ERROR_M}D"
+        outcome = measured(solved, n_open=F.expr(f"count_if(NOT {proven})"))
+        finished.append(outcome.rows.where(proven))
+        sites = outcome.rows.where(f"NOT {proven}").selectExpr(
+            key, "site_x + move.dx AS site_x", "site_y + move.dy AS site_y", "floor_m"
+        )
+        n_open, resolution = outcome.figures["n_open"], min(2 * resolution, _MOST_CELLS_PER_DISTANCE)
+    return reduce(DataFrame.unionByName, finished).selectExpr(
+        key, "n_points", "people", "site_x AS easting_m", "site_y AS northing_m", "mean_m"
+    )
+
+
+def greedy_cover(points: DataFrame, n_sites: int, reach_m: int, spacing_m: int) -> DataFrame:
+    """Pick sites one after another, each bringing the most people not yet served within `reach_m`.
+
+    Candidates are the centres of the squares of side `spacing_m` that hold a point; ties go west, then
+    south. A pick lowers the gain only of candidates within twice the reach. So all picks are among the
+    best few thousand candidates at the start, and only this shortlist is kept up to date.
+    """
+    spark = points.sparkSession
+    spots = points.groupBy(*PLANE).agg(F.expr("count(*) AS n_points"), F.expr("sum(people) AS people"))
+    spots = checkpointed(spots)
+    steps = math.floor(reach_m / spacing_m + 0.5)
+    x, y = (f"{spacing_m} * floor({axis} / {spacing_m}) + {spacing_m // 2}" for axis in PLANE)
+
+    def in_reach(site_x: str | int, site_y: str | int) -> str:
+        dx, dy = f"(easting_m - ({site_x}))", f"(northing_m - ({site_y}))"
+        return f"{dx} * {dx} + {dy} * {dy} <= {reach_m**2}"
+
+    def gains(served: DataFrame) -> DataFrame:
+        for name, centre in (("site_x", x), ("site_y", y)):
+            around = f"sequence({centre} - {steps * spacing_m}, {centre} + {steps * spacing_m}, {spacing_m})"
+            served = served.selectExpr("*", f"explode({around}) AS {name}")
+        reached = served.where(in_reach("site_x", "site_y")).groupBy("site_x", "site_y")
+        return reached.agg(F.expr("sum(n_points) AS n_points"), F.expr("sum(people) AS people"))
+
+    candidates = spots.selectExpr(f"{x} AS site_x", f"{y} AS site_y").distinct()
+    affected_per_pick = (2 * (2 * reach_m // spacing_m) + 1) ** 2
+    ranked = gains(spots).join(candidates, ["site_x", "site_y"]).orderBy(F.desc("people"), "site_x", "site_y")
+    shortlist = {row[:2]: np.array(row[2:]) for row in ranked.limit(n_sites * affected_per_pick).collect()}
+
+    picks, unserved = [], spots
+    for pick_no in range(1, n_sites + 1):
+        site = min(shortlist, key=lambda site: (-shortlist[site][1], site), default=None)
+        if site is None or not shortlist[site].any():
+            break
+        picks.append((pick_no, *site, *shortlist[site].tolist()))
+        if pick_no < n_sites:
+            for row in gains(unserved.where(in_reach(*site))).collect():
+                if row[:2] in shortlist:
+                    shortlist[row[:2]] -= row[2:]
+            unserved = unserved.where(f"NOT ({in_reach(*site)})")
+    return spark.createDataFrame(picks, "pick_no int, easting_m bigint, northing_m bigint, n_points bigint, people bigint")
