@@ -1,52 +1,54 @@
-"""The jobs' results restated in plain DuckDB SQL, by brute force, to check the jobs against.
+"""The jobs' results restated in plain DuckDB SQL, by brute force, to check the jobs against on small data.
 
-Each statement is a file in the `sql` folder beside its job. It may select from the input tables and
-from other statements by their name, and call the functions in `_MACROS` on a column.
+Each statement is a file in the `sql` folder beside its job, and selects from the input tables and from
+other statements by their name. The files in `functions/sql` are macros with the arguments $1, $2, ...
+None of this SQL runs on Spark.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_NUMBER = r"""(CASE WHEN regexp_full_match({0}, '[ \t-\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t-\r]*')
-    AND isfinite(TRY_CAST({0} AS DOUBLE)) THEN TRY_CAST({0} AS DOUBLE) END)"""
-_TRIMMED = r"regexp_replace({0}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
-_BARE_CODE = _TRIMMED.format(r"regexp_replace({0}, '\.0$', '')")
-_MACROS = {
-    "as_number": _NUMBER,
-    "as_count": _NUMBER.format("replace({0}, ',', '')"),
-    "as_population": f"coalesce(TRY_CAST(trunc({_NUMBER}) AS INTEGER), 0)",
-    "as_code": f"lpad(nullif({_BARE_CODE}, ''), greatest(6, length({_BARE_CODE}))::INTEGER, '0')",
-    "trimmed": _TRIMMED,
-    "quintile_label": "(['Q1 (Most Underserved)', 'Q2', 'Q3', 'Q4', 'Q5 (Best Served)'])[{0}]",
-    "quintile_of": "(CASE WHEN {1} = 1 THEN 1 ELSE greatest(1, ceil(5 * ({0} - 1) / ({1} - 1))) END)::INTEGER",
-    "scaled": """coalesce((coalesce({0}, 0) - min(coalesce({0}, 0)) OVER {1})
-        / nullif(max(coalesce({0}, 0)) OVER {1} - min(coalesce({0}, 0)) OVER {1}, 0), 0)""",
-}
-
 
 @cache
+def _read(*packages: str) -> dict[str, str]:
+    files = (file for package in packages for file in sorted(Path(__file__).parent.glob(f"{package}/sql/*.sql")))
+    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
+
+
 def statements() -> dict[str, str]:
     """The text of every statement, by name."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+    return _read("plans", "streaming")
+
+
+def _expand_macros(text: str) -> str:
+    macros = _read("functions")
+
+    def expand(call: re.Match) -> str:
+        arguments = call[2].split(", ")
+        return _expand_macros(re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], macros[call[1]]))
+
+    return re.sub(rf"\b({'|'.join(macros)})\(([^()]*)\)", expand, text)
 
 
 def assemble(statement: str) -> str:
-    """One self-contained query: the statement, after all the statements that it selects from."""
-    needed: dict[str, str] = {}
-
-    def include(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if name in statements() and name not in needed:
-                include(statements()[name])
-                needed[name] = statements()[name]
-
-    include(statement)
-    parts = [f"{name} AS MATERIALIZED (\n{text})" for name, text in {**needed, "result": statement}.items()]
-    query = "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
-    call = rf"\b({'|'.join(_MACROS)})\(([^()]*)\)"
-    return re.sub(call, lambda found: _MACROS[found[1]].format(*found[2].split(", ")), query)
+    """One self-contained query: the statement after all those it selects from.
+
+    A comment `-- replace a by b` puts statement b wherever statement a is used.
+    """
+    swaps = re.findall(r"^-- replace (\w+) by (\w+)$", statement, re.MULTILINE)
+    known, needed = statements() | {old: statements()[new] for old, new in swaps}, {}
+
+    def include(name: str, text: str) -> None:
+        text = _expand_macros(text)
+        for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            if source in known and source not in needed:
+                include(source, known[source])
+        needed[name] = text
+
+    include("result", statement)
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in needed.items())
+    return f"WITH {parts}\nSELECT * FROM result"
 
 
 def plain_sql(name: str) -> str:
