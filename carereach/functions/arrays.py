@@ -4,10 +4,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def row_numbers(lists: pa.Array) -> np.ndarray:
+    """For every element of the lists, the number of the list that holds it."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def unpack_lists(lists: pa.Array) -> tuple[np.ndarray, ...]:
     """Flatten lists of structs into the row number of every element, followed by one array per field."""
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return rows, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+    return row_numbers(lists), *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
 
 
 def pack_lists(rows: np.ndarray, n_rows: int, fields: dict[str, np.ndarray | pa.Array]) -> pa.Array:

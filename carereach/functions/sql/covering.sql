@@ -10,4 +10,4 @@ JOIN (
     AND latitud BETWEEN least(y1, y2) AND greatest(y1, y2)
 GROUP BY longitud, latitud, fid
 HAVING on_ring OR count(*) FILTER (
-    (y1 > latitud) != (y2 > latitud) AND longitud < x1 + (latitud - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1)
+    (y1 > latitud) != (y2 > latitud) AND (turn(e, longitud, latitud) > 0) = (y2 > y1)) % 2 = 1)

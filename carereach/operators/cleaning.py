@@ -34,7 +34,11 @@ def _with_plain_names(layer: DataFrame) -> DataFrame:
 def tidy_districts(layer: DataFrame) -> DataFrame:
     """Drop repeated boundaries, add `ubigeo` and `district_name`, and null malformed geometries."""
     layer = _with_plain_names(layer)
-    return drop_repeats(layer, "fid").withColumns(
+    # Hashing whole geometries is slow, so they are compared only between rows with equal attributes.
+    attributes = ", ".join(["true", *(quoted(name) for name in layer.columns if name not in ("fid", "geometry"))])
+    alike = f"OVER (PARTITION BY {attributes} ORDER BY geometry RANGE CURRENT ROW)"
+    distinct = layer.selectExpr("*", f"min(fid) {alike} AS first_fid").where("fid = first_fid").drop("first_fid")
+    return distinct.withColumns(
         {
             "ubigeo": district_code(first_present(layer.columns, POLYGON_CODE_NAMES)),
             "district_name": F.expr(first_present(layer.columns, DISTRICT_NAME_NAMES)),

@@ -1,135 +1,72 @@
-"""Join points to the polygons that cover them.
-
-A shape covers a point that lies on one of its rings, or inside by the even-odd rule: a ray from the
-point to the east crosses an odd number of edges. Shapes are cut into tiles, one per grid cell, that
-answer this exactly from the few edges near the cell:
-
-* Edges near the cell are tested against the ray.
-* Edges wholly east of the cell's column form chains, and whether the ray crosses a chain an odd number
-  of times depends only on the heights of its two ends. Those are the points where edges leave the
-  column to the east, so it is enough to count the exits above the ray.
-* Exits of edges wholly north of the cell are above every ray, and are summed into the tile's `parity`.
-
-A tile in the interior thus has no edges at all, and the join is an equi-join on the cell.
-"""
+"""Join points to the polygons that cover them, as an equi-join between grid cells and tiles."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carereach.functions.geometry import bounds, explode_edges, pointing_north, side
-from carereach.operators.grid import BOX, CELL, cell_size, with_cells
+from carereach.operators.grid import CELL, with_cells
 from carereach.operators.lookup import lookup
-from carereach.runtime import checkpointed, measured, shuffle_partitions
-
-_TILE = (*CELL, "parity", "edges")
-_PATCHES_PER_SIDE = 16
+from carereach.operators.tiles import PATCHES_PER_SIDE, covers, cut_into_tiles, on_patch
+from carereach.runtime import checkpointed, measured
 
-
-def _tiles(shapes: DataFrame, key: str, finest: float) -> DataFrame:
-    attributes = [name for name in shapes.columns if name != "geometry"]
-    spread = shapes.repartition(shuffle_partitions(shapes.sparkSession), key)
-    sized = spread.select("*", *bounds()).select(*attributes, "geometry", cell_size(finest))
-    edges = pointing_north(explode_edges(sized)).selectExpr(
-        "*",
-        "floor(least(x1, x2) / cell_size) AS west",
-        "floor(greatest(x1, x2) / cell_size) AS east",
-        "floor(y1 / cell_size) AS south",
-        "floor(y2 / cell_size) AS north",
-    )
-    near = edges.selectExpr("*", "explode(sequence(west, east)) AS cell_x").selectExpr(
-        "*",
-        "explode(sequence(south, north)) AS cell_y",
-        "IF(cell_x < east, IF(x1 > x2, y1, y2), double('-inf')) AS exit_y",
-    )
-    border = near.groupBy(*attributes, *CELL).agg(
-        F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
-        F.expr("count_if(cell_x < east AND cell_y = south) AS exits"),
-    )
-    southward = f"OVER (PARTITION BY {key}, cell_x ORDER BY cell_y DESC)"
-    stacked = border.selectExpr("*", f"sum(exits) {southward} AS passed", f"lead(cell_y) {southward} AS next_y")
-    filled = stacked.selectExpr("*", "explode(sequence(cell_y, IF(passed % 2 = 1, next_y + 1, cell_y))) AS tile_y")
-    return filled.selectExpr(
-        *attributes,
-        "cell_size",
-        "cell_x",
-        "tile_y AS cell_y",
-        "int(IF(tile_y = cell_y, passed - exits, passed) % 2) AS parity",
-        "IF(tile_y = cell_y, edges, array()) AS edges",
-    )
-
-
-def _covers(lon: str, lat: str, border: bool = True) -> str:
-    """SQL that is true if a tile's shape covers a point of its cell. On a ring, the count turns null."""
-    turn = side("e", lon, lat)
-    crossings = f"""
-        aggregate(edges, parity, (n, e) -> n + IF(e.exit_y > {lat}, 1, 0) + CASE
-            WHEN {lat} < e.y1 OR {lat} > e.y2 THEN 0
-            WHEN {turn} > 0 THEN IF({lat} < e.y2, 1, 0)
-            WHEN {turn} = 0 AND {lon} >= least(e.x1, e.x2) AND {lon} <= greatest(e.x1, e.x2) THEN NULL
-            ELSE 0 END)"""
-    return f"coalesce({crossings} % 2 = 1, {border})"
+_TILE = (*CELL, "near", "inside", "parity", "edges")
 
 
 class PolygonIndex:
     """A polygon layer cut into tiles once, for any number of joins.
 
-    `shapes` has a well-formed or null `geometry`, the unique column `key` and any attributes that the
-    joins should add. `finest` is the cell size in degrees, a power of two; some ten edge lengths is a
-    good choice. It changes speed only, never results.
+    `shapes` has a well-formed or null `geometry` and the attributes that the joins should add. `finest` is
+    the cell size in degrees, a power of two; some ten edge lengths is a good choice. It changes speed only,
+    never results. The tiles are broadcast if their counted size allows, and joined by shuffle otherwise.
     """
 
-    def __init__(self, shapes: DataFrame, key: str, finest: float):
+    def __init__(self, shapes: DataFrame, finest: float):
         tiles = measured(
-            _tiles(shapes, key, finest), sizes=F.collect_set("cell_size"), edges=F.expr("sum(size(edges))")
+            cut_into_tiles(shapes, finest), sizes=F.collect_set("cell_size"), edges=F.expr("sum(size(edges))")
         )
-        self._key = key
         self._tiles = tiles.rows
         self._sizes = sorted(tiles.figures["sizes"]) or [finest]
         self._weight = tiles.size + (tiles.figures["edges"] or 0)
 
     def covered(self, points: DataFrame, lon: str = "longitud", lat: str = "latitud", border: bool = True) -> DataFrame:
         """One row per point and shape that covers it. Without `border`, points on a ring don't count."""
-        return self._join(with_cells(points, self._sizes, lon, lat), "inner", _covers(lon, lat, border)).drop(*_TILE)
+        return self._join(with_cells(points, self._sizes, lon, lat), "inner", covers(lon, lat, border)).drop(*_TILE)
 
     def locate(self, points: DataFrame, lon: str = "longitud", lat: str = "latitud") -> DataFrame:
         """Like `covered`, but a point that no shape covers stays, once, with null attributes."""
         if len(self._sizes) == 1:
-            return self._join(with_cells(points, self._sizes, lon, lat), "left", _covers(lon, lat)).drop(*_TILE)
+            return self._join(with_cells(points, self._sizes, lon, lat), "left", covers(lon, lat)).drop(*_TILE)
         points = checkpointed(points)
         return self.covered(points, lon, lat).unionByName(self.uncovered(points, lon, lat), allowMissingColumns=True)
 
     def uncovered(self, points: DataFrame, lon: str = "longitud", lat: str = "latitud") -> DataFrame:
         """The points that no shape covers."""
         for size in self._sizes:
-            points = self._join(with_cells(points, [size], lon, lat), "left_anti", _covers(lon, lat)).drop(*CELL)
+            points = self._join(with_cells(points, [size], lon, lat), "left_anti", covers(lon, lat)).drop(*CELL)
         return points
 
-    def summarise(self, points: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    def summarise(self, points: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
         """Aggregate the points of each shape that covers any. `measures` maps columns to 'sum', 'min' or 'max'.
 
         Where many shapes overlap many points, the pairs are too many to list. So points are first merged
-        by spot and then into small patches. A patch that no edge comes near counts as a whole, and only
-        the others are opened again.
+        by spot and then by patch. A patch that no edge comes near counts as a whole, as does one with a
+        single spot, and only the others are opened again.
         """
         merge = [F.expr(f"{function}({name}) AS {name}") for name, function in measures.items()]
-        patch_size = self._sizes[0] / _PATCHES_PER_SIDE
-        patch = f"struct(floor(longitud / {patch_size!r}D) AS x, floor(latitud / {patch_size!r}D) AS y) AS patch"
-        spots = checkpointed(points.groupBy("longitud", "latitud").agg(*merge).selectExpr("*", patch))
-        extent = ["min(longitud)", "max(longitud)", "min(latitud)", "max(latitud)"]
-        patches = spots.groupBy("patch").agg(*merge, *(F.expr(f"{end} AS {name}") for end, name in zip(extent, BOX)))
-
-        divided = """
-            (min_lon < max_lon OR min_lat < max_lat) AND exists(edges, e ->
-                e.y1 <= max_lat AND e.y2 >= min_lat
-                AND least(e.x1, e.x2) <= max_lon AND greatest(e.x1, e.x2) >= min_lon)"""
-        patches = with_cells(patches, self._sizes, "min_lon", "min_lat")
-        whole = self._join(patches, "inner", f"NOT ({divided}) AND {_covers('min_lon', 'min_lat')}")
-        opened = self._join(patches, "inner", divided).select(self._key, "patch", "parity", "edges")
-        single = spots.join(opened.hint("merge"), "patch").where(_covers("longitud", "latitud"))
-        found = whole.select(self._key, *measures).unionByName(single.select(self._key, *measures))
-        return found.groupBy(self._key).agg(*merge)
+        side = self._sizes[0] / PATCHES_PER_SIDE
+        patch = (f"floor(longitud / {side!r}D) AS patch_x", f"floor(latitud / {side!r}D) AS patch_y")
+        spots = checkpointed(points.groupBy("longitud", "latitud").agg(*merge).selectExpr("*", *patch))
+        corner = ("min(longitud) AS lon", "min(latitud) AS lat", "count(*) AS n_spots")
+        patches = spots.groupBy("patch_x", "patch_y").agg(*merge, *map(F.expr, corner))
+        patches = with_cells(patches, self._sizes, "lon", "lat")
+
+        divided = f"n_spots > 1 AND {on_patch('near', 'lon', 'lat')}"
+        whole = self._join(patches, "inner", f"NOT ({divided}) AND {covers('lon', 'lat')}")
+        opened = self._join(patches, "inner", divided).select(key, "patch_x", "patch_y", *_TILE)
+        single = spots.join(opened.hint("merge"), ["patch_x", "patch_y"]).where(covers("longitud", "latitud"))
+        found = whole.select(key, *measures).unionByName(single.select(key, *measures))
+        return found.groupBy(key).agg(*merge)
 
     def _join(self, by_cell: DataFrame, how: str, where: str) -> DataFrame:
         return lookup(by_cell, self._tiles, CELL, how, where, self._weight)

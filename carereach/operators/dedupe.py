@@ -1,12 +1,24 @@
-"""Deterministic removal of repeats. Both operators reduce before the shuffle, so any number of copies is safe."""
+"""Deterministic removal of repeats. All operators reduce before the shuffle, so any number of copies is safe."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carereach.functions.text import quoted
 
+FINGERPRINT = ("fingerprint_a", "fingerprint_b")
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two columns with a 128-bit hash of a row, to stand in for its long texts when looking for repeats.
+
+    Among a trillion rows, the chance that any two different ones share it is about one in 10**15. Each
+    value is hashed with its column's name, and a null leaves no trace, just like a column that is absent.
+    """
+    content = ", ".join(f"IF({quoted(name)} IS NULL, NULL, '{name}'), {quoted(name)}" for name in sorted(columns))
+    return [F.expr(f"xxhash64('{half}', {content}) AS {half}") for half in FINGERPRINT]
+
 
 def drop_repeats(rows: DataFrame, position: str) -> DataFrame:
     """Of rows that are equal in every column but `position`, keep the one with the lowest position."""

@@ -127,16 +127,16 @@ def _geometries(borders: pa.Array) -> pa.Array:
     return pa.array([_polygons(border.values) for border in borders], _ARROW_GEOMETRY)
 
 
-def dissolve(shapes: DataFrame, key: str, group: str, finest: float) -> DataFrame:
+def dissolve(shapes: DataFrame, group: str, finest: float) -> DataFrame:
     """The `geometry` and `area_deg2` of the union of each group that covers any area.
 
-    `key` identifies a shape, and `finest` is the cell size for its `PolygonIndex`. `shapes` is read twice.
+    `finest` is the cell size for the shapes' `PolygonIndex`. `shapes` is read twice.
     """
     spark = shapes.sparkSession
     edges, index = concurrently(
         spark,
         lambda: edge_boxes(shapes, group),
-        lambda: PolygonIndex(shapes.select(key, group, "geometry"), key, finest),
+        lambda: PolygonIndex(shapes.select(group, "geometry"), finest),
     )
     border = _border(_pieces(edges, group), group, index).repartition(shuffle_partitions(spark), group)
     outlines = border.groupBy(group).agg(F.expr("sort_array(collect_list(edge)) AS edges"))

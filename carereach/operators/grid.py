@@ -16,14 +16,14 @@ from carereach.runtime import measured
 CELL = ("cell_size", "cell_x", "cell_y")
 BOX = ("min_lon", "max_lon", "min_lat", "max_lat")
 MAX_SPAN = 32
-_COARSENING = 8
+COARSENING = 8
 
 
-def cell_size(finest: float) -> Column:
+def _cell_size(finest: float) -> Column:
     """The size of the cells for a row with `BOX` columns."""
     spans = [f"max_{axis} / {MAX_SPAN} - min_{axis} / {MAX_SPAN}" for axis in ("lon", "lat")]
-    steps = f"ceil((ln(greatest({', '.join(spans)}, {finest!r}D)) - ln({finest!r}D)) / ln({_COARSENING}))"
-    return F.expr(f"{finest!r}D * pow({_COARSENING}, {steps}) AS cell_size")
+    steps = f"ceil((ln(greatest({', '.join(spans)}, {finest!r}D)) - ln({finest!r}D)) / ln({COARSENING}))"
+    return F.expr(f"{finest!r}D * pow({COARSENING}, {steps}) AS cell_size")
 
 
 def _each_of(sizes: Sequence[float]) -> str:
@@ -49,7 +49,7 @@ class Boxes(NamedTuple):
         """Give each row its grid, the finest having cells of `finest` degrees."""
         spanned = "((max_lon / cell_size - min_lon / cell_size + 2) * (max_lat / cell_size - min_lat / cell_size + 2))"
         stored = measured(
-            rows.select("*", cell_size(finest)), sizes=F.collect_set("cell_size"), cells=F.expr(f"sum({spanned})")
+            rows.select("*", _cell_size(finest)), sizes=F.collect_set("cell_size"), cells=F.expr(f"sum({spanned})")
         )
         return cls(stored.rows, set(stored.figures["sizes"]) or {finest}, int(stored.figures["cells"] or 0))
 

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 HAS_FACILITY_MONTH = "codigo_unico IS NOT NULL AND month_start IS NOT NULL"
 
 
+def with_series_median(series: DataFrame, values: str, name: str) -> DataFrame:
+    """Add the exact median of an array of monthly values. On many short series this beats the `median` aggregate."""
+    middle = "(get(_sorted, int((size(_sorted) - 1) / 2)) + get(_sorted, int(size(_sorted) / 2))) / 2"
+    return series.selectExpr("*", f"sort_array({values}) AS _sorted").selectExpr(*series.columns, f"{middle} AS {name}")
+
+
 def with_month_start(activity: DataFrame) -> DataFrame:
     """Add the first day of the month that a parsed report is about; null if its year or month is invalid."""
     year = r"IF(file_year RLIKE r'\A(19|20)[0-9]{2}\z', int(file_year), NULL)"

@@ -89,7 +89,7 @@ class _BlockedSites:
         blocks = SiteGroups.of(_matrix(sites.select(*axes).sample(fraction, seed=0).toArrow().columns), per_block)
 
         def home_block(*position: pa.Array) -> pa.Array:
-            return pa.array(blocks.home(_matrix(position)))
+            return pa.array(blocks.home(_matrix(position))[0])
 
         self._sites = checkpointed(sites.withColumn("_block", F.arrow_udf(home_block, "bigint")(*axes)))
         block, *ends = self._sites.groupBy("_block").agg(*map(F.min, axes), *map(F.max, axes)).toArrow().columns
@@ -101,7 +101,7 @@ class _BlockedSites:
 
         def blocks_in_reach(*position: pa.Array) -> pa.Array:
             point, block, _ = blocks.in_reach(_matrix(position), *search)
-            return pack_lists(point, len(position[0]), {"_block": block})
+            return pack_lists(point, len(position[0]), {"_block": block[point.argsort(kind="stable")]})
 
         def search_block(visitors: pa.Table, sites: pa.Table) -> pa.Table:
             prepared = _prepare(sites if len(visitors) else sites[:0], axes, columns, search)

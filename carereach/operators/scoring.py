@@ -49,8 +49,8 @@ def over(by: Sequence[str] = (), order: str = "") -> str:
 
 
 def comparable(score: str) -> str:
-    """SQL for a score as it is compared: rounded, so that the order of summation can't break a tie."""
-    return f"round({score}, 9)"
+    """SQL for a score as it is compared: to nine decimals, so that the order of summation can't break a tie."""
+    return f"rint(({score}) * 1e9)"
 
 
 def facility_counts(facilities: DataFrame, area: str = "ubigeo") -> DataFrame:

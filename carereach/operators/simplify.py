@@ -84,13 +84,15 @@ def simplify(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     spread = shapes.select(key, "geometry").repartition(shuffle_partitions(shapes.sparkSession), key)
     rings = checkpointed(explode_rings(spread))
     thinned = rings.join(_pins(rings, ring_key), ring_key).select(
-        *ring_key, F.expr("size(ring) AS n"), F.arrow_udf(thin, f"array<{POINT_TYPE}>")("ring", "pins").alias("ring")
+        *ring_key,
+        F.expr("size(ring) AS n_before"),
+        F.arrow_udf(thin, f"array<{POINT_TYPE}>")("ring", "pins").alias("ring"),
     )
     polygons = thinned.groupBy(key, "polygon_no").agg(
-        F.expr("sum(n) AS n"), F.expr("sort_array(collect_list(struct(ring_no, ring))).ring AS rings")
+        F.expr("sum(n_before) AS n_before"), F.expr("sort_array(collect_list(struct(ring_no, ring))).ring AS rings")
     )
     rebuilt = polygons.groupBy(key).agg(
-        F.expr("int(sum(n)) AS n_before"),
+        F.expr("int(sum(n_before)) AS n_before"),
         F.expr("sort_array(collect_list(struct(polygon_no, rings))).rings AS geometry"),
     )
     return rebuilt.selectExpr(key, "n_before", "size(flatten(flatten(geometry))) AS n_after", "geometry")

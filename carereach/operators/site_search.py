@@ -2,7 +2,7 @@
 
 Coordinates are arrays with one row per axis. Sites are halved at the median until groups are small.
 The groups and their unions are numbered like a binary heap: 1 is everything, and n has the halves 2n
-and 2n + 1. A batch of points descends through their bounding boxes together.
+and 2n + 1. A point searches its home group first, and then crosses only the cuts within the radius found.
 """
 
 from typing import NamedTuple
@@ -51,9 +51,10 @@ class SiteGroups(NamedTuple):
             members = np.take_along_axis(members, keys[widest[:, None], members].argpartition(half), axis=1)
             axes[count : 2 * count], cuts[count : 2 * count] = widest, keys[widest, members[:, half]]
             members = members.reshape(2 * count, half)
-        positions = padded.take(members, axis=1)
-        low, high = _nested(positions.min(axis=2), np.minimum), _nested(positions.max(axis=2), np.maximum)
-        return cls(members, np.where(members < n_sites, positions, np.inf), axes, cuts, low, high)
+        positions = padded.take(members.T, axis=1)
+        low, high = _nested(positions.min(axis=1), np.minimum), _nested(positions.max(axis=1), np.maximum)
+        positions[:, members.T >= n_sites] = np.inf
+        return cls(members, positions, axes, cuts, low, high)
 
     def widened(self, groups: np.ndarray, low: np.ndarray, high: np.ndarray) -> "SiteGroups":
         """The same groups, with the boxes of `groups` grown to hold the given corners."""
@@ -62,30 +63,35 @@ class SiteGroups(NamedTuple):
         lows[:, groups], highs[:, groups] = np.minimum(lows[:, groups], low), np.maximum(highs[:, groups], high)
         return self._replace(low=_nested(lows, np.minimum), high=_nested(highs, np.maximum))
 
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The group on whose side of every cut each point lies."""
-        keys, each = _split_keys(points), np.arange(points.shape[1])
-        node = np.ones(len(each), dtype=int)
+    def home(self, points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Each point's group, and for every cut on the way there the other half and the distance to the cut."""
+        keys, n_points = _split_keys(points).ravel(), points.shape[1]
+        each, node, passed = np.arange(n_points), np.ones(n_points, dtype=int), []
         for _ in range(len(self.members).bit_length() - 1):
-            node = 2 * node + (keys[self.axes[node], each] >= self.cuts[node])
-        return node - len(self.members)
+            offset = keys[self.axes[node] * n_points + each] - self.cuts[node]
+            node = 2 * node + (np.where(offset.real == 0, offset.imag, offset.real) >= 0)
+            passed.append((node ^ 1, np.abs(offset.real)))
+        return node - len(self.members), passed
 
     def in_reach(self, points: np.ndarray, k: int, slack: float, limit: float) -> tuple[np.ndarray, ...]:
         """Pair each point with the groups that can hold a site it needs: (point, group, search radius)."""
-        point = np.arange(points.shape[1])
-        node, bound = np.ones(len(point), dtype=int), np.full(len(point), np.inf)
-        if k <= self.members.shape[1]:
-            bound = np.partition(self._distances(points, self.home(points)), k - 1)[:, k - 1].copy()
-        for _ in range(len(self.members).bit_length() - 1):
-            point, node = point.repeat(2), (2 * node).repeat(2)
-            node[1::2] += 1
+        home, passed = self.home(points)
+        distances = self._distances(points, home)
+        bound = distances.min(axis=0) if k == 1 else np.sort(distances, axis=0)[k - 1 :].min(axis=0, initial=np.inf)
+        radius = np.minimum(bound + slack, limit)
+        point, node = home[:0], home[:0]
+        for other_half, to_cut in passed:
+            crossing = np.flatnonzero(to_cut <= radius)
+            point = np.concatenate([point, point, crossing])
+            node = np.concatenate([2 * node, 2 * node + 1, other_half[crossing]])
             here = points.take(point, axis=1)
             before, beyond = self.low.take(node, axis=1) - here, here - self.high.take(node, axis=1)
             # Every box holds k sites, so its farthest corner bounds the search as well.
-            np.minimum.at(bound, point, _length(np.minimum(before, beyond)))
-            near = _length(np.maximum(before, beyond).clip(min=0)) <= np.minimum(bound + slack, limit)[point]
+            np.minimum.at(radius, point, _length(np.minimum(before, beyond)) + slack)
+            near = np.flatnonzero(_length(np.maximum(np.maximum(before, beyond), 0)) <= radius[point])
             point, node = point[near], node[near]
-        return point, node - len(self.members), np.minimum(bound + slack, limit)[point]
+        point = np.concatenate([np.arange(len(home)), point])
+        return point, np.concatenate([home, node - len(self.members)]), radius[point]
 
     def nearest(self, points: np.ndarray, k: int, slack: float, limit: float) -> tuple[np.ndarray, ...]:
         """(point, site, distance), sorted by point, distance and site.
@@ -94,8 +100,8 @@ class SiteGroups(NamedTuple):
         """
         point, group, radius = self.in_reach(points, k, slack, limit)
         distances = self._distances(points.take(point, axis=1), group)
-        pair, slot = np.nonzero((distances <= radius[:, None]) & (distances < np.inf))
-        point, site, distance = point[pair], self.members[group[pair], slot], distances[pair, slot]
+        slot, pair = np.divmod(np.flatnonzero(distances <= np.nan_to_num(radius)), len(point))
+        point, site, distance = point[pair], self.members[group[pair], slot], distances[slot, pair]
         order = np.lexsort((site, distance, point))
         point, site, distance = point[order], site[order], distance[order]
         past_kth = (place_in_run(point) - (k - 1)).clip(min=0)
@@ -103,8 +109,15 @@ class SiteGroups(NamedTuple):
         return point[wanted], site[wanted], distance[wanted]
 
     def _distances(self, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return _length(self.positions.take(groups, axis=1) - points[:, :, None])
+        """From each point, a column, to the members of its group."""
+        offsets = self.positions.take(groups, axis=2)
+        offsets -= points[:, None]
+        return _length(offsets)
 
 
 def _length(offsets: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(offset * offset for offset in offsets))
+    """The length of vectors. To spare memory traffic, `offsets` is overwritten."""
+    total, *others = np.square(offsets, out=offsets)
+    for other in others:
+        total += other
+    return np.sqrt(total, out=total)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import CODE_WIDTH, PROVINCE_WIDTH, area_levels, district_code, is_digits
+from carereach.jobs import job
 from carereach.operators.lookup import lookup
-from carereach.operators.monthly import facility_months, monthly_visits
+from carereach.operators.monthly import facility_months, monthly_visits, with_series_median
 from carereach.operators.scoring import visit_totals
 from carereach.plans import inputs
 from carereach.runtime import checkpointed, measured
@@ -24,11 +25,13 @@ _PATIENT_GROUPS = {
 }
 
 
+@job
 def facility_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each facility's monthly series of visits and patients. Late reports count for their own month."""
     return facility_months(inputs.activity(spark, data_dir))
 
 
+@job
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of months that a facility left out, and estimate their visits from the months on either side."""
     series = "OVER (PARTITION BY codigo_unico ORDER BY month_start)"
@@ -42,6 +45,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.where("n_months > 0").selectExpr("*", "n_months * usual AS estimated_visits").drop("usual")
 
 
+@job
 def activity_outliers(spark: SparkSession, data_dir: str, n_deviations: float = 5, least_months: int = 12) -> DataFrame:
     """Flag monthly totals more than `n_deviations` median absolute deviations from the facility's median.
 
@@ -49,18 +53,14 @@ def activity_outliers(spark: SparkSession, data_dir: str, n_deviations: float =
     """
     months = monthly_visits(inputs.activity(spark, data_dir)).where("visits IS NOT NULL")
     series = months.groupBy("codigo_unico").agg(F.expr("collect_list(struct(month_start, visits)) AS months"))
-
-    def with_median(rows: DataFrame, values: str, name: str) -> DataFrame:
-        middle = "(sorted[(size(sorted) - 1) DIV 2] + sorted[size(sorted) DIV 2]) / 2"
-        return rows.selectExpr("*", f"sort_array({values}) AS sorted").selectExpr(*rows.columns, f"{middle} AS {name}")
-
-    usual = with_median(series.where(f"size(months) >= {least_months}"), "months.visits", "median_visits")
-    usual = with_median(usual, "transform(months.visits, visits -> abs(visits - median_visits))", "mad")
+    usual = with_series_median(series.where(f"size(months) >= {least_months}"), "months.visits", "median_visits")
+    usual = with_series_median(usual, "transform(months.visits, visits -> abs(visits - median_visits))", "mad")
     compared = usual.selectExpr("codigo_unico", "inline(months)", "median_visits", "mad")
     outliers = compared.where(f"abs(visits - median_visits) > {n_deviations} * nullif(mad, 0)")
     return outliers.selectExpr("*", "(visits - median_visits) / mad AS deviation")
 
 
+@job
 def district_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each district's visits over an unbroken calendar, with a trailing yearly total and yearly change."""
     by_district = facility_monthly_activity(spark, data_dir).groupBy("ubigeo", "month_start")
@@ -82,6 +82,7 @@ def district_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total visits per year for districts, provinces, regions and the country, split by sex and age."""
     splits = [F.expr(f"sum(IF({test}, visits, NULL)) AS {name}") for name, test in _PATIENT_GROUPS.items()]
@@ -92,6 +93,7 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.agg(F.expr("count(DISTINCT codigo_unico) AS n_facilities"), *totals)
 
 
+@job
 def approx_reporting_facilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many facilities report, per area and year, from stored HyperLogLog sketches.
 
@@ -117,6 +119,7 @@ def replace_years(clean: DataFrame, folder: str, load_no: int) -> None:
     writer.partitionBy("year").parquet(folder)
 
 
+@job
 def activity_year_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2025-01-01T00:00:00Z"
 ) -> DataFrame:

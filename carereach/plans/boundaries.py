@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import PROVINCE_WIDTH
+from carereach.jobs import job
 from carereach.operators import topology
 from carereach.operators.components import with_groups
 from carereach.operators.dissolve import dissolve
@@ -21,6 +22,7 @@ def _spread_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.repartition(shuffle_partitions(spark), "fid")
 
 
+@job
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each district for a repeated code, crossing edges and intruding neighbours, and measure it."""
     districts = checkpointed(_spread_districts(spark, data_dir))
@@ -46,22 +48,25 @@ def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which districts border each other, even at a single corner, and how much outline they share."""
     return topology.neighbours(_spread_districts(spark, data_dir), "fid")
 
 
+@job
 def dissolve_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the districts into province outlines. Inner borders go, overlaps count once, islands and lakes stay."""
     districts = checkpointed(_spread_districts(spark, data_dir)).dropna()
     districts = districts.selectExpr("fid", f"left(ubigeo, {PROVINCE_WIDTH}) AS province", "geometry")
-    outlines = dissolve(districts, "fid", "province", inputs.DISTRICT_CELL_DEGREES)
+    outlines = dissolve(districts, "province", inputs.DISTRICT_CELL_DEGREES)
     provinces = districts.groupBy("province").agg(F.expr("count(*) AS n_districts")).join(outlines, "province", "left")
     return provinces.selectExpr(
         "province", "n_districts", "coalesce(area_deg2, 0) AS area_deg2", "coalesce(geometry, array()) AS geometry"
     )
 
 
+@job
 def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance_degrees: float = 0.005) -> DataFrame:
     """Thin the district outlines for web maps within a stated error, without opening gaps between neighbours."""
     return simplify(inputs.districts(spark, data_dir), "fid", tolerance_degrees)
@@ -75,6 +80,7 @@ def _metrics_and_borders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     )
 
 
+@job
 def score_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where well and badly served districts cluster, and which differ from their neighbours (local Moran's I)."""
     metrics, borders = _metrics_and_borders(spark, data_dir)
@@ -100,6 +106,7 @@ def score_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def underserved_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group bordering districts of the bottom quintile into contiguous areas, for planning investment."""
     metrics, borders = _metrics_and_borders(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carereach.functions.geometry import part_counts
 from carereach.functions.text import count_value, quoted
+from carereach.jobs import job
 from carereach.operators import profile
 from carereach.operators.cleaning import (
     VISITS_COLUMN,
@@ -69,6 +70,7 @@ def store_activity(raw: DataFrame, outputs: Outputs, volume: str = VISITS_COLUMN
     return clean
 
 
+@job
 def clean_districts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated boundaries, build each district's code and name, and store the layer.
 
@@ -78,18 +80,21 @@ def clean_districts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return clean.select("fid", "ubigeo", "district_name", *part_counts())
 
 
+@job
 def clean_settlements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated settlements, take positions from the geometry, make population whole, and store the layer."""
     clean = store_settlements(read_table(spark, data_dir, "settlements"), Outputs(spark, output_dir))
     return clean.select("objectid", "nom_poblad", "longitud", "latitud", "poblacion")
 
 
+@job
 def clean_facilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated register rows and those without a position in the country, mend codes, and store the rest."""
     clean = store_facilities(read_table(spark, data_dir, "facilities"), Outputs(spark, output_dir))
     return clean.select("row_no", "codigo_unico", "nombre", "categoria", "ubigeo", "longitud", "latitud")
 
 
+@job
 def clean_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated reports, mend codes, read counts as numbers, and store the table."""
     clean = store_activity(read_table(spark, data_dir, "emergency_activity"), Outputs(spark, output_dir))

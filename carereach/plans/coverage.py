@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carereach.functions.projection import to_utm, web_tile
 from carereach.functions.text import area_levels
+from carereach.jobs import job
 from carereach.operators.disc_sums import SQUARE, with_disc_sums
 from carereach.operators.lookup import lookup
 from carereach.operators.ranking import quintile_class, quintile_label, with_global_rank
@@ -21,6 +22,7 @@ PERCENTS = (50, 90, 99)
 _QUANTILE_ACCURACY = 1000
 
 
+@job
 def beyond_threshold(spark: SparkSession, data_dir: str, threshold_km: float = REMOTE_KM) -> DataFrame:
     """Count per district the settlements and people that are more than `threshold_km` from any facility."""
     located = located_settlements(spark, data_dir).dropna(subset=["ubigeo", "dist_nearest_km"])
@@ -34,6 +36,7 @@ def beyond_threshold(spark: SparkSession, data_dir: str, threshold_km: float = R
     )
 
 
+@job
 def population_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each region and the country what share of people lives within each whole kilometre of a facility."""
     inhabited = located_settlements(spark, data_dir).where("people > 0 AND dist_nearest_km IS NOT NULL")
@@ -46,6 +49,7 @@ def population_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail distances of every district, region and the country, from mergeable sketches."""
     located = located_settlements(spark, data_dir).dropna(subset=["ubigeo", "dist_nearest_km"])
@@ -56,6 +60,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("level", "area", "percent", "n_rows", "dist_km")
 
 
+@job
 def settlement_distance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all settlements by their distance to the metre, farthest first, and class them into exact quintiles."""
     distances = measured(settlement_distances(spark, data_dir).select("objectid", "dist_km").dropna())
@@ -65,6 +70,7 @@ def settlement_distance_quintiles(spark: SparkSession, data_dir: str) -> DataFra
     return ranked.selectExpr("objectid", "dist_km", "remote_rank", f"{label} AS quintile")
 
 
+@job
 def access_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum settlements and their distances into web map tiles, so that a map can show them all.
 
@@ -88,6 +94,7 @@ def access_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def floating_catchment_access(spark: SparkSession, data_dir: str, reach_km: int = REMOTE_KM) -> DataFrame:
     """Rate each settlement by facilities per 10,000 people, sharing every facility among all within its reach.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.projection import PLANE, SPHERE, great_circle_km, to_unit_sphere, to_utm
+from carereach.jobs import job
 from carereach.operators.lookup import lookup
 from carereach.operators.nearest import SiteIndex
 from carereach.operators.register import CARE_LEVELS, care_level
@@ -26,11 +27,13 @@ def settlement_distances(spark: SparkSession, data_dir: str, *columns: str) -> D
     return index.with_nearest(_points(spark, data_dir, "people", *columns)).selectExpr("*", *_FOUND).drop("nearest")
 
 
+@job
 def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each settlement's nearest facility, however far. Among equally near ones the first listed wins."""
     return settlement_distances(spark, data_dir).drop(*PLANE)
 
 
+@job
 def nearest_three_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each settlement's three nearest facilities, to show what it can fall back on."""
     index = inputs.facility_index(inputs.facilities(spark, data_dir), "row_no", k=3)
@@ -40,6 +43,7 @@ def nearest_three_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.selectExpr("objectid", "place + 1 AS choice", *_FOUND)
 
 
+@job
 def nearest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each settlement's nearest facility of every level of care; null where a level has none."""
     facilities = to_utm(inputs.facilities(spark, data_dir)).selectExpr("row_no", *PLANE, f"{care_level()} AS level")
@@ -49,6 +53,7 @@ def nearest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.with_nearest(needs).selectExpr("objectid", name, *_FOUND)
 
 
+@job
 def nearest_reporting_facility(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Find the nearest facility that really gave emergency care in the year, and the detour that this means."""
     facilities = inputs.facilities(spark, data_dir)
@@ -63,6 +68,7 @@ def nearest_reporting_facility(spark: SparkSession, data_dir: str, year: str = S
     return both.selectExpr("objectid", *_FOUND, "(nearest.distance - any_facility.distance) / 1000 AS extra_km")
 
 
+@job
 def nearest_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the distance to the nearest facility on the sphere, free of map distortion, beside the planar one."""
     facilities = inputs.facilities(spark, data_dir)
@@ -79,6 +85,7 @@ def nearest_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a facility that is at most 100 metres farther than each settlement's nearest.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import first_present
+from carereach.jobs import job
 from carereach.operators import profile, scoring
 from carereach.plans import cleaning, reporting, scores
 from carereach.plans.ingest import report_files
@@ -30,6 +31,7 @@ def _as_register(delivery: Delivery) -> DataFrame:
     return delivery.rows.withColumns({**needed, "row_no": position}).drop("file_name", "line_no")
 
 
+@job
 def access_score_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = scoring.SCORED_YEAR
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def activity(spark: SparkSession, data_dir: str, year: str | None = None) -> Dat
 def district_index(clean_districts: DataFrame) -> PolygonIndex:
     """An index that gives points the `fid` and `polygon_ubigeo` of the districts that cover them."""
     shapes = clean_districts.selectExpr("fid", "ubigeo AS polygon_ubigeo", "geometry")
-    return PolygonIndex(shapes, "fid", DISTRICT_CELL_DEGREES)
+    return PolygonIndex(shapes, DISTRICT_CELL_DEGREES)
 
 
 def facility_index(clean_facilities: DataFrame, *columns: str, k: int = 1) -> SiteIndex:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.projection import PLANE, to_utm
+from carereach.jobs import job
 from carereach.operators.topology import with_nearest_border
 from carereach.plans import inputs
 from carereach.runtime import checkpointed, concurrently, measured, shuffle_partitions
@@ -66,6 +67,7 @@ def store_layers(
     )
 
 
+@job
 def geo_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign settlements and facilities to districts, measure distances, and store both located layers."""
     clean = (load(spark, data_dir) for load in (inputs.districts, inputs.settlements, inputs.facilities))
@@ -73,11 +75,13 @@ def geo_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return settlements.select("objectid", "fid", "ubigeo", "dist_nearest_km")
 
 
+@job
 def project_utm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project settlements to the metric plane in which distances are measured, UTM zone 18 south."""
     return inputs.usable_settlements(spark, data_dir).select("objectid", *PLANE)
 
 
+@job
 def facility_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each facility with the districts that cover it, showing its own code beside the polygon's."""
     facilities = inputs.facilities(spark, data_dir).select("row_no", "ubigeo", "longitud", "latitud")
@@ -85,6 +89,7 @@ def facility_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("row_no", "fid", "ubigeo", "polygon_ubigeo")
 
 
+@job
 def snap_unmatched_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest district with a code for settlements that lie in none, such as offshore or in a lake."""
     districts = inputs.districts(spark, data_dir).select("fid", "ubigeo", "geometry")

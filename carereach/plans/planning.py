@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.projection import PLANE
+from carereach.jobs import job
 from carereach.operators.components import with_groups
 from carereach.operators.proximity import proximity_graph
 from carereach.operators.siting import greedy_cover, median_sites
@@ -20,6 +21,7 @@ def _remote_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return remote.select("objectid", "people", *PLANE)
 
 
+@job
 def facility_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each facility's catchment: those for whom it is nearest, and how many of them live outside its district."""
     locator = Locator.load(spark, data_dir, "row_no", "ubigeo")
@@ -38,6 +40,7 @@ def facility_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.join(catchments, "row_no", "left").fillna(0, ["n_settlements", "people", "outside_people"])
 
 
+@job
 def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which facilities are critical: how much farther people would have to go if each one alone closed."""
     index = inputs.facility_index(inputs.facilities(spark, data_dir), "row_no", k=2)
@@ -56,6 +59,7 @@ def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def remote_settlement_clusters(spark: SparkSession, data_dir: str, link_km: float = 5) -> DataFrame:
     """Group remote settlements into clusters that steps of at most `link_km` connect, across district borders."""
     settlements, links = proximity_graph(_remote_settlements(spark, data_dir), "objectid", link_km * 1000)
@@ -64,6 +68,7 @@ def remote_settlement_clusters(spark: SparkSession, data_dir: str, link_km: floa
     return clustered.drop("people", "node")
 
 
+@job
 def new_facility_sites(spark: SparkSession, data_dir: str, n_sites: int = 10) -> DataFrame:
     """Choose sites for new facilities one after another, each bringing the most remote people within reach."""
     unserved = _remote_settlements(spark, data_dir).where("people > 0")
@@ -71,6 +76,7 @@ def new_facility_sites(spark: SparkSession, data_dir: str, n_sites: int = 10) ->
     return picks.withColumnRenamed("n_points", "n_settlements")
 
 
+@job
 def district_median_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each district the spot where one facility would be nearest to its people on average."""
     inhabited = inputs.usable_settlements(spark, data_dir).where("people > 0")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import REGION_WIDTH
+from carereach.jobs import job
 from carereach.operators.effects import AdditiveEffects, Factor
-from carereach.operators.monthly import facility_months, monthly_visits
+from carereach.operators.monthly import facility_months, monthly_visits, with_series_median
 from carereach.operators.register import CARE_LEVELS, care_level
 from carereach.operators.scoring import SCORED_YEAR
 from carereach.plans import inputs
@@ -38,6 +39,7 @@ def _least_squares(cells: Sequence[Row]) -> tuple[float, list[float], list[float
     return solution[0], solution[1:13], solution[13:]
 
 
+@job
 def expected_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the visits to expect from a facility's beds, level and the month, and flag those under half of it.
 
@@ -63,6 +65,7 @@ def expected_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.selectExpr("*", "observed_log < expected_log - ln(2) AS under_reporting")
 
 
+@job
 def activity_forecast(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Forecast each facility's visits for the half year after `year`, beside its yearly mean and the later reports.
 
@@ -90,12 +93,13 @@ def activity_forecast(spark: SparkSession, data_dir: str, year: str = SCORED_YEA
     factors = [Factor(["month"], prior=5), Factor(["region", "month"], prior=2)]
     seasons = AdditiveEffects.fit(series.rows.where("swing IS NOT NULL"), swing, factors)
     facilities = seasons.predict(series.rows, "season").groupBy("codigo_unico", "region")
-    levels = facilities.agg(
-        F.expr(f"median(logged - season - age * {growth!r}D) FILTER (WHERE age >= -1) AS level"),
+    histories = facilities.agg(
+        F.expr(f"collect_list(logged - season - age * {growth!r}D) FILTER (WHERE age >= -1) AS adjusted"),
         F.expr("avg(visits) FILTER (WHERE age = 0) AS baseline"),
         F.expr("count_if(age = 0) AS n_months"),
         F.expr("map_from_entries(collect_list(struct(month, visits)) FILTER (WHERE age = 1)) AS actuals"),
-    ).where(f"n_months >= {_LEAST_MONTHS}")
+    )
+    levels = with_series_median(histories.where(f"n_months >= {_LEAST_MONTHS}"), "adjusted", "level")
     ahead = seasons.predict(levels.selectExpr("*", f"explode(sequence(1, {_FORECAST_MONTHS})) AS month"), "season")
     return ahead.selectExpr(
         "codigo_unico",
@@ -106,6 +110,7 @@ def activity_forecast(spark: SparkSession, data_dir: str, year: str = SCORED_YEA
     )
 
 
+@job
 def settlement_population_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every settlement's population from its kind and location, for those without a census figure.
 

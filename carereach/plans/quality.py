@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.jobs import job
 from carereach.operators import profile
 from carereach.operators.cleaning import in_country, parse_activity, parse_facilities
 from carereach.operators.scoring import SCORED_YEAR
@@ -16,6 +17,7 @@ from carereach.sources.tables import read_table
 RAW_TABLES = ("districts", "settlements", "facilities", "emergency_activity")
 
 
+@job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and the missing values in every column of the four raw inputs."""
     profiles = (
@@ -25,6 +27,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+@job
 def numeric_column_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from all distinct reports which of their text columns are really numeric."""
     return profile.numeric_shares(read_table(spark, data_dir, "emergency_activity").distinct())
@@ -76,6 +79,7 @@ def _activity_counters(raw: DataFrame, districts: DataFrame, year: str) -> DataF
     return _counters(totals.join(known, "ubigeo", "left"), counts)
 
 
+@job
 def quality_counters(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Count the rows that cleaning drops and that joins leave unmatched, so that no loss goes unnoticed."""
     districts = inputs.districts(spark, data_dir)

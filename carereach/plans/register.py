@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carereach.functions.projection import PLANE, to_utm
 from carereach.functions.text import folded_name
+from carereach.jobs import job
 from carereach.operators.cleaning import distinct_facilities, in_country
 from carereach.operators.components import with_groups
 from carereach.operators.lookup import lookup
@@ -21,6 +22,7 @@ from carereach.sources.tables import read_table
 _REPAIRS = {"swapped": ("latitud", "longitud"), "unsigned": ("0 - abs(longitud)", "0 - abs(latitud)")}
 
 
+@job
 def first_row_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the register to one row per facility code, the first listed, as a lookup for other jobs."""
     return first_listed(read_table(spark, data_dir, "facilities"))
@@ -39,6 +41,7 @@ def _with_mended_positions(register: DataFrame) -> DataFrame:
     return register.selectExpr("*", fault).selectExpr("row_no", "ubigeo", "fault", *position)
 
 
+@job
 def facility_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each facility's position against its stated district, recovering swapped and unsigned positions.
 
@@ -59,6 +62,7 @@ def facility_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.selectExpr("row_no", "ubigeo", status, "longitud", "latitud", suggestion)
 
 
+@job
 def activity_register_reconcile(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Reconcile a year's reports with the register: who is unregistered, silent, or files under another district."""
     register = first_row_per_facility(spark, data_dir).selectExpr("codigo_unico", "ubigeo AS register_ubigeo", "row_no")
@@ -75,6 +79,7 @@ def activity_register_reconcile(spark: SparkSession, data_dir: str, year: str =
     return totals.selectExpr("*", status).drop("row_no")
 
 
+@job
 def duplicate_facility_groups(spark: SparkSession, data_dir: str, within_m: float = 200) -> DataFrame:
     """Group the register rows that describe one facility and so inflate a district's supply.
 
@@ -109,6 +114,7 @@ def _merged_register(spark: SparkSession, data_dir: str, outputs: Outputs) -> St
     return register
 
 
+@job
 def register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge openings, changes and closings into the stored register, and return its open facilities.
 
@@ -117,6 +123,7 @@ def register_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _merged_register(spark, data_dir, Outputs(spark, output_dir)).facilities()
 
 
+@job
 def nearest_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the register's updates, bring the stored nearest-facility table up to date, and list what changed."""
     outputs = Outputs(spark, output_dir)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carereach.jobs import job
 from carereach.operators.scoring import METRICS_SCHEMA
 from carereach.plans import inputs
 from carereach.plans.scores import STORED_METRICS, load_metrics
@@ -55,6 +56,7 @@ def publish_features(districts: DataFrame, metrics: DataFrame, outputs: Outputs)
     return features
 
 
+@job
 def publish_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the metrics, read them back with their types, and publish the dashboard's figures and tables."""
     outputs = Outputs(spark, output_dir)
@@ -62,72 +64,86 @@ def publish_report_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_tables(outputs)
 
 
+@job
 def export_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the districts with score and tooltip figures as GeoJSON, for an interactive map of either weighting."""
     metrics = load_metrics(spark, data_dir)
     return publish_features(inputs.districts(spark, data_dir), metrics, Outputs(spark, output_dir))
 
 
+@job
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every district polygon its score and colour class, marking those without data."""
     return maps.choropleth(inputs.districts(spark, data_dir), load_metrics(spark, data_dir))
 
 
+@job
 def metrics_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all districts as a league table, best served first."""
     return tables.league_table(load_metrics(spark, data_dir))
 
 
+@job
 def top_bottom_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 worst and the 15 best served districts, to show how wide the gap is."""
     return tables.extremes(load_metrics(spark, data_dir))
 
 
+@job
 def underserved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sub-scores of the 30 most underserved districts, to see what each one lacks."""
     return tables.most_underserved(load_metrics(spark, data_dir))
 
 
+@job
 def triple_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the districts that are in the bottom fifth on supply, activity and access at once."""
     return tables.low_on_all_sub_scores(load_metrics(spark, data_dir))
 
 
+@job
 def score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two weightings district by district, to see who gains from the alternative."""
     return tables.weighting_deltas(load_metrics(spark, data_dir))
 
 
+@job
 def quintile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each quintile under each weighting."""
     return tables.quintile_means(load_metrics(spark, data_dir))
 
 
+@job
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count districts per score bin under each weighting, with the bins chosen from the data."""
     return distributions.histogram(load_metrics(spark, data_dir))
 
 
+@job
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a smooth density curve of the scores under each weighting."""
     return distributions.density(load_metrics(spark, data_dir))
 
 
+@job
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely the two weightings agree, by value, by rank and by quintile."""
     return inequality.agreement(load_metrics(spark, data_dir))
 
 
+@job
 def variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which measure separates the quintiles most."""
     return inequality.between_quintile_shares(load_metrics(spark, data_dir))
 
 
+@job
 def quintile_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the gap between the worst and the best served quintile in supply, activity, distance and score."""
     return inequality.quintile_gaps(load_metrics(spark, data_dir))
 
 
+@job
 def supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unequally facilities, visits and scores are spread over districts, per region and nationally."""
     return inequality.concentration(load_metrics(spark, data_dir))

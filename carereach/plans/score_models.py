@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.jobs import job
 from carereach.operators import scoring
 from carereach.operators.bootstrap import resampled_means
 from carereach.operators.kmeans import with_clusters
 from carereach.operators.scoring import SCORED_YEAR, SUB_SCORES, over, score_rank
 from carereach.plans import inputs
-from carereach.plans.scores import load_layers, load_metrics, named_districts
+from carereach.plans.scores import load_layers, load_metrics, with_shared_names
 from carereach.runtime import checkpointed, measured
 
 _STANDARDISED = ("z_fs", "z_as", "z_acs")
@@ -26,6 +27,7 @@ def _standardised(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr("fid", "ubigeo", "eas_baseline", "quintile_baseline", *columns)
 
 
+@job
 def district_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster districts into five types by their mix of supply, activity and access, the worst served first.
 
@@ -52,6 +54,7 @@ def _first_component(covariance: np.ndarray) -> list[float | None]:
     return [*(sign * direction).tolist(), float(variances[-1] / covariance.trace())]
 
 
+@job
 def principal_component_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the sub-scores by their first principal component, as a check on the two hand-set weightings."""
     pairs = ", ".join(f"covar_pop({a}, {b})" for a in _STANDARDISED for b in _STANDARDISED)
@@ -63,6 +66,7 @@ def principal_component_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.selectExpr("fid", "ubigeo", f"{score} AS pc_score", *names)
 
 
+@job
 def rank_confidence_intervals(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +86,7 @@ def rank_confidence_intervals(
     visits = resampled_means(reports, "ubigeo", ["codigo_unico", "mes"], "total_emergency", n_resamples, seed)
     distances = resampled_means(settlements, "ubigeo", ["objectid"], "dist_nearest_km", n_resamples, seed + 1)
     gathered = scoring.gather(
-        named_districts(districts),
+        with_shared_names(districts.select("fid", "ubigeo", "district_name")),
         scoring.facility_counts(facilities),
         visits.toDF("ubigeo", "n_reports", "mean_visits"),
         distances.toDF("ubigeo", "n_pop_centers", "mean_distances"),
@@ -95,18 +99,17 @@ def rank_confidence_intervals(
     by = ["resample"]
     scaled = scoring.with_sub_scores(scoring.with_median_for_missing(resamples, "mean_dist_km", by), by=by)
     scored = scoring.with_baseline(scaled, by=by).selectExpr("*", f"{score_rank('eas_baseline', by=by)} AS rank")
-
-    def estimate(column: str, name: str, prefix: str, kind: str) -> list[str]:
-        tail = (1 - confidence) / 2
-        ends = [
-            f"{kind}(percentile_disc({share:.6f}) WITHIN GROUP (ORDER BY IF(resample > 0, {column}, NULL))) AS {end}"
-            for share, end in ((tail, f"{prefix}_low"), (1 - tail, f"{prefix}_high"))
-        ]
-        return [f"max({column}) FILTER (WHERE resample = 0) AS {name}", *ends]
-
-    summaries = [
-        *estimate("eas_baseline", "eas_baseline", "score", "double"),
-        *estimate("rank", "score_rank", "rank", "bigint"),
-        f"count_if(resample > 0 AND quintile = 1) / {n_resamples} AS p_bottom_quintile",
+    outcomes = scored.groupBy("fid", "ubigeo", "district_name").agg(
+        F.expr("max(eas_baseline) FILTER (WHERE resample = 0) AS eas_baseline"),
+        F.expr("max(rank) FILTER (WHERE resample = 0) AS score_rank"),
+        F.expr("sort_array(collect_list(eas_baseline) FILTER (WHERE resample > 0)) AS score"),
+        F.expr("sort_array(collect_list(rank) FILTER (WHERE resample > 0)) AS rank"),
+        F.expr(f"count_if(resample > 0 AND quintile = 1) / {n_resamples} AS p_bottom_quintile"),
+    )
+    nth = max(1, round((n_resamples + 1) * (1 - confidence) / 2))
+    limits = [
+        f"element_at({figure}, {place}) AS {figure}_{end}"
+        for figure in ("score", "rank")
+        for place, end in ((nth, "low"), (-nth, "high"))
     ]
-    return scored.groupBy("fid", "ubigeo", "district_name").agg(*map(F.expr, summaries))
+    return outcomes.selectExpr("*", *limits).drop("score", "rank")

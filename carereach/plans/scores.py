@@ -1,11 +1,13 @@
 """District access scores, and their variants by year, by population, by province and by weighting."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import PROVINCE_WIDTH, is_digits
+from carereach.jobs import job
 from carereach.operators import scoring
 from carereach.operators.ranking import quintile_class
 from carereach.operators.scoring import SCORED_YEAR, WEIGHTINGS, Weights
@@ -19,22 +21,24 @@ FINAL_METRICS = "final/district_metrics"
 _WEIGHT_STEPS = 20
 
 
-def named_districts(districts: DataFrame) -> DataFrame:
-    """`fid`, `ubigeo` and `district_name`, where all rows of a code take the name of its first."""
-    shared_name = "first(district_name) OVER (PARTITION BY ubigeo ORDER BY fid)"
-    return districts.selectExpr("fid", "ubigeo", f"IF(ubigeo IS NULL, district_name, {shared_name}) AS district_name")
+class Evidence(NamedTuple):
+    """What scores are made from: the clean districts, both located layers, and the reports, reduced."""
 
+    districts: DataFrame
+    settlements: DataFrame
+    facilities: DataFrame
+    visits: DataFrame
 
-def geography(districts: DataFrame, located_settlements: DataFrame, located_facilities: DataFrame) -> DataFrame:
-    """The part of each district's inputs that doesn't depend on the reports. Figures are matched by code."""
-    figures = scoring.facility_counts(located_facilities), scoring.settlement_figures(located_settlements)
-    return scoring.gather(named_districts(districts), *figures)
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, visits: Callable[[], DataFrame]) -> "Evidence":
+        """Locate the layers of a data folder while the totals that `visits` declares are being computed."""
+        layers, totals = concurrently(spark, lambda: load_layers(spark, data_dir), lambda: checkpointed(visits()))
+        return cls(*layers, totals)
 
-
-def with_visits(district_geography: DataFrame, totals: DataFrame) -> DataFrame:
-    """Complete the inputs of the score with the visit totals per code, and impute missing distances."""
-    gathered = scoring.gather(district_geography, totals.select("ubigeo", "total_emergency"))
-    return scoring.with_median_for_missing(gathered, "mean_dist_km")
+    @classmethod
+    def of_year(cls, spark: SparkSession, data_dir: str, year: str) -> "Evidence":
+        """The evidence with one year's visit totals per district code."""
+        return cls.load(spark, data_dir, lambda: scoring.visit_totals(inputs.activity(spark, data_dir, year), "ubigeo"))
 
 
 def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -45,6 +49,24 @@ def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return districts, locator.settlements(settlements), locator.facilities()
 
 
+def geography(districts: DataFrame, located_settlements: DataFrame, located_facilities: DataFrame) -> DataFrame:
+    """The part of each district's inputs that doesn't depend on the reports. Figures are matched by code."""
+    figures = scoring.facility_counts(located_facilities), scoring.settlement_figures(located_settlements)
+    return scoring.gather(districts.select("fid", "ubigeo", "district_name"), *figures)
+
+
+def with_shared_names(districts: DataFrame) -> DataFrame:
+    """Give all rows of a code the `district_name` of its first."""
+    shared = "first(district_name) OVER (PARTITION BY ubigeo ORDER BY fid)"
+    return districts.withColumn("district_name", F.expr(f"IF(ubigeo IS NULL, district_name, {shared})"))
+
+
+def with_visits(district_geography: DataFrame, totals: DataFrame) -> DataFrame:
+    """Complete the inputs of the score with the visit totals per code, and impute missing distances."""
+    gathered = scoring.gather(district_geography, totals.select("ubigeo", "total_emergency"))
+    return with_shared_names(scoring.with_median_for_missing(gathered, "mean_dist_km"))
+
+
 def load_metrics(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """The district metrics of a data folder under the standard weightings, without storing them."""
     return scoring.score_districts(district_inputs(spark, data_dir, year))
@@ -61,17 +83,20 @@ def store_metrics(metrics: DataFrame, outputs: Outputs) -> DataFrame:
     return metrics
 
 
+@job
 def activity_by_district(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Total one year's emergency visits per district code. Corrections add to the rows they correct."""
     return scoring.visit_totals(inputs.activity(spark, data_dir, year), "ubigeo").where("ubigeo IS NOT NULL")
 
 
+@job
 def district_inputs(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Gather each district's facilities, visits, settlements and mean distance, filling in what is missing."""
-    totals = scoring.visit_totals(inputs.activity(spark, data_dir, year), "ubigeo")
-    return with_visits(geography(*load_layers(spark, data_dir)), totals).select(*scoring.INPUT_COLUMNS, "imputed")
+    *layers, totals = Evidence.of_year(spark, data_dir, year)
+    return with_visits(geography(*layers), totals).select(*scoring.INPUT_COLUMNS, "imputed")
 
 
+@job
 def district_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -87,6 +112,7 @@ def district_metrics(
     return store_metrics(metrics, Outputs(spark, output_dir))
 
 
+@job
 def scores_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every district within each reported year, and show its move between quintiles since the year before."""
     reports = inputs.activity(spark, data_dir).where(is_digits("file_year", 4))
@@ -105,17 +131,18 @@ def scores_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def scores_per_population(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Score districts per inhabitant instead of per settlement, and show how that changes their quintile."""
-    districts, settlements, facilities = load_layers(spark, data_dir)
+    districts, settlements, facilities, totals = Evidence.of_year(spark, data_dir, year)
     figures = scoring.settlement_figures(
         settlements,
         "ubigeo",
         F.expr("sum(people) AS population"),
         F.expr("try_divide(sum(people * dist_nearest_km), sum(nvl2(dist_nearest_km, people, 0))) AS weighted_dist_km"),
     )
-    gathered = scoring.gather(districts.select("fid", "ubigeo"), scoring.facility_counts(facilities), figures)
-    gathered = with_visits(gathered.fillna({"population": 0}), activity_by_district(spark, data_dir, year))
+    gathered = scoring.gather(districts.drop("geometry"), scoring.facility_counts(facilities), figures)
+    gathered = with_visits(gathered.fillna({"population": 0}), totals)
     standard = scoring.with_baseline(scoring.with_sub_scores(gathered))
     standard = standard.selectExpr(*gathered.columns, "quintile AS standard_quintile")
     weighted = scoring.with_median_for_missing(standard, "weighted_dist_km")
@@ -124,6 +151,7 @@ def scores_per_population(spark: SparkSession, data_dir: str, year: str = SCORED
     return scored.selectExpr(*shown, "quintile", "quintile - standard_quintile AS quintile_change")
 
 
+@job
 def province_scores(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Score provinces, placing facilities by where they lie. A point on an inner border counts once."""
 
@@ -131,8 +159,8 @@ def province_scores(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR)
         coded = rows.where(f"{code} IS NOT NULL")
         return coded.selectExpr(f"left({code}, {PROVINCE_WIDTH}) AS province", *columns).distinct()
 
-    districts, settlements, facilities = load_layers(spark, data_dir)
-    codes = scoring.gather(in_provinces(districts, "ubigeo", "ubigeo"), activity_by_district(spark, data_dir, year))
+    districts, settlements, facilities, totals = Evidence.of_year(spark, data_dir, year)
+    codes = scoring.gather(in_provinces(districts, "ubigeo", "ubigeo"), totals)
     gathered = scoring.gather(
         codes.groupBy("province").agg(F.expr("sum(total_emergency) AS total_emergency")),
         scoring.facility_counts(in_provinces(facilities, "polygon_ubigeo", "row_no"), "province"),
@@ -145,6 +173,7 @@ def province_scores(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR)
     )
 
 
+@job
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how robust each district's rank is, across all weightings in steps of 0.05 that omit no sub-score."""
     by = ["supply", "activity"]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carereach.jobs import job
 from carereach.operators.covering import PolygonIndex
 from carereach.operators.overlay import area_shares
 from carereach.plans import inputs
@@ -17,17 +18,19 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(parsed.select("feature_id", "geometry")).where("geometry IS NOT NULL")
 
 
+@job
 def settlements_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the settlements and people in each zone and name its largest. A settlement counts in every zone."""
     zones = _zones(spark, data_dir)
     placed = inputs.settlements(spark, data_dir).where(inputs.HAS_POSITION)
     points = placed.selectExpr("*", "1L AS n_settlements", "struct(-bigint(poblacion), objectid) AS largest")
-    index = PolygonIndex(zones, "feature_id", ZONE_CELL_DEGREES)
-    totals = index.summarise(points, {"n_settlements": "sum", "people": "sum", "largest": "min"})
+    index = PolygonIndex(zones, ZONE_CELL_DEGREES)
+    totals = index.summarise(points, "feature_id", {"n_settlements": "sum", "people": "sum", "largest": "min"})
     counted = zones.join(totals, "feature_id", "left").fillna(0)
     return counted.selectExpr("feature_id", "n_settlements", "people", "largest.objectid AS largest_objectid")
 
 
+@job
 def zone_district_overlay(spark: SparkSession, data_dir: str, least_share: float = 0.001) -> DataFrame:
     """Build an area crosswalk from zones to districts, to carry district figures over to other boundaries.
 

@@ -12,6 +12,21 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Parsing and geometry cost far more time per byte than Spark's defaults assume, which would leave a
+# few megabytes to one core. Inputs that are large enough to fill the cluster are not affected.
+_SMALL_INPUT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Let the session use all cores on small inputs too. Settings that the caller has made stay as they are."""
+    for key, value in _SMALL_INPUT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Without `master`, spark-submit decides where it runs."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carereach.functions.geometry import GEOMETRY_TYPE, POINT_TYPE
+from carereach.session import tuned
 
 _FACILITY_FIELDS = """
     nombre string, institucion string, categoria string, ubigeo string, direccion string,
@@ -36,4 +37,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its stated schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

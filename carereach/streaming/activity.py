@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.jobs import job
 from carereach.operators import scoring
 from carereach.operators.cleaning import parse_activity
-from carereach.operators.dedupe import first_per_key
+from carereach.operators.dedupe import FINGERPRINT, fingerprint, first_per_key
 from carereach.operators.monthly import HAS_FACILITY_MONTH, with_month_start
 from carereach.plans import scores
 from carereach.runtime import checkpointed, concurrently
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import SCHEMAS
 from carereach.sources.versioned import AppendTable, KeyedTable
-from carereach.streaming.runner import FILES_PER_BATCH, fingerprint, first_arrivals, run_stream, stream_table
+from carereach.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stream_table
 
 SILENCE_DAYS = 90
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
@@ -23,11 +24,11 @@ _LATEST_FIRST = ("reported_at DESC NULLS LAST", "visits DESC NULLS LAST")
 
 def _distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
     """The given expressions of each distinct raw report, after parsing."""
-    content = ", ".join([*reports.drop("reported_at").columns, "unix_micros(reported_at) AS reported_at"])
-    parsed = parse_activity(reports.select("*", fingerprint(f"struct({content})")))
-    return first_arrivals(parsed.selectExpr("fingerprint", *columns), ["fingerprint"])
+    parsed = parse_activity(reports.select("*", *fingerprint(reports.columns)))
+    return first_arrivals(parsed.selectExpr(*FINGERPRINT, *columns), FINGERPRINT)
 
 
+@job
 def stream_district_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def stream_district_activity(
     return weekly.read()
 
 
+@job
 def stream_score_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +76,7 @@ def stream_score_refresh(
     return latest.select("fid", "ubigeo", "total_emergency", "as_", *results)
 
 
+@job
 def stream_report_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -112,6 +115,7 @@ def _joined_spells(stretches: DataFrame) -> DataFrame:
     return spells.groupBy("codigo_unico").agg(F.expr("sort_array(collect_list(spell)) AS spells"))
 
 
+@job
 def stream_silent_facilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

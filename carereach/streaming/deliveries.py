@@ -4,20 +4,23 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carereach.functions.text import count_value, district_code, first_present, quoted
+from carereach.functions.text import count_value, district_code, first_present
+from carereach.jobs import job
 from carereach.operators.cleaning import VISITS_COLUMN
+from carereach.operators.dedupe import FINGERPRINT, fingerprint
 from carereach.operators.scoring import visit_totals
 from carereach.runtime import checkpointed, concurrently
 from carereach.sources.delimited import ACTIVITY_FILES, parse_records, with_file_year
 from carereach.sources.outputs import Outputs
 from carereach.sources.records import read_files
 from carereach.sources.versioned import AppendTable, KeyedTable
-from carereach.streaming.runner import FILES_PER_BATCH, fingerprint, run_stream
+from carereach.streaming.runner import FILES_PER_BATCH, run_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REPORT_SCHEMA = "file_name string, n_records bigint, skipped string, dropped_columns array<string>"
 
 
+@job
 def watch_activity_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -30,20 +33,19 @@ def watch_activity_files(
     key = ["file_year", "ubigeo"]
     schema = "file_year string, ubigeo string, n_rows bigint, total_emergency double"
     totals = KeyedTable(spark, outputs.path("yearly_totals"), schema, key)
-    seen = AppendTable(spark, outputs.path("seen_rows"), "fingerprint binary")
+    seen = AppendTable(spark, outputs.path("seen_rows"), ", ".join(f"{half} bigint" for half in FINGERPRINT))
     files = AppendTable(spark, outputs.path("files"), _REPORT_SCHEMA)
 
     def load(arrivals: DataFrame, number: int) -> None:
         paths = [unquote(row.file_path) for row in arrivals.collect()]
         delivery = parse_records(read_files(spark, paths, ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
-        content = ", ".join(map(quoted, ["file_year", *sorted(delivery.columns)]))
         rows = with_file_year(delivery.rows).select(
-            fingerprint(f"struct({content})"),
+            *fingerprint(["file_year", *delivery.columns]),
             "file_year",
             district_code(first_present(delivery.columns, ["ubigeo"])).alias("ubigeo"),
             count_value(first_present(delivery.columns, [VISITS_COLUMN])).alias("visits"),
         )
-        fresh = checkpointed(rows.distinct().join(seen.read(number), "fingerprint", "left_anti"))
+        fresh = checkpointed(rows.distinct().join(seen.read(number), list(FINGERPRINT), "left_anti"))
         concurrently(
             spark,
             lambda: totals.accumulate(visit_totals(fresh, *key), number),

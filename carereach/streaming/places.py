@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carereach.jobs import job
 from carereach.operators.cleaning import parse_settlements
 from carereach.operators.register import StoredRegister
 from carereach.plans.layers import Locator
@@ -16,6 +17,7 @@ _LOCATED_SCHEMA = """
     fid bigint, ubigeo string, dist_nearest_km double"""
 
 
+@job
 def stream_geo_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def stream_geo_layers(
     )
 
 
+@job
 def stream_facility_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

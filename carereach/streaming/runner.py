@@ -8,9 +8,9 @@ histories, choose Spark's RocksDB state store.
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from carereach.session import tuned
 from carereach.sources import filesystem
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import SCHEMAS, table_path
@@ -24,15 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but no single file.
         path = f"{filesystem.escape_glob(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def fingerprint(content: str) -> Column:
-    """The SHA-256 of a struct, so that remembering a row takes 32 bytes however long its texts are.
-
-    Null fields leave no trace in it, so rows compare equal across files that lack different columns.
-    """
-    return F.expr(f"unhex(sha2(to_json({content}, map('ignoreNullFields', 'true')), 256)) AS fingerprint")
+    return tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

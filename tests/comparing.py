@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from carereach.plain_sql import plain_sql
 from carereach.sources.tables import SCHEMAS, table_path
 
 
@@ -40,3 +41,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
     wrong = [pair for pair in pairs if not all(map(_same, *pair))]
     assert not wrong, f"{len(wrong)} rows differ, such as {wrong[0]}"
+
+
+def expected(data_dir: str, name: str) -> pa.Table:
+    """The result of the plain SQL statement of that name on a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(plain_sql(name)).to_arrow_table()
