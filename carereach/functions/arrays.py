@@ -1,9 +1,17 @@
 """Move list columns between Arrow and flat NumPy arrays, so that a helper handles a whole batch at once."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Numeric columns as the rows of one array; nulls become NaN."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
 def row_numbers(lists: pa.Array) -> np.ndarray:
     """For every element of the lists, the number of the list that holds it."""
     return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
@@ -14,6 +22,21 @@ def unpack_lists(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return row_numbers(lists), *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
 
 
+def unpack_edges(geometries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row number of every edge of the geometries, and rows of x1, y1, x2, y2, turned so that y1 <= y2."""
+    polygons = geometries.flatten()
+    ring, *position = unpack_lists(polygons.flatten())
+    vertices, start = np.stack(position), np.flatnonzero(ring[:-1] == ring[1:])
+    southward = vertices[1, start] > vertices[1, start + 1]
+    edges = np.vstack([vertices.take(start + southward, axis=1), vertices.take(start + ~southward, axis=1)])
+    return row_numbers(geometries)[row_numbers(polygons)][ring[start]], edges
+
+
+def in_slices(sizes: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive slices of rows whose sizes add up to about `budget` each, to bound a helper's memory."""
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(sizes.cumsum() // budget)), len(sizes)])]
+
+
 def pack_lists(rows: np.ndarray, n_rows: int, fields: dict[str, np.ndarray | pa.Array]) -> pa.Array:
     """Build `n_rows` lists of structs from elements that are sorted by their row number."""
     offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))])

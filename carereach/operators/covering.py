@@ -1,13 +1,11 @@
 """Join points to the polygons that cover them, as an equi-join between grid cells and tiles."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carereach.operators.grid import CELL, with_cells
 from carereach.operators.lookup import lookup
-from carereach.operators.tiles import PATCHES_PER_SIDE, covers, cut_into_tiles, on_patch
+from carereach.operators.tiles import covers, cut_into_tiles
 from carereach.runtime import checkpointed, measured
 
 _TILE = (*CELL, "near", "inside", "parity", "edges")
@@ -46,27 +44,5 @@ class PolygonIndex:
             points = self._join(with_cells(points, [size], lon, lat), "left_anti", covers(lon, lat)).drop(*CELL)
         return points
 
-    def summarise(self, points: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
-        """Aggregate the points of each shape that covers any. `measures` maps columns to 'sum', 'min' or 'max'.
-
-        Where many shapes overlap many points, the pairs are too many to list. So points are first merged
-        by spot and then by patch. A patch that no edge comes near counts as a whole, as does one with a
-        single spot, and only the others are opened again.
-        """
-        merge = [F.expr(f"{function}({name}) AS {name}") for name, function in measures.items()]
-        side = self._sizes[0] / PATCHES_PER_SIDE
-        patch = (f"floor(longitud / {side!r}D) AS patch_x", f"floor(latitud / {side!r}D) AS patch_y")
-        spots = checkpointed(points.groupBy("longitud", "latitud").agg(*merge).selectExpr("*", *patch))
-        corner = ("min(longitud) AS lon", "min(latitud) AS lat", "count(*) AS n_spots")
-        patches = spots.groupBy("patch_x", "patch_y").agg(*merge, *map(F.expr, corner))
-        patches = with_cells(patches, self._sizes, "lon", "lat")
-
-        divided = f"n_spots > 1 AND {on_patch('near', 'lon', 'lat')}"
-        whole = self._join(patches, "inner", f"NOT ({divided}) AND {covers('lon', 'lat')}")
-        opened = self._join(patches, "inner", divided).select(key, "patch_x", "patch_y", *_TILE)
-        single = spots.join(opened.hint("merge"), ["patch_x", "patch_y"]).where(covers("longitud", "latitud"))
-        found = whole.select(key, *measures).unionByName(single.select(key, *measures))
-        return found.groupBy(key).agg(*merge)
-
     def _join(self, by_cell: DataFrame, how: str, where: str) -> DataFrame:
         return lookup(by_cell, self._tiles, CELL, how, where, self._weight)

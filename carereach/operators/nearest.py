@@ -1,9 +1,8 @@
 """Exact nearest-neighbour join between points and sites, with no limit on distance.
 
 Sites that fit the broadcast limit are sent to every task, and the points stay where they are. More
-sites are divided into compact blocks of equal size, with cuts taken from a sample, so that crowded
-cities and empty regions cost the same. Each point visits the few blocks that can hold a site nearer
-than the sampled ones, blocks that attract many points are salted, and the answers are merged.
+sites are divided into blocks. Each point then visits the few blocks that can hold a site nearer than
+the sampled ones around it, and the blocks' answers are merged.
 """
 
 import math
@@ -16,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from carereach.functions.arrays import pack_lists, place_in_run
+from carereach.functions.arrays import as_matrix, pack_lists, place_in_run
 from carereach.functions.projection import PLANE
+from carereach.operators.blocks import BLOCK, BLOCK_LIST, divide, visit
 from carereach.operators.dedupe import first_per_key
-from carereach.operators.lookup import SALT, salt_hot_keys
 from carereach.operators.site_search import SiteGroups
-from carereach.runtime import broadcast_rows, checkpointed, measured, task_rows
+from carereach.runtime import broadcast_rows, checkpointed, measured
 
 _GROUP_SIZE = 16
-_SAMPLE_PER_BLOCK = 64
 _POINTS_PER_BATCH = 10_000
 # Layers are set this far apart on an axis of their own, well beyond any distance on earth.
 _LAYER_GAP = 2.0**32
@@ -36,14 +34,10 @@ class _Search(NamedTuple):
     limit: float
 
 
-def _matrix(axes: Sequence[pa.Array]) -> np.ndarray:
-    return np.stack([axis.to_numpy(zero_copy_only=False) for axis in axes])
-
-
 def _prepare(sites: pa.Table, axes: list[str], columns: list[str], search: _Search) -> tuple:
     """Group the sites of one task, as plain tuples that any executor can unpickle."""
     sites = sites.sort_by([(name, "ascending") for name in columns[:1] or axes])
-    positions = _matrix(sites.select(axes).columns)
+    positions = as_matrix(sites.select(axes).columns)
     kept = np.arange(len(sites))
     if not search.slack:
         by_spot = np.lexsort(positions)
@@ -55,7 +49,7 @@ def _prepare(sites: pa.Table, axes: list[str], columns: list[str], search: _Sear
 def _matches(prepared: tuple, axes: Sequence[pa.Array], search: _Search) -> pa.Array:
     """One list of matching sites for each point."""
     groups, attributes = prepared
-    points = _matrix(axes)
+    points = as_matrix(axes)
     placed = np.flatnonzero(np.isfinite(points).all(axis=0))
     point, site, distance = placed[:0], placed[:0], np.empty(0)
     if groups:
@@ -82,26 +76,19 @@ class _BroadcastSites:
 
 class _BlockedSites:
     def __init__(self, sites: DataFrame, axes: list[str], columns: list[str], search: _Search):
-        spark = sites.sparkSession
-        sites, size, _ = measured(sites if search.slack else first_per_key(sites, axes, columns[:1] or axes, search.k))
-        per_block = max(min(_SAMPLE_PER_BLOCK, task_rows(spark)), 4 * search.k)
-        fraction = min(1.0, per_block / min(size, task_rows(spark)))
-        blocks = SiteGroups.of(_matrix(sites.select(*axes).sample(fraction, seed=0).toArrow().columns), per_block)
-
-        def home_block(*position: pa.Array) -> pa.Array:
-            return pa.array(blocks.home(_matrix(position))[0])
-
-        self._sites = checkpointed(sites.withColumn("_block", F.arrow_udf(home_block, "bigint")(*axes)))
-        block, *ends = self._sites.groupBy("_block").agg(*map(F.min, axes), *map(F.max, axes)).toArrow().columns
-        self._blocks = blocks.widened(block.to_numpy(), *np.split(_matrix(ends), 2))
+        unstacked = sites if search.slack else first_per_key(sites, axes, columns[:1] or axes, search.k)
+        divided, blocks = divide(unstacked, axes, search.k)
+        self._sites = checkpointed(divided)
+        block, *ends = self._sites.groupBy(BLOCK).agg(*map(F.min, axes), *map(F.max, axes)).toArrow().columns
+        self._blocks = blocks.widened(block.to_numpy(), *np.split(as_matrix(ends), 2))
         self._axes, self._columns, self._search = axes, columns, search
 
     def attach(self, points: DataFrame, position: list[str], name: str, result: ArrayType) -> DataFrame:
         blocks, axes, columns, search = self._blocks, self._axes, self._columns, self._search
 
         def blocks_in_reach(*position: pa.Array) -> pa.Array:
-            point, block, _ = blocks.in_reach(_matrix(position), *search)
-            return pack_lists(point, len(position[0]), {"_block": block[point.argsort(kind="stable")]})
+            point, block, _ = blocks.in_reach(as_matrix(position), *search)
+            return pack_lists(point, len(position[0]), {BLOCK: block[point.argsort(kind="stable")]})
 
         def search_block(visitors: pa.Table, sites: pa.Table) -> pa.Table:
             prepared = _prepare(sites if len(visitors) else sites[:0], axes, columns, search)
@@ -112,11 +99,9 @@ class _BlockedSites:
 
         points = checkpointed(points.withColumn("_point", F.monotonically_increasing_id()))
         placed = points.selectExpr("_point", *(f"{value} AS {axis}" for value, axis in zip(position, axes))).dropna()
-        visits = placed.select("*", F.inline(F.arrow_udf(blocks_in_reach, "array<struct<_block:bigint>>")(*axes)))
-        visits, sites = (side.groupBy("_block", SALT) for side in salt_hot_keys(visits, self._sites, ["_block"]))
-        answers = visits.cogroup(sites).applyInArrow(
-            search_block, StructType([StructField("_point", LongType()), StructField("found", result)])
-        )
+        visits = placed.select("*", F.inline(F.arrow_udf(blocks_in_reach, BLOCK_LIST)(*axes)))
+        schema = StructType([StructField("_point", LongType()), StructField("found", result)])
+        answers = visit(visits, self._sites, search_block, schema)
         merged = answers.groupBy("_point").agg(F.expr("sort_array(flatten(collect_list(found))) AS found"))
         best = f"slice(found, 1, {search.k})"
         if search.slack:

@@ -5,14 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carereach.functions.arrays import place_in_run, run_starts, unpack_lists
+from carereach.functions.arrays import in_slices, place_in_run, run_starts, unpack_lists
 from carereach.functions.geometry import bounds, edge_list
 from carereach.operators.grid import BOX, Boxes, box_join
 from carereach.operators.lookup import lookup
 from carereach.runtime import concurrently, measured, shuffle_partitions
 
 _CELL_DEGREES = 0.25
-_EDGES_PER_BATCH = 50_000
+_EDGES_PER_SLICE = 50_000
 # Widths below this many degrees are rounding noise.
 _NOISE = 1e-12
 
@@ -58,9 +58,8 @@ def _swept_areas(edges: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _area_share(edges: pa.Array) -> pa.Array:
-    batch = edges.value_lengths().to_numpy().cumsum() // _EDGES_PER_BATCH
-    starts = [*np.flatnonzero(run_starts(batch)), len(edges)]
-    own, common = np.hstack([_swept_areas(edges[start:stop]) for start, stop in zip(starts, starts[1:])])
+    slices = in_slices(edges.value_lengths().to_numpy(), _EDGES_PER_SLICE)
+    own, common = np.hstack([_swept_areas(edges[rows]) for rows in slices])
     return pa.array(np.divide(common, own, out=np.zeros(len(own)), where=own > 0))
 
 

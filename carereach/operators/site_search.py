@@ -17,9 +17,9 @@ def _split_keys(coordinates: np.ndarray) -> np.ndarray:
     return coordinates + 1j * (coordinates[0] + coordinates[1] / np.pi)
 
 
-def _nested(group_ends: np.ndarray, combine: np.ufunc) -> np.ndarray:
-    """Extend one corner of the groups' boxes to all their unions, in heap order."""
-    levels = [group_ends]
+def nested(of_groups: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """Extend values per group, one column each, to all their unions, in heap order."""
+    levels = [of_groups]
     while levels[0].shape[1] > 1:
         levels.insert(0, combine(levels[0][:, ::2], levels[0][:, 1::2]))
     return np.hstack([levels[0], *levels])
@@ -52,7 +52,7 @@ class SiteGroups(NamedTuple):
             axes[count : 2 * count], cuts[count : 2 * count] = widest, keys[widest, members[:, half]]
             members = members.reshape(2 * count, half)
         positions = padded.take(members.T, axis=1)
-        low, high = _nested(positions.min(axis=1), np.minimum), _nested(positions.max(axis=1), np.maximum)
+        low, high = nested(positions.min(axis=1), np.minimum), nested(positions.max(axis=1), np.maximum)
         positions[:, members.T >= n_sites] = np.inf
         return cls(members, positions, axes, cuts, low, high)
 
@@ -61,7 +61,7 @@ class SiteGroups(NamedTuple):
         count = len(self.members)
         lows, highs = self.low[:, count:].copy(), self.high[:, count:].copy()
         lows[:, groups], highs[:, groups] = np.minimum(lows[:, groups], low), np.maximum(highs[:, groups], high)
-        return self._replace(low=_nested(lows, np.minimum), high=_nested(highs, np.maximum))
+        return self._replace(low=nested(lows, np.minimum), high=nested(highs, np.maximum))
 
     def home(self, points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Each point's group, and for every cut on the way there the other half and the distance to the cut."""
@@ -73,6 +73,15 @@ class SiteGroups(NamedTuple):
             passed.append((node ^ 1, np.abs(offset.real)))
         return node - len(self.members), passed
 
+    def overlapping(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(box, group), sorted by box, for all groups that are home to some point between the boxes' corners."""
+        box, node = np.arange(low.shape[1]), np.ones(low.shape[1], dtype=int)
+        for _ in range(len(self.members).bit_length() - 1):
+            axis, cut = self.axes[node], self.cuts[node].real
+            pair, half = np.nonzero(np.column_stack([low[axis, box] <= cut, high[axis, box] >= cut]))
+            box, node = box[pair], 2 * node[pair] + half
+        return box, node - len(self.members)
+
     def in_reach(self, points: np.ndarray, k: int, slack: float, limit: float) -> tuple[np.ndarray, ...]:
         """Pair each point with the groups that can hold a site it needs: (point, group, search radius)."""
         home, passed = self.home(points)

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carereach.functions.arrays import pack_lists, place_in_run, row_numbers, run_starts, unpack_lists
+from carereach.functions.arrays import pack_lists, place_in_run, run_starts, unpack_edges
 from carereach.functions.geometry import side
 from carereach.operators.grid import COARSENING, MAX_SPAN
 
-PATCHES_PER_SIDE = 8
+_BOARD = 8
 
 _TILES_TYPE = """
     array<struct<cell_size:double, cell_x:bigint, cell_y:bigint, near:bigint, inside:bigint, parity:int,
@@ -35,37 +35,35 @@ _FIRST_ROWS = np.array([sum(1 << 8 * row for row in range(n)) for n in range(9)]
 
 
 def _between(firsts: np.ndarray, start: np.ndarray | int, stop: np.ndarray) -> np.ndarray:
-    return firsts[np.clip(stop, 0, PATCHES_PER_SIDE)] ^ firsts[np.clip(start, 0, PATCHES_PER_SIDE)]
+    return firsts[np.clip(stop, 0, _BOARD)] ^ firsts[np.clip(start, 0, _BOARD)]
 
 
 def _cut(geometries: pa.Array, finest: float) -> pa.Array:
     """The list of tiles of each geometry in a batch. Pairs of rows in an array are x and y."""
-    polygons = geometries.flatten()
-    ring, *position = unpack_lists(polygons.flatten())
-    row, vertices = row_numbers(geometries)[row_numbers(polygons)][ring], np.stack(position)
+    row, edges = unpack_edges(geometries)
     starts, shape = np.flatnonzero(run_starts(row)), run_starts(row).cumsum() - 1
+    boxes = np.stack([np.minimum(edges[:2], edges[2:]), np.maximum(edges[:2], edges[2:])])
 
-    def extremes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
+    def around_shapes(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
 
-    needed = np.ptp(extremes(vertices / MAX_SPAN), axis=0).max(axis=0).clip(min=finest)
+    needed = np.ptp(around_shapes(*boxes / MAX_SPAN), axis=0).max(axis=0).clip(min=finest)
     size = finest * COARSENING ** np.ceil((np.log2(needed) - np.log2(finest)) / np.log2(COARSENING))
-    patch = np.floor(vertices / (size / PATCHES_PER_SIDE)[shape]).clip(-(2.0**62), 2.0**62).astype(np.int64)
+    low, high = np.floor(boxes / (size / _BOARD)[shape]).clip(-(2.0**62), 2.0**62).astype(np.int64)
 
     # Every cell of a shape's box gets a number, column by column and from south to north.
-    origin, last = extremes(patch // PATCHES_PER_SIDE)
+    origin, last = around_shapes(low // _BOARD, high // _BOARD)
     span = last - origin + 1
     tile_shape = np.arange(len(starts)).repeat(span.prod(axis=0))
     cell_x, cell_y = origin[:, tile_shape] + np.divmod(place_in_run(tile_shape), span[1, tile_shape])
 
-    # Each edge, named by its first vertex, is listed once for every cell that its box meets.
-    low, high = np.minimum(patch[:, :-1], patch[:, 1:]), np.maximum(patch[:, :-1], patch[:, 1:])
-    reach = high // PATCHES_PER_SIDE - low // PATCHES_PER_SIDE + 1
-    edge = np.arange(low.shape[1]).repeat(reach.prod(axis=0) * (ring[:-1] == ring[1:]))
-    cell = low[:, edge] // PATCHES_PER_SIDE + np.divmod(place_in_run(edge), reach[1, edge])
+    # Each edge is listed once for every cell that its box meets.
+    reach = high // _BOARD - low // _BOARD + 1
+    edge = np.arange(len(row)).repeat(reach.prod(axis=0))
+    cell = low[:, edge] // _BOARD + np.divmod(place_in_run(edge), reach[1, edge])
     column, line = cell - origin[:, shape[edge]]
     tile = np.flatnonzero(run_starts(tile_shape))[shape[edge]] + column * span[1, shape[edge]] + line
-    (west, south), (east, north) = (end[:, edge] - cell * PATCHES_PER_SIDE for end in (low, high))
+    (west, south), (east, north) = (end[:, edge] - cell * _BOARD for end in (low, high))
 
     near, flipped, exits = np.zeros((3, len(tile_shape)), dtype=np.uint64)
     np.bitwise_or.at(near, tile, _between(_FIRST_COLUMNS, west, east + 1) * _between(_FIRST_ROWS, south, north + 1))
@@ -77,18 +75,17 @@ def _cut(geometries: pa.Array, finest: float) -> pa.Array:
     inside = (flipped ^ from_north * _FIRST_ROWS[-1]) & ~near
 
     order, kept = np.argsort(tile, kind="stable"), (near | inside) != 0
-    edge, southward = edge[order], vertices[1, edge[order]] > vertices[1, edge[order] + 1]
-    (x1, y1), (x2, y2) = vertices.take(edge + southward, axis=1), vertices.take(edge + ~southward, axis=1)
-    exit_y = np.where(east[order] >= PATCHES_PER_SIDE, np.where(x1 > x2, y1, y2), -np.inf)
-    edges = {"x1": x1, "y1": y1, "x2": x2, "y2": y2, "exit_y": exit_y}
+    x1, y1, x2, y2 = edges.take(edge[order], axis=1)
+    exit_y = np.where(east[order] >= _BOARD, np.where(x1 > x2, y1, y2), -np.inf)
+    listed = {"x1": x1, "y1": y1, "x2": x2, "y2": y2, "exit_y": exit_y}
     fields = {
         "cell_size": size[tile_shape[kept]],
         "cell_x": cell_x[kept],
         "cell_y": cell_y[kept],
         "near": near[kept].view(np.int64),
         "inside": inside[kept].view(np.int64),
-        "parity": (from_north[kept] >> PATCHES_PER_SIDE - 1).astype(np.int32),
-        "edges": pack_lists(kept.cumsum()[tile[order]] - 1, kept.sum(), edges),
+        "parity": (from_north[kept] >> _BOARD - 1).astype(np.int32),
+        "edges": pack_lists(kept.cumsum()[tile[order]] - 1, kept.sum(), listed),
     }
     return pack_lists(row[starts][tile_shape[kept]], len(geometries), fields)
 
@@ -103,10 +100,10 @@ def cut_into_tiles(shapes: DataFrame, finest: float) -> DataFrame:
     return listed.selectExpr("* EXCEPT (geometry)", "inline(geometry)")
 
 
-def on_patch(mask: str, lon: str, lat: str) -> str:
+def _on_patch(mask: str, lon: str, lat: str) -> str:
     """SQL that is true if a tile's mask marks the patch of a point in its cell."""
-    column, row = (f"pmod(floor({value} / cell_size * {PATCHES_PER_SIDE}D), {PATCHES_PER_SIDE}L)" for value in (lon, lat))
-    return f"getbit({mask}, int({PATCHES_PER_SIDE}L * {row} + {column})) = 1Y"
+    column, row = (f"pmod(floor({value} / cell_size * {_BOARD}D), {_BOARD}L)" for value in (lon, lat))
+    return f"getbit({mask}, int({_BOARD}L * {row} + {column})) = 1Y"
 
 
 def covers(lon: str, lat: str, border: bool = True) -> str:
@@ -118,4 +115,4 @@ def covers(lon: str, lat: str, border: bool = True) -> str:
             WHEN {turn} > 0D THEN IF({lat} < e.y2, 1, 0)
             WHEN {turn} = 0D AND {lon} >= least(e.x1, e.x2) AND {lon} <= greatest(e.x1, e.x2) THEN int(NULL)
             ELSE 0 END)"""
-    return f"IF({on_patch('near', lon, lat)}, coalesce({crossings} % 2 = 1, {border}), {on_patch('inside', lon, lat)})"
+    return f"IF({_on_patch('near', lon, lat)}, coalesce({crossings} % 2 = 1, {border}), {_on_patch('inside', lon, lat)})"

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carereach.jobs import job
-from carereach.operators.covering import PolygonIndex
 from carereach.operators.overlay import area_shares
+from carereach.operators.zonal import zone_totals
 from carereach.plans import inputs
 from carereach.runtime import checkpointed
 from carereach.sources.geojson import parse_polygon_features
 from carereach.sources.tables import read_table
 
-ZONE_CELL_DEGREES = 2.0**-7
-
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_polygon_features(read_table(spark, data_dir, "polygon_features"))
@@ -23,11 +21,10 @@ def settlements_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the settlements and people in each zone and name its largest. A settlement counts in every zone."""
     zones = _zones(spark, data_dir)
     placed = inputs.settlements(spark, data_dir).where(inputs.HAS_POSITION)
-    points = placed.selectExpr("*", "1L AS n_settlements", "struct(-bigint(poblacion), objectid) AS largest")
-    index = PolygonIndex(zones, ZONE_CELL_DEGREES)
-    totals = index.summarise(points, "feature_id", {"n_settlements": "sum", "people": "sum", "largest": "min"})
+    points = placed.selectExpr("*", "1L AS n_settlements", "-bigint(poblacion) AS smallness")
+    totals = zone_totals(zones, "feature_id", points, sums=["n_settlements", "people"], first=["smallness", "objectid"])
     counted = zones.join(totals, "feature_id", "left").fillna(0)
-    return counted.selectExpr("feature_id", "n_settlements", "people", "largest.objectid AS largest_objectid")
+    return counted.selectExpr("feature_id", "n_settlements", "people", "first.objectid AS largest_objectid")
 
 
 @job

@@ -5,6 +5,7 @@ import pytest
 
 from carereach.functions.geometry import GEOMETRY_TYPE
 from carereach.operators.covering import PolygonIndex
+from carereach.operators.zonal import zone_totals
 from tests.brute_force import coverage, covered
 from tests.country import box
 
@@ -33,8 +34,12 @@ def points(spark):
     return spark.createDataFrame(rows, "point bigint, longitud double, latitud double")
 
 
+def layer(spark):
+    return spark.createDataFrame(enumerate([*SHAPES, None]), f"shape int, geometry {GEOMETRY_TYPE}")
+
+
 def index_of(spark, finest: float) -> PolygonIndex:
-    return PolygonIndex(spark.createDataFrame(enumerate([*SHAPES, None]), f"shape int, geometry {GEOMETRY_TYPE}"), finest)
+    return PolygonIndex(layer(spark), finest)
 
 
 def expected_pairs() -> list[tuple[int, int]]:
@@ -60,9 +65,9 @@ def test_borders_can_be_left_out(spark, points):
     assert sorted(index_of(spark, 0.5).covered(points, border=False).select("point", "shape").collect()) == sorted(inside)
 
 
-@pytest.mark.parametrize("finest", [0.25, 4.0])
-def test_summaries_equal_those_of_the_pairs(spark, points, finest):
-    doubled = points.unionByName(points).selectExpr("*", "1L AS n")
-    totals = index_of(spark, finest).summarise(doubled, "shape", {"n": "sum", "point": "max"}).collect()
-    members = [np.flatnonzero(covered(shape, POINTS)) for shape in SHAPES]
-    assert sorted(totals) == [(number, 2 * len(inside), inside.max()) for number, inside in enumerate(members)]
+@pytest.mark.parametrize("n_points", [len(POINTS), 1, 0])
+def test_zone_totals_equal_those_of_the_pairs(spark, points, both_strategies, n_points):
+    doubled = points.unionByName(points).where(f"point < {n_points}").selectExpr("*", "1L AS n")
+    totals = zone_totals(layer(spark), "shape", doubled, sums=["n"], first=["point"]).collect()
+    members = enumerate(np.flatnonzero(covered(shape, POINTS[:n_points])) for shape in SHAPES)
+    assert sorted(totals) == [(number, 2 * len(inside), (inside[0],)) for number, inside in members if len(inside)]
