@@ -16,6 +16,8 @@ PROVINCE_WIDTH = 4
 
 # Decimal text in ASCII digits. A plain cast would also let 'nan', 'inf', '12d' and '0x1p3' through.
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# The common case, which can't overflow and so needs to be converted only once.
+_SHORT_DECIMAL = r"\A-?\d{1,99}+\.?\d*+\z"
 
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = "\t\n\v\f\r " + "".join(
@@ -45,7 +47,8 @@ def is_finite(value: str) -> str:
 
 def _decimal(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND {is_finite(value)} THEN {value} END"
+    readable = f"{text} RLIKE r'{_SHORT_DECIMAL}' OR ({text} RLIKE r'{_DECIMAL}' AND {is_finite(value)})"
+    return f"IF({readable}, {value}, double(NULL))"
 
 
 def number(text: str) -> Column:

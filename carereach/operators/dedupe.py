@@ -29,5 +29,9 @@ def drop_repeats(rows: DataFrame, position: str) -> DataFrame:
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
     """Keep the first `n` whole rows of each key. `order` holds SQL sort terms such as 'changed_at DESC'."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    partition = ", ".join(key)
+    if len(key) > 1:
+        # Spark sorts fast only on the first column, so lead with one that tells the keys apart.
+        partition = f"xxhash64({partition}), {partition}"
+    place = f"row_number() OVER (PARTITION BY {partition} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {n}").drop("_place")

@@ -116,7 +116,7 @@ class SiteIndex:
         sites: rows with finite `coordinates`. They are checkpointed and stay available as `self.sites`.
         columns: the site columns to return. Among equally near sites the lowest first column wins.
         k: how many sites to find for each point.
-        slack: if positive, also return every site that is at most this much farther than the k-th.
+        slack: if positive, also return every site within hypot(distance of the k-th, slack).
         limit: ignore sites farther away than this.
         coordinates: the two or more position columns, named alike in sites and points.
         layer: a column of whole numbers below 2**53; a point sees only the sites of its own layer.

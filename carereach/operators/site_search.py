@@ -87,7 +87,7 @@ class SiteGroups(NamedTuple):
         home, passed = self.home(points)
         distances = self._distances(points, home)
         bound = distances.min(axis=0) if k == 1 else np.sort(distances, axis=0)[k - 1 :].min(axis=0, initial=np.inf)
-        radius = np.minimum(bound + slack, limit)
+        radius = np.minimum(_with_slack(bound, slack), limit)
         point, node = home[:0], home[:0]
         for other_half, to_cut in passed:
             crossing = np.flatnonzero(to_cut <= radius)
@@ -96,7 +96,7 @@ class SiteGroups(NamedTuple):
             here = points.take(point, axis=1)
             before, beyond = self.low.take(node, axis=1) - here, here - self.high.take(node, axis=1)
             # Every box holds k sites, so its farthest corner bounds the search as well.
-            np.minimum.at(radius, point, _length(np.minimum(before, beyond)) + slack)
+            np.minimum.at(radius, point, _with_slack(_length(np.minimum(before, beyond)), slack))
             near = np.flatnonzero(_length(np.maximum(np.maximum(before, beyond), 0)) <= radius[point])
             point, node = point[near], node[near]
         point = np.concatenate([np.arange(len(home)), point])
@@ -105,7 +105,7 @@ class SiteGroups(NamedTuple):
     def nearest(self, points: np.ndarray, k: int, slack: float, limit: float) -> tuple[np.ndarray, ...]:
         """(point, site, distance), sorted by point, distance and site.
 
-        These are the k nearest sites within `limit` and, given a `slack`, all at most that much farther.
+        These are the k nearest sites within `limit` and, given a `slack`, all within hypot(k-th distance, slack).
         """
         point, group, radius = self.in_reach(points, k, slack, limit)
         distances = self._distances(points.take(point, axis=1), group)
@@ -114,7 +114,8 @@ class SiteGroups(NamedTuple):
         order = np.lexsort((site, distance, point))
         point, site, distance = point[order], site[order], distance[order]
         past_kth = (place_in_run(point) - (k - 1)).clip(min=0)
-        wanted = distance <= distance[np.arange(len(point)) - past_kth] + slack if slack else past_kth == 0
+        kth = distance[np.arange(len(point)) - past_kth]
+        wanted = distance <= _with_slack(kth, slack) if slack else past_kth == 0
         return point[wanted], site[wanted], distance[wanted]
 
     def _distances(self, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -124,6 +125,10 @@ class SiteGroups(NamedTuple):
         return _length(offsets)
 
 
+def _with_slack(distance: np.ndarray, slack: float) -> np.ndarray:
+    return np.hypot(distance, slack) if slack else distance
+
+
 def _length(offsets: np.ndarray) -> np.ndarray:
     """The length of vectors. To spare memory traffic, `offsets` is overwritten."""
     total, *others = np.square(offsets, out=offsets)

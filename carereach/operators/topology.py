@@ -1,16 +1,20 @@
 """How shapes relate through their vertices and edges: neighbours, crossings, intrusions and size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carereach.functions.geometry import EDGE, edge_distance, edges_cross, explode_edges, pointing_north
 from carereach.functions.projection import is_projectable, to_utm
 from carereach.operators.covering import PolygonIndex
+from carereach.operators.dedupe import first_per_key
 from carereach.operators.grid import Boxes, box_join
 from carereach.operators.nearest import SiteIndex
 
 _EDGE_CELL_DEGREES = 2.0**-6
-_PIECE_M = 2000.0
+_MARKER_STEP_M = 2000.0
+_FARTHEST_M = 2.5e7
 _TIE_M = 0.001
 
 
@@ -84,19 +88,22 @@ def projected_sizes(shapes: DataFrame, key: str) -> DataFrame:
 def with_nearest_border(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """Give projected points `border_km`, the distance to the nearest edge, and that shape's attributes.
 
-    Among shapes that are equally near to the millimetre, the lowest attributes win. Edges are found by
-    the middles of short pieces: the nearest edge has one within half a piece of the nearest middle.
+    Among shapes that are equally near to the millimetre, the lowest attributes win. Edges are found through
+    markers at their ends and at short steps between. Where the nearest point is no marker, it is the foot
+    of a right angle with a marker half a step away at most, which bounds the search.
     """
     attributes = shapes.drop("geometry").columns
-    edges = _in_metres(explode_edges(shapes).where(f"{is_projectable('x1', 'y1')} AND {is_projectable('x2', 'y2')}"))
-    pieces = edges.selectExpr("*", f"floor(hypot(x2 - x1, y2 - y1) / {_PIECE_M}D) + 1 AS n_pieces")
-    middles = pieces.selectExpr("*", "explode(sequence(1, n_pieces)) AS piece").selectExpr(
+    edges = explode_edges(shapes).where(f"{is_projectable('x1', 'y1')} AND {is_projectable('x2', 'y2')}")
+    edges = _in_metres(first_per_key(pointing_north(edges), EDGE, attributes))
+    stepped = edges.selectExpr("*", f"floor(hypot(x2 - x1, y2 - y1) / {_MARKER_STEP_M}D) + 1 AS n_steps")
+    markers = stepped.selectExpr("*", "explode(sequence(0, n_steps)) AS step").selectExpr(
         *attributes,
         *EDGE,
-        "x1 + (x2 - x1) * (piece - 0.5D) / n_pieces AS easting_m",
-        "y1 + (y2 - y1) * (piece - 0.5D) / n_pieces AS northing_m",
+        "x1 + (x2 - x1) * step / n_steps AS easting_m",
+        "y1 + (y2 - y1) * step / n_steps AS northing_m",
     )
-    near = SiteIndex(middles, [*attributes, *EDGE], slack=_PIECE_M / 2 + 2 * _TIE_M).with_neighbours(points, "near")
+    slack = math.sqrt((_MARKER_STEP_M / 2) ** 2 + 2 * _TIE_M * _FARTHEST_M)
+    near = SiteIndex(markers, [*attributes, *EDGE], slack=slack).with_neighbours(points, "near")
     owner = f"struct({', '.join(f'e.{name}' for name in attributes)})"
     gaps = f"transform(near, e -> struct({edge_distance('e', 'easting_m', 'northing_m')} AS metres, {owner} AS owner))"
     measured_gaps = near.selectExpr("*", f"{gaps} AS gaps").selectExpr("*", "array_min(gaps.metres) AS least_m")

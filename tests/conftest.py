@@ -18,7 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -47,8 +47,8 @@ def test_ties_go_to_the_lowest_id(spark, both_strategies, k):
 
 
 def test_slack_adds_all_sites_that_are_nearly_as_near(spark, both_strategies):
-    index = SiteIndex(frame(spark, SITES), ["id"], slack=3.0)
-    wanted = [[n for n in row.argsort(kind="stable") if row[n] <= row.min() + 3] for row in DISTANCES]
+    index = SiteIndex(frame(spark, SITES), ["id"], slack=12.0)
+    wanted = [[n for n in row.argsort(kind="stable") if row[n] <= np.hypot(row.min(), 12)] for row in DISTANCES]
     assert found(index, frame(spark, POINTS)) == wanted
 
 
