@@ -61,8 +61,9 @@ def explode_rings(shapes: DataFrame) -> DataFrame:
 
 
 def explode_edges(shapes: DataFrame) -> DataFrame:
-    """One row per edge. The edges' starts are the ring's vertices without the closing one."""
-    return explode_rings(shapes).selectExpr("*", f"inline({_RING_EDGES})").drop("ring")
+    """One row per edge, with its `edge_no` in the ring. The edges' starts are the vertices without the closing one."""
+    numbered = explode_rings(shapes).selectExpr("*", f"posexplode({_RING_EDGES}) AS (edge_no, edge)")
+    return numbered.selectExpr("* EXCEPT (ring, edge)", "edge.*")
 
 
 def pointing_north(edges: DataFrame) -> DataFrame:

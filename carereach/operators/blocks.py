@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 from carereach.functions.arrays import as_matrix
 from carereach.operators.lookup import SALT, salt_hot_keys
 from carereach.operators.site_search import SiteGroups
-from carereach.runtime import measured, shuffle_partitions, task_rows
+from carereach.runtime import measured, task_rows
 
 BLOCK = "_block"
 BLOCK_LIST = f"array<struct<{BLOCK}:bigint>>"
 _SAMPLE_PER_BLOCK = 64
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_CORE = 4
 
 
 def divide(points: DataFrame, axes: Sequence[str], least: int = 1) -> tuple[DataFrame, SiteGroups]:
@@ -30,7 +30,7 @@ def divide(points: DataFrame, axes: Sequence[str], least: int = 1) -> tuple[Data
     """
     spark = points.sparkSession
     points, size, _ = measured(points)
-    block_rows = min(task_rows(spark), 1 + size // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+    block_rows = min(task_rows(spark), 1 + size // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism))
     per_block = max(min(_SAMPLE_PER_BLOCK, block_rows), 4 * least)
     sample = as_matrix(points.select(*axes).sample(min(1.0, per_block / block_rows), seed=0).toArrow().columns)
     blocks = SiteGroups.of(sample if sample.size else np.zeros((len(axes), 1)), per_block)

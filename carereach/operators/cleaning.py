@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carereach.functions.geometry import well_formed_geometry
 from carereach.functions.text import count_value, district_code, first_present, is_finite, number, population, quoted
-from carereach.operators.dedupe import drop_repeats
+from carereach.operators.dedupe import drop_repeats, first_per_key
 
 # The box around the country, in degrees.
 COUNTRY_LONGITUDES = (-81.5, -68.5)
@@ -62,7 +62,7 @@ def parse_settlements(layer: DataFrame) -> DataFrame:
 
 def tidy_settlements(layer: DataFrame) -> DataFrame:
     """One parsed row per `objectid`. Rows that share it are copies, so it doesn't matter which one stays."""
-    return parse_settlements(layer).dropDuplicates(["objectid"])
+    return parse_settlements(first_per_key(layer, ["objectid"], ["objectid"]))
 
 
 def parse_facilities(register: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from carereach.functions.geometry import EDGE, GEOMETRY_TYPE, along, edges_cross
 from carereach.operators.covering import PolygonIndex
 from carereach.operators.grid import Boxes
 from carereach.operators.topology import edge_boxes, nearby_edges
-from carereach.runtime import concurrently, shuffle_partitions
+from carereach.runtime import concurrently
 
 # In degrees: a vertex this near an edge lies on it, and probes stand well clear of that.
 _TOUCH_DECIMALS = 11
@@ -132,13 +132,12 @@ def dissolve(shapes: DataFrame, group: str, finest: float) -> DataFrame:
 
     `finest` is the cell size for the shapes' `PolygonIndex`. `shapes` is read twice.
     """
-    spark = shapes.sparkSession
     edges, index = concurrently(
-        spark,
+        shapes.sparkSession,
         lambda: edge_boxes(shapes, group),
         lambda: PolygonIndex(shapes.select(group, "geometry"), finest),
     )
-    border = _border(_pieces(edges, group), group, index).repartition(shuffle_partitions(spark), group)
+    border = _border(_pieces(edges, group), group, index).repartition(group)
     outlines = border.groupBy(group).agg(F.expr("sort_array(collect_list(edge)) AS edges"))
     merged = outlines.select(group, F.arrow_udf(_geometries, GEOMETRY_TYPE)("edges").alias("geometry"))
     trapezoid = "(ring[i].lat - ring[i - 1].lat) * (ring[i].lon + ring[i - 1].lon - 2 * ring[0].lon) / 2"

@@ -1,9 +1,5 @@
-"""Where to put facilities: the most central spot of a group, and the spots that cover the most people.
+"""The most central spot of each group of points: the geometric median, weighted by `people`."""
 
-Both take points with `easting_m`, `northing_m` and a positive number of `people`.
-"""
-
-import math
 from functools import reduce
 
 import numpy as np
@@ -14,7 +10,7 @@ from pyspark.sql import functions as F
 from carereach.functions.arrays import run_starts, unpack_lists
 from carereach.functions.projection import PLANE
 from carereach.operators.lookup import lookup
-from carereach.runtime import checkpointed, measured, shuffle_partitions
+from carereach.runtime import checkpointed, measured
 
 # A site is accepted once its mean distance is proven to be within this of the least possible.
 _RELATIVE_ERROR = 5e-4
@@ -80,7 +76,7 @@ def median_sites(points: DataFrame, key: str) -> DataFrame:
             F.expr("sum(people * dx) / sum(people) AS dx"),
             F.expr("sum(people * dy) / sum(people) AS dy"),
         )
-        groups = cells.repartition(shuffle_partitions(points.sparkSession), key).groupBy(*sites.columns)
+        groups = cells.repartition(key).groupBy(*sites.columns)
         solved = groups.agg(
             F.expr("sum(n_points) AS n_points"),
             F.expr("sum(people) AS people"),
@@ -97,46 +93,3 @@ def median_sites(points: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.unionByName, finished).selectExpr(
         key, "n_points", "people", "site_x AS easting_m", "site_y AS northing_m", "mean_m"
     )
-
-
-def greedy_cover(points: DataFrame, n_sites: int, reach_m: int, spacing_m: int) -> DataFrame:
-    """Pick sites one after another, each bringing the most people not yet served within `reach_m`.
-
-    Candidates are the centres of the squares of side `spacing_m` that hold a point; ties go west, then
-    south. A pick lowers the gain only of candidates within twice the reach. So all picks are among the
-    best few thousand candidates at the start, and only this shortlist is kept up to date.
-    """
-    spark = points.sparkSession
-    spots = points.groupBy(*PLANE).agg(F.expr("count(*) AS n_points"), F.expr("sum(people) AS people"))
-    spots = checkpointed(spots)
-    steps = math.floor(reach_m / spacing_m + 0.5)
-    x, y = (f"{spacing_m} * floor({axis} / {spacing_m}) + {spacing_m // 2}" for axis in PLANE)
-
-    def in_reach(site_x: str | int, site_y: str | int) -> str:
-        dx, dy = f"(easting_m - ({site_x}))", f"(northing_m - ({site_y}))"
-        return f"{dx} * {dx} + {dy} * {dy} <= {reach_m**2}"
-
-    def gains(served: DataFrame) -> DataFrame:
-        for name, centre in (("site_x", x), ("site_y", y)):
-            around = f"sequence({centre} - {steps * spacing_m}, {centre} + {steps * spacing_m}, {spacing_m})"
-            served = served.selectExpr("*", f"explode({around}) AS {name}")
-        reached = served.where(in_reach("site_x", "site_y")).groupBy("site_x", "site_y")
-        return reached.agg(F.expr("sum(n_points) AS n_points"), F.expr("sum(people) AS people"))
-
-    candidates = spots.selectExpr(f"{x} AS site_x", f"{y} AS site_y").distinct()
-    affected_per_pick = (2 * (2 * reach_m // spacing_m) + 1) ** 2
-    ranked = gains(spots).join(candidates, ["site_x", "site_y"]).orderBy(F.desc("people"), "site_x", "site_y")
-    shortlist = {row[:2]: np.array(row[2:]) for row in ranked.limit(n_sites * affected_per_pick).collect()}
-
-    picks, unserved = [], spots
-    for pick_no in range(1, n_sites + 1):
-        site = min(shortlist, key=lambda site: (-shortlist[site][1], site), default=None)
-        if site is None or not shortlist[site].any():
-            break
-        picks.append((pick_no, *site, *shortlist[site].tolist()))
-        if pick_no < n_sites:
-            for row in gains(unserved.where(in_reach(*site))).collect():
-                if row[:2] in shortlist:
-                    shortlist[row[:2]] -= row[2:]
-            unserved = unserved.where(f"NOT ({in_reach(*site)})")
-    return spark.createDataFrame(picks, "pick_no int, easting_m bigint, northing_m bigint, n_points bigint, people bigint")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What one figure is about. A later report on the same cell is a correction.
+CELL = ("codigo_unico", "month_start", "sexo", "edad")
 HAS_FACILITY_MONTH = "codigo_unico IS NOT NULL AND month_start IS NOT NULL"
 
 

@@ -9,7 +9,7 @@ from carereach.functions.arrays import in_slices, place_in_run, run_starts, unpa
 from carereach.functions.geometry import bounds, edge_list
 from carereach.operators.grid import BOX, Boxes, box_join
 from carereach.operators.lookup import lookup
-from carereach.runtime import concurrently, measured, shuffle_partitions
+from carereach.runtime import concurrently, measured
 
 _CELL_DEGREES = 0.25
 _EDGES_PER_SLICE = 50_000
@@ -60,7 +60,7 @@ def _swept_areas(edges: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _area_share(edges: pa.Array) -> pa.Array:
     slices = in_slices(edges.value_lengths().to_numpy(), _EDGES_PER_SLICE)
     own, common = np.hstack([_swept_areas(edges[rows]) for rows in slices])
-    return pa.array(np.divide(common, own, out=np.zeros(len(own)), where=own > 0))
+    return pa.array(np.divide(common, own, out=np.zeros(len(own)), where=own > 0).clip(max=1))
 
 
 def area_shares(zones: DataFrame, zone_key: str, regions: DataFrame, region_key: str) -> DataFrame:
@@ -68,9 +68,8 @@ def area_shares(zones: DataFrame, zone_key: str, regions: DataFrame, region_key:
 
     Both layers have a non-null `geometry`. The share is that of the zone's area, 0 if it has none.
     """
-    spark = zones.sparkSession
     zone_boxes, outlines = concurrently(
-        spark,
+        zones.sparkSession,
         lambda: Boxes.of(zones.select(zone_key, edge_list().alias("edges"), *bounds()), _CELL_DEGREES),
         lambda: measured(
             regions.select("*", edge_list().alias("region_edges"), *bounds()).drop("geometry"),
@@ -78,7 +77,7 @@ def area_shares(zones: DataFrame, zone_key: str, regions: DataFrame, region_key:
         ),
     )
     pairs = box_join(zone_boxes, Boxes.of(outlines.rows.select(region_key, *BOX), _CELL_DEGREES))
-    pairs = pairs.select("a.*", f"b.{region_key}").repartition(shuffle_partitions(spark), zone_key, region_key)
+    pairs = pairs.select("a.*", f"b.{region_key}")
     pairs = lookup(pairs, outlines.rows.drop(*BOX), [region_key], size=outlines.figures["n_edges"])
 
     def tagged(edges: str, second: bool) -> str:

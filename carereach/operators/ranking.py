@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carereach.operators.lookup import lookup
-from carereach.runtime import checkpointed, shuffle_partitions, task_rows
+from carereach.runtime import checkpointed, task_rows
 
 # Labels of the quintile classes 1 to 5.
 QUINTILE_LABELS = ("Q1 (Most Underserved)", "Q2", "Q3", "Q4", "Q5 (Best Served)")
@@ -39,7 +39,8 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column], name: str) -> Dat
     )
     ranges = ordered.groupBy("_range").agg(F.expr("count(*) AS n"), F.expr("min(_id) AS first_id"))
     shifts = ranges.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - n - first_id + 1 AS _shift")
-    shifted = lookup(ordered, shifts, ["_range"], size=shuffle_partitions(rows.sparkSession))
+    most_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shifted = lookup(ordered, shifts, ["_range"], size=most_ranges)
     return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")
 
 

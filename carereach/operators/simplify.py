@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carereach.functions.arrays import pack_lists, run_starts, unpack_lists
 from carereach.functions.geometry import POINT_TYPE, explode_rings
-from carereach.runtime import checkpointed, shuffle_partitions
+from carereach.runtime import checkpointed
 
 
 def _douglas_peucker(points: np.ndarray, pinned: np.ndarray, tolerance: float) -> np.ndarray:
@@ -81,8 +81,7 @@ def simplify(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
         return _thin_rings(rings, pins, tolerance)
 
     ring_key = [key, "polygon_no", "ring_no"]
-    spread = shapes.select(key, "geometry").repartition(shuffle_partitions(shapes.sparkSession), key)
-    rings = checkpointed(explode_rings(spread))
+    rings = checkpointed(explode_rings(shapes.select(key, "geometry")))
     thinned = rings.join(_pins(rings, ring_key), ring_key).select(
         *ring_key,
         F.expr("size(ring) AS n_before"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carereach.functions.geometry import EDGE, edge_distance, edges_cross, explode_edges, pointing_north
-from carereach.functions.projection import is_projectable, to_utm
+from carereach.functions.projection import PLANE, is_projectable, to_utm
 from carereach.operators.covering import PolygonIndex
 from carereach.operators.dedupe import first_per_key
 from carereach.operators.grid import Boxes, box_join
@@ -85,27 +85,38 @@ def projected_sizes(shapes: DataFrame, key: str) -> DataFrame:
     return sizes.where("projected").drop("projected")
 
 
-def with_nearest_border(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Give projected points `border_km`, the distance to the nearest edge, and that shape's attributes.
+class BorderIndex:
+    """The projected edges of a layer, prepared for finding the nearest border.
 
-    Among shapes that are equally near to the millimetre, the lowest attributes win. Edges are found through
-    markers at their ends and at short steps between. Where the nearest point is no marker, it is the foot
-    of a right angle with a marker half a step away at most, which bounds the search.
+    Edges are found through markers at their ends and at short steps between. Where the nearest point is no
+    marker, it is the foot of a right angle with a marker at most half a step away, which bounds the search.
     """
-    attributes = shapes.drop("geometry").columns
-    edges = explode_edges(shapes).where(f"{is_projectable('x1', 'y1')} AND {is_projectable('x2', 'y2')}")
-    edges = _in_metres(first_per_key(pointing_north(edges), EDGE, attributes))
-    stepped = edges.selectExpr("*", f"floor(hypot(x2 - x1, y2 - y1) / {_MARKER_STEP_M}D) + 1 AS n_steps")
-    markers = stepped.selectExpr("*", "explode(sequence(0, n_steps)) AS step").selectExpr(
-        *attributes,
-        *EDGE,
-        "x1 + (x2 - x1) * step / n_steps AS easting_m",
-        "y1 + (y2 - y1) * step / n_steps AS northing_m",
-    )
-    slack = math.sqrt((_MARKER_STEP_M / 2) ** 2 + 2 * _TIE_M * _FARTHEST_M)
-    near = SiteIndex(markers, [*attributes, *EDGE], slack=slack).with_neighbours(points, "near")
-    owner = f"struct({', '.join(f'e.{name}' for name in attributes)})"
-    gaps = f"transform(near, e -> struct({edge_distance('e', 'easting_m', 'northing_m')} AS metres, {owner} AS owner))"
-    measured_gaps = near.selectExpr("*", f"{gaps} AS gaps").selectExpr("*", "array_min(gaps.metres) AS least_m")
-    winner = f"array_min(filter(gaps, gap -> gap.metres <= least_m + {_TIE_M}D).owner) AS owner"
-    return measured_gaps.selectExpr("*", winner).selectExpr(*points.columns, "owner.*", "least_m / 1000 AS border_km")
+
+    def __init__(self, shapes: DataFrame):
+        self._attributes = shapes.drop("geometry").columns
+        edges = explode_edges(shapes).where(f"{is_projectable('x1', 'y1')} AND {is_projectable('x2', 'y2')}")
+        edges = _in_metres(first_per_key(pointing_north(edges), EDGE, self._attributes))
+        stepped = edges.selectExpr("*", f"floor(hypot(x2 - x1, y2 - y1) / {_MARKER_STEP_M}D) + 1 AS n_steps")
+        markers = stepped.selectExpr("*", "explode(sequence(0, n_steps)) AS step").selectExpr(
+            *self._attributes,
+            *EDGE,
+            "x1 + (x2 - x1) * step / n_steps AS easting_m",
+            "y1 + (y2 - y1) * step / n_steps AS northing_m",
+        )
+        slack = math.sqrt((_MARKER_STEP_M / 2) ** 2 + 2 * _TIE_M * _FARTHEST_M)
+        self._markers = SiteIndex(markers, [*self._attributes, *EDGE], slack=slack)
+
+    def with_nearest(self, points: DataFrame) -> DataFrame:
+        """Give projected points `border_km`, the distance to the nearest edge, and that shape's attributes.
+
+        Among shapes that are equally near to the millimetre, the lowest attributes win.
+        """
+        metres = edge_distance("e", *PLANE)
+        owner = f"struct({', '.join(f'e.{name}' for name in self._attributes)})"
+        gaps = f"transform(neighbours, e -> struct({metres} AS metres, {owner} AS owner)) AS gaps"
+        winner = f"array_min(filter(gaps, gap -> gap.metres <= least_m + {_TIE_M}D).owner) AS owner"
+        return (
+            self._markers.with_neighbours(points)
+            .selectExpr("*", gaps, "array_min(gaps.metres) AS least_m", winner)
+            .selectExpr(*points.columns, "owner.*", "least_m / 1000 AS border_km")
+        )

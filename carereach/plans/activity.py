@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from carereach.functions.text import CODE_WIDTH, PROVINCE_WIDTH, area_levels, district_code, is_digits
 from carereach.jobs import job
+from carereach.operators.cleaning import tidy_activity
 from carereach.operators.lookup import lookup
-from carereach.operators.monthly import facility_months, monthly_visits, with_series_median
-from carereach.operators.scoring import visit_totals
+from carereach.operators.monthly import (
+    CELL,
+    HAS_FACILITY_MONTH,
+    facility_months,
+    monthly_visits,
+    with_month_start,
+    with_series_median,
+)
+from carereach.operators.scoring import SCORED_YEAR, visit_totals
 from carereach.plans import inputs
-from carereach.runtime import checkpointed, measured
+from carereach.runtime import measured
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import read_table
 
@@ -60,6 +68,27 @@ def activity_outliers(spark: SparkSession, data_dir: str, n_deviations: float =
     return outliers.selectExpr("*", "(visits - median_visits) / mad AS deviation")
 
 
+@job
+def correction_overcount(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
+    """Show per district how many visits the score counts twice, because it adds corrections to what they correct.
+
+    A cell is a facility, month, sex and age group under one district code, and its latest figure holds.
+    """
+    dated = with_month_start(inputs.activity(spark, data_dir, year)).where(HAS_FACILITY_MONTH)
+    cells = dated.groupBy(*CELL, "ubigeo").agg(
+        F.expr("count(*) AS n_figures"),
+        F.expr("coalesce(sum(visits), 0) AS added"),
+        F.expr("coalesce(max(struct(reported_at, visits)).visits, 0) AS latest"),
+    )
+    districts = cells.where("ubigeo IS NOT NULL").groupBy("ubigeo")
+    return districts.agg(
+        F.expr("count(*) AS n_cells"),
+        F.expr("count_if(n_figures > 1) AS n_corrected"),
+        F.expr("sum(latest) AS corrected_visits"),
+        F.expr("sum(added - latest) AS overcount"),
+    )
+
+
 @job
 def district_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each district's visits over an unbroken calendar, with a trailing yearly total and yearly change."""
@@ -129,9 +158,9 @@ def activity_year_reload(
     """
     folder = Outputs(spark, output_dir).path("activity_by_year")
     is_late = F.col("reported_at") >= F.lit(cutoff).cast("timestamp")
-    late_years = read_table(spark, data_dir, "emergency_activity").where(is_late).select("file_year").distinct()
-    clean = checkpointed(inputs.activity(spark, data_dir))
-    replace_years(clean.where(F.isnull("reported_at") | ~is_late), folder, 1)
-    replace_years(lookup(clean, late_years, ["file_year"], "left_semi"), folder, 2)
+    reports = read_table(spark, data_dir, "emergency_activity")
+    replace_years(tidy_activity(reports.where(F.isnull("reported_at") | ~is_late)), folder, 1)
+    late_years = reports.where(is_late).select("file_year").distinct()
+    replace_years(tidy_activity(lookup(reports, late_years, ["file_year"], "left_semi")), folder, 2)
     stored = spark.read.schema("file_year string, ubigeo string, load_no int, visits double").parquet(folder)
     return visit_totals(stored, "file_year", "ubigeo", "load_no").drop("n_unreadable")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.functions.geometry import explode_edges
 from carereach.functions.text import PROVINCE_WIDTH
 from carereach.jobs import job
 from carereach.operators import topology
@@ -13,19 +14,23 @@ from carereach.operators.scoring import over
 from carereach.operators.simplify import simplify
 from carereach.plans import inputs
 from carereach.plans.scores import load_metrics
-from carereach.runtime import checkpointed, concurrently, shuffle_partitions
+from carereach.runtime import checkpointed, concurrently
 
 
-def _spread_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean layer, dealt out evenly: it is small in bytes, but work on its edges is not."""
-    districts = inputs.districts(spark, data_dir).select("fid", "ubigeo", "geometry")
-    return districts.repartition(shuffle_partitions(spark), "fid")
+def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.districts(spark, data_dir).select("fid", "ubigeo", "geometry")
+
+
+@job
+def district_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the district polygons into one row per edge, for tools and SQL that have no geometry type."""
+    return explode_edges(_shapes(spark, data_dir))
 
 
 @job
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each district for a repeated code, crossing edges and intruding neighbours, and measure it."""
-    districts = checkpointed(_spread_districts(spark, data_dir))
+    districts = checkpointed(_shapes(spark, data_dir))
     findings = concurrently(
         spark,
         lambda: topology.self_crossing(districts, "fid").selectExpr("fid", "true AS crossing"),
@@ -51,13 +56,13 @@ def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which districts border each other, even at a single corner, and how much outline they share."""
-    return topology.neighbours(_spread_districts(spark, data_dir), "fid")
+    return topology.neighbours(_shapes(spark, data_dir), "fid")
 
 
 @job
 def dissolve_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the districts into province outlines. Inner borders go, overlaps count once, islands and lakes stay."""
-    districts = checkpointed(_spread_districts(spark, data_dir)).dropna()
+    districts = checkpointed(_shapes(spark, data_dir)).dropna()
     districts = districts.selectExpr("fid", f"left(ubigeo, {PROVINCE_WIDTH}) AS province", "geometry")
     outlines = dissolve(districts, "province", inputs.DISTRICT_CELL_DEGREES)
     provinces = districts.groupBy("province").agg(F.expr("count(*) AS n_districts")).join(outlines, "province", "left")

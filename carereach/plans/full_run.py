@@ -31,6 +31,17 @@ def _as_register(delivery: Delivery) -> DataFrame:
     return delivery.rows.withColumns({**needed, "row_no": position}).drop("file_name", "line_no")
 
 
+def _store_geography(raw: dict[str, DataFrame], outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    """Clean, locate and store the three layers. Returns the clean districts and their geographic figures."""
+    clean = concurrently(
+        outputs.spark,
+        partial(cleaning.store_districts, raw["districts"], outputs),
+        partial(cleaning.store_settlements, raw["settlements"], outputs),
+        partial(cleaning.store_facilities, raw["facilities"], outputs),
+    )
+    return clean[0], scores.geography(clean[0], *store_layers(*clean, outputs))
+
+
 @job
 def access_score_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = scoring.SCORED_YEAR
@@ -54,21 +65,17 @@ def access_score_run(
         "activity": with_file_year(reports.rows).drop("file_name", "line_no"),
     }
 
-    def report_inputs() -> None:
-        report_files(reports, outputs, "activity_files")
-        outputs.quarantine(register.rejected, "register_records")
-        for name, rows in raw.items():
-            outputs.report(f"{name}_raw", profile.summarise(rows))
+    def report_raw(name: str) -> None:
+        outputs.report(f"{name}_raw", profile.summarise(raw[name]))
 
-    districts, settlements, facilities, activity, _ = concurrently(
+    (districts, geography), activity, *_ = concurrently(
         spark,
-        partial(cleaning.store_districts, raw["districts"], outputs),
-        partial(cleaning.store_settlements, raw["settlements"], outputs),
-        partial(cleaning.store_facilities, raw["facilities"], outputs),
+        partial(_store_geography, raw, outputs),
         partial(cleaning.store_activity, raw["activity"], outputs, volume),
-        report_inputs,
+        partial(report_files, reports, outputs, "activity_files"),
+        partial(outputs.quarantine, register.rejected, "register_records"),
+        *(partial(report_raw, name) for name in raw),
     )
-    geography = scores.geography(districts, *store_layers(districts, settlements, facilities, outputs))
     totals = scoring.visit_totals(activity.where(F.col("file_year") == str(year)), "ubigeo")
     metrics = scores.store_metrics(scoring.score_districts(scores.with_visits(geography, totals)), outputs)
     concurrently(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carereach.functions.projection import PLANE, to_utm
+from carereach.functions.projection import PLANE, is_projectable, to_utm
 from carereach.jobs import job
-from carereach.operators.topology import with_nearest_border
+from carereach.operators.topology import BorderIndex
 from carereach.plans import inputs
-from carereach.runtime import checkpointed, concurrently, measured, shuffle_partitions
+from carereach.runtime import checkpointed, concurrently, measured
 from carereach.sources.outputs import Outputs
 
 
@@ -93,8 +93,8 @@ def facility_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_unmatched_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest district with a code for settlements that lie in none, such as offshore or in a lake."""
     districts = inputs.districts(spark, data_dir).select("fid", "ubigeo", "geometry")
-    districts = checkpointed(districts.repartition(shuffle_partitions(spark), "fid"))
-    settlements = inputs.usable_settlements(spark, data_dir).select("objectid", "longitud", "latitud")
-    unmatched = to_utm(inputs.district_index(districts).uncovered(settlements))
-    snapped = with_nearest_border(unmatched, districts.where("ubigeo IS NOT NULL"))
-    return snapped.select("objectid", "fid", "ubigeo", "border_km")
+    areas, borders = concurrently(
+        spark, lambda: inputs.district_index(districts), lambda: BorderIndex(districts.where("ubigeo IS NOT NULL"))
+    )
+    settlements = inputs.settlements(spark, data_dir).where(is_projectable()).select("objectid", "longitud", "latitud")
+    return borders.with_nearest(to_utm(areas.uncovered(settlements))).select("objectid", "fid", "ubigeo", "border_km")

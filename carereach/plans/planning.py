@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from carereach.functions.projection import PLANE
 from carereach.jobs import job
 from carereach.operators.components import with_groups
+from carereach.operators.greedy_cover import greedy_cover
+from carereach.operators.median_site import median_sites
 from carereach.operators.proximity import proximity_graph
-from carereach.operators.siting import greedy_cover, median_sites
 from carereach.plans import inputs
 from carereach.plans.distances import settlement_distances
 from carereach.plans.inputs import REMOTE_KM

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.functions.text import CODE_WIDTH, district_code, is_digits
 from carereach.jobs import job
 from carereach.operators import profile
 from carereach.operators.cleaning import in_country, parse_activity, parse_facilities
@@ -33,6 +34,27 @@ def numeric_column_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_shares(read_table(spark, data_dir, "emergency_activity").distinct())
 
 
+@job
+def district_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for the register and the reports, the rows whose district code is sound, repairable or of no use.
+
+    Figures are matched to districts by code, so rows that are 'missing', 'malformed' or 'unknown' here
+    mostly add to no district's score. 'repaired' codes match once their spelling is made canonical.
+    """
+
+    def spellings(name: str) -> DataFrame:
+        counted = read_table(spark, data_dir, name).groupBy(F.expr("ubigeo AS written")).count()
+        return counted.select(F.lit(name).alias("table_name"), "*", district_code("written").alias("ubigeo"))
+
+    known = inputs.districts(spark, data_dir).selectExpr("ubigeo", "true AS known").distinct()
+    codes = spellings("facilities").unionByName(spellings("emergency_activity")).join(known, "ubigeo", "left")
+    state = """
+        CASE WHEN ubigeo IS NULL THEN 'missing' WHEN known THEN IF(written = ubigeo, 'sound', 'repaired')
+             WHEN well_formed THEN 'unknown' ELSE 'malformed' END AS state"""
+    states = codes.withColumn("well_formed", is_digits("ubigeo", CODE_WIDTH)).groupBy("table_name", F.expr(state))
+    return states.agg(F.expr("sum(count) AS n_rows"), F.expr("count(written) AS n_spellings"))
+
+
 def _counters(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     entries = ", ".join(f"'{name}', coalesce({count}, 0)" for name, count in counts.items())
     return rows.selectExpr(f"stack({len(counts)}, {entries}) AS (counter, n)")

@@ -33,7 +33,8 @@ def district_typology(spark: SparkSession, data_dir: str) -> DataFrame:
 
     k-means starts from the baseline quintiles, so the types fit at least as well as those do.
     """
-    districts = checkpointed(_standardised(load_metrics(spark, data_dir)))
+    # The metrics are a single partition already; saying so spares each pass its shuffle.
+    districts = checkpointed(_standardised(load_metrics(spark, data_dir))).coalesce(1)
     quintile = "int(substr(quintile_baseline, 2, 1))"
     clustered = with_clusters(districts, _STANDARDISED, 5, quintile, _UNSETTLED_SHARE)
     squared = " + ".join(f"pow({name} - avg({name}) {over(['cluster'])}, 2)" for name in _STANDARDISED)

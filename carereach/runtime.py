@@ -23,11 +23,6 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Number of tasks over which to spread work that costs much time but few bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in `spark.checkpoint.dir` and make sure that checkpoints go there.
 

@@ -7,7 +7,7 @@ from carereach.jobs import job
 from carereach.operators import scoring
 from carereach.operators.cleaning import parse_activity
 from carereach.operators.dedupe import FINGERPRINT, fingerprint, first_per_key
-from carereach.operators.monthly import HAS_FACILITY_MONTH, with_month_start
+from carereach.operators.monthly import CELL, HAS_FACILITY_MONTH, with_month_start
 from carereach.plans import scores
 from carereach.runtime import checkpointed, concurrently
 from carereach.sources.outputs import Outputs
@@ -18,7 +18,6 @@ from carereach.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stre
 SILENCE_DAYS = 90
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 _SILENCE_MICROS = SILENCE_DAYS * _DAY_MICROS
-_CELL = ("codigo_unico", "month_start", "sexo", "edad")
 _LATEST_FIRST = ("reported_at DESC NULLS LAST", "visits DESC NULLS LAST")
 
 
@@ -86,15 +85,15 @@ def stream_report_corrections(
     """
     outputs = Outputs(spark, output_dir)
     schema = "codigo_unico bigint, month_start date, sexo string, edad string, reported_at timestamp, visits double"
-    cells = KeyedTable(spark, outputs.path("reported_cells"), schema, _CELL, prefer=_LATEST_FIRST)
+    cells = KeyedTable(spark, outputs.path("reported_cells"), schema, CELL, prefer=_LATEST_FIRST)
     rejected = AppendTable(spark, outputs.path("quarantine/reports"), SCHEMAS["emergency_activity"])
 
     def merge(batch: DataFrame, number: int) -> None:
         dated = with_month_start(parse_activity(batch.selectExpr("*", "struct(*) AS raw")))
-        usable = dated.where(HAS_FACILITY_MONTH).select(*_CELL, "reported_at", "visits")
+        usable = dated.where(HAS_FACILITY_MONTH).select(*CELL, "reported_at", "visits")
         concurrently(
             spark,
-            lambda: cells.upsert(first_per_key(usable, _CELL, _LATEST_FIRST), number),
+            lambda: cells.upsert(first_per_key(usable, CELL, _LATEST_FIRST), number),
             lambda: rejected.append(dated.where(f"NOT ({HAS_FACILITY_MONTH})").select("raw.*"), number),
         )
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from carereach.operators.siting import greedy_cover, median_sites
+from carereach.operators.greedy_cover import greedy_cover
+from carereach.operators.median_site import median_sites
 from carereach.plans.planning import district_median_site, new_facility_sites
 from tests.brute_force import distances
 from tests.comparing import expected
