@@ -1,7 +1,8 @@
 """Divide points among tasks in compact blocks of about equal size.
 
 The cuts between blocks come from a sample, as in range partitioning, so a crowded city gets many small
-blocks and an empty region one large one. Only the sample, a few rows per block, is brought together.
+blocks and an empty region one large one. Only the sample is brought together: a few rows per block, and
+fewer where that would exceed the broadcast limit. It affects balance, never results.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from carereach.functions.arrays import as_matrix
 from carereach.operators.lookup import SALT, salt_hot_keys
 from carereach.operators.site_search import SiteGroups
-from carereach.runtime import measured, task_rows
+from carereach.runtime import broadcast_rows, measured, task_rows
 
 BLOCK = "_block"
 BLOCK_LIST = f"array<struct<{BLOCK}:bigint>>"
@@ -31,7 +32,8 @@ def divide(points: DataFrame, axes: Sequence[str], least: int = 1) -> tuple[Data
     spark = points.sparkSession
     points, size, _ = measured(points)
     block_rows = min(task_rows(spark), 1 + size // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    per_block = max(min(_SAMPLE_PER_BLOCK, block_rows), 4 * least)
+    affordable = broadcast_rows(spark) // (1 + size // block_rows)
+    per_block = max(min(_SAMPLE_PER_BLOCK, block_rows, affordable), 4 * least)
     sample = as_matrix(points.select(*axes).sample(min(1.0, per_block / block_rows), seed=0).toArrow().columns)
     blocks = SiteGroups.of(sample if sample.size else np.zeros((len(axes), 1)), per_block)
 

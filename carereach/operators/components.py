@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             moved = lookup(links, leaders.withColumnRenamed("node", end), [end], size=n_nodes)
             links = moved.drop(end).withColumnRenamed("leader", end)
-        links, size, _ = measured(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        remaining = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links, size, _ = measured(remaining.distinct())
 
     labels = links.groupBy().applyInArrow(_label_in_memory, "node bigint, component bigint")
     for leaders in reversed(contractions):

@@ -17,7 +17,7 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tup
     hot above `task_rows` rows, so the list of hot keys is shorter than `rows` by at least that factor.
     """
     limit = task_rows(rows.sparkSession)
-    rows = checkpointed(rows)
+    rows = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
     shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _shares")).where("_shares > 1")
     key = f"struct({', '.join(keys)})"
     hot = F.broadcast(checkpointed(shares.selectExpr(f"{key} AS _hot_key", "_shares")))
@@ -27,7 +27,7 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tup
         return marked.selectExpr("*", f"{salt} AS {SALT}").drop("_hot_key", "_shares")
 
     return (
-        with_salt(rows, "IF(_shares IS NULL, 0, int(pmod(xxhash64(*), _shares)))"),
+        with_salt(rows, "IF(_shares IS NULL, 0, int(pmod(xxhash64(_row), _shares)))").drop("_row"),
         with_salt(table, "explode(sequence(0, coalesce(_shares, 1) - 1))"),
     )
 

@@ -105,7 +105,7 @@ class _BlockedSites:
         merged = answers.groupBy("_point").agg(F.expr("sort_array(flatten(collect_list(found))) AS found"))
         best = f"slice(found, 1, {search.k})"
         if search.slack:
-            best = f"filter(found, site -> site.distance <= element_at({best}, -1).distance + {search.slack!r}D)"
+            best = f"filter(found, site -> site.distance <= hypot(element_at({best}, -1).distance, {search.slack!r}D))"
         return points.join(merged.selectExpr("_point", f"{best} AS {name}"), "_point", "left").drop("_point")
 
 

@@ -115,4 +115,5 @@ def covers(lon: str, lat: str, border: bool = True) -> str:
             WHEN {turn} > 0D THEN IF({lat} < e.y2, 1, 0)
             WHEN {turn} = 0D AND {lon} >= least(e.x1, e.x2) AND {lon} <= greatest(e.x1, e.x2) THEN int(NULL)
             ELSE 0 END)"""
-    return f"IF({_on_patch('near', lon, lat)}, coalesce({crossings} % 2 = 1, {border}), {_on_patch('inside', lon, lat)})"
+    near, inside = (_on_patch(mask, lon, lat) for mask in ("near", "inside"))
+    return f"IF({near}, coalesce({crossings} % 2 = 1, {border}), {inside})"

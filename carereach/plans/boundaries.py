@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carereach.functions.geometry import explode_edges
 from carereach.functions.text import PROVINCE_WIDTH
 from carereach.jobs import job
 from carereach.operators import topology
@@ -21,12 +20,6 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.districts(spark, data_dir).select("fid", "ubigeo", "geometry")
 
 
-@job
-def district_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the district polygons into one row per edge, for tools and SQL that have no geometry type."""
-    return explode_edges(_shapes(spark, data_dir))
-
-
 @job
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each district for a repeated code, crossing edges and intruding neighbours, and measure it."""

@@ -44,20 +44,22 @@ def _store_geography(raw: dict[str, DataFrame], outputs: Outputs) -> tuple[DataF
 
 @job
 def access_score_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = scoring.SCORED_YEAR
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = scoring.SCORED_YEAR, volume: str = ""
 ) -> DataFrame:
     """Load, clean, locate, score and publish in one run, and return the district metrics.
 
     `data_dir` holds the activity and register files, loose or archived, and the settlement and district
-    layers. Every output has a fixed name and is replaced whole, so a run that stopped is simply repeated.
+    layers. Visits come from the column `volume`, by default the first whose name suggests so. Every output
+    has a fixed name and is replaced whole, so a run that stopped is simply repeated.
     """
     outputs = Outputs(spark, output_dir)
     reports, register = concurrently(
         spark, partial(read_activity, spark, data_dir), partial(read_register, spark, data_dir)
     )
-    volume = volume_column(reports.columns)
-    if volume is None:
-        raise ValueError(f"No volume column: none of {reports.columns} has one of {VOLUME_WORDS} in its name.")
+    volume = volume or volume_column(reports.columns)
+    if volume not in reports.columns:
+        wanted = repr(volume) if volume else f"a name with one of {VOLUME_WORDS}"
+        raise ValueError(f"No volume column: the activity files have {reports.columns}, but not {wanted}.")
     raw = {
         "districts": read_table(spark, data_dir, "districts"),
         "settlements": read_table(spark, data_dir, "settlements"),

@@ -1,7 +1,6 @@
 """District access scores, and their variants by year, by population, by province and by weighting."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +20,6 @@ FINAL_METRICS = "final/district_metrics"
 _WEIGHT_STEPS = 20
 
 
-class Evidence(NamedTuple):
-    """What scores are made from: the clean districts, both located layers, and the reports, reduced."""
-
-    districts: DataFrame
-    settlements: DataFrame
-    facilities: DataFrame
-    visits: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, visits: Callable[[], DataFrame]) -> "Evidence":
-        """Locate the layers of a data folder while the totals that `visits` declares are being computed."""
-        layers, totals = concurrently(spark, lambda: load_layers(spark, data_dir), lambda: checkpointed(visits()))
-        return cls(*layers, totals)
-
-    @classmethod
-    def of_year(cls, spark: SparkSession, data_dir: str, year: str) -> "Evidence":
-        """The evidence with one year's visit totals per district code."""
-        return cls.load(spark, data_dir, lambda: scoring.visit_totals(inputs.activity(spark, data_dir, year), "ubigeo"))
-
-
 def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The clean districts, located settlements and located facilities of a data folder."""
     districts = inputs.districts(spark, data_dir)
@@ -49,6 +28,16 @@ def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return districts, locator.settlements(settlements), locator.facilities()
 
 
+def _load_layers_and_visits(spark: SparkSession, data_dir: str, year: str) -> tuple[DataFrame, ...]:
+    """The three layers and one year's visit totals per code, which are computed while the indexes are built."""
+    layers, totals = concurrently(
+        spark,
+        lambda: load_layers(spark, data_dir),
+        lambda: checkpointed(scoring.visit_totals(inputs.activity(spark, data_dir, year), "ubigeo")),
+    )
+    return *layers, totals
+
+
 def geography(districts: DataFrame, located_settlements: DataFrame, located_facilities: DataFrame) -> DataFrame:
     """The part of each district's inputs that doesn't depend on the reports. Figures are matched by code."""
     figures = scoring.facility_counts(located_facilities), scoring.settlement_figures(located_settlements)
@@ -92,7 +81,7 @@ def activity_by_district(spark: SparkSession, data_dir: str, year: str = SCORED_
 @job
 def district_inputs(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Gather each district's facilities, visits, settlements and mean distance, filling in what is missing."""
-    *layers, totals = Evidence.of_year(spark, data_dir, year)
+    *layers, totals = _load_layers_and_visits(spark, data_dir, year)
     return with_visits(geography(*layers), totals).select(*scoring.INPUT_COLUMNS, "imputed")
 
 
@@ -134,7 +123,7 @@ def scores_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def scores_per_population(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
     """Score districts per inhabitant instead of per settlement, and show how that changes their quintile."""
-    districts, settlements, facilities, totals = Evidence.of_year(spark, data_dir, year)
+    districts, settlements, facilities, totals = _load_layers_and_visits(spark, data_dir, year)
     figures = scoring.settlement_figures(
         settlements,
         "ubigeo",
@@ -159,7 +148,7 @@ def province_scores(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR)
         coded = rows.where(f"{code} IS NOT NULL")
         return coded.selectExpr(f"left({code}, {PROVINCE_WIDTH}) AS province", *columns).distinct()
 
-    districts, settlements, facilities, totals = Evidence.of_year(spark, data_dir, year)
+    districts, settlements, facilities, totals = _load_layers_and_visits(spark, data_dir, year)
     codes = scoring.gather(in_provinces(districts, "ubigeo", "ubigeo"), totals)
     gathered = scoring.gather(
         codes.groupBy("province").agg(F.expr("sum(total_emergency) AS total_emergency")),

@@ -1,5 +1,6 @@
 SELECT codigo_unico, month_start, visits, median_visits,
-    median(abs(visits - median_visits)) OVER (PARTITION BY codigo_unico) AS mad, (visits - median_visits) / mad AS deviation
+    median(abs(visits - median_visits)) OVER (PARTITION BY codigo_unico) AS mad,
+    (visits - median_visits) / mad AS deviation
 FROM facility_monthly_activity
 JOIN (
     SELECT codigo_unico, median(visits) AS median_visits

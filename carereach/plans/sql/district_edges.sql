@@ -4,4 +4,5 @@ FROM (
     SELECT fid, ubigeo, p, r, unnest(range(1, len(ring))) AS i, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
     FROM (
         SELECT fid, ubigeo, p, generate_subscripts(rings, 1) AS r, unnest(rings) AS ring
-        FROM (SELECT fid, ubigeo, generate_subscripts(geometry, 1) AS p, unnest(geometry) AS rings FROM district_shapes)))
+        FROM (SELECT fid, ubigeo, generate_subscripts(geometry, 1) AS p,
+        unnest(geometry) AS rings FROM district_shapes)))

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT row_no, ubigeo, longitud AS x, latitud AS y, least(x, -x) AS west, least(y, -y) AS south,
         CASE WHEN x IS NULL OR y IS NULL THEN 'missing' WHEN in_country(x, y) THEN 'inside'
-            WHEN in_country(y, x) THEN 'swapped' WHEN in_country(west, south) THEN 'unsigned' ELSE 'outside' END AS reading
+            WHEN in_country(y, x) THEN 'swapped' WHEN in_country(west, south) THEN 'unsigned'
+                ELSE 'outside' END AS reading
     FROM distinct_facilities),
 mended AS (
     SELECT row_no, ubigeo, reading,
@@ -9,7 +10,8 @@ mended AS (
         CASE reading WHEN 'inside' THEN y WHEN 'swapped' THEN x WHEN 'unsigned' THEN south END AS latitud
     FROM judged)
 SELECT row_no, m.ubigeo,
-    CASE WHEN reading != 'inside' THEN reading WHEN count(fid) = 0 THEN 'no_polygon' WHEN m.ubigeo IS NULL THEN 'no_code'
+    CASE WHEN reading != 'inside' THEN reading WHEN count(fid) = 0 THEN 'no_polygon'
+        WHEN m.ubigeo IS NULL THEN 'no_code'
         WHEN bool_or(m.ubigeo = d.ubigeo) THEN 'agrees' ELSE 'conflicts' END AS status,
     longitud, latitud, coalesce(min(d.ubigeo) FILTER (m.ubigeo = d.ubigeo), min(d.ubigeo)) AS suggested_ubigeo
 FROM mended m

@@ -7,5 +7,6 @@ WITH cells AS (
     FROM (UNPIVOT (
         SELECT COLUMNS(*) IS NULL
         FROM (SELECT * REPLACE (nullif(x, 'nan') AS x, nullif(y, 'nan') AS y) FROM settlements)) ON COLUMNS(*)))
-SELECT table_name, name AS column_name, count(*) AS n_rows, count(*) FILTER (value) AS n_null, n_null / n_rows AS null_share
+SELECT table_name, name AS column_name, count(*) AS n_rows, count(*) FILTER (value) AS n_null,
+    n_null / n_rows AS null_share
 FROM cells GROUP BY table_name, name

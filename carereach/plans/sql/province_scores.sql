@@ -15,7 +15,8 @@ WITH rated AS (
         GROUP BY ALL) USING (province)),
 scored AS (
     SELECT * EXCLUDE (supply, activity, nearness), count(*) OVER country AS n,
-        0.33 * scaled(supply, country) + 0.33 * scaled(activity, country) + 0.34 * scaled(nearness, country) AS eas_baseline
+        0.33 * scaled(supply, country) + 0.33 * scaled(activity, country)
+            + 0.34 * scaled(nearness, country) AS eas_baseline
     FROM rated WINDOW country AS ())
 SELECT * EXCLUDE (n, r), quintile_of(r, n) AS quintile
 FROM (SELECT *, row_number() OVER (ORDER BY round(eas_baseline, 9), province) AS r FROM scored)

@@ -4,7 +4,8 @@ WITH spread AS (
     FROM scores_by_weighting GROUP BY spec),
 counted AS (
     SELECT *, CASE WHEN extent = 0 THEN 1 ELSE
-        ceil(greatest(log2(size) + 1, least(2 * sqrt(size), extent * cbrt(size) / nullif(2 * iqr, 0)))) END::INTEGER AS k
+        ceil(greatest(log2(size) + 1, least(2 * sqrt(size), extent * cbrt(size) / nullif(2 * iqr,
+        0)))) END::INTEGER AS k
     FROM spread),
 bins AS (
     SELECT spec, k, bin::INTEGER AS bin,

@@ -1,8 +1,3 @@
-WITH zone_edges AS MATERIALIZED (
-    SELECT feature_id AS fid, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
-    FROM (
-        SELECT feature_id, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
-        FROM (SELECT feature_id, unnest(flatten(polygons)) AS ring FROM zone_shapes)))
 SELECT feature_id, count(objectid) AS n_settlements, sum(greatest(poblacion, 0))::BIGINT AS people,
     first(objectid ORDER BY poblacion DESC, objectid) AS largest_objectid
 FROM zone_shapes

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carereach.functions.geometry import explode_edges
 from carereach.jobs import job
 from carereach.operators.overlay import area_shares
 from carereach.operators.zonal import zone_totals
@@ -16,6 +17,14 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(parsed.select("feature_id", "geometry")).where("geometry IS NOT NULL")
 
 
+@job
+def polygon_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the zones and the districts into one row per edge, for tools and SQL that have no geometry type."""
+    zones = _zones(spark, data_dir).selectExpr("'zone' AS kind", "feature_id AS shape_id", "geometry")
+    districts = inputs.districts(spark, data_dir).selectExpr("'district' AS kind", "fid AS shape_id", "geometry")
+    return explode_edges(zones.unionByName(districts))
+
+
 @job
 def settlements_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the settlements and people in each zone and name its largest. A settlement counts in every zone."""

@@ -23,6 +23,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in `spark.checkpoint.dir` and make sure that checkpoints go there.
 
@@ -32,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or current
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="carereach-")
     if current is None:

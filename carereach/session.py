@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from carereach.runtime import is_local
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,10 +24,18 @@ _SMALL_INPUT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# The streams remember every row they have seen. On a cluster that outgrows the heap, so it is kept on disk.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Let the session use all cores on small inputs too. Settings that the caller has made stay as they are."""
-    for key, value in _SMALL_INPUT_SETTINGS.items():
+    """Give any session the defaults that these jobs want. Settings that the caller has made stay as they are."""
+    for key, value in (_SMALL_INPUT_SETTINGS | ({} if is_local(spark) else _CLUSTER_SETTINGS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -75,7 +75,8 @@ def parse_records(records: DataFrame, file_format: FileFormat, strict: bool) ->
     loaded = files.rows.where("skipped IS NULL")
     names = _names_in_order(loaded)
 
-    slots = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
+    wanted = F.lit(names).cast("array<string>")
+    slots = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = loaded.select("file_name", "header_no", F.array_size("titles").alias("width"), slots.alias("slots"))
     fault = """
         CASE WHEN width IS NULL THEN 'malformed header' WHEN fields IS NULL THEN 'malformed quotes'

@@ -1,8 +1,7 @@
 """Watch a folder for yearly activity files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carereach.functions.text import count_value, district_code, first_present
 from carereach.jobs import job
@@ -12,11 +11,12 @@ from carereach.operators.scoring import visit_totals
 from carereach.runtime import checkpointed, concurrently
 from carereach.sources.delimited import ACTIVITY_FILES, parse_records, with_file_year
 from carereach.sources.outputs import Outputs
-from carereach.sources.records import read_files
+from carereach.sources.records import file_metadata, read_files
 from carereach.sources.versioned import AppendTable, KeyedTable
 from carereach.streaming.runner import FILES_PER_BATCH, run_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SEEN_SCHEMA = ", ".join(["file_year string", *(f"{half} bigint" for half in FINGERPRINT)])
 _REPORT_SCHEMA = "file_name string, n_records bigint, skipped string, dropped_columns array<string>"
 
 
@@ -33,11 +33,12 @@ def watch_activity_files(
     key = ["file_year", "ubigeo"]
     schema = "file_year string, ubigeo string, n_rows bigint, total_emergency double"
     totals = KeyedTable(spark, outputs.path("yearly_totals"), schema, key)
-    seen = AppendTable(spark, outputs.path("seen_rows"), ", ".join(f"{half} bigint" for half in FINGERPRINT))
+    seen = AppendTable(spark, outputs.path("seen_rows"), _SEEN_SCHEMA)
     files = AppendTable(spark, outputs.path("files"), _REPORT_SCHEMA)
 
     def load(arrivals: DataFrame, number: int) -> None:
-        paths = [unquote(row.file_path) for row in arrivals.collect()]
+        arrived = arrivals.collect()
+        paths = [row.file_name for row in arrived]
         delivery = parse_records(read_files(spark, paths, ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
         rows = with_file_year(delivery.rows).select(
             *fingerprint(["file_year", *delivery.columns]),
@@ -45,7 +46,9 @@ def watch_activity_files(
             district_code(first_present(delivery.columns, ["ubigeo"])).alias("ubigeo"),
             count_value(first_present(delivery.columns, [VISITS_COLUMN])).alias("visits"),
         )
-        fresh = checkpointed(rows.distinct().join(seen.read(number), list(FINGERPRINT), "left_anti"))
+        years = {row.file_year for row in arrived}
+        known = seen.read(number).where(F.col("file_year").isin(years))
+        fresh = checkpointed(rows.distinct().join(known, list(FINGERPRINT), "left_anti"))
         concurrently(
             spark,
             lambda: totals.accumulate(visit_totals(fresh, *key), number),
@@ -55,5 +58,6 @@ def watch_activity_files(
 
     source = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = source.options(pathGlobFilter=ACTIVITY_FILES.pattern, maxFilesPerTrigger=files_per_batch).load(data_dir)
-    run_stream(arrivals.select("_metadata.file_path"), load, outputs, "activity_files")
+    named = with_file_year(arrivals.selectExpr(f"{file_metadata('file_path')} AS file_name"))
+    run_stream(named, load, outputs, "activity_files")
     return totals.read()

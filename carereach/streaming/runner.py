@@ -1,8 +1,8 @@
 """What the streaming jobs share: file sources, removal of repeats, and a resumable run.
 
 Every job works off what has arrived and then returns. Started again with the same output folder, it goes
-on where it stopped. None sets a watermark, because no row may be lost for arriving late; with long
-histories, choose Spark's RocksDB state store.
+on where it stopped. None sets a watermark, because no row may be lost for arriving late. So state
+is never dropped, and is kept small instead: a row is remembered by its key or its fingerprint.
 """
 
 from collections.abc import Callable, Iterator, Sequence

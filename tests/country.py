@@ -136,7 +136,8 @@ def _activity(dice: random.Random) -> list[dict]:
     counts = ["1,204", "12.5", " 12 ", "-3", "12e0", "12d", "S/D", "nan", "", None, *map(str, range(10, 60))]
     rows = []
     for _ in range(700):
-        filed = datetime(2023, 1, 2, tzinfo=UTC) + timedelta(days=45 * dice.randrange(22), seconds=dice.randrange(-1, 2))
+        since_monday = timedelta(days=45 * dice.randrange(22), seconds=dice.randrange(-1, 2))
+        filed = datetime(2023, 1, 2, tzinfo=UTC) + since_monday
         year = dice.choice(["2024"] * 8 + ["2023"] * 4 + ["2025", "2025", "2021", "rev", "", "02024"])
         rows.append(
             {
@@ -205,10 +206,11 @@ _POINTS = [
     ("b", None, feature("Point", [-75.5, -9.5])),
 ]
 
+_BOW_TIE = [(-76, -10), (-74.5, -8.5), (-74.5, -10), (-76, -8.5), (-76, -10)]
 _ZONES = [
     ("a", feature("Polygon", [box(-75.75, -9.875, -75, -9.25), box(-75.375, -9.625, -75.125, -9.375)], IDDIST=10101)),
     ("a", feature("MultiPolygon", [[box(-75.25, -9.75, -75.24, -9.74)], [box(-74, -9, -73.9, -8.9)]], Distrito="Two")),
-    ("b", feature("Polygon", [[(-76, -10), (-74.5, -8.5), (-74.5, -10), (-76, -8.5), (-76, -10)]], codccpp="0101010001")),
+    ("b", feature("Polygon", [_BOW_TIE], codccpp="0101010001")),
     ("b", feature("Polygon", [box(-60, 5, -59.99, 5.01)], ubigeo=None, iddist="010101")),
     ("b", feature("Polygon", [box(-60, 5, -59.99, 5.01)], ubigeo=None, iddist="010101")),
     ("b", feature("Polygon", [[(-75.9, -9.9), (-75.8, -9.8), (-75.6, -9.6), (-75.9, -9.9)]])),

@@ -62,7 +62,8 @@ def test_borders_can_be_left_out(spark, points):
     for number, shape in enumerate(SHAPES):
         on_ring, odd = coverage(shape, POINTS)
         inside += [(point, number) for point in np.flatnonzero(odd & ~on_ring)]
-    assert sorted(index_of(spark, 0.5).covered(points, border=False).select("point", "shape").collect()) == sorted(inside)
+    joined = index_of(spark, 0.5).covered(points, border=False)
+    assert sorted(joined.select("point", "shape").collect()) == sorted(inside)
 
 
 @pytest.mark.parametrize("n_points", [len(POINTS), 1, 0])

@@ -18,7 +18,8 @@ def by_area(rows: pd.DataFrame, **widths: int) -> pd.DataFrame:
 def test_nearly_nearest_facility(spark, any_data):
     rows = approx_nearest_facility(spark, any_data).toPandas().set_index("objectid")
     points = expected(any_data, "project_utm").to_pandas().set_index("objectid").loc[rows.index]
-    sites = expected(any_data, "facility_sites").to_pandas().set_index("row_no").loc[rows.facility_row_no, points.columns]
+    sites = expected(any_data, "facility_sites").to_pandas().set_index("row_no")
+    sites = sites.loc[rows.facility_row_no, points.columns]
     assert rows.dist_km.tolist() == pytest.approx(np.hypot(*(points.to_numpy() - sites.to_numpy()).T) / 1000)
     excess = rows.dist_km - expected(any_data, "nearest_facility").to_pandas().set_index("objectid").dist_km
     assert excess.between(-1e-9, 0.1).all()

@@ -35,7 +35,8 @@ def test_steps_of_exactly_the_distance_link(spark, both_strategies):
     exact = [(900, 900), (903, 904), (908, 904), (913.000001, 904), (-3.51, 696.49), (0.01, 700.01)]
     positions = np.vstack([exact, np.zeros((100, 2)), np.random.default_rng(1).uniform(-40, 40, (200, 2))])
     rows = [(n, *at) for n, at in enumerate(positions.tolist())]
-    points, links = proximity_graph(spark.createDataFrame(rows, "id long, easting_m double, northing_m double"), "id", 5)
+    schema = "id bigint, easting_m double, northing_m double"
+    points, links = proximity_graph(spark.createDataFrame(rows, schema), "id", 5)
     graph = [*points.select("id", "node").collect(), *links.collect()]
     assert lowest_in_group(range(len(rows)), graph) == groups_of(range(len(rows)), distances(positions, positions) <= 5)
 

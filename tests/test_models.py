@@ -65,7 +65,8 @@ def test_no_component_without_variation(spark, tmp_path):
 def test_resampled_means_spread_by_the_standard_error(spark):
     dice = np.random.default_rng(0)
     units = pd.concat(pd.DataFrame({"n": n, "id": range(n), "x": dice.exponential(3, n)}) for n in (40, 20_000))
-    for row in resampled_means(spark.createDataFrame(units).toDF("size", "id", "x"), "size", ["id"], "x", 800, 0).collect():
+    rows = spark.createDataFrame(units).toDF("size", "id", "x")
+    for row in resampled_means(rows, "size", ["id"], "x", n_resamples=800, seed=0).collect():
         values = units.x[units.n == row.size]
         assert (row.n_units, row.means[0]) == (row.size, pytest.approx(values.mean()))
         assert np.std(row.means[1:]) == pytest.approx(values.sem(), rel=0.15)
@@ -108,7 +109,8 @@ def test_population_model_beats_the_geometric_mean(spark, sample_data):
     result = settlement_population_model(spark, sample_data).toPandas()
     assert np.isfinite(np.log(result.predicted)).all()
     train, test = (np.log(result[result.role == role][["poblacion", "predicted"]]) for role in ("train", "test"))
-    assert np.linalg.norm(test.predicted - test.poblacion) <= 0.7 * np.linalg.norm(train.poblacion.mean() - test.poblacion)
+    baseline_error = np.linalg.norm(train.poblacion.mean() - test.poblacion)
+    assert np.linalg.norm(test.predicted - test.poblacion) <= 0.7 * baseline_error
 
 
 def test_held_out_rows_change_no_prediction(spark, country, tmp_path):

@@ -82,7 +82,8 @@ def test_whole_run_from_loose_files_can_be_repeated(spark, country, tmp_path):
     assert run() == sizes
     wanted = expected(country, "access_score_run")
     assert_same_rows(spark.read.parquet(f"{out}/results/access_score_run").toArrow(), wanted)
-    assert sizes["final/district_metrics"] == sizes["final/metrics_ranked"] == sizes["charts/score_scatter"] == len(wanted)
+    assert sizes["final/district_metrics"] == sizes["final/metrics_ranked"] == len(wanted)
+    assert sizes["charts/score_scatter"] == len(wanted)
     assert {"processed/settlements_located", "processed/facilities_located", "charts/map_alternative"} < sizes.keys()
     for name in ("districts", "settlements", "facilities", "activity"):
         raw, clean = (json.loads((out / f"reports/{name}_{state}.json").read_text()) for state in ("raw", "clean"))

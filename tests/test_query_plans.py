@@ -18,7 +18,9 @@ def plan_of(spark, country, capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", ["district_inputs", "settlements_in_zones", "zone_district_overlay", "dissolve_provinces"])
+@pytest.mark.parametrize(
+    "name", ["district_inputs", "settlements_in_zones", "zone_district_overlay", "dissolve_provinces"]
+)
 def test_spatial_joins_are_equi_joins(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(name))
 

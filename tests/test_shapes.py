@@ -20,7 +20,7 @@ BOW_TIE = [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]
 
 
 def layer(spark, key: str, shapes):
-    rows = [(n, [[[(float(x), float(y)) for x, y in ring] for ring in rings] for rings in shape]) for n, shape in shapes]
+    rows = [(n, [[np.array(ring, float).tolist() for ring in rings] for rings in shape]) for n, shape in shapes]
     return spark.createDataFrame(rows, f"{key}, geometry {GEOMETRY_TYPE}")
 
 
@@ -47,8 +47,8 @@ def assert_is_union(merged: list, parts: list[list], n_probes: int) -> None:
     dice = np.random.default_rng(0)
     scattered = dice.uniform(corners.min(axis=0), corners.max(axis=0), (n_probes, 2))
     probes = np.vstack([scattered, dice.choice(corners, n_probes) + dice.normal(0, 1e-4, (n_probes, 2))])
-    in_polygons = sum(covered([rings], probes).astype(int) for rings in merged)
-    assert np.array_equal(in_polygons + np.zeros(len(probes)), np.any([covered(part, probes) for part in parts], axis=0))
+    in_polygons = sum((covered([rings], probes) for rings in merged), np.zeros(len(probes)))
+    assert np.array_equal(in_polygons, np.any([covered(part, probes) for part in parts], axis=0))
     undirected = [frozenset([tuple(edge[:2]), tuple(edge[2:])]) for edge in edges_of(merged).tolist()]
     assert len(set(undirected)) == len(undirected)
     assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 >= 3 for rings in merged for ring in rings)
@@ -138,7 +138,8 @@ def test_simplified_districts_keep_their_shared_borders(spark, small_data):
 def test_rings_smaller_than_the_tolerance_do_not_collapse(spark):
     islet = [(5 + np.cos(turn) / 9, 5 + np.sin(turn) / 9) for turn in [*np.arange(0, 6, 0.5), 0]]
     lens = [(9, 4), (9, 4.5), (9, 5), (9.01, 4.7), (9.01, 4.3), (9, 4)]
-    mainland = [(0, 0), (4, 0), (4, 0), (9, 0), (9, 4), (9, 4.5), (9, 5), (9, 9), (5, 9), (5, 12), (5, 9), (0, 9), (0, 0)]
+    spike = [(5, 9), (5, 12), (5, 9)]
+    mainland = [(0, 0), (4, 0), (4, 0), (9, 0), *lens[:3], (9, 9), *spike, (0, 9), (0, 0)]
     turned_islet = (islet[5:] + islet[1:6])[::-1]
     shapes = layer(spark, "n int", enumerate([[[mainland, islet]], [[turned_islet]], [[lens]], [[[(20, 20)] * 4]]]))
     assert_thinned(dict(shapes.collect()), dict(simplify(shapes, "n", 1.0).select("n", "geometry").collect()), 1.0)

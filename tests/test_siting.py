@@ -72,7 +72,8 @@ def test_median_of_awkward_groups(spark):
 
 def test_district_median_sites(spark, any_data):
     members = expected(any_data, "settlement_districts").to_pandas()[["objectid", "ubigeo"]].drop_duplicates()
-    districts = members.merge(expected(any_data, "usable_settlements").to_pandas()).query("people > 0").groupby("ubigeo")
+    inhabited = expected(any_data, "usable_settlements").to_pandas().query("people > 0")
+    districts = members.merge(inhabited).groupby("ubigeo")
     sites = district_median_site(spark, any_data).collect()
     assert len(sites) == len(districts)
     for site in sites:

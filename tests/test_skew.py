@@ -4,8 +4,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from carereach.jobs import all_jobs
 from carereach.operators.lookup import SALT, lookup, salt_hot_keys
 from carereach.operators.ranking import quintile_class, with_global_rank, with_preceding
+from tests.comparing import assert_same_rows, expected
 
 
 @pytest.fixture
@@ -35,6 +37,11 @@ def test_tables_over_the_limit_are_not_broadcast(skewed, table, beyond_broadcast
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["district_inputs", "floating_catchment_access", "snap_unmatched_settlements"])
+def test_jobs_give_the_same_rows_without_broadcasts(spark, country, beyond_broadcast, name):
+    assert_same_rows(all_jobs()[name](spark, country).toArrow(), expected(country, name))
+
+
 def test_global_rank_runs_through_all_partitions(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     ranked = with_global_rank(skewed.fillna(0), [F.desc("key"), F.asc("id")], "rank").collect()

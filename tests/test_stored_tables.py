@@ -30,7 +30,8 @@ def test_upserts_replace_rows_across_snapshots(spark, tmp_path):
 def test_an_unfinished_version_is_unseen_and_then_replaced(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     half_written = spark.createDataFrame([("lost", 1)], SCHEMA).write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/{0:010d}-changes")
+    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    half_written.parquet(f"{tmp_path}/{0:010d}-changes")
     assert table.read().collect() == []
     for amount in (2, 3):
         table.append(spark.createDataFrame([("kept", amount)], SCHEMA), 0)

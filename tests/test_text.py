@@ -17,7 +17,8 @@ def ansi_mode(request, configure):
 
 def test_numbers_are_finite_decimals(spark):
     numbers = {"12": 12, " \t-1.5\n": -1.5, "+.5": 0.5, "5.": 5, "1E3": 1000, "\v7\f": 7, "1e-999": 0}
-    others = ["nan", "inf", "Infinity", "1d", "1f", "0x1p3", "-7,5", "1e999", "", ".", "1 2", "١٢", "\xa01", "\x001", None]
+    others = ["nan", "inf", "Infinity", "1d", "1f", "0x1p3", "-7,5", "1e999"]
+    others += ["", ".", "1 2", "١٢", "\xa01", "\x001", None]
     check(spark, text.number, numbers | dict.fromkeys(others))
 
 
