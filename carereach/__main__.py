@@ -35,7 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("carereach").setLevel(logging.INFO)
     outputs = Outputs(build_session(), options["output_dir"])
     accepted = {key: value for key, value in options.items() if key in inspect.signature(function).parameters}
-    outputs.write_parquet(function(outputs.spark, **accepted), f"results/{name}").show()
+    try:
+        result = function(outputs.spark, **accepted)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"carereach: {missing}") from None
+    outputs.write_parquet(result, f"results/{name}").show()
 
 
 if __name__ == "__main__":

@@ -15,8 +15,8 @@ from carereach.runtime import checkpointed, measured
 # A site is accepted once its mean distance is proven to be within this of the least possible.
 _RELATIVE_ERROR = 5e-4
 _ABSOLUTE_ERROR_M = 0.5
-_FIRST_CELLS_PER_DISTANCE = 16
-_MOST_CELLS_PER_DISTANCE = 256
+# The resolution of each pass; from 128 on, merging loses less than the error allowed.
+_CELLS_PER_DISTANCE = (16, 32, 64, 128, *[256] * 8)
 _ELLIPSE_STEPS = 300
 
 
@@ -51,45 +51,50 @@ def _best_offsets(cells: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*best.T, lower], names=["dx", "dy", "floor_m"])
 
 
+def _improve(points: DataFrame, key: str, resolution: int) -> DataFrame:
+    """For points beside their group's site: its exact `mean_m`, a raised `floor_m`, and the `move` to a better one."""
+    site = (key, "site_x", "site_y", "floor_m")
+    offsets = points.selectExpr(*site, "people", "easting_m - site_x AS dx", "northing_m - site_y AS dy")
+    sized = offsets.selectExpr("*", f"pow(2, ceil(log2(greatest(abs(dx), abs(dy), 1)))) / {resolution} AS size")
+    cells = sized.groupBy(*site, "size", F.expr("floor(dx / size)"), F.expr("floor(dy / size)")).agg(
+        F.expr("count(*) AS n_points"),
+        F.expr("sum(people) AS people"),
+        F.expr("sum(people * sqrt(dx * dx + dy * dy)) AS person_m"),
+        F.expr("sum(people * dx) / sum(people) AS dx"),
+        F.expr("sum(people * dy) / sum(people) AS dy"),
+    )
+    solve = F.arrow_udf(_best_offsets, "dx double, dy double, floor_m double")
+    groups = cells.repartition(key).groupBy(*site)
+    solved = groups.agg(
+        F.expr("sum(n_points) AS n_points"),
+        F.expr("sum(people) AS people"),
+        F.expr("sum(person_m) / sum(people) AS mean_m"),
+        solve(F.expr("sort_array(collect_list(struct(people, dx, dy)))")).alias("move"),
+    )
+    return solved.withColumn("floor_m", F.greatest("floor_m", "move.floor_m"))
+
+
 def median_sites(points: DataFrame, key: str) -> DataFrame:
     """Per key: `n_points`, `people`, the site with the least mean distance to them, and that `mean_m`.
 
     No group is ever collected. Each pass merges the points into cells that grow with their distance from
     the present site, so their number depends on the resolution and not on the group. Merging can only
     lower a mean distance, so the cells give a lower bound as well as a better site. The same pass
-    measures the present site exactly, and a group is finished when the two agree. Two passes are usual.
+    measures the present site exactly, and a group is finished when the two agree, mostly in the second.
     """
     points = checkpointed(points.select(key, "people", *PLANE))
     centroid = (F.expr(f"sum(people * {axis}) / sum(people) AS site_{name}") for axis, name in zip(PLANE, "xy"))
     sites, n_open, _ = measured(points.groupBy(key).agg(*centroid, F.expr("0D AS floor_m")))
-    solve = F.arrow_udf(_best_offsets, "dx double, dy double, floor_m double")
-    resolution, finished = _FIRST_CELLS_PER_DISTANCE, []
-    while n_open or not finished:
-        offsets = lookup(points, sites, [key], "inner", size=n_open).selectExpr(
-            *sites.columns, "people", "easting_m - site_x AS dx", "northing_m - site_y AS dy"
-        )
-        sized = offsets.selectExpr("*", f"pow(2, ceil(log2(greatest(abs(dx), abs(dy), 1)))) / {resolution} AS size")
-        cells = sized.groupBy(*sites.columns, "size", F.expr("floor(dx / size)"), F.expr("floor(dy / size)")).agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("sum(people) AS people"),
-            F.expr("sum(people * sqrt(dx * dx + dy * dy)) AS person_m"),
-            F.expr("sum(people * dx) / sum(people) AS dx"),
-            F.expr("sum(people * dy) / sum(people) AS dy"),
-        )
-        groups = cells.repartition(key).groupBy(*sites.columns)
-        solved = groups.agg(
-            F.expr("sum(n_points) AS n_points"),
-            F.expr("sum(people) AS people"),
-            F.expr("sum(person_m) / sum(people) AS mean_m"),
-            solve(F.expr("sort_array(collect_list(struct(people, dx, dy)))")).alias("move"),
-        ).withColumn("floor_m", F.greatest("floor_m", "move.floor_m"))
-        proven = f"mean_m <= floor_m * (1 + {_RELATIVE_ERROR}D) + {_ABSOLUTE_ERROR_M}D"
-        outcome = measured(solved, n_open=F.expr(f"count_if(NOT {proven})"))
+    proven = f"mean_m <= floor_m * (1 + {_RELATIVE_ERROR}D) + {_ABSOLUTE_ERROR_M}D"
+    finished = []
+    for resolution in _CELLS_PER_DISTANCE:
+        improved = _improve(lookup(points, sites, [key], "inner", size=n_open), key, resolution)
+        outcome = measured(improved, n_open=F.expr(f"count_if(NOT {proven})"))
         finished.append(outcome.rows.where(proven))
+        if not (n_open := outcome.figures["n_open"]):
+            found = reduce(DataFrame.unionByName, finished)
+            return found.selectExpr(key, "n_points", "people", "site_x AS easting_m", "site_y AS northing_m", "mean_m")
         sites = outcome.rows.where(f"NOT {proven}").selectExpr(
             key, "site_x + move.dx AS site_x", "site_y + move.dy AS site_y", "floor_m"
         )
-        n_open, resolution = outcome.figures["n_open"], min(2 * resolution, _MOST_CELLS_PER_DISTANCE)
-    return reduce(DataFrame.unionByName, finished).selectExpr(
-        key, "n_points", "people", "site_x AS easting_m", "site_y AS northing_m", "mean_m"
-    )
+    raise RuntimeError(f"The sites of {n_open} groups could not be proven central.")

@@ -1,6 +1,6 @@
 SELECT table_name,
-
-           CASE WHEN code IS NULL THEN 'missing' WHEN written IN (SELECT ubigeo FROM clean_districts) AND written = code THEN 'sound'
+    CASE WHEN code IS NULL THEN 'missing'
+        WHEN written = code AND code IN (SELECT ubigeo FROM clean_districts) THEN 'sound'
         WHEN code IN (SELECT ubigeo FROM clean_districts) THEN 'repaired'
         WHEN regexp_full_match(code, '[0-9]{6}') THEN 'unknown' ELSE 'malformed' END AS state,
     count(*) AS n_rows, count(DISTINCT written) AS n_spellings

@@ -33,7 +33,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/carereach-{uuid.uuid4().hex}")
-        log.info("Results are kept in %s", self.folder)
+        if not folder:
+            log.info("No output folder was given; using %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the result of that name lies."""

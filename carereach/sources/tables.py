@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carereach.functions.geometry import GEOMETRY_TYPE, POINT_TYPE
 from carereach.session import tuned
+from carereach.sources import filesystem
 
 _FACILITY_FIELDS = """
     nombre string, institucion string, categoria string, ubigeo string, direccion string,
@@ -37,4 +38,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its stated schema."""
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"This job needs the table {path}.")
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(path)

@@ -28,7 +28,7 @@ class _VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._empty = spark.read.schema(schema).parquet().limit(0)
+        self._empty = spark.createDataFrame([], schema).limit(0)
 
     def next_version(self) -> int:
         """The number after that of the latest complete version; 0 for a new table."""
