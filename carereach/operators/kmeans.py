@@ -1,4 +1,7 @@
-"""Lloyd's k-means from a given first grouping, so that the result is repeatable and never worse than it."""
+"""Lloyd's k-means from a given first grouping, so that the result is repeatable and never worse than it.
+
+MLlib's KMeans can't be given its first centres from Python, and its random start depends on partitioning.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +14,7 @@ _MAX_PASSES = 300
 def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
     """SQL for a struct of the `squared` distance to the nearest centre and that centre's `number`."""
     table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squared = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(features))
+    squared = " + ".join(f"({name} - centre[{axis}]) * ({name} - centre[{axis}])" for axis, name in enumerate(features))
     return f"array_min(transform(array({table}), (centre, i) -> struct({squared} AS squared, i AS number)))"
 
 
@@ -22,22 +25,25 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, start: str,
     `unsettled` of the rows is nearer to another cluster's mean than to that of its own. Each pass is one
     aggregation over `rows`, so pass a checkpointed table.
     """
-    point = f"array({', '.join(features)})"
-    earlier, assignment, spread, earlier_is_full = start, start, "0", False
-    for _ in range(_MAX_PASSES):
-        clusters = rows.groupBy(F.expr(assignment)).agg(
-            F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS centre"),
-            F.expr(f"IF(min({point}) < max({point}), max(struct({spread}, {point})), NULL) AS outlier"),
-            F.expr(f"count_if({assignment} != {earlier}) AS n_moved"),
-            F.expr("count(*) AS n_rows"),
-        ).collect()
+    varies = " OR ".join(f"min({name}) < max({name})" for name in features)
+    farthest = ", ".join(f"max_by({name}, now.squared)" for name in features)
+    summary = [
+        F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS centre"),
+        F.expr(f"IF({varies}, array(max(now.squared), {farthest}), NULL) AS outlier"),
+        F.expr("count_if(now.number != earlier.number) AS n_moved"),
+        F.expr("count(*) AS n_rows"),
+    ]
+    now = earlier = f"struct(0D AS squared, {start} AS number)"
+    earlier_is_full = False
+    for n_passes in range(_MAX_PASSES):
+        assigned = rows.selectExpr(*features, f"{now} AS now", f"{earlier} AS earlier")
+        clusters = sorted(assigned.groupBy("now.number").agg(*summary).collect())
         n_rows, n_moved = (sum(cluster[name] for cluster in clusters) for name in ("n_rows", "n_moved"))
         if not clusters or (earlier_is_full and n_moved <= unsettled * n_rows):
-            return rows.selectExpr("*", f"{earlier} AS cluster")
+            return rows.selectExpr("*", f"{earlier}.number AS cluster")
         # A missing cluster is founded on the point that lies farthest from its centre.
         outliers = sorted((cluster.outlier for cluster in clusters if cluster.outlier), reverse=True)
-        founders = [position for _, position in outliers[: k - len(clusters)]]
-        nearest = _nearest(features, [cluster.centre for cluster in sorted(clusters)] + founders)
-        earlier_is_full = assignment != start and not founders
-        earlier, assignment, spread = assignment, f"{nearest}.number", f"{nearest}.squared"
+        founders = [position for _, *position in outliers[: k - len(clusters)]]
+        earlier_is_full = n_passes > 0 and not founders
+        earlier, now = now, _nearest(features, [cluster.centre for cluster in clusters] + founders)
     raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes.")

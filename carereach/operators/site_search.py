@@ -26,7 +26,14 @@ def nested(of_groups: np.ndarray, combine: np.ufunc) -> np.ndarray:
 
 
 class SiteGroups(NamedTuple):
-    """Sites in equal, compact groups, with the cuts that made them and the boxes around them."""
+    """Sites in equal, compact groups, with the cuts that made them and the boxes around them.
+
+    Attributes:
+        members: the numbers of the sites, one row per group.
+        positions: their coordinates, by axis, place in the group and group.
+        axes, cuts: for each union, the axis on which it was halved and the first sort key of its upper half.
+        low, high: the corners of the box around each union and group.
+    """
 
     members: np.ndarray
     positions: np.ndarray

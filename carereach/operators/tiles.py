@@ -38,21 +38,41 @@ def _between(firsts: np.ndarray, start: np.ndarray | int, stop: np.ndarray) -> n
     return firsts[np.clip(stop, 0, _BOARD)] ^ firsts[np.clip(start, 0, _BOARD)]
 
 
+def _around_runs(low: np.ndarray, high: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of the box around each run of boxes."""
+    return np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
+
+
+def _cell_sizes(low: np.ndarray, high: np.ndarray, finest: float) -> np.ndarray:
+    """For each box, the finest grid on which it spans no more than `MAX_SPAN` cells."""
+    needed = (high / MAX_SPAN - low / MAX_SPAN).max(axis=0).clip(min=finest)
+    return finest * COARSENING ** np.ceil((np.log2(needed) - np.log2(finest)) / np.log2(COARSENING))
+
+
+def _masks(n_tiles: int, tile: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """`near`, `inside` and `parity` per tile, from its edges' boxes in patches from the tile's corner."""
+    (west, south), (east, north) = low, high
+    near, flipped, exits = np.zeros((3, n_tiles), dtype=np.uint64)
+    np.bitwise_or.at(near, tile, _between(_FIRST_COLUMNS, west, east + 1) * _between(_FIRST_ROWS, south, north + 1))
+    leaving = _between(_FIRST_COLUMNS, west, east) * (south >= 0)
+    np.bitwise_xor.at(flipped, tile, leaving * _between(_FIRST_ROWS, 0, south))
+    np.bitwise_xor.at(exits, tile, leaving)
+    # A closed ring leaves a column an even number of times, so the exits up to a tile match those north of it.
+    from_north = np.bitwise_xor.accumulate(exits)
+    inside = (flipped ^ (from_north * _FIRST_ROWS[-1])) & ~near
+    return near.view(np.int64), inside.view(np.int64), (from_north >> (_BOARD - 1)).astype(np.int32)
+
+
 def _cut(geometries: pa.Array, finest: float) -> pa.Array:
-    """The list of tiles of each geometry in a batch. Pairs of rows in an array are x and y."""
+    """The list of tiles of each geometry in a batch. Where an array has two rows, they are x and y."""
     row, edges = unpack_edges(geometries)
     starts, shape = np.flatnonzero(run_starts(row)), run_starts(row).cumsum() - 1
     boxes = np.stack([np.minimum(edges[:2], edges[2:]), np.maximum(edges[:2], edges[2:])])
-
-    def around_shapes(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
-
-    needed = np.ptp(around_shapes(*boxes / MAX_SPAN), axis=0).max(axis=0).clip(min=finest)
-    size = finest * COARSENING ** np.ceil((np.log2(needed) - np.log2(finest)) / np.log2(COARSENING))
+    size = _cell_sizes(*_around_runs(*boxes, starts), finest)
     low, high = np.floor(boxes / (size / _BOARD)[shape]).clip(-(2.0**62), 2.0**62).astype(np.int64)
 
     # Every cell of a shape's box gets a number, column by column and from south to north.
-    origin, last = around_shapes(low // _BOARD, high // _BOARD)
+    origin, last = _around_runs(low // _BOARD, high // _BOARD, starts)
     span = last - origin + 1
     tile_shape = np.arange(len(starts)).repeat(span.prod(axis=0))
     cell_x, cell_y = origin[:, tile_shape] + np.divmod(place_in_run(tile_shape), span[1, tile_shape])
@@ -63,16 +83,7 @@ def _cut(geometries: pa.Array, finest: float) -> pa.Array:
     cell = low[:, edge] // _BOARD + np.divmod(place_in_run(edge), reach[1, edge])
     column, line = cell - origin[:, shape[edge]]
     tile = np.flatnonzero(run_starts(tile_shape))[shape[edge]] + column * span[1, shape[edge]] + line
-    (west, south), (east, north) = (end[:, edge] - cell * _BOARD for end in (low, high))
-
-    near, flipped, exits = np.zeros((3, len(tile_shape)), dtype=np.uint64)
-    np.bitwise_or.at(near, tile, _between(_FIRST_COLUMNS, west, east + 1) * _between(_FIRST_ROWS, south, north + 1))
-    leaving = _between(_FIRST_COLUMNS, west, east) * (south >= 0)
-    np.bitwise_xor.at(flipped, tile, leaving * _between(_FIRST_ROWS, 0, south))
-    np.bitwise_xor.at(exits, tile, leaving)
-    # A closed ring leaves a column an even number of times, so the exits up to a tile match those north of it.
-    from_north = np.bitwise_xor.accumulate(exits)
-    inside = (flipped ^ from_north * _FIRST_ROWS[-1]) & ~near
+    near, inside, parity = _masks(len(tile_shape), tile, low[:, edge] - cell * _BOARD, high[:, edge] - cell * _BOARD)
 
     order, kept = np.argsort(tile, kind="stable"), (near | inside) != 0
     x1, y1, x2, y2 = edges.take(edge[order], axis=1)
@@ -82,9 +93,9 @@ def _cut(geometries: pa.Array, finest: float) -> pa.Array:
         "cell_size": size[tile_shape[kept]],
         "cell_x": cell_x[kept],
         "cell_y": cell_y[kept],
-        "near": near[kept].view(np.int64),
-        "inside": inside[kept].view(np.int64),
-        "parity": (from_north[kept] >> _BOARD - 1).astype(np.int32),
+        "near": near[kept],
+        "inside": inside[kept],
+        "parity": parity[kept],
         "edges": pack_lists(kept.cumsum()[tile[order]] - 1, kept.sum(), listed),
     }
     return pack_lists(row[starts][tile_shape[kept]], len(geometries), fields)

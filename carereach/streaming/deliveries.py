@@ -37,17 +37,17 @@ def watch_activity_files(
     files = AppendTable(spark, outputs.path("files"), _REPORT_SCHEMA)
 
     def load(arrivals: DataFrame, number: int) -> None:
-        arrived = arrivals.collect()
-        paths = [row.file_name for row in arrived]
-        delivery = parse_records(read_files(spark, paths, ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
+        year_by_path = dict(arrivals.collect())
+        if not year_by_path:
+            return
+        delivery = parse_records(read_files(spark, list(year_by_path), ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
         rows = with_file_year(delivery.rows).select(
             *fingerprint(["file_year", *delivery.columns]),
             "file_year",
             district_code(first_present(delivery.columns, ["ubigeo"])).alias("ubigeo"),
             count_value(first_present(delivery.columns, [VISITS_COLUMN])).alias("visits"),
         )
-        years = {row.file_year for row in arrived}
-        known = seen.read(number).where(F.col("file_year").isin(years))
+        known = seen.read(number).where(F.col("file_year").isin(set(year_by_path.values())))
         fresh = checkpointed(rows.distinct().join(known, list(FINGERPRINT), "left_anti"))
         concurrently(
             spark,

@@ -90,6 +90,11 @@ def test_whole_run_from_loose_files_can_be_repeated(spark, country, tmp_path):
         assert raw["rows"] > clean["rows"] > 0
 
 
+def test_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="needs the table .*settlements.parquet"):
+        main(["project_utm", str(tmp_path), str(tmp_path)])
+
+
 def test_whole_run_needs_a_volume_column(spark, tmp_path):
     data_dir = write_files(tmp_path, {"emergencia_ipress_2024.csv": ["UBIGEO;MES", "010101;1"]} | REGISTER_FILES)
     with pytest.raises(ValueError, match="No volume column"):

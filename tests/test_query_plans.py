@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from carereach.jobs import all_jobs
+from carereach.operators.dedupe import first_per_key
 from carereach.runtime import shared_folder
 
 
@@ -35,6 +36,12 @@ def test_nearest_facility_reads_three_columns_and_shuffles_once(plan_of):
     assert len(re.findall(r"\) Exchange", plan)) == len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
+@pytest.mark.parametrize("key", [["a"], ["a", "b"]])
+def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
+    first_per_key(spark.range(9).selectExpr("id", "id % 2 AS a", "id % 3 AS b"), key, ["id"]).explain()
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 

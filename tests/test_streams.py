@@ -65,8 +65,9 @@ def test_watched_files_count_each_row_once(spark, tmp_path):
         return watch_activity_files(spark, inbox, str(tmp_path / "out"))
 
     first, skipped = "emergencia_ipress_a_2024.csv", "emergencia_ipress_0_2024.csv"
-    assert deliver_and_run(skipped).collect() == []
-    with crash_after_batch(1):
+    write_files(tmp_path / "in", {"emergencia_ipress_empty_2024.csv": []})
+    assert deliver_and_run().collect() == deliver_and_run(skipped).collect() == []
+    with crash_after_batch(2):
         deliver_and_run(first)
     totals = deliver_and_run(*ACTIVITY_FILES.keys() - {first, skipped}).collect()
     assert sorted(totals, key=repr) == [
