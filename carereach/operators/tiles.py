@@ -83,11 +83,12 @@ def _cut(geometries: pa.Array, finest: float) -> pa.Array:
     cell = low[:, edge] // _BOARD + np.divmod(place_in_run(edge), reach[1, edge])
     column, line = cell - origin[:, shape[edge]]
     tile = np.flatnonzero(run_starts(tile_shape))[shape[edge]] + column * span[1, shape[edge]] + line
-    near, inside, parity = _masks(len(tile_shape), tile, low[:, edge] - cell * _BOARD, high[:, edge] - cell * _BOARD)
+    south_west, north_east = (corner[:, edge] - cell * _BOARD for corner in (low, high))
+    near, inside, parity = _masks(len(tile_shape), tile, south_west, north_east)
 
     order, kept = np.argsort(tile, kind="stable"), (near | inside) != 0
     x1, y1, x2, y2 = edges.take(edge[order], axis=1)
-    exit_y = np.where(east[order] >= _BOARD, np.where(x1 > x2, y1, y2), -np.inf)
+    exit_y = np.where(north_east[0, order] >= _BOARD, np.where(x1 > x2, y1, y2), -np.inf)
     listed = {"x1": x1, "y1": y1, "x2": x2, "y2": y2, "exit_y": exit_y}
     fields = {
         "cell_size": size[tile_shape[kept]],
