@@ -18,6 +18,7 @@ from carereach.sources.outputs import Outputs
 STORED_METRICS = "processed/district_metrics"
 FINAL_METRICS = "final/district_metrics"
 _WEIGHT_STEPS = 20
+_FACILITY_CODES = {"code": "ubigeo", "polygon": "polygon_ubigeo"}
 
 
 def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -79,10 +80,18 @@ def activity_by_district(spark: SparkSession, data_dir: str, year: str = SCORED_
 
 
 @job
-def district_inputs(spark: SparkSession, data_dir: str, year: str = SCORED_YEAR) -> DataFrame:
-    """Gather each district's facilities, visits, settlements and mean distance, filling in what is missing."""
-    *layers, totals = _load_layers_and_visits(spark, data_dir, year)
-    return with_visits(geography(*layers), totals).select(*scoring.INPUT_COLUMNS, "imputed")
+def district_inputs(
+    spark: SparkSession, data_dir: str, year: str = SCORED_YEAR, place_facilities_by: str = "code"
+) -> DataFrame:
+    """Gather each district's facilities, visits, settlements and mean distance, filling in what is missing.
+
+    A facility is placed by the 'code' that it states or, on request, by the 'polygon' that it lies in.
+    """
+    if place_facilities_by not in _FACILITY_CODES:
+        raise ValueError(f"Facilities are placed by one of {list(_FACILITY_CODES)}, not {place_facilities_by!r}.")
+    districts, settlements, facilities, totals = _load_layers_and_visits(spark, data_dir, year)
+    placed = facilities.withColumn("ubigeo", F.col(_FACILITY_CODES[place_facilities_by]))
+    return with_visits(geography(districts, settlements, placed), totals).select(*scoring.INPUT_COLUMNS, "imputed")
 
 
 @job
@@ -92,12 +101,13 @@ def district_metrics(
     output_dir: str | None = None,
     year: str = SCORED_YEAR,
     weightings: Mapping[str, Weights] = WEIGHTINGS,
+    place_facilities_by: str = "code",
 ) -> DataFrame:
     """Score every district's access to emergency care under each weighting, class it, and store the table.
 
     One year is scored, so that facilities with a long record don't outweigh new ones.
     """
-    metrics = scoring.score_districts(district_inputs(spark, data_dir, year), weightings)
+    metrics = scoring.score_districts(district_inputs(spark, data_dir, year, place_facilities_by), weightings)
     return store_metrics(metrics, Outputs(spark, output_dir))
 
 

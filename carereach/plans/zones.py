@@ -8,12 +8,11 @@ from carereach.operators.overlay import area_shares
 from carereach.operators.zonal import zone_totals
 from carereach.plans import inputs
 from carereach.runtime import checkpointed
-from carereach.sources.geojson import parse_polygon_features
-from carereach.sources.tables import read_table
+from carereach.sources.geojson import parse_polygon_features, read_features
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_polygon_features(read_table(spark, data_dir, "polygon_features"))
+    parsed = parse_polygon_features(read_features(spark, data_dir, "polygon_features"))
     return checkpointed(parsed.select("feature_id", "geometry")).where("geometry IS NOT NULL")
 
 

@@ -49,6 +49,12 @@ def test_year_and_weights_are_parameters_and_a_rerun_replaces(spark, country, tm
         assert stored.eas_use.equals(stored.as_)
 
 
+def test_facilities_can_be_placed_by_polygon(spark, country):
+    inside = expected(country, "facility_district_join").to_pandas().polygon_ubigeo.value_counts()
+    for row in district_metrics(spark, country, place_facilities_by="polygon").collect():
+        assert row.n_facilities == inside.get(row.ubigeo, 0)
+
+
 def test_map_features_are_geojson(spark, country, tmp_path):
     rows = export_map_features(spark, country, str(tmp_path)).collect()
     shapes = {row["fid"]: row["geometry"] for row in expected(country, "district_shapes").to_pylist()}
