@@ -55,3 +55,9 @@ def place_in_run(*keys: np.ndarray) -> np.ndarray:
     """Number the elements of each run of equal keys from 0."""
     positions = np.arange(len(keys[0]))
     return positions - np.maximum.accumulate(positions * run_starts(*keys))
+
+
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For `counts[i]` elements of each owner i, the owner of every element and its place there, from 0."""
+    owners = np.arange(len(counts)).repeat(counts)
+    return owners, np.arange(len(owners)) - (counts.cumsum() - counts)[owners]

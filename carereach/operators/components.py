@@ -14,7 +14,8 @@ from carereach.operators.lookup import lookup
 from carereach.runtime import measured, task_rows
 
 
-def _label_in_memory(links: pa.Table) -> pa.Table:
+def label_in_memory(links: pa.Table) -> pa.Table:
+    """For links `a`, `b` that fit one task, give each `node` the smallest node of its `component`."""
     nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     ends, leader = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -45,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         remaining = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, size, _ = measured(remaining.distinct())
 
-    labels = links.groupBy().applyInArrow(_label_in_memory, "node bigint, component bigint")
+    labels = links.groupBy().applyInArrow(label_in_memory, "node bigint, component bigint")
     for leaders in reversed(contractions):
         followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
