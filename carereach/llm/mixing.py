@@ -23,6 +23,7 @@ from carereach.runtime import checkpointed, measured
 RESOLUTION = 2000
 MAX_SOURCES = 2000
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mixture")
+_BANDS_PER_TASK = 4
 
 
 def _release(block: str, share: str) -> str:
@@ -66,7 +67,7 @@ def _with_given_weights(sources: DataFrame, weights: Mapping[str | None, float])
 
 
 def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, damping: float) -> DataFrame:
-    """A numbered row for each source with a weight: its `share` of the `period`, and how many bands it is ranked in."""
+    """A numbered row for each source with a weight, with its `share` of the `period`."""
     sources, n_sources, _ = measured(rows.groupBy("source").agg(F.count("*").alias("n_docs")))
     if n_sources > MAX_SOURCES:
         raise ValueError(f"There are {n_sources} sources. Group them into at most {MAX_SOURCES} before mixing.")
@@ -75,7 +76,6 @@ def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, damping:
         weighted = sources.selectExpr("*", damped)
     else:
         weighted = _with_given_weights(sources, weights)
-    n_bands = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scaled = weighted.selectExpr("*", f"floor(least(weight, weight * {RESOLUTION} / sum(weight) OVER ())) AS earned")
     return checkpointed(
         scaled.selectExpr(
@@ -85,7 +85,6 @@ def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, damping:
             "greatest(earned, 1) AS share",
             "earned = 0 AS rounded_up",
             "sum(greatest(earned, 1)) OVER () AS period",
-            f"ceil({n_bands} * (n_docs / sum(n_docs) OVER ())) AS n_bands",
         )
     )
 
@@ -103,15 +102,25 @@ def _with_slots(blocks: DataFrame, period: DataFrame) -> DataFrame:
 
 
 def _ranked_in_source(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Number each source's rows from 0 by their lots. A large source is ranked in many bands of lots, side by side."""
-    # Rows without a lane need no rank; their lots spread them over all tasks.
-    band = F.floor(F.col("lot") * F.coalesce("n_bands", F.lit(1 << 30)))
-    banded = rows.join(F.broadcast(lanes), "source", "left").select("row", "lot", "tie", "lane", band.alias("band"))
-    sizes = banded.where("lane IS NOT NULL").groupBy("lane", "band").count()
-    offsets = sizes.selectExpr("lane", "band", "sum(count) OVER (PARTITION BY lane ORDER BY band) - count AS earlier")
-    place = F.row_number().over(Window.partitionBy("lane", "band").orderBy("lot", "tie"))
-    placed = banded.withColumn("place", place).join(F.broadcast(checkpointed(offsets)), ["lane", "band"], "left")
-    return placed.selectExpr("row", "lane", "earlier + place - 1 AS rank").join(F.broadcast(lanes), "lane", "left")
+    """Number each source's rows from 0 by their lots.
+
+    Sources are cut into bands of lots that hold about equally many rows, and the bands are dealt out to the
+    tasks in turn. Only one count per band is brought together.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = lanes.selectExpr("*", f"ceil({_BANDS_PER_TASK * n_tasks} * (n_docs / sum(n_docs) OVER ())) AS n_bands")
+    cut = cut.selectExpr("source", "lane", "n_bands", "sum(n_bands) OVER (ORDER BY lane) - n_bands AS first_band")
+    # Rows without a lane need no rank, and are spread over bands below 0.
+    band = f"int(coalesce(first_band + floor(lot * n_bands), -1 - floor(lot * {n_tasks}))) AS band"
+    banded = rows.join(F.broadcast(cut), "source", "left").selectExpr("row", "lot", "tie", "lane", band)
+
+    sizes = banded.where("band >= 0").groupBy("lane", "band").count()
+    starts = sizes.selectExpr("lane", "band", "sum(count) OVER (ORDER BY band) - count AS start")
+    offsets = checkpointed(starts.selectExpr("band", "start - min(start) OVER (PARTITION BY lane) AS earlier"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("lot", "tie"))
+    placed = banded.repartitionById(n_tasks, "band").withColumn("place", place)
+    ranked = placed.join(F.broadcast(offsets), "band", "left").selectExpr("row", "lane", "earlier + place - 1 AS rank")
+    return ranked.join(F.broadcast(lanes), "lane", "left")
 
 
 def _schedule(
