@@ -1,8 +1,8 @@
-"""Bootstrap the mean of each group, at a cost per resample that doesn't grow with the group.
+"""Bootstrap the mean of each group exactly, without bringing a large group together.
 
-Units are first summed into a fixed number of random buckets, and the buckets are resampled. Buckets of
-independent units are independent, so the spread of the mean is the same. In a small group nearly every
-unit has a bucket to itself, which is the plain bootstrap.
+A group's units are dealt into buckets. A resample of n units is drawn in two steps: a multinomial decides how
+many of the n picks fall on each bucket, and each bucket draws that many of its own units with replacement.
+Every pick is then uniform over the whole group. All buckets derive the same multinomial from the group's seed.
 """
 
 from collections.abc import Sequence
@@ -12,36 +12,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS = 256
+from carereach.operators.lookup import lookup
+from carereach.runtime import checkpointed, task_rows
+
+
+def _bucket_sums(values: np.ndarray, bucket: int, sizes: np.ndarray, seed: int, n_resamples: int) -> list[float]:
+    """The sum of a bucket's values, and then what it adds to each resample."""
+    picks = np.random.default_rng([seed, 0]).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)[:, bucket]
+    own = np.random.default_rng([seed, 1 + bucket])
+    drawn = own.integers(len(values), size=picks.sum())
+    return [values.sum(), *np.bincount(np.arange(n_resamples).repeat(picks), values[drawn], n_resamples)]
 
 
 def resampled_means(
     units: DataFrame, group: str, unit: Sequence[str], value: str, n_resamples: int, seed: int
 ) -> DataFrame:
-    """Per group: `n_units`, and `means`, which holds the observed mean and then one per resample.
+    """Per group that isn't null: `n_units`, and `means`, which holds the observed mean and then one per resample.
 
     The columns `unit` identify a unit within its group. Null values count as units but enter no mean.
     """
 
-    def means_of(buckets: pa.StructArray, group_seed: int) -> np.ndarray | None:
-        if not len(buckets):
-            return None
-        _, counts, totals = (field.to_numpy() for field in buckets.flatten())
-        drawn = np.random.default_rng(abs(group_seed)).integers(len(counts), size=(n_resamples + 1, len(counts)))
-        drawn[0] = np.arange(len(counts))
-        return totals[drawn].sum(axis=1) / counts[drawn].sum(axis=1)
-
-    def resample(groups: pa.Array, seeds: pa.Array) -> pa.Array:
-        means = [means_of(buckets.values, group_seed) for buckets, group_seed in zip(groups, seeds.to_pylist())]
-        return pa.array(means, pa.list_(pa.float64()))
-
-    bucket = F.expr(f"pmod(xxhash64({', '.join(unit)}, {seed}), {_BUCKETS}) AS bucket")
-    buckets = units.groupBy(group, bucket).agg(
-        F.expr("count(*) AS n_units"), F.expr(f"count({value}) AS n"), F.expr(f"sum({value}) AS total")
+    def resample(values: pa.Array, places: pa.Array, sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+        buckets = zip(values.to_numpy(False), places.to_pylist(), sizes.to_numpy(False), seeds.to_pylist())
+        return pa.array([_bucket_sums(*bucket, n_resamples) for bucket in buckets], pa.list_(pa.float64()))
+
+    lots = checkpointed(units.selectExpr(group, f"xxhash64({', '.join(unit)}) AS lot", f"double({value}) AS value"))
+    bucket_units = max(task_rows(units.sparkSession) // n_resamples, n_resamples)
+    counts = lots.groupBy(group).agg(F.expr("count(*) AS n_units"))
+    bucket = f"pmod(lot, ceil(n_units / {bucket_units})) AS bucket"
+    dealt = lookup(lots, counts, [group], "inner").selectExpr("*", bucket)
+    buckets = dealt.groupBy(group, "n_units", "bucket").agg(F.expr("sort_array(collect_list(value)) AS values"))
+    layouts = (
+        dealt.groupBy(group, "bucket")
+        .agg(F.expr("count(value) AS held"))
+        .groupBy(group)
+        .agg(F.expr("sort_array(collect_list(struct(bucket, held))) AS layout"), F.expr("sum(held) AS n_values"))
     )
-    groups = buckets.groupBy(group).agg(
-        F.expr("sum(n_units) AS n_units"),
-        F.expr("sort_array(collect_list(struct(bucket, n, total)) FILTER (WHERE n > 0)) AS buckets"),
+    place, group_seed = F.expr("array_position(layout.bucket, bucket) - 1"), F.expr(f"xxhash64({group}, {seed}) >>> 1")
+    sums = F.arrow_udf(resample, "array<double>")("values", place, "layout.held", group_seed)
+    drawn = lookup(buckets, layouts.where("n_values > 0"), [group], "inner")
+    means = (
+        drawn.select(group, "n_values", F.posexplode(sums).alias("resample", "total"))
+        .groupBy(group, "resample")
+        .agg(F.expr("sum(total) / max(n_values) AS mean"))
+        .groupBy(group)
+        .agg(F.expr("sort_array(collect_list(struct(resample, mean))).mean AS means"))
     )
-    means = F.arrow_udf(resample, "array<double>")("buckets", F.expr(f"xxhash64({group}, {seed})"))
-    return groups.select(group, "n_units", means.alias("means"))
+    return counts.where(f"{group} IS NOT NULL").join(means, group, "left")

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from carereach.functions.geometry import EDGE, GEOMETRY_TYPE, along, edges_cross, pointing_north, side
+from carereach.functions.geometry import EDGE, along, edges_cross, pointing_north, side
 from carereach.operators.covering import PolygonIndex
 from carereach.operators.grid import Boxes
 from carereach.operators.topology import edge_boxes, nearby_edges
@@ -26,7 +27,8 @@ _TOUCH = 10.0**-_TOUCH_DECIMALS
 _PROBE = 10 * _TOUCH
 
 _Vertex = tuple[float, float]
-_ARROW_GEOMETRY = pa.list_(pa.list_(pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())]))))
+_RINGS = pa.list_(pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())])))
+_UNION = pa.struct({"geometry": pa.list_(_RINGS), "bridged_gaps": _RINGS, "stray_holes": _RINGS})
 
 
 def _pieces(edges: Boxes, group: str) -> DataFrame:
@@ -77,7 +79,7 @@ def _left_turn(before: _Vertex, here: _Vertex, after: _Vertex) -> float:
     return math.atan2(ax * by - ay * bx, ax * bx + ay * by)
 
 
-def _rings(edges: pa.StructArray) -> Iterator[np.ndarray]:
+def _rings(edges: pa.StructArray, bridged: list[list[_Vertex]]) -> Iterator[np.ndarray]:
     """Follow the edges, keeping left at forks and closing a ring whenever a vertex comes up again."""
     exits = defaultdict(list)
     for x1, y1, x2, y2 in zip(*(field.to_numpy().tolist() for field in edges.flatten())):
@@ -91,9 +93,10 @@ def _rings(edges: pa.StructArray) -> Iterator[np.ndarray]:
             if choices:
                 after = choices.pop()
             else:
-                # Only a sliver thinner than the probes leaves a gap; step across it.
+                # Only a sliver thinner than the probes leaves a gap; step across it, and say so.
                 loose = [start, *(vertex for vertex, left in exits.items() if left)]
                 after = min(loose, key=lambda vertex: math.dist(vertex, here))
+                bridged.append([here, after])
             if after not in place:
                 place[after] = len(path)
                 path.append(after)
@@ -114,22 +117,30 @@ def _encloses(outline: np.ndarray, hole: np.ndarray) -> bool:
     return bool((((y[:-1] > 0) != (y[1:] > 0)) & (upward == to_the_left)).sum() % 2)
 
 
-def _polygons(edges: pa.StructArray) -> list:
+def _as_vertices(rings: list[np.ndarray]) -> list[list[_Vertex]]:
+    return [list(map(tuple, ring.tolist())) for ring in rings]
+
+
+def assemble(edges: pa.StructArray) -> dict[str, list]:
     """Counter-clockwise rings are outlines; each clockwise one is a hole in the smallest outline around it."""
-    rings = sorted(((_signed_area(ring), ring) for ring in _rings(edges)), key=lambda sized: sized[0])
+    bridged, stray = [], []
+    rings = sorted(((_signed_area(ring), ring) for ring in _rings(edges, bridged)), key=lambda sized: sized[0])
     polygons = [[ring] for area, ring in rings if area > 0]
     for hole in (ring for area, ring in rings if area < 0):
-        next((polygon for polygon in polygons if _encloses(polygon[0], hole)), []).append(hole)
-    return [[list(map(tuple, ring.tolist())) for ring in polygon] for polygon in reversed(polygons)]
+        next((polygon for polygon in polygons if _encloses(polygon[0], hole)), stray).append(hole)
+    geometry = [_as_vertices(polygon) for polygon in reversed(polygons)]
+    return {"geometry": geometry, "bridged_gaps": bridged, "stray_holes": _as_vertices(stray)}
 
 
-def _geometries(borders: pa.Array) -> pa.Array:
-    return pa.array([_polygons(border.values) for border in borders], _ARROW_GEOMETRY)
+def _unions(borders: pa.Array) -> pa.Array:
+    return pa.array([assemble(border.values) for border in borders], _UNION)
 
 
 def dissolve(shapes: DataFrame, group: str, finest: float) -> DataFrame:
     """The `geometry` and `area_deg2` of the union of each group that covers any area.
 
+    Slivers thinner than the probes can break a border. `bridged_gaps` lists the steps taken to close it again,
+    and `stray_holes` the holes that were left without an outline; both are empty for a sound result.
     `finest` is the cell size for the shapes' `PolygonIndex`. `shapes` is read twice.
     """
     edges, index = concurrently(
@@ -139,9 +150,9 @@ def dissolve(shapes: DataFrame, group: str, finest: float) -> DataFrame:
     )
     border = _border(_pieces(edges, group), group, index).repartition(group)
     outlines = border.groupBy(group).agg(F.expr("sort_array(collect_list(edge)) AS edges"))
-    merged = outlines.select(group, F.arrow_udf(_geometries, GEOMETRY_TYPE)("edges").alias("geometry"))
+    merged = outlines.withColumn("found", F.arrow_udf(_unions, from_arrow_type(_UNION))("edges"))
     trapezoid = "(ring[i].lat - ring[i - 1].lat) * (ring[i].lon + ring[i - 1].lon - 2 * ring[0].lon) / 2"
     area = f"""
         aggregate(flatten(geometry), 0D, (total, ring) ->
             aggregate(sequence(1, size(ring) - 1), total, (area, i) -> area + {trapezoid}))"""
-    return merged.selectExpr(group, f"{area} AS area_deg2", "geometry")
+    return merged.select(group, "found.*").selectExpr(group, f"{area} AS area_deg2", *_UNION.names)

@@ -18,11 +18,10 @@ def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str
     return f"array_min(transform(array({table}), (centre, i) -> struct({squared} AS squared, i AS number)))"
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], k: int, start: str, unsettled: float) -> DataFrame:
+def with_clusters(rows: DataFrame, features: Sequence[str], k: int, start: str) -> DataFrame:
     """Add `cluster`, one of k non-empty clusters, or of fewer if there are fewer different points.
 
-    `start` is SQL for the first grouping, into at most k groups. Passes stop once at most the share
-    `unsettled` of the rows is nearer to another cluster's mean than to that of its own. Each pass is one
+    `start` is SQL for the first grouping, into at most k groups. Passes go on until no row moves. Each is one
     aggregation over `rows`, so pass a checkpointed table.
     """
     varies = " OR ".join(f"min({name}) < max({name})" for name in features)
@@ -31,15 +30,13 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, start: str,
         F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS centre"),
         F.expr(f"IF({varies}, array(max(now.squared), {farthest}), NULL) AS outlier"),
         F.expr("count_if(now.number != earlier.number) AS n_moved"),
-        F.expr("count(*) AS n_rows"),
     ]
     now = earlier = f"struct(0D AS squared, {start} AS number)"
     earlier_is_full = False
     for n_passes in range(_MAX_PASSES):
         assigned = rows.selectExpr(*features, f"{now} AS now", f"{earlier} AS earlier")
         clusters = sorted(assigned.groupBy("now.number").agg(*summary).collect())
-        n_rows, n_moved = (sum(cluster[name] for cluster in clusters) for name in ("n_rows", "n_moved"))
-        if not clusters or (earlier_is_full and n_moved <= unsettled * n_rows):
+        if not clusters or (earlier_is_full and not any(cluster.n_moved for cluster in clusters)):
             return rows.selectExpr("*", f"{earlier}.number AS cluster")
         # A missing cluster is founded on the point that lies farthest from its centre.
         outliers = sorted((cluster.outlier for cluster in clusters if cluster.outlier), reverse=True)

@@ -13,7 +13,8 @@ from carereach.operators.scoring import over
 from carereach.operators.simplify import simplify
 from carereach.plans import inputs
 from carereach.plans.scores import load_metrics
-from carereach.runtime import checkpointed, concurrently
+from carereach.runtime import checkpointed, concurrently, measured
+from carereach.sources.outputs import Outputs
 
 
 def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,18 @@ def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dissolve_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the districts into province outlines. Inner borders go, overlaps count once, islands and lakes stay."""
+def dissolve_provinces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the districts into province outlines. Inner borders go, overlaps count once, islands and lakes stay.
+
+    Any gap that had to be bridged, and any hole without an outline, is counted in a report and quarantined.
+    """
     districts = checkpointed(_shapes(spark, data_dir)).dropna()
     districts = districts.selectExpr("fid", f"left(ubigeo, {PROVINCE_WIDTH}) AS province", "geometry")
-    outlines = dissolve(districts, "province", inputs.DISTRICT_CELL_DEGREES)
+    flawed, outputs = F.expr("size(bridged_gaps) + size(stray_holes) > 0"), Outputs(spark, output_dir)
+    merged = dissolve(districts, "province", inputs.DISTRICT_CELL_DEGREES)
+    outlines, size, figures = measured(merged, flawed=F.count_if(flawed))
+    outputs.report("province_outlines", {"provinces": size, **figures})
+    outputs.quarantine(outlines.where(flawed).select("province", "bridged_gaps", "stray_holes"), "province_outlines")
     provinces = districts.groupBy("province").agg(F.expr("count(*) AS n_districts")).join(outlines, "province", "left")
     return provinces.selectExpr(
         "province", "n_districts", "coalesce(area_deg2, 0) AS area_deg2", "coalesce(geometry, array()) AS geometry"

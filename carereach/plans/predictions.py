@@ -20,6 +20,7 @@ _LEAST_MONTHS = 6
 _FORECAST_MONTHS = 6
 # Spikes and half-filed months are cut off at this log ratio, so that they don't bend the seasons.
 _MOST_SWING = 0.6
+_AGE_WEIGHT = "CASE WHEN age > 0 THEN 0 WHEN age = 0 THEN 3 WHEN age = -1 THEN 2 ELSE 1 END"
 
 
 def _least_squares(cells: Sequence[Row]) -> tuple[float, list[float], list[float]]:
@@ -71,7 +72,8 @@ def activity_forecast(spark: SparkSession, data_dir: str, year: str = SCORED_YEA
 
     A forecast is the facility's own level times the season and the common yearly growth. Seasons follow
     the climate, so they are learned per region and shrunk toward the national ones. The level is a median,
-    which spikes and half-filed months don't move. Nothing after `year` is used for learning.
+    which spikes and half-filed months don't move, over all the facility's months: those of `year` count three
+    times, those of the year before twice. Nothing after `year` is used for learning.
     """
     last = int(year)
     months = facility_months(inputs.activity(spark, data_dir)).where("visits IS NOT NULL")
@@ -94,7 +96,7 @@ def activity_forecast(spark: SparkSession, data_dir: str, year: str = SCORED_YEA
     seasons = AdditiveEffects.fit(series.rows.where("swing IS NOT NULL"), swing, factors)
     facilities = seasons.predict(series.rows, "season").groupBy("codigo_unico", "region")
     histories = facilities.agg(
-        F.expr(f"collect_list(logged - season - age * {growth!r}D) FILTER (WHERE age >= -1) AS adjusted"),
+        F.expr(f"flatten(collect_list(array_repeat(logged - season - age * {growth!r}D, {_AGE_WEIGHT}))) AS adjusted"),
         F.expr("avg(visits) FILTER (WHERE age = 0) AS baseline"),
         F.expr("count_if(age = 0) AS n_months"),
         F.expr("map_from_entries(collect_list(struct(month, visits)) FILTER (WHERE age = 1)) AS actuals"),

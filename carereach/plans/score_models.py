@@ -15,7 +15,6 @@ from carereach.runtime import checkpointed, measured
 
 _STANDARDISED = ("z_fs", "z_as", "z_acs")
 _LOADINGS = ("w_fs", "w_as", "w_acs")
-_UNSETTLED_SHARE = 0.008
 
 
 def _standardised(metrics: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def district_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     # The metrics are a single partition already; saying so spares each pass its shuffle.
     districts = checkpointed(_standardised(load_metrics(spark, data_dir))).coalesce(1)
     quintile = "int(substr(quintile_baseline, 2, 1))"
-    clustered = with_clusters(districts, _STANDARDISED, 5, quintile, _UNSETTLED_SHARE)
+    clustered = with_clusters(districts, _STANDARDISED, 5, quintile)
     squared = " + ".join(f"pow({name} - avg({name}) {over(['cluster'])}, 2)" for name in _STANDARDISED)
     described = clustered.selectExpr(
         "*", f"avg(eas_baseline) {over(['cluster'])} AS mean_eas", f"sqrt({squared}) AS centre_distance"

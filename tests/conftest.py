@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 from carereach.runtime import BROADCAST_ROWS, TASK_ROWS
 from carereach.session import build_session
 from tests import country as made_up
+from tests import strip
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +34,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +47,11 @@ def country(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("country"), **made_up.TABLES)
 
 
+@pytest.fixture(scope="session")
+def strip_data(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("strip"), **strip.TABLES)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -9,6 +9,8 @@ from carereach.operators.kmeans import with_clusters
 from carereach.operators.register import CARE_LEVELS
 from carereach.plans.predictions import activity_forecast, expected_activity_model, settlement_population_model
 from carereach.plans.score_models import district_typology, principal_component_score, rank_confidence_intervals
+from carereach.runtime import TASK_ROWS
+from tests import strip
 from tests.brute_force import distances
 from tests.comparing import expected
 from tests.country import TABLES, write_tables
@@ -36,7 +38,7 @@ def test_typology_is_settled_and_tighter_than_the_quintiles(spark, sample_data,
     assert mean_scores.index.tolist() == [1, 2, 3, 4, 5] and mean_scores.is_monotonic_increasing
     to_centres = distances(standardised.to_numpy(), standardised.groupby(types.cluster).mean().to_numpy())
     assert types.centre_distance.tolist() == pytest.approx(to_centres[np.arange(len(types)), types.cluster - 1])
-    assert (to_centres.argmin(axis=1) + 1 == types.cluster).mean() >= 0.99
+    assert (to_centres.argmin(axis=1) + 1 == types.cluster).all()
     around_quintiles = standardised - standardised.groupby(metrics.class_baseline).transform("mean")
     assert (types.centre_distance**2).sum() < (around_quintiles**2).sum().sum()
 
@@ -44,7 +46,7 @@ def test_typology_is_settled_and_tighter_than_the_quintiles(spark, sample_data,
 @pytest.mark.parametrize("values", [[0.1] * 9, [0.1] * 20 + [1.0, 2.0], [0.1] * 40 + [1.0, 2.0, 3.0, 4.0, 9.0], []])
 def test_clusters_are_as_many_as_the_points_allow(spark, values):
     rows = spark.createDataFrame(enumerate(values), "id int, x double")
-    clustered = with_clusters(rows, ["x"], 5, f"id * 5 DIV {len(values) + 1}", 0).toPandas()
+    clustered = with_clusters(rows, ["x"], 5, f"id * 5 DIV {len(values) + 1}").toPandas()
     assert clustered.cluster.nunique() == min(5, len(set(values)))
     assert (clustered.groupby("x").cluster.nunique() == 1).all()
 
@@ -72,6 +74,14 @@ def test_resampled_means_spread_by_the_standard_error(spark):
         assert np.std(row.means[1:]) == pytest.approx(values.sem(), rel=0.15)
 
 
+def test_a_resample_draws_exactly_as_many_single_units_as_the_group_has(spark, configure):
+    configure(TASK_ROWS, 1)
+    units = spark.range(5000).selectExpr("1 AS group", "id", "int(id = 0) AS x")
+    picks = 5000 * np.array(resampled_means(units, "group", ["id"], "x", n_resamples=1000, seed=0).first().means[1:])
+    assert picks == pytest.approx(picks.round())
+    assert [np.mean(picks.round() == n) for n in range(3)] == pytest.approx([0.368, 0.368, 0.184], abs=0.05)
+
+
 def test_intervals_surround_the_real_scores(spark, sample_data, metrics):
     result = by_fid(rank_confidence_intervals(spark, sample_data))
     assert result.eas_baseline.tolist() == pytest.approx(metrics.eas_baseline.tolist())
@@ -105,6 +115,16 @@ def test_forecast_beats_the_yearly_mean(spark, sample_data):
     assert (result.forecast - result.actual).abs().sum() <= 0.9 * (result.baseline - result.actual).abs().sum()
 
 
+def test_the_forecast_level_uses_months_of_all_years(spark, tmp_path):
+    def forecast(old_visits: int) -> float:
+        recent = [strip.report(n, 10 * month, month if n == 1 else 7 - month) for n in (1, 2) for month in range(1, 7)]
+        old = [strip.report(1, old_visits, month, year=2021) for month in range(7, 12)]
+        data_dir = write_tables(tmp_path / str(old_visits), emergency_activity=recent + old)
+        return min(activity_forecast(spark, data_dir).collect()).forecast
+
+    assert forecast(1) < forecast(1000)
+
+
 def test_population_model_beats_the_geometric_mean(spark, sample_data):
     result = settlement_population_model(spark, sample_data).toPandas()
     assert np.isfinite(np.log(result.predicted)).all()

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from carereach.functions.geometry import GEOMETRY_TYPE
-from carereach.operators.dissolve import dissolve
+from carereach.operators.dissolve import assemble, dissolve
 from carereach.operators.overlay import area_shares
 from carereach.operators.simplify import simplify
 from carereach.plans.boundaries import dissolve_provinces, simplify_boundaries
@@ -72,6 +72,16 @@ def test_dissolve_known_shapes(spark):
         assert_is_union(merged[name].geometry, parts, 500)
 
 
+def test_a_broken_border_is_reported():
+    open_outline, lone_hole = [(0, 0), (1, 0), (1, 1), (0, 1)], [(5, 5), (5, 6), (6, 6), (5, 5)]
+    edges = [(*a, *b) for path in (open_outline, lone_hole) for a, b in zip(path, path[1:])]
+    assert assemble(pa.array(edges, pa.struct(dict.fromkeys(["x1", "y1", "x2", "y2"], pa.float64())))) == {
+        "geometry": [[[*open_outline, (0, 0)]]],
+        "bridged_gaps": [[(0, 1), (0, 0)]],
+        "stray_holes": [lone_hole],
+    }
+
+
 def test_dissolve_tangled_shapes(spark):
     dice = np.random.default_rng(3)
     groups = [[random_shape(dice, lattice) for _ in range(3)] for lattice in (4, 10, 10**6) for _ in range(30)]
