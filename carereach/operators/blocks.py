@@ -44,8 +44,12 @@ def divide(points: DataFrame, axes: Sequence[str], least: int = 1) -> tuple[Data
 
 
 def visit(
-    visitors: DataFrame, residents: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    visitors: DataFrame,
+    residents: DataFrame,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    weight: str = "1",
 ) -> DataFrame:
-    """Call `meet` with the visitors and the points of each `BLOCK`. Many visitors are shared among several tasks."""
-    visitors, residents = (side.groupBy(BLOCK, SALT) for side in salt_hot_keys(visitors, residents, [BLOCK]))
+    """Call `meet` with the visitors and the points of each `BLOCK`. Visitors are shared among tasks by `weight`."""
+    visitors, residents = (side.groupBy(BLOCK, SALT) for side in salt_hot_keys(visitors, residents, [BLOCK], weight))
     return visitors.cogroup(residents).applyInArrow(meet, schema)

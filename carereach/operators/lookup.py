@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from carereach.runtime import broadcast_rows, checkpointed, measured, task_rows
 
 SALT = "_salt"
+WORKING_COLUMNS = (SALT, "_row", "_shares", "_hot_key")
 _MOST_HOT_KEYS = 100_000
 
 
-def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str = "1"
+) -> tuple[DataFrame, DataFrame]:
     """Add a salt to both sides such that no key and salt has much more than a task's share of `rows`.
 
     Only the rows of `table` that belong to a hot key are copied, once for each of its salts. A task's share
     is `task_rows`, but at least one part in `_MOST_HOT_KEYS`, which bounds the list of keys to broadcast.
+    `weight` is SQL for how many ordinary rows a row counts as.
     """
-    rows, size, _ = measured(rows.withColumn("_row", F.monotonically_increasing_id()))
-    limit = max(task_rows(rows.sparkSession), size // _MOST_HOT_KEYS)
-    shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _shares")).where("_shares > 1")
+    rows, _, figures = measured(rows.withColumn("_row", F.monotonically_increasing_id()), load=F.expr(f"sum({weight})"))
+    limit = max(task_rows(rows.sparkSession), (figures["load"] or 0) // _MOST_HOT_KEYS)
+    shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(sum({weight}) / {limit})) AS _shares")).where("_shares > 1")
     key = f"struct({', '.join(keys)})"
     hot = F.broadcast(checkpointed(shares.selectExpr(f"{key} AS _hot_key", "_shares")))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carereach.functions.arrays import as_matrix, in_slices, pack_lists, place_in_run, unpack_edges
+from carereach.functions.arrays import as_matrix, in_slices, pack_lists, place_in_run, row_numbers, unpack_edges
 from carereach.functions.geometry import bounds
 from carereach.operators.blocks import BLOCK, BLOCK_LIST, divide, visit
 from carereach.operators.site_search import SiteGroups, nested
@@ -71,14 +71,15 @@ def _block_totals(geometries: pa.Array, positions: np.ndarray, amounts: np.ndarr
     part_first = np.append(nested(groups.members.min(axis=1)[None], np.minimum), np.arange(groups.members.size))
 
     sums, first = np.zeros((len(amounts), len(geometries)), amounts.dtype), np.full(len(geometries), n_points)
-    edge_zone, edges = unpack_edges(geometries)
-    for rows in in_slices(np.bincount(edge_zone), _EDGES_PER_SLICE):
-        own = slice(*np.searchsorted(edge_zone, [rows.start, rows.stop]))
-        zone, part = _undivided_parts(groups, edge_zone[own], edges[:, own])
-        covered = _covered(zone, part_x[part], part_y[part], edge_zone[own], edges[:, own])
-        np.minimum.at(first, zone[covered], part_first[part[covered]])
+    polygons = geometries.flatten()
+    ring_zone = row_numbers(geometries)[row_numbers(polygons)]
+    for rows in in_slices(np.bincount(ring_zone, polygons.flatten().value_lengths().to_numpy()), _EDGES_PER_SLICE):
+        edge_zone, edges = unpack_edges(geometries[rows])
+        zone, part = _undivided_parts(groups, edge_zone, edges)
+        covered = _covered(zone, part_x[part], part_y[part], edge_zone, edges)
+        np.minimum.at(first[rows], zone[covered], part_first[part[covered]])
         for total, of_part in zip(sums, part_sums):
-            np.add.at(total, zone[covered], of_part[part[covered]])
+            np.add.at(total[rows], zone[covered], of_part[part[covered]])
     return sums, first
 
 
@@ -106,5 +107,6 @@ def zone_totals(zones: DataFrame, key: str, points: DataFrame, sums: Sequence[st
 
     visitors = zones.select(key, "geometry", F.inline(F.arrow_udf(blocks_under, BLOCK_LIST)(*bounds())))
     fields = [*spots.select(*first, *sums).schema, zones.schema[key]]
-    partial = visit(visitors, spots, total_block, StructType([StructField(f.name, f.dataType) for f in fields]))
+    schema = StructType([StructField(field.name, field.dataType) for field in fields])
+    partial = visit(visitors, spots, total_block, schema, weight="size(flatten(flatten(geometry)))")
     return partial.groupBy(key).agg(*merge)

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from carereach.functions.geometry import GEOMETRY_TYPE
+from carereach.operators import zonal
 from carereach.operators.covering import PolygonIndex
 from carereach.operators.zonal import zone_totals
+from carereach.runtime import TASK_ROWS
 from tests.brute_force import coverage, covered
 from tests.country import box
 
@@ -72,3 +74,20 @@ def test_zone_totals_equal_those_of_the_pairs(spark, points, both_strategies, n_
     totals = zone_totals(layer(spark), "shape", doubled, sums=["n"], first=["point"]).collect()
     members = enumerate(np.flatnonzero(covered(shape, POINTS[:n_points])) for shape in SHAPES)
     assert sorted(totals) == [(number, 2 * len(inside), (inside[0],)) for number, inside in members if len(inside)]
+
+
+def test_many_large_zones_over_one_town_are_shared_out_by_their_vertices(spark, configure, monkeypatch):
+    block_totals = zonal._block_totals
+
+    def in_a_small_worker(geometries, *points):
+        if len(geometries.flatten().flatten().flatten()) > 60_000:
+            raise MemoryError
+        return block_totals(geometries, *points)
+
+    configure(TASK_ROWS, 30_000)
+    monkeypatch.setattr(zonal, "_block_totals", in_a_small_worker)
+    angle = "i % 400 * pi() / 200"
+    ring = f"transform(sequence(0, 400), i -> struct(cos({angle}) AS lon, sin({angle}) AS lat))"
+    zones = spark.range(1000).selectExpr("id", f"array(array({ring})) AS geometry")
+    town = spark.range(2).selectExpr("id AS point", "id / 10 AS longitud", "0D AS latitud", "1L AS n")
+    assert zone_totals(zones, "id", town, sums=["n"], first=["point"]).where("n = 2").count() == 1000
