@@ -7,12 +7,13 @@ from carereach.operators.lookup import lookup
 from carereach.operators.nearest import SiteIndex
 from carereach.operators.register import StoredRegister
 from carereach.runtime import checkpointed, concurrently
-from carereach.sources.versioned import KeyedTable
+from carereach.sources.versioned import AppendTable, KeyedTable
 
 _SITE = ("codigo_unico", "longitud", "latitud")
 _SCHEMA = """
     objectid bigint, easting_m double, northing_m double,
     distance double, codigo_unico bigint, longitud double, latitud double"""
+_AFFECTED_SCHEMA = "objectid bigint, old_code bigint, old_km double, new_code bigint, new_km double"
 
 
 class NearestTable:
@@ -23,6 +24,7 @@ class NearestTable:
 
     def __init__(self, spark: SparkSession, folder: str, register: StoredRegister):
         self.table = KeyedTable(spark, folder, _SCHEMA, ["objectid"])
+        self._affected = AppendTable(spark, f"{folder}/affected", _AFFECTED_SCHEMA)
         self._spark = spark
         self._register = register
 
@@ -35,10 +37,28 @@ class NearestTable:
     def refresh(self) -> DataFrame:
         """Upsert the rows that the register's changes affect, and return their old and new facilities.
 
+        That list is stored before the table changes, and is returned again until the register changes anew.
+        """
+        version = self._register.table.next_version() - 1
+        if self.table.next_version() <= version:
+            changed = checkpointed(self._changes(version))
+            affected = changed.selectExpr(
+                "objectid",
+                "codigo_unico AS old_code",
+                "distance / 1000 AS old_km",
+                "nearest.codigo_unico AS new_code",
+                "nearest.distance / 1000 AS new_km",
+            )
+            self._affected.append(affected, version)
+            self.table.upsert(changed.select("objectid", *PLANE, "nearest.*"), version)
+        return self._affected.read(since=version)
+
+    def _changes(self, version: int) -> DataFrame:
+        """The stored rows that have another `nearest` facility in a version of the register.
+
         Only settlements whose facility has closed or moved search the whole register. For all others it is
         enough to try the new positions, which are few.
         """
-        version = self._register.table.next_version() - 1
         before, after = self._sites(self.table.next_version()), self._sites(version + 1)
         gone = before.subtract(after).selectExpr("codigo_unico", "true AS gone")
         stored, all_sites, new_sites = concurrently(
@@ -49,15 +69,7 @@ class NearestTable:
         )
         nearer = f"nearest IS NOT NULL AND (distance IS NULL OR nearest < struct(distance, {', '.join(_SITE)}))"
         gained = new_sites.with_nearest(stored.where("gone IS NULL")).where(nearer)
-        changed = checkpointed(all_sites.with_nearest(stored.where("gone")).unionByName(gained))
-        self.table.upsert(changed.select("objectid", *PLANE, "nearest.*"), version)
-        return changed.selectExpr(
-            "objectid",
-            "codigo_unico AS old_code",
-            "distance / 1000 AS old_km",
-            "nearest.codigo_unico AS new_code",
-            "nearest.distance / 1000 AS new_km",
-        )
+        return all_sites.with_nearest(stored.where("gone")).unionByName(gained)
 
     def _sites(self, before: int) -> DataFrame:
         return self._register.facilities(before).select(*_SITE).dropna()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carereach.functions.text import count_value
 from carereach.operators.cleaning import in_country, parse_facilities
 from carereach.operators.dedupe import first_per_key
+from carereach.runtime import measured
 from carereach.sources.versioned import KeyedTable
 
 # The levels of care, from the lowest to the highest.
@@ -24,7 +25,7 @@ def care_level() -> str:
     return f"coalesce(array_position(array({', '.join(map(repr, CARE_LEVELS))}), upper(trim(categoria))), 0)"
 
 
-def _described(rows: DataFrame) -> DataFrame:
+def described(rows: DataFrame) -> DataFrame:
     """Add the `FACILITY_COLUMNS`. A position outside the country is no position."""
     checked = {name: F.expr(f"IF({in_country()}, {name}, NULL)") for name in ("longitud", "latitud")}
     return parse_facilities(rows).withColumns({**checked, "beds": count_value("camas")})
@@ -37,7 +38,7 @@ def first_listed(register: DataFrame) -> DataFrame:
         F.expr("min_by(struct(row_no, nombre, categoria, ubigeo, norte, este, camas), row_no) AS first"),
         F.expr("count(*) AS n_rows"),
     )
-    return _described(first.select("codigo_unico", "first.*", "n_rows")).select(
+    return described(first.select("codigo_unico", "first.*", "n_rows")).select(
         "codigo_unico", "row_no", *FACILITY_COLUMNS, "n_rows"
     )
 
@@ -63,13 +64,15 @@ class StoredRegister:
         stored = self.table.read(version).selectExpr(
             "codigo_unico", "struct(changed_at, update_id) AS stamp", "NOT closed AS was_open", "ubigeo AS old_ubigeo"
         )
-        compared = _described(latest).join(stored, "codigo_unico", "left")
+        compared = described(latest).join(stored, "codigo_unico", "left")
         return compared.where("stamp IS NULL OR struct(changed_at, update_id) > stamp").fillna({"was_open": False})
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply the updates as one new version."""
+        """Apply the updates as one new version, unless they change nothing."""
         version = self.table.next_version()
-        self.table.upsert(self.changes(updates, version), version)
+        changes = measured(self.changes(updates, version))
+        if changes.size:
+            self.table.upsert(changes.rows, version)
 
     def facilities(self, before: int | None = None) -> DataFrame:
         """The open facilities, each with the `update_id` that last changed it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carereach.functions.text import CODE_WIDTH, PROVINCE_WIDTH, area_levels, district_code, is_digits
+from carereach.functions.text import CODE_WIDTH, PROVINCE_WIDTH, REGION_WIDTH, area_levels, district_code, is_digits
 from carereach.jobs import job
 from carereach.operators.cleaning import tidy_activity
 from carereach.operators.lookup import lookup
@@ -15,14 +15,16 @@ from carereach.operators.monthly import (
     with_month_start,
     with_series_median,
 )
-from carereach.operators.scoring import SCORED_YEAR, visit_totals
+from carereach.operators.scoring import SCORED_YEAR, over, visit_totals
 from carereach.plans import inputs
 from carereach.runtime import measured
+from carereach.sources import filesystem
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import read_table
 
 # Sketches of 2^14 registers take at most 16 KiB and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+_FIRST_LOAD_DONE = "activity_by_year/_FIRST_LOAD"
 
 # The groups of patients that visits are split by.
 _PATIENT_GROUPS = {
@@ -53,6 +55,38 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.where("n_months > 0").selectExpr("*", "n_months * usual AS estimated_visits").drop("usual")
 
 
+@job
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per region, and for 'all', how soon each month's reports come in, to judge when it can be scored.
+
+    Delays are whole weeks from the month's end in UTC. Each row counts the facilities and visits reported with
+    that delay or less, and their shares of all that have been reported for the month by now.
+    """
+    dated = with_month_start(inputs.activity(spark, data_dir)).where(HAS_FACILITY_MONTH).dropna(subset="reported_at")
+    seconds = "unix_seconds(reported_at) - 86400L * unix_date(add_months(month_start, 1))"
+    region = F.when(is_digits("ubigeo", CODE_WIDTH), F.expr(f"left(ubigeo, {REGION_WIDTH})"))
+    delayed = dated.select(
+        "codigo_unico",
+        "month_start",
+        "visits",
+        F.expr(f"int(greatest({seconds}, 0) DIV (7 * 86400)) AS delay_weeks"),
+        F.explode(F.array_compact(F.array(F.lit("all"), region))).alias("area"),
+    )
+    filings = delayed.groupBy("area", "month_start", "codigo_unico", "delay_weeks").agg(F.sum("visits").alias("visits"))
+    is_first = "delay_weeks = min(delay_weeks) OVER (PARTITION BY area, month_start, codigo_unico) AS is_first"
+    weeks = filings.selectExpr("*", is_first).groupBy("area", "month_start", "delay_weeks")
+    month, so_far = over(["area", "month_start"]), over(["area", "month_start"], "delay_weeks")
+    return weeks.agg(F.expr("count_if(is_first) AS n_new"), F.expr("coalesce(sum(visits), 0) AS visits")).selectExpr(
+        "area",
+        "month_start",
+        "delay_weeks",
+        f"sum(n_new) {so_far} AS facilities_so_far",
+        f"sum(visits) {so_far} AS visits_so_far",
+        f"sum(n_new) {so_far} / sum(n_new) {month} AS facility_share",
+        f"try_divide(sum(visits) {so_far}, sum(visits) {month}) AS visit_share",
+    )
+
+
 @job
 def activity_outliers(spark: SparkSession, data_dir: str, n_deviations: float = 5, least_months: int = 12) -> DataFrame:
     """Flag monthly totals more than `n_deviations` median absolute deviations from the facility's median.
@@ -154,12 +188,16 @@ def activity_year_reload(
 ) -> DataFrame:
     """Store the reports filed before `cutoff`, then replace each year that has a later one with its whole content.
 
-    Returns the stored rows and visits per year and district, with the load that wrote them.
+    Returns the stored rows and visits per year and district, with the load that wrote them. Once the first load is
+    recorded as done it is never repeated, since it would put parts of years in the place of whole ones.
     """
-    folder = Outputs(spark, output_dir).path("activity_by_year")
+    outputs = Outputs(spark, output_dir)
+    folder = outputs.path("activity_by_year")
     is_late = F.col("reported_at") >= F.lit(cutoff).cast("timestamp")
     reports = read_table(spark, data_dir, "emergency_activity")
-    replace_years(tidy_activity(reports.where(F.isnull("reported_at") | ~is_late)), folder, 1)
+    if not outputs.has(_FIRST_LOAD_DONE):
+        replace_years(tidy_activity(reports.where(F.isnull("reported_at") | ~is_late)), folder, 1)
+        filesystem.write_text(spark, outputs.path(_FIRST_LOAD_DONE), f"{cutoff}\n")
     late_years = reports.where(is_late).select("file_year").distinct()
     replace_years(tidy_activity(lookup(reports, late_years, ["file_year"], "left_semi")), folder, 2)
     stored = spark.read.schema("file_year string, ubigeo string, load_no int, visits double").parquet(folder)

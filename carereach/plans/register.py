@@ -8,6 +8,7 @@ from carereach.functions.text import folded_name
 from carereach.jobs import job
 from carereach.operators.cleaning import distinct_facilities, in_country
 from carereach.operators.components import with_groups
+from carereach.operators.history import RegisterHistory
 from carereach.operators.lookup import lookup
 from carereach.operators.nearest_table import NearestTable
 from carereach.operators.proximity import proximity_graph
@@ -102,18 +103,35 @@ def duplicate_facility_groups(spark: SparkSession, data_dir: str, within_m: floa
     return with_groups(register.select("row_no"), "row_no", by_name.unionByName(by_code), *figures)
 
 
-def _merged_register(spark: SparkSession, data_dir: str, outputs: Outputs) -> StoredRegister:
-    register = StoredRegister(spark, outputs.path("register"))
-    updates = read_table(spark, data_dir, "facility_updates")
+def _bring_up_to_date(stored: StoredRegister | RegisterHistory, data_dir: str, outputs: Outputs) -> None:
+    updates = read_table(outputs.spark, data_dir, "facility_updates")
     concurrently(
-        spark,
-        lambda: register.start(read_table(spark, data_dir, "facilities")),
+        outputs.spark,
+        lambda: stored.start(read_table(outputs.spark, data_dir, "facilities")),
         lambda: outputs.quarantine(updates.where(f"NOT ({USABLE_UPDATE})").distinct(), "facility_updates"),
     )
-    register.merge(updates)
+    stored.merge(updates)
+
+
+def _merged_register(spark: SparkSession, data_dir: str, outputs: Outputs) -> StoredRegister:
+    register = StoredRegister(spark, outputs.path("register"))
+    _bring_up_to_date(register, data_dir, outputs)
     return register
 
 
+@job
+def register_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = "") -> DataFrame:
+    """Keep every version of each facility with the period in which it held, to reproduce the supply of any date.
+
+    Returns all versions, or with a time `as_of` the register as it stood then. Every update ends the running
+    version, and starts a new one unless it is a closing. Updates without a code or a time are quarantined.
+    """
+    outputs = Outputs(spark, output_dir)
+    history = RegisterHistory(spark, outputs.path("register_history"))
+    _bring_up_to_date(history, data_dir, outputs)
+    return history.as_of(as_of) if as_of else history.versions()
+
+
 @job
 def register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge openings, changes and closings into the stored register, and return its open facilities.

@@ -33,6 +33,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """The first `n` bytes of a file, or all of a shorter one."""
+    store, location = _resolve(spark, path)
+    stream = store.open(location)
+    try:
+        return bytes(stream.readNBytes(n))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     store, location = _resolve(spark, path)

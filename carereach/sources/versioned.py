@@ -61,9 +61,14 @@ class AppendTable(_VersionedTable):
         """Add `rows`, unless that version has been added."""
         self._write(rows, version, _CHANGES)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those added before the version numbered `before`."""
-        return self._load(self._versions(before))
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """All rows, or those added by the versions from `since` and before `before`."""
+        return self._load([version for version in self._versions(before) if version.number >= since])
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows as a stream. Start it only once every version that was begun is complete."""
+        reader = self._spark.readStream.schema(self._empty.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{filesystem.escape_glob(self._folder)}/*-{_CHANGES}")
 
 
 class KeyedTable(_VersionedTable):

@@ -1,22 +1,21 @@
 """Watch a folder for yearly activity files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carereach.functions.text import count_value, district_code, first_present
 from carereach.jobs import job
 from carereach.operators.cleaning import VISITS_COLUMN
 from carereach.operators.dedupe import FINGERPRINT, fingerprint
 from carereach.operators.scoring import visit_totals
-from carereach.runtime import checkpointed, concurrently
+from carereach.runtime import concurrently
 from carereach.sources.delimited import ACTIVITY_FILES, parse_records, with_file_year
 from carereach.sources.outputs import Outputs
 from carereach.sources.records import file_metadata, read_files
 from carereach.sources.versioned import AppendTable, KeyedTable
-from carereach.streaming.runner import FILES_PER_BATCH, run_stream
+from carereach.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SEEN_SCHEMA = ", ".join(["file_year string", *(f"{half} bigint" for half in FINGERPRINT)])
+_ROW_SCHEMA = ", ".join([*(f"{half} bigint" for half in FINGERPRINT), "file_year string, ubigeo string, visits double"])
 _REPORT_SCHEMA = "file_name string, n_records bigint, skipped string, dropped_columns array<string>"
 
 
@@ -27,37 +26,34 @@ def watch_activity_files(
     """Pick up each new activity file in `data_dir` once, and keep visit totals per year and district current.
 
     A row that was delivered before, in whichever file, doesn't count again. What became of each file is
-    kept under `files`. The stream carries only the names of files; their content is read in splits.
+    kept under `files`. One stream carries the names of new files, which are parsed in splits into narrow rows.
+    A second drops the repeats among those by its state store, so a batch never rereads earlier ones.
     """
     outputs = Outputs(spark, output_dir)
     key = ["file_year", "ubigeo"]
     schema = "file_year string, ubigeo string, n_rows bigint, total_emergency double"
     totals = KeyedTable(spark, outputs.path("yearly_totals"), schema, key)
-    seen = AppendTable(spark, outputs.path("seen_rows"), _SEEN_SCHEMA)
+    parsed = AppendTable(spark, outputs.path("parsed_rows"), _ROW_SCHEMA)
     files = AppendTable(spark, outputs.path("files"), _REPORT_SCHEMA)
 
     def load(arrivals: DataFrame, number: int) -> None:
-        year_by_path = dict(arrivals.collect())
-        if not year_by_path:
+        paths = [row.path for row in arrivals.collect()]
+        if not paths:
             return
-        delivery = parse_records(read_files(spark, list(year_by_path), ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
+        delivery = parse_records(read_files(spark, paths, ACTIVITY_FILES), ACTIVITY_FILES, strict=True)
         rows = with_file_year(delivery.rows).select(
             *fingerprint(["file_year", *delivery.columns]),
             "file_year",
             district_code(first_present(delivery.columns, ["ubigeo"])).alias("ubigeo"),
             count_value(first_present(delivery.columns, [VISITS_COLUMN])).alias("visits"),
         )
-        known = seen.read(number).where(F.col("file_year").isin(set(year_by_path.values())))
-        fresh = checkpointed(rows.distinct().join(known, list(FINGERPRINT), "left_anti"))
-        concurrently(
-            spark,
-            lambda: totals.accumulate(visit_totals(fresh, *key), number),
-            lambda: seen.append(fresh, number),
-            lambda: files.append(delivery.file_report(), number),
-        )
+        concurrently(spark, lambda: parsed.append(rows, number), lambda: files.append(delivery.file_report(), number))
+
+    def add_up(fresh: DataFrame, number: int) -> None:
+        totals.accumulate(visit_totals(fresh, *key), number)
 
     source = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = source.options(pathGlobFilter=ACTIVITY_FILES.pattern, maxFilesPerTrigger=files_per_batch).load(data_dir)
-    named = with_file_year(arrivals.selectExpr(f"{file_metadata('file_path')} AS file_name"))
-    run_stream(named, load, outputs, "activity_files")
+    run_stream(arrivals.selectExpr(f"{file_metadata('file_path')} AS path"), load, outputs, "activity_files")
+    run_stream(first_arrivals(parsed.stream(FILES_PER_BATCH), FINGERPRINT), add_up, outputs, "activity_rows")
     return totals.read()

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from carereach.functions.projection import PLANE, to_utm
+from carereach.operators.history import RegisterHistory
 from carereach.operators.nearest_table import NearestTable
 from carereach.operators.register import StoredRegister
 from carereach.plans import inputs
-from carereach.plans.activity import replace_years
+from carereach.plans.activity import activity_year_reload, replace_years
 from carereach.plans.register import nearest_refresh
 from carereach.sources.tables import read_table
 from carereach.sources.versioned import AppendTable, KeyedTable
@@ -50,9 +51,24 @@ def test_register_ignores_order_batching_and_failed_merges(spark, country, tmp_p
     assert_same_rows(register.facilities().toArrow(), expected(country, "register_merge"))
 
 
-def test_refreshed_nearest_table_equals_a_fresh_one(spark, country, tmp_path):
-    assert nearest_refresh(spark, country, str(tmp_path)).count() > 0
-    assert nearest_refresh(spark, country, str(tmp_path)).count() == 0
+def test_history_ignores_order_and_batching_and_gives_the_register_of_any_time(spark, country, tmp_path):
+    history, updates = RegisterHistory(spark, f"{tmp_path}/history"), read_table(spark, country, "facility_updates")
+    register, time = StoredRegister(spark, f"{tmp_path}/register"), "2025-04-01 00:00:00"
+    for stored in (history, register):
+        stored.start(read_table(spark, country, "facilities"))
+    for batch in ("update_id % 2 = 0", "update_id % 2 != 0 OR update_id % 3 = 0"):
+        history.merge(updates.where(batch))
+    assert_same_rows(history.versions().toArrow(), expected(country, "register_history"))
+    register.merge(updates.where(f"changed_at <= '{time}'"))
+    then = register.facilities()
+    assert_same_rows(history.as_of(time).select(then.columns).toArrow(), then.toArrow())
+
+
+def test_refreshed_nearest_table_equals_a_fresh_one_and_a_rerun_only_lists_the_changes_again(spark, country, tmp_path):
+    nearest_refresh(spark, country, str(tmp_path))
+    files = sorted((tmp_path / "nearest_facility").rglob("*"))
+    assert_same_rows(nearest_refresh(spark, country, str(tmp_path)).toArrow(), expected(country, "nearest_refresh"))
+    assert sorted((tmp_path / "nearest_facility").rglob("*")) == files
     assert spark.read.parquet(f"{tmp_path}/quarantine/facility_updates").count() > 0
     register = StoredRegister(spark, f"{tmp_path}/register")
     stored = NearestTable(spark, f"{tmp_path}/nearest_facility", register).table.read().toPandas()
@@ -70,3 +86,16 @@ def test_reloading_a_year_leaves_the_files_of_others(spark, country, tmp_path):
         replace_years(clean.where("file_year = '2024'"), str(folder), 2)
     assert untouched and untouched == {file: file.stat().st_mtime_ns for file in folder.glob("year=2023/*")}
     assert spark.read.parquet(str(folder)).count() == clean.count()
+
+
+def test_a_rerun_that_stops_between_the_loads_leaves_every_year_complete(spark, country, tmp_path, monkeypatch):
+    def stop_before_second_load(clean, folder: str, load_no: int) -> None:
+        if load_no == 2:
+            raise RuntimeError("made-up stop")
+        replace_years(clean, folder, load_no)
+
+    activity_year_reload(spark, country, str(tmp_path))
+    monkeypatch.setattr("carereach.plans.activity.replace_years", stop_before_second_load)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        activity_year_reload(spark, country, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/activity_by_year").count() == inputs.activity(spark, country).count()
