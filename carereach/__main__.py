@@ -3,15 +3,33 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from carereach.jobs import all_jobs
+from carereach.operators.scoring import WEIGHTINGS, Weights
+from carereach.plans.runs import Run
 from carereach.session import build_session
 from carereach.sources.outputs import Outputs
 
 
+def _weighting(text: str) -> tuple[str, Weights]:
+    name, _, weights = text.partition("=")
+    if not name.isidentifier():
+        raise ValueError(text)
+    return name, Weights(*map(float, weights.split(",")))
+
+
+def _options(function: Callable) -> Iterator[inspect.Parameter]:
+    for parameter in inspect.signature(function).parameters.values():
+        yield from _options(Run) if isinstance(parameter.default, Run) else [parameter]
+
+
+def _arguments(function: Callable, options: Mapping[str, object]) -> dict[str, object]:
+    return {key: value for key, value in options.items() if key in inspect.signature(function).parameters}
+
+
 def _parser() -> argparse.ArgumentParser:
-    """A command for each job, with the job's numeric and text parameters as options."""
+    """A command for each job, with the job's numeric and text parameters and its weightings as options."""
     parser = argparse.ArgumentParser(prog="carereach", description="Score access to emergency care on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in all_jobs().items():
@@ -19,10 +37,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder with the input tables and files")
         command.add_argument("output_dir", help=f"folder for all outputs; the result goes to results/{name}")
-        for option in inspect.signature(function).parameters.values():
-            if isinstance(option.default, int | float | str):
+        for option in _options(function):
+            if option.default is WEIGHTINGS:
+                form, effect = "NAME=SUPPLY,ACTIVITY,ACCESS", f"add a weighting, or replace one of {list(WEIGHTINGS)}"
+                command.add_argument("--weights", type=_weighting, action="append", metavar=form, help=effect)
+            elif isinstance(option.default, int | float | str):
                 flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=option.annotation, default=option.default, help="default: %(default)s")
+                command.add_argument(flag, type=option.annotation, default=option.default, help="default: %(default)r")
     return parser
 
 
@@ -31,12 +52,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name = options.pop("job")
     function = all_jobs()[name]
+    options["weightings"] = {**WEIGHTINGS, **dict(options.pop("weights", None) or ())}
+    options["run"] = Run(**_arguments(Run, options))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("carereach").setLevel(logging.INFO)
     outputs = Outputs(build_session(), options["output_dir"])
-    accepted = {key: value for key, value in options.items() if key in inspect.signature(function).parameters}
     try:
-        result = function(outputs.spark, **accepted)
+        result = function(outputs.spark, **_arguments(function, options))
     except FileNotFoundError as missing:
         raise SystemExit(f"carereach: {missing}") from None
     outputs.write_parquet(result, f"results/{name}").show()

@@ -74,8 +74,7 @@ def is_projectable(lon: str = "longitud", lat: str = "latitud") -> str:
     return f"{lon} >= {west} AND {lon} <= {east} AND {lat} >= {south} AND {lat} <= {north}"
 
 
-def to_utm(rows: DataFrame, lon: str = "longitud", lat: str = "latitud", into: Sequence[str] = PLANE) -> DataFrame:
-    """Add easting and northing in metres; both are null where the position is not projectable."""
+def _steps_to_utm(lon: str, lat: str, into: Sequence[str]) -> list[dict[str, str]]:
     sine = f"sin(radians({lat}))"
     on_conformal_sphere = {
         "_tangent": f"sinh(atanh({sine}) - {_ECCENTRICITY!r}D * atanh({_ECCENTRICITY!r}D * {sine}))",
@@ -89,11 +88,10 @@ def to_utm(rows: DataFrame, lon: str = "longitud", lat: str = "latitud", into: S
         into[0]: f"{FALSE_EASTING} + {_METRES_PER_RADIAN!r}D * {_series('_eta', _SPHERE_TO_PLANE, _ETA_TERM)}",
         into[1]: f"{FALSE_NORTHING} + {_METRES_PER_RADIAN!r}D * {_series('_xi', _SPHERE_TO_PLANE, _XI_TERM)}",
     }
-    return _in_steps(rows, on_conformal_sphere, transverse, in_metres)
+    return [on_conformal_sphere, transverse, in_metres]
 
 
-def from_utm(rows: DataFrame, easting: str, northing: str, into: Sequence[str]) -> DataFrame:
-    """Add longitude and latitude in degrees for positions given in metres."""
+def _steps_from_utm(easting: str, northing: str, into: Sequence[str]) -> list[dict[str, str]]:
     in_radians = {
         "_xi": f"({northing} - {FALSE_NORTHING}) / {_METRES_PER_RADIAN!r}D",
         "_eta": f"({easting} - {FALSE_EASTING}) / {_METRES_PER_RADIAN!r}D",
@@ -107,16 +105,44 @@ def from_utm(rows: DataFrame, easting: str, northing: str, into: Sequence[str])
         into[0]: f"{CENTRAL_MERIDIAN} + degrees(atan2(_east, cos(_north)))",
         into[1]: f"degrees({_series('_chi', _CONFORMAL_TO_GEODETIC, 'sin({k} * _chi)')})",
     }
-    return _in_steps(rows, in_radians, transverse, conformal_latitude, in_degrees)
+    return [in_radians, transverse, conformal_latitude, in_degrees]
 
 
-def _in_steps(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
+def _in_steps(rows: DataFrame, steps: Sequence[dict[str, str]]) -> DataFrame:
     """Add the columns of each step in turn and keep only those of the last."""
     for step in steps:
         rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
     return rows.drop(*(name for step in steps[:-1] for name in step))
 
 
+def _on_each_vertex(steps: Sequence[dict[str, str]]) -> Column:
+    """Apply the steps to every `vertex` of the geometry in place. A lambda over one element names each value."""
+    moved = f"struct({', '.join(f'{sql} AS {name}' for name, sql in steps[-1].items())})"
+    for name, sql in reversed([entry for step in steps[:-1] for entry in step.items()]):
+        moved = f"transform(array({sql}), {name} -> {moved})[0]"
+    return F.expr(f"transform(geometry, rings -> transform(rings, ring -> transform(ring, vertex -> {moved})))")
+
+
+def to_utm(rows: DataFrame, lon: str = "longitud", lat: str = "latitud", into: Sequence[str] = PLANE) -> DataFrame:
+    """Add easting and northing in metres; both are null where the position is not projectable."""
+    return _in_steps(rows, _steps_to_utm(lon, lat, into))
+
+
+def from_utm(rows: DataFrame, easting: str, northing: str, into: Sequence[str]) -> DataFrame:
+    """Add longitude and latitude in degrees for positions given in metres."""
+    return _in_steps(rows, _steps_from_utm(easting, northing, into))
+
+
+def geometry_to_utm() -> Column:
+    """The `geometry` with easting and northing in the places of `lon` and `lat`."""
+    return _on_each_vertex(_steps_to_utm("vertex.lon", "vertex.lat", ("lon", "lat")))
+
+
+def geometry_from_utm() -> Column:
+    """Undo `geometry_to_utm`."""
+    return _on_each_vertex(_steps_from_utm("vertex.lon", "vertex.lat", ("lon", "lat")))
+
+
 def to_unit_sphere(rows: DataFrame, lon: str = "longitud", lat: str = "latitud") -> DataFrame:
     """Add each position as a unit vector. The nearest by chord is also the nearest on the sphere."""
     x, y, z = SPHERE

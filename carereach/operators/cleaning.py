@@ -27,13 +27,14 @@ def in_country(lon: str = "longitud", lat: str = "latitud") -> str:
     return f"({lon} BETWEEN {west}D AND {east}D AND {lat} BETWEEN {south}D AND {north}D)"
 
 
-def _with_plain_names(layer: DataFrame) -> DataFrame:
+def with_plain_names(layer: DataFrame) -> DataFrame:
+    """Trim and lower-case the column names."""
     return layer.toDF(*(name.strip().lower() for name in layer.columns))
 
 
 def tidy_districts(layer: DataFrame) -> DataFrame:
     """Drop repeated boundaries, add `ubigeo` and `district_name`, and null malformed geometries."""
-    layer = _with_plain_names(layer)
+    layer = with_plain_names(layer)
     # Hashing whole geometries is slow, so they are compared only between rows with equal attributes.
     attributes = ", ".join(["true", *(quoted(name) for name in layer.columns if name not in ("fid", "geometry"))])
     alike = f"OVER (PARTITION BY {attributes} ORDER BY geometry RANGE CURRENT ROW)"
@@ -49,7 +50,7 @@ def tidy_districts(layer: DataFrame) -> DataFrame:
 
 def parse_settlements(layer: DataFrame) -> DataFrame:
     """Add `longitud`, `latitud` and `poblacion`, and a canonical `ubigeo` if the layer states codes."""
-    layer = _with_plain_names(layer)
+    layer = with_plain_names(layer)
     added = {
         "longitud": F.expr(f"IF({is_finite('geometry.lon')}, geometry.lon, NULL)"),
         "latitud": F.expr(f"IF({is_finite('geometry.lat')}, geometry.lat, NULL)"),
@@ -94,6 +95,6 @@ def parse_activity(reports: DataFrame, volume: str = VISITS_COLUMN) -> DataFrame
     )
 
 
-def tidy_activity(reports: DataFrame) -> DataFrame:
+def tidy_activity(reports: DataFrame, volume: str = VISITS_COLUMN) -> DataFrame:
     """The distinct reports, parsed. Repeats are judged on the raw text, so corrections stay."""
-    return parse_activity(reports.distinct())
+    return parse_activity(reports.distinct(), volume)

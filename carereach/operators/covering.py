@@ -8,7 +8,7 @@ from carereach.operators.lookup import lookup
 from carereach.operators.tiles import covers, cut_into_tiles
 from carereach.runtime import checkpointed, measured
 
-_TILE = (*CELL, "near", "inside", "parity", "edges")
+TILE_COLUMNS = (*CELL, "near", "inside", "parity", "edges")
 
 
 class PolygonIndex:
@@ -29,12 +29,13 @@ class PolygonIndex:
 
     def covered(self, points: DataFrame, lon: str = "longitud", lat: str = "latitud", border: bool = True) -> DataFrame:
         """One row per point and shape that covers it. Without `border`, points on a ring don't count."""
-        return self._join(with_cells(points, self._sizes, lon, lat), "inner", covers(lon, lat, border)).drop(*_TILE)
+        by_cell = with_cells(points, self._sizes, lon, lat)
+        return self._join(by_cell, "inner", covers(lon, lat, border)).drop(*TILE_COLUMNS)
 
     def locate(self, points: DataFrame, lon: str = "longitud", lat: str = "latitud") -> DataFrame:
         """Like `covered`, but a point that no shape covers stays, once, with null attributes."""
         if len(self._sizes) == 1:
-            return self._join(with_cells(points, self._sizes, lon, lat), "left", covers(lon, lat)).drop(*_TILE)
+            return self._join(with_cells(points, self._sizes, lon, lat), "left", covers(lon, lat)).drop(*TILE_COLUMNS)
         points = checkpointed(points)
         return self.covered(points, lon, lat).unionByName(self.uncovered(points, lon, lat), allowMissingColumns=True)
 

@@ -38,20 +38,14 @@ def watched(rows: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
     observation = Observation()
 
     def summary() -> dict[str, Any]:
-        figures = observation.get
+        # Spark drops a stage that turns out empty from the plan, and what it observed with it.
+        figures = observation.get if observation._jo.getRow().length() else {"rows": 0, "nulls": []}
         nulls = {name: n for name, n in zip(rows.columns, figures["nulls"]) if n}
         return {"rows": figures["rows"], "columns": rows.columns, "nulls": nulls}
 
     return rows.observe(observation, F.expr("count(*) AS rows"), _null_counts(rows).alias("nulls")), summary
 
 
-def summarise(rows: DataFrame) -> dict[str, Any]:
-    """The rows, columns and nulls of a table that is not being written."""
-    rows, summary = watched(rows)
-    rows.write.format("noop").mode("append").save()
-    return summary()
-
-
 def text_columns(rows: DataFrame) -> list[str]:
     """The columns that might hold numbers as text."""
     return [name for name, kind in rows.dtypes if kind == "string" and name not in KEY_COLUMNS]

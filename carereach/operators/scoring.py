@@ -4,7 +4,7 @@ All inputs are reduced to one row per area before they get here. The windows in
 range over the areas of the boundary layer, a few thousand rows however large the data is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,11 +35,14 @@ RATE_BASE = 10_000
 
 INPUT_COLUMNS = ("fid", "ubigeo", "district_name", "n_facilities", "total_emergency", "n_pop_centers", "mean_dist_km")
 RATES = ("fac_per_10k", "emg_per_10k", "inv_dist")
-METRICS_SCHEMA = """
-    fid bigint, ubigeo string, district_name string, n_facilities bigint, total_emergency double,
-    n_pop_centers bigint, mean_dist_km double, fac_per_10k double, emg_per_10k double, inv_dist double,
-    fs double, as_ double, acs double, eas_baseline double, eas_alternative double,
-    quintile_baseline string, quintile_alternative string"""
+
+
+def metrics_schema(weightings: Collection[str] = WEIGHTINGS) -> str:
+    """The columns of the district metrics under the named weightings."""
+    inputs = """fid bigint, ubigeo string, district_name string, n_facilities bigint, total_emergency double,
+        n_pop_centers bigint, mean_dist_km double"""
+    numbers = (f"{name} double" for name in (*RATES, *SUB_SCORES, *(f"eas_{name}" for name in weightings)))
+    return ", ".join([inputs, *numbers, *(f"quintile_{name} string" for name in weightings)])
 
 
 def over(by: Sequence[str] = (), order: str = "") -> str:
@@ -87,17 +90,22 @@ def with_median_for_missing(areas: DataFrame, column: str, by: Sequence[str] = (
     return areas.withColumns({column: F.expr(filled), "imputed": F.expr(f"{column} IS NULL")})
 
 
-def with_sub_scores(
-    areas: DataFrame, per: str = "n_pop_centers", distance: str = "mean_dist_km", by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the `RATES`, per 10,000 of the column `per`, and their min-max scaled `SUB_SCORES`."""
-    rated = areas.selectExpr(
+def with_rates(areas: DataFrame, per: str = "n_pop_centers", distance: str = "mean_dist_km") -> DataFrame:
+    """Add the `RATES`, per 10,000 of the column `per`."""
+    return areas.selectExpr(
         "*",
         f"try_divide({RATE_BASE}D * n_facilities, {per}) AS fac_per_10k",
         f"try_divide({RATE_BASE}D * total_emergency, {per}) AS emg_per_10k",
         f"1 / ({distance} + 1) AS inv_dist",
     )
 
+
+def with_sub_scores(
+    areas: DataFrame, per: str = "n_pop_centers", distance: str = "mean_dist_km", by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `RATES` and their min-max scaled `SUB_SCORES`."""
+    rated = with_rates(areas, per, distance)
+
     def scaled(rate: str) -> str:
         value = f"coalesce({rate}, 0)"
         least, greatest = f"min({value}) {over(by)}", f"max({value}) {over(by)}"

@@ -1,6 +1,6 @@
 """Clean the four inputs, store them under `processed/` and report their rows, columns and nulls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.geometry import part_counts
@@ -19,6 +19,8 @@ from carereach.runtime import checkpointed, concurrently, measured
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import read_table
 
+STORED_DISTRICTS = "processed/districts_layer"
+
 
 def _write_reported_csv(clean: DataFrame, outputs: Outputs, name: str) -> None:
     clean, summary = profile.watched(clean)
@@ -29,7 +31,7 @@ def _write_reported_csv(clean: DataFrame, outputs: Outputs, name: str) -> None:
 def store_districts(raw: DataFrame, outputs: Outputs) -> DataFrame:
     """Clean the boundary layer and store it as Parquet."""
     clean, summary = profile.watched(tidy_districts(raw))
-    stored = outputs.write_parquet(clean, "processed/districts_layer")
+    stored = outputs.write_parquet(clean, STORED_DISTRICTS)
     outputs.report("districts_clean", summary())
     return stored
 
@@ -58,13 +60,24 @@ def store_facilities(raw: DataFrame, outputs: Outputs) -> DataFrame:
     return clean
 
 
+def _staged_by_year(reports: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store reports as Parquet with a folder per year, so later steps read only the years and columns they need."""
+    # Encoded like this, any year is a valid folder name, the empty one too.
+    staged = reports.withColumn("file_year", F.expr("'y' || url_encode(file_year)"))
+    path = outputs.path("processed/activity_distinct")
+    staged.write.parquet(path, mode="overwrite", partitionBy="file_year")
+    stored = outputs.spark.read.schema(staged.schema).parquet(path)
+    decoded = stored.withColumn("file_year", F.expr("url_decode(substr(file_year, 2))"))
+    return decoded.selectExpr(*map(quoted, reports.columns))
+
+
 def store_activity(raw: DataFrame, outputs: Outputs, volume: str = VISITS_COLUMN) -> DataFrame:
     """Clean the reports and store them as CSV, with numbers in every column that mostly holds numbers."""
-    candidates = profile.text_columns(raw)
-    distinct = measured(raw.distinct(), numbers=profile.number_counts(candidates))
-    counts = zip(candidates, distinct.figures["numbers"])
-    numeric = {name for name, count in counts if count > profile.NUMERIC_SHARE * distinct.size}
-    clean = parse_activity(distinct.rows, volume)
+    candidates, seen = profile.text_columns(raw), Observation()
+    counts = F.count("*").alias("rows"), profile.number_counts(candidates).alias("numbers")
+    clean = parse_activity(_staged_by_year(raw.distinct().observe(seen, *counts), outputs), volume)
+    least = profile.NUMERIC_SHARE * seen.get["rows"]
+    numeric = {name for name, count in zip(candidates, seen.get["numbers"]) if count > least}
     typed = {name: count_value(quoted(name)) for name in profile.text_columns(clean) if name in numeric}
     _write_reported_csv(clean.withColumns(typed), outputs, "activity_clean")
     return clean

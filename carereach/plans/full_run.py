@@ -1,36 +1,22 @@
 """The whole study in one run, from the delivered files to the data of every chart and map."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carereach.functions.text import first_present
 from carereach.jobs import job
 from carereach.operators import profile, scoring
 from carereach.plans import cleaning, reporting, scores
-from carereach.plans.ingest import report_files
+from carereach.plans.ingest import as_activity, as_register, chosen_volume, report_files
 from carereach.plans.layers import store_layers
 from carereach.runtime import concurrently
-from carereach.sources.delimited import (
-    VOLUME_WORDS,
-    Delivery,
-    read_activity,
-    read_register,
-    volume_column,
-    with_file_year,
-)
+from carereach.sources.delimited import read_activity, read_register, unread_files
 from carereach.sources.outputs import Outputs
 from carereach.sources.tables import read_table
 
 
-def _as_register(delivery: Delivery) -> DataFrame:
-    """The delivered records with the columns that cleaning needs. File and line serve as `row_no`."""
-    needed = {name: F.expr(first_present(delivery.columns, [name])) for name in ("ubigeo", "norte", "este")}
-    position = F.expr("file_name || ':' || lpad(line_no, 12, '0')")
-    return delivery.rows.withColumns({**needed, "row_no": position}).drop("file_name", "line_no")
-
-
 def _store_geography(raw: dict[str, DataFrame], outputs: Outputs) -> tuple[DataFrame, DataFrame]:
     """Clean, locate and store the three layers. Returns the clean districts and their geographic figures."""
     clean = concurrently(
@@ -44,7 +30,12 @@ def _store_geography(raw: dict[str, DataFrame], outputs: Outputs) -> tuple[DataF
 
 @job
 def access_score_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = scoring.SCORED_YEAR, volume: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: str = scoring.SCORED_YEAR,
+    volume: str = "",
+    weightings: Mapping[str, scoring.Weights] = scoring.WEIGHTINGS,
 ) -> DataFrame:
     """Load, clean, locate, score and publish in one run, and return the district metrics.
 
@@ -56,30 +47,27 @@ def access_score_run(
     reports, register = concurrently(
         spark, partial(read_activity, spark, data_dir), partial(read_register, spark, data_dir)
     )
-    volume = volume or volume_column(reports.columns)
-    if volume not in reports.columns:
-        wanted = repr(volume) if volume else f"a name with one of {VOLUME_WORDS}"
-        raise ValueError(f"No volume column: the activity files have {reports.columns}, but not {wanted}.")
-    raw = {
-        "districts": read_table(spark, data_dir, "districts"),
-        "settlements": read_table(spark, data_dir, "settlements"),
-        "facilities": _as_register(register),
-        "activity": with_file_year(reports.rows).drop("file_name", "line_no"),
+    volume = chosen_volume(reports, volume)
+    # The raw inputs are profiled on their way into cleaning, which saves a pass over each.
+    watched = {
+        "districts": profile.watched(read_table(spark, data_dir, "districts")),
+        "settlements": profile.watched(read_table(spark, data_dir, "settlements")),
+        "facilities": profile.watched(as_register(register)),
+        "activity": profile.watched(as_activity(reports)),
     }
-
-    def report_raw(name: str) -> None:
-        outputs.report(f"{name}_raw", profile.summarise(raw[name]))
-
+    raw = {name: rows for name, (rows, _) in watched.items()}
     (districts, geography), activity, *_ = concurrently(
         spark,
         partial(_store_geography, raw, outputs),
         partial(cleaning.store_activity, raw["activity"], outputs, volume),
         partial(report_files, reports, outputs, "activity_files"),
         partial(outputs.quarantine, register.rejected, "register_records"),
-        *(partial(report_raw, name) for name in raw),
     )
+    outputs.report("register_files", {"loaded": register.n_loaded, "not_read": unread_files(spark, data_dir)})
+    for name, (_, summary) in watched.items():
+        outputs.report(f"{name}_raw", summary())
     totals = scoring.visit_totals(activity.where(F.col("file_year") == str(year)), "ubigeo")
-    metrics = scores.store_metrics(scoring.score_districts(scores.with_visits(geography, totals)), outputs)
+    metrics = scores.store_metrics(scoring.score_districts(scores.with_visits(geography, totals), weightings), outputs)
     concurrently(
         spark,
         partial(reporting.publish_charts, districts, metrics, outputs),

@@ -25,6 +25,12 @@ def settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.selectExpr("*", "bigint(greatest(poblacion, 0)) AS people")
 
 
+def settlement_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What locating needs of the clean settlements, with their own `ubigeo` if the layer states codes."""
+    clean = settlements(spark, data_dir)
+    return clean.select("objectid", "people", "longitud", "latitud", *({"ubigeo"} & set(clean.columns)))
+
+
 def usable_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean settlements that can be projected, with their position in metres."""
     return to_utm(settlements(spark, data_dir).where(is_projectable()))

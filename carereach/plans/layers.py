@@ -1,5 +1,7 @@
 """Place settlements and facilities in districts, and measure each settlement's way to care."""
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ class Locator:
         """Index the districts and facilities of a data folder."""
         return cls(inputs.districts(spark, data_dir), inputs.facilities(spark, data_dir), *facility_columns)
 
+    def with_facilities(self, facilities: DataFrame) -> "Locator":
+        """A locator for the same districts, which are not indexed again, and other facilities."""
+        other = copy.copy(self)
+        other.facility_index = inputs.facility_index(facilities)
+        return other
+
     def settlements(self, settlements: DataFrame) -> DataFrame:
         """One row per settlement with a position and district that covers it, with `fid`, `ubigeo` and distance.
 
@@ -44,8 +52,7 @@ class Locator:
 
 def located_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlements of a data folder with their `people`, districts and `dist_nearest_km`."""
-    settlements = inputs.settlements(spark, data_dir).select("objectid", "people", "longitud", "latitud")
-    return Locator.load(spark, data_dir).settlements(settlements)
+    return Locator.load(spark, data_dir).settlements(inputs.settlement_points(spark, data_dir))
 
 
 def store_layers(

@@ -1,6 +1,6 @@
-"""Jobs that score a data folder and derive one report from the metrics.
+"""Jobs that derive one report from the district metrics.
 
-To derive several, score once and call the functions of `carereach.reports` on the result.
+Each takes a `Run`. By default that scores the data folder; given a stored run, it reads nothing else.
 """
 
 from functools import partial
@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carereach.jobs import job
-from carereach.operators.scoring import METRICS_SCHEMA
-from carereach.plans import inputs
-from carereach.plans.scores import STORED_METRICS, load_metrics
+from carereach.plans.runs import Run
+from carereach.plans.scores import STORED_METRICS, store_metrics
 from carereach.reports import distributions, inequality, maps, tables
 from carereach.runtime import checkpointed, concurrently
 from carereach.sources.outputs import Outputs
@@ -21,9 +20,9 @@ def _write_all(outputs: Outputs, folder: str, results: dict[str, DataFrame]) ->
     concurrently(outputs.spark, *writes)
 
 
-def publish_tables(outputs: Outputs) -> DataFrame:
-    """Write the dashboard's tables from the metrics stored in `outputs`, and return its headline figures."""
-    metrics = outputs.read_csv(STORED_METRICS, METRICS_SCHEMA)
+def publish_tables(outputs: Outputs, stored_run: str = "") -> DataFrame:
+    """Write the dashboard's tables from a stored run, by default that in `outputs`, and return its headline figures."""
+    metrics = Run(stored_run=stored_run or outputs.folder).metrics(outputs.spark, outputs.folder)
     published = {
         "headline": tables.headline(metrics),
         "metrics_ranked": tables.league_table(metrics),
@@ -57,93 +56,102 @@ def publish_features(districts: DataFrame, metrics: DataFrame, outputs: Outputs)
 
 
 @job
-def publish_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the metrics, read them back with their types, and publish the dashboard's figures and tables."""
+def publish_report_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = Run()
+) -> DataFrame:
+    """Read stored metrics with their types, and publish the dashboard's figures and tables.
+
+    They are those of `run.stored_run`, or else those in the output folder. Only if no run is named and that
+    folder has none is the data scored and stored first. Stored metrics are never replaced.
+    """
     outputs = Outputs(spark, output_dir)
-    outputs.write_csv(load_metrics(spark, data_dir), STORED_METRICS)
-    return publish_tables(outputs)
+    if not run.stored_run and not outputs.has(f"{STORED_METRICS}/_SUCCESS"):
+        store_metrics(run.metrics(spark, data_dir), outputs)
+    return publish_tables(outputs, run.stored_run)
 
 
 @job
-def export_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_map_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = Run()
+) -> DataFrame:
     """Export the districts with score and tooltip figures as GeoJSON, for an interactive map of either weighting."""
-    metrics = load_metrics(spark, data_dir)
-    return publish_features(inputs.districts(spark, data_dir), metrics, Outputs(spark, output_dir))
+    metrics = run.metrics(spark, data_dir)
+    return publish_features(run.districts(spark, data_dir), metrics, Outputs(spark, output_dir))
 
 
 @job
-def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def choropleth_table(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Give every district polygon its score and colour class, marking those without data."""
-    return maps.choropleth(inputs.districts(spark, data_dir), load_metrics(spark, data_dir))
+    return maps.choropleth(run.districts(spark, data_dir), run.metrics(spark, data_dir))
 
 
 @job
-def metrics_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_ranked(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """List all districts as a league table, best served first."""
-    return tables.league_table(load_metrics(spark, data_dir))
+    return tables.league_table(run.metrics(spark, data_dir))
 
 
 @job
-def top_bottom_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 15 worst and the 15 best served districts, to show how wide the gap is."""
-    return tables.extremes(load_metrics(spark, data_dir))
+def top_bottom_districts(spark: SparkSession, data_dir: str, run: Run = Run(), n: int = 15) -> DataFrame:
+    """List the `n` worst and the `n` best served districts, to show how wide the gap is."""
+    return tables.extremes(run.metrics(spark, data_dir), n)
 
 
 @job
-def underserved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the sub-scores of the 30 most underserved districts, to see what each one lacks."""
-    return tables.most_underserved(load_metrics(spark, data_dir))
+def underserved_matrix(spark: SparkSession, data_dir: str, run: Run = Run(), n: int = 30) -> DataFrame:
+    """Show the sub-scores of the `n` most underserved districts, to see what each one lacks."""
+    return tables.most_underserved(run.metrics(spark, data_dir), n)
 
 
 @job
-def triple_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+def triple_deficit(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """List the districts that are in the bottom fifth on supply, activity and access at once."""
-    return tables.low_on_all_sub_scores(load_metrics(spark, data_dir))
+    return tables.low_on_all_sub_scores(run.metrics(spark, data_dir))
 
 
 @job
-def score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_delta(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Compare the two weightings district by district, to see who gains from the alternative."""
-    return tables.weighting_deltas(load_metrics(spark, data_dir))
+    return tables.weighting_deltas(run.metrics(spark, data_dir))
 
 
 @job
-def quintile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quintile_summary(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Summarise each quintile under each weighting."""
-    return tables.quintile_means(load_metrics(spark, data_dir))
+    return tables.quintile_means(run.metrics(spark, data_dir))
 
 
 @job
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Count districts per score bin under each weighting, with the bins chosen from the data."""
-    return distributions.histogram(load_metrics(spark, data_dir))
+    return distributions.histogram(run.metrics(spark, data_dir))
 
 
 @job
-def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_density(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Draw a smooth density curve of the scores under each weighting."""
-    return distributions.density(load_metrics(spark, data_dir))
+    return distributions.density(run.metrics(spark, data_dir))
 
 
 @job
-def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_correlation(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Measure how closely the two weightings agree, by value, by rank and by quintile."""
-    return inequality.agreement(load_metrics(spark, data_dir))
+    return inequality.agreement(run.metrics(spark, data_dir))
 
 
 @job
-def variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_share(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Find which measure separates the quintiles most."""
-    return inequality.between_quintile_shares(load_metrics(spark, data_dir))
+    return inequality.between_quintile_shares(run.metrics(spark, data_dir))
 
 
 @job
-def quintile_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+def quintile_contrast(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Size the gap between the worst and the best served quintile in supply, activity, distance and score."""
-    return inequality.quintile_gaps(load_metrics(spark, data_dir))
+    return inequality.quintile_gaps(run.metrics(spark, data_dir))
 
 
 @job
-def supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_concentration(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Measure how unequally facilities, visits and scores are spread over districts, per region and nationally."""
-    return inequality.concentration(load_metrics(spark, data_dir))
+    return inequality.concentration(run.metrics(spark, data_dir))

@@ -25,8 +25,7 @@ def load_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     """The clean districts, located settlements and located facilities of a data folder."""
     districts = inputs.districts(spark, data_dir)
     locator = Locator(districts, inputs.facilities(spark, data_dir))
-    settlements = inputs.settlements(spark, data_dir).select("objectid", "people", "longitud", "latitud")
-    return districts, locator.settlements(settlements), locator.facilities()
+    return districts, locator.settlements(inputs.settlement_points(spark, data_dir)), locator.facilities()
 
 
 def _load_layers_and_visits(spark: SparkSession, data_dir: str, year: str) -> tuple[DataFrame, ...]:

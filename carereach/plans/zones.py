@@ -8,7 +8,8 @@ from carereach.operators.overlay import area_shares
 from carereach.operators.zonal import zone_totals
 from carereach.plans import inputs
 from carereach.runtime import checkpointed
-from carereach.sources.geojson import parse_polygon_features, read_features
+from carereach.sources.geojson import parse_polygon_features
+from carereach.sources.layers import read_features
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:

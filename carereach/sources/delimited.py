@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carereach.functions.text import quoted, standard_names
-from carereach.operators.lookup import lookup
+from carereach.operators.covering import TILE_COLUMNS
+from carereach.operators.lookup import WORKING_COLUMNS, lookup
 from carereach.runtime import measured
-from carereach.sources.records import FileFormat, named_like, read_records
+from carereach.sources import filesystem
+from carereach.sources.records import FileFormat, loose_files, named_like, read_records
 
 ACTIVITY_FILES = FileFormat("emergencia_ipress_*.csv", ";")
-REGISTER_FILES = FileFormat("{registro,ipress}*.csv", ",")
+REGISTER_FILES = FileFormat("*.[cC][sS][vV]", ",", unless=ACTIVITY_FILES.pattern)
 
 # A column whose name holds one of these words counts visits.
 VOLUME_WORDS = ("total", "aten", "consul", "emerg", "prod")
 
-# Delivered columns with one of these names are set apart from the ones that the loader adds.
-_RESERVED_NAMES = ("", "file_name", "line_no", "file_year", "n_filled", "row_no")
+# Delivered columns with one of these names are set apart from those that loading, cleaning and locating add.
+_RESERVED_NAMES = {
+    *("", "file_name", "line_no", "file_year", "n_filled", "row_no"),
+    *("visits", "patients", "longitud", "latitud"),
+    *("fid", "geometry", "polygon_ubigeo", *TILE_COLUMNS, *WORKING_COLUMNS),
+}
 
 
 @dataclass(frozen=True)
@@ -95,14 +101,14 @@ def parse_records(records: DataFrame, file_format: FileFormat, strict: bool) ->
 
 
 def _describe_files(split: DataFrame, file_format: FileFormat, strict: bool) -> DataFrame:
-    sized = split.selectExpr("file_name", "line_no", "line", "array_size(fields) AS n_fields")
-    files = sized.groupBy("file_name").agg(
-        F.expr("min(line_no) AS header_no"),
-        F.expr("min_by(line, line_no) AS header"),
-        F.expr("count(*) - 1 AS n_records"),
-        F.expr("max(coalesce(n_fields, double('inf'))) AS most_fields"),
-    )
-    files = files.selectExpr("*", f"{_fields('header', file_format)} AS titles")
+    """One row per file. Only numbers are aggregated, which needs no sort; the headers are then fetched by number."""
+    figures = [F.expr("min(line_no) AS line_no"), F.expr("count(*) - 1 AS n_records")]
+    if strict:
+        figures.append(F.expr("max(coalesce(array_size(fields), double('inf'))) AS most_fields"))
+    counted, size, last = measured(split.groupBy("file_name").agg(*figures), header_no=F.max("line_no"))
+    openings = split.where(F.col("line_no") <= last["header_no"]).selectExpr("file_name", "line_no", "fields AS titles")
+    files = lookup(openings, counted, ["file_name", "line_no"], "inner", size=size)
+    files = files.withColumnRenamed("line_no", "header_no")
     files = files.withColumn("names", standard_names("titles"))
     if not strict:
         return files.selectExpr("*", "CAST(NULL AS STRING) AS skipped")
@@ -141,6 +147,13 @@ def read_activity(spark: SparkSession, folder: str, file_format: FileFormat = AC
     return delivery
 
 
-def read_register(spark: SparkSession, folder: str, file_format: FileFormat = REGISTER_FILES) -> Delivery:
-    """The facility register files of a folder."""
-    return parse_records(read_records(spark, folder, "register_lines", file_format), file_format, strict=False)
+def read_register(spark: SparkSession, path: str, file_format: FileFormat = REGISTER_FILES) -> Delivery:
+    """The facility register: one file of any name, or every CSV file of a folder that isn't an activity file."""
+    return parse_records(read_records(spark, path, "register_lines", file_format), file_format, strict=False)
+
+
+def unread_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files that are neither tables nor part of the register or the activity delivery."""
+    read = {path for kind in (ACTIVITY_FILES, REGISTER_FILES) for path in loose_files(spark, folder, kind)}
+    others = sorted(set(filesystem.find(spark, folder, "*")) - read - set(filesystem.find(spark, folder, "*.parquet")))
+    return [path.rpartition("/")[2] for path in others if filesystem.is_file(spark, path)]

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from carereach.runtime import shared_folder
 from carereach.sources import filesystem
@@ -24,6 +25,14 @@ _CSV_OPTIONS = {
 }
 
 
+def typed(text: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema`, found by name in a table of text."""
+    fields = StructType.fromDDL(schema)
+    if missing := [name for name in fields.names if name not in text.columns]:
+        raise ValueError(f"The stored table lacks the columns {missing}; it has {text.columns}.")
+    return text.select(*(text[field.name].cast(field.dataType) for field in fields))
+
+
 class Outputs:
     """Named results under one folder. Writing a name again replaces that result and nothing else.
 
@@ -53,13 +62,25 @@ class Outputs:
         """Store one text column as UTF-8 lines, in a folder for each value of the column `folder_per`."""
         lines.write.mode("overwrite").partitionBy(folder_per).text(self.path(name))
 
-    def read_csv(self, name: str, schema: str) -> DataFrame:
-        """Read back what `write_csv` stored."""
-        if not filesystem.exists(self.spark, self.path(name)):
+    def has(self, name: str) -> bool:
+        """True if a result of that name is stored."""
+        return filesystem.exists(self.spark, self.path(name))
+
+    def _existing(self, name: str) -> str:
+        if not self.has(name):
             raise FileNotFoundError(f"There is no table at {self.path(name)}. Run the job that writes it first.")
+        return self.path(name)
+
+    def read_parquet(self, name: str, schema: str) -> DataFrame:
+        """Read back some columns of what `write_parquet` stored."""
+        return self.spark.read.schema(schema).parquet(self._existing(name))
+
+    def read_csv(self, name: str, schema: str | None = None) -> DataFrame:
+        """Read back what `write_csv` stored, by its header: the columns of `schema`, or else all as text."""
         # Left at its default, `nullValue` would also turn the quoted empty text into null.
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, lineSep="\n", nullValue=chr(0xFFFF))
-        return reader.schema(schema).csv(self.path(name))
+        text = reader.csv(self._existing(name), enforceSchema=False)
+        return typed(text, schema) if schema else text
 
     def quarantine(self, rows: DataFrame, name: str) -> None:
         """Set rejected rows aside for inspection."""

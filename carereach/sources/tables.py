@@ -1,8 +1,17 @@
 """The input tables and their stated schemas. An input folder holds each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carereach.functions.geometry import GEOMETRY_TYPE, POINT_TYPE
+from carereach.operators.cleaning import (
+    DISTRICT_NAME_NAMES,
+    POINT_CODE_NAMES,
+    POLYGON_CODE_NAMES,
+    POPULATION_NAMES,
+    with_plain_names,
+)
 from carereach.session import tuned
 from carereach.sources import filesystem
 
@@ -30,15 +39,35 @@ SCHEMAS = {
     "polygon_features": "feature_id bigint, layer string, feature string",
 }
 
+# The two layers come from many sources. Each needs one column out of every group, and may lack the rest.
+_LAYER_NEEDS = {
+    "districts": [("fid",), ("geometry",), POLYGON_CODE_NAMES],
+    "settlements": [("objectid",), ("geometry",)],
+}
+_ALTERNATIVE_NAMES = {*POINT_CODE_NAMES, *POLYGON_CODE_NAMES, *POPULATION_NAMES, *DISTRICT_NAME_NAMES}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def _with_stated_types(layer: DataFrame, name: str) -> DataFrame:
+    """Check and cast a layer. Code, name and population stay under the names they came with, for cleaning to find."""
+    for group in _LAYER_NEEDS[name]:
+        if not set(group) & set(layer.columns):
+            raise ValueError(f"The layer {name} needs a column named {' or '.join(group)}, but has {layer.columns}.")
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    absent = {column: F.lit(None) for column in types if column not in {*layer.columns, *_ALTERNATIVE_NAMES}}
+    present = {column: F.col(column) for column in layer.columns if column in {*types, *_ALTERNATIVE_NAMES}}
+    return layer.withColumns({key: value.cast(types.get(key, "string")) for key, value in (present | absent).items()})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its stated schema."""
+    """Read an input table with its stated schema. The two layers may name their code, name and population otherwise."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"This job needs the table {path}.")
+    if name in _LAYER_NEEDS:
+        return _with_stated_types(with_plain_names(tuned(spark).read.parquet(path)), name)
     return tuned(spark).read.schema(SCHEMAS[name]).parquet(path)

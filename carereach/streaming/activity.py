@@ -57,7 +57,7 @@ def stream_score_refresh(
     """Publish all district scores anew after each batch of reports, since one district's visits rescale the rest."""
     outputs = Outputs(spark, output_dir)
     totals = KeyedTable(spark, outputs.path("visit_totals"), "ubigeo string, total_emergency double", ["ubigeo"])
-    published = KeyedTable(spark, outputs.path("published_scores"), scoring.METRICS_SCHEMA, ["fid"])
+    published = KeyedTable(spark, outputs.path("published_scores"), scoring.metrics_schema(), ["fid"])
     geography = checkpointed(scores.geography(*scores.load_layers(spark, data_dir)))
 
     def current_scores(before: int | None = None) -> DataFrame:

@@ -2,18 +2,21 @@
 
 import csv
 import io
+import json
 import random
 
 import pytest
 
+from carereach.plans.full_run import access_score_run
 from carereach.plans.ingest import load_activity_files, load_register_files
 from carereach.sources.delimited import REGISTER_FILES as REGISTER_FORMAT
 from carereach.sources.delimited import read_activity, read_register, volume_column
-from tests.country import ACTIVITY_FILES, REGISTER_FILES, write_files
+from tests import strip
+from tests.country import ACTIVITY_FILES, REGISTER_FILES, records, write_files, write_tables
 
 
 def contents(rows) -> list[str]:
-    return sorted(map(repr, rows.drop("line_no").collect()))
+    return sorted(map(repr, rows.collect()))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -30,8 +33,7 @@ def test_records_are_put_together_across_splits(spark, tmp_path, configure, beyo
     csv.writer(text, lineterminator="\n").writerows([["n", "first", "second"], *rows])
     configure("spark.sql.files.maxPartitionBytes", 300)
     loaded = read_register(spark, write_files(tmp_path, {"registro.csv": [text.getvalue()]})).rows.orderBy("line_no")
-    starts = [2 + sum("".join(row).count("\n") + 1 for row in rows[:n]) for n in range(len(rows))]
-    assert loaded.collect() == [("registro.csv", start, *row) for start, row in zip(starts, rows)]
+    assert loaded.collect() == [("registro.csv", number, *row) for number, row in enumerate(rows, 2)]
 
 
 def test_files_combine_by_name_and_keep_every_column(spark, country):
@@ -68,3 +70,40 @@ def test_a_delivery_without_usable_files_fails_clearly(spark, tmp_path):
         read_activity(spark, write_files(tmp_path, {"readme.txt": ["nothing"]}))
     with pytest.raises(ValueError, match="None of the 1 activity files"):
         read_activity(spark, write_files(tmp_path, {"emergencia_ipress_2024.csv": ["a", "1;2"]}))
+
+
+def test_register_files_of_any_name_are_loaded_beside_the_archive_or_reported(spark, tmp_path):
+    write_tables(tmp_path / "in", register_lines=records({"old.csv": ["UBIGEO", "1"], "IPRESS.csv": ["UBIGEO", "2"]}))
+    names = ["IPRESS.csv", "establecimientos.CSV", "notes.txt", "emergencia_ipress_2024.csv"]
+    data_dir = write_files(tmp_path / "in", {name: ["UBIGEO", "3"] for name in names})
+    rows = load_register_files(spark, data_dir, str(tmp_path)).select("file_name", "ubigeo").collect()
+    assert sorted(rows) == [("IPRESS.csv", "3"), ("establecimientos.CSV", "3"), ("old.csv", "1")]
+    report = json.loads((tmp_path / "reports/register_files.json").read_text())
+    assert report == {"loaded": 3, "not_read": ["notes.txt"]}
+    assert read_register(spark, f"{data_dir}/notes.txt").rows.count() == 1
+
+
+def test_a_byte_order_mark_is_latin_1_text_in_loose_files_too(spark, tmp_path):
+    files = {"emergencia_ipress_2024.csv": ["ï»¿UBIGEO;MES", "010101;3"]}
+    archive = write_tables(tmp_path / "archive", activity_lines=records(files))
+    for data_dir in (archive, write_files(tmp_path / "loose", files)):
+        assert read_activity(spark, data_dir).columns == ["ïubigeo", "mes"]
+
+
+def test_stray_quotes_far_apart_swallow_nothing(spark, tmp_path):
+    data_dir = write_files(tmp_path, {"register.csv": ["a,b", '1,"stray', *["2,x"] * 10_000, '3,stray"']})
+    delivery = read_register(spark, data_dir)
+    assert (delivery.rows.count(), delivery.rejected.count()) == (10_001, 1)
+
+
+def test_a_register_may_use_the_names_of_added_columns_and_other_inputs_may_be_empty(spark, tmp_path):
+    register = ["FID,Geometry,polygon_ubigeo,cell_x,Edges,UBIGEO,NORTE,ESTE", "a,b,c,d,e,010101,-75,-1.5"]
+    changed = {
+        "register_lines": records({"export.csv": register}),
+        "activity_lines": records({"emergencia_ipress_2024.csv": ["VISITS;TOTAL"]}),
+        "settlements": [],
+    }
+    metrics = access_score_run(spark, write_tables(tmp_path / "in", **strip.TABLES | changed), str(tmp_path))
+    assert [row.n_facilities for row in sorted(metrics.collect())] == [1, 0, 0, 0, 0]
+    for name, n_rows in {"districts": 5, "facilities": 1, "settlements": 0, "activity": 0}.items():
+        assert json.loads((tmp_path / f"reports/{name}_raw.json").read_text())["rows"] == n_rows

@@ -11,9 +11,14 @@ from carereach.runtime import shared_folder
 
 
 @pytest.fixture
-def plan_of(spark, country, capsys):
-    def explained(name: str) -> str:
-        all_jobs()[name](spark, country).explain("formatted")
+def plan_of(spark, country, capsys, monkeypatch):
+    """The plans of everything that a job checkpoints on its way, and of its result."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+
+    def explained(name: str, condition: str = "true") -> str:
+        all_jobs()[name](spark, country).where(condition).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -30,8 +35,17 @@ def test_the_scored_year_is_filtered_in_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(file_year,2024\)", plan_of("activity_by_district"))
 
 
+def test_one_year_of_the_clean_activity_is_read_from_its_own_folder(plan_of):
+    assert re.search(r"PartitionFilters: .*file_year.* = 2024", plan_of("clean_activity", "file_year = '2024'"))
+
+
+@pytest.mark.parametrize("name", ["load_activity_files", "load_register_files"])
+def test_headers_are_found_without_a_sort(plan_of, name):
+    assert "Sort" not in plan_of(name)
+
+
 def test_nearest_facility_reads_three_columns_and_shuffles_once(plan_of):
-    plan = plan_of("nearest_facility")
+    plan = plan_of("nearest_facility").rpartition("== Physical Plan ==")[2]
     assert "ReadSchema: struct<objectid:bigint,pob_censo:string,geometry:struct<lon:double,lat:double>>" in plan
     assert len(re.findall(r"\) Exchange", plan)) == len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
