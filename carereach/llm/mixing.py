@@ -91,7 +91,8 @@ def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, damping:
 
 def _one_period(lanes: DataFrame) -> DataFrame:
     """For the `nth` block of each `lane` in a period, its slot there: `beat`."""
-    together = lanes.selectExpr("sort_array(collect_list(struct(lane, share))).share AS shares", "max(period) AS period")
+    shares = "sort_array(collect_list(struct(lane, share))).share AS shares"
+    together = lanes.selectExpr(shares, "max(period) AS period")
     beats = together.selectExpr(f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (beat, lane)")
     return checkpointed(beats.selectExpr("*", "row_number() OVER (PARTITION BY lane ORDER BY beat) - 1L AS nth"))
 
