@@ -26,7 +26,7 @@ def model(spark):
 
 def test_kernel_and_multiplied_out_scores_follow_the_definition():
     chosen = [prose(n, 20, lang) for lang in SYLLABLES for n in range(3)]
-    others = ["Karí, 12 жи!", "", prose(5), "a"]
+    others = ["Karí, 12 жи!", "", prose(5, 40), "a"]
     landmarks, batch = Landmarks.of(passages(pa.array(chosen)).texts), passages(pa.array(others)).texts
     expected = np.array([[plain_kernel(text, landmark) for landmark in chosen] for text in others])
     assert landmarks.kernel(batch) == pytest.approx(expected)
