@@ -1,10 +1,11 @@
 """Turn conversations into token ids with a loss mask for training on the assistant's words.
 
-A conversation is rendered whole, noting where each turn's text lies, and encoded once with offsets. Binary
+A conversation is rendered whole, noting where each turn's text lies, and encoded once with byte offsets. Binary
 search then finds the tokens inside each assistant text. The template's control strings are tokens of their
 own, so no token reaches across the edge of a text and the mask is exact.
 """
 
+import base64
 import os
 import re
 from collections.abc import Iterator
@@ -13,21 +14,36 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from tokenizers import Tokenizer
 
 from carereach.llm.text import valid_text
 from carereach.operators.lookup import lookup
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A turn is written as OPEN role SAY text CLOSE.
-OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
+# How byte-level BPE vocabularies cut text before merging. An unbounded run of white space would overflow the matcher.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s{1,10000}(?!\S)|\s"
+
+# A turn is written as OPEN role SAY text CLOSE. The special tokens are numbered after the vocabulary, in this order.
+SPECIAL_TOKENS = END_OF_TEXT, OPEN, SAY, CLOSE = "<|endoftext|>", "<turn>", "<say>", "</turn>"
+_REST_OF_SPECIAL = rf"(?=\\*(?:{'|'.join(re.escape(token[1:]) for token in SPECIAL_TOKENS)}))"
+_TO_ESCAPE, _ESCAPED = re.compile(f"<{_REST_OF_SPECIAL}"), re.compile(rf"<\\{_REST_OF_SPECIAL}")
 
 _EXAMPLE = pa.struct({"formatted": pa.string(), "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 
 
+def escape(text: str) -> str:
+    """Put a backslash after the `<` of every special token, and one more where there are some already."""
+    return _TO_ESCAPE.sub(r"<\\", text)
+
+
+def unescape(text: str) -> str:
+    """Undo `escape`."""
+    return _ESCAPED.sub("<", text)
+
+
 def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """True for the tokens that overlap a span. Both are sorted rows of start and end."""
     spans = spans[spans[:, 0] < spans[:, 1]]
@@ -37,79 +53,70 @@ def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return changes.cumsum()[:-1] > 0
 
 
-class ChatCodec:
-    """Writes and reads the template with one tokenizer.
+@dataclass(frozen=True)
+class ChatFormat:
+    """A byte-level BPE vocabulary, the roles to train on, and whether the token that closes their turns is too."""
+
+    ranks: bytes
+    split_pattern: str = SPLIT_PATTERN
+    loss_roles: tuple[str, ...] = ("assistant",)
+    loss_on_close: bool = False
+
+    @classmethod
+    def from_file(cls, path: str | None = None, **options) -> "ChatFormat":
+        """Read a `tiktoken` rank file, by default from the folder TOKENIZER_DIR. Executors need no copy."""
+        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes(), **options)
+
+    def codec(self) -> "ChatCodec":
+        """Build the codec. That takes a moment, so do it once per task."""
+        return ChatCodec(self)
 
-    Inside a role or text, a control string or other special token gets a backslash after its first character,
-    and one that has backslashes there already gets one more. Nothing else changes, and this can be undone.
-    """
 
-    def __init__(self, tokenizer_json: str, loss_roles: tuple[str, ...], loss_on_close: bool):
-        self._loss_roles, self._loss_on_close = loss_roles, loss_on_close
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.add_special_tokens([OPEN, SAY, CLOSE])
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        # A post-processor may trim white space from the offsets, which would leave it outside the mask.
-        self.tokenizer.post_processor = None
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
-        places = "|".join(rf"(?<={re.escape(token[0])})(?=\\*{re.escape(token[1:])})" for token in special)
-        self._openers = {token[0] for token in special}
-        self._to_escape, self._escaped = re.compile(places), re.compile(rf"(?:{places})\\")
-
-    def escape(self, text: str) -> str:
-        """Make `text` safe to put between control strings."""
-        return self._to_escape.sub(r"\\", text) if any(opener in text for opener in self._openers) else text
-
-    def unescape(self, text: str) -> str:
-        """Undo `escape`."""
-        return self._escaped.sub("", text) if "\\" in text else text
+class ChatCodec:
+    """Writes and reads the template. Roles and texts are escaped, and nothing else in them changes."""
+
+    def __init__(self, chat_format: ChatFormat):
+        self._format = chat_format
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, chat_format.ranks.splitlines())}
+        self.special_ids = {token: number for number, token in enumerate(SPECIAL_TOKENS, max(ranks.values()) + 1)}
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=chat_format.split_pattern, mergeable_ranks=ranks, special_tokens=self.special_ids
+        )
+        self._token_bytes = np.zeros(self._encoding.n_vocab, np.int64)
+        for vocabulary in (ranks, self.special_ids):
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        token_ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        sizes = self._token_bytes[token_ids]
+        return token_ids, np.column_stack([sizes.cumsum() - sizes, sizes.cumsum()])
 
     def encode(self, turns: list[dict]) -> dict:
         """The `formatted` text, `token_ids` and `loss_mask` of turns that have a `role` and a `text`."""
-        pieces, spans, written = [], [], 0
+        rendered, spans = bytearray(), []
         for turn in turns:
-            head, body = OPEN + self.escape(turn["role"]) + SAY, self.escape(turn["text"])
-            start, written = written + len(head), written + len(head) + len(body) + len(CLOSE)
-            pieces += [head, body, CLOSE]
-            if turn["role"] in self._loss_roles:
-                spans.append((start, written if self._loss_on_close else start + len(body)))
-        formatted = "".join(pieces)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        offsets = np.array(encoding.offsets, "i8,i8").view(np.int64).reshape(-1, 2)
+            rendered += (OPEN + escape(turn["role"]) + SAY).encode()
+            start = len(rendered)
+            rendered += (escape(turn["text"]) + CLOSE).encode()
+            if turn["role"] in self._format.loss_roles:
+                spans.append((start, len(rendered) - (0 if self._format.loss_on_close else len(CLOSE))))
+        formatted = rendered.decode()
+        token_ids, offsets = self._encode_with_offsets(formatted)
         mask = span_mask(offsets, np.array(spans, np.int64).reshape(-1, 2))
-        return {"formatted": formatted, "token_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
+        return {"formatted": formatted, "token_ids": token_ids, "loss_mask": mask}
 
     def _decode(self, token_ids: np.ndarray) -> str:
-        return self.tokenizer.decode(np.asarray(token_ids).tolist(), skip_special_tokens=False)
+        return self._encoding.decode(np.asarray(token_ids).tolist())
 
     def read_turns(self, token_ids: np.ndarray) -> list[tuple[str, str]]:
-        """The role and text of every turn. They are the originals if the tokenizer loses nothing."""
+        """The original role and text of every turn."""
         turns = (turn.removeprefix(OPEN).partition(SAY) for turn in self._decode(token_ids).split(CLOSE)[:-1])
-        return [(self.unescape(role), self.unescape(text)) for role, _, text in turns]
+        return [(unescape(role), unescape(text)) for role, _, text in turns]
 
     def read_masked(self, token_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """The unescaped text of every run of tokens under the mask."""
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        return [self.unescape(self._decode(token_ids[start:stop])) for start, stop in edges]
-
-
-@dataclass(frozen=True)
-class ChatFormat:
-    """A tokenizer, the roles to train on, and whether the token that closes their turns is trained on too."""
-
-    tokenizer_json: str
-    loss_roles: tuple[str, ...] = ("assistant",)
-    loss_on_close: bool = False
-
-    @classmethod
-    def from_file(cls, path: str | None = None, **options) -> "ChatFormat":
-        """Read a file of the `tokenizers` library, by default from the folder TOKENIZER_DIR. Executors need no copy."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8"), **options)
-
-    def codec(self) -> ChatCodec:
-        """Build the codec. That takes a moment, so do it once per task."""
-        return ChatCodec(self.tokenizer_json, self.loss_roles, self.loss_on_close)
+        return [unescape(self._decode(token_ids[start:stop])) for start, stop in edges]
 
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:

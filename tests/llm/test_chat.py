@@ -7,11 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carereach.llm.chat import ChatFormat, format_conversations, span_mask
+from carereach.llm.chat import SPECIAL_TOKENS, ChatFormat, format_conversations, span_mask
 from tests.llm.made_up import LONG_TEXT, frame, prose
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
-PIECES = ["<turn>", "</turn>", "<say>", "<|endoftext|>", "<", "\\", "/turn>", " ", "\n", "é", "😀", "ok", "\x00", "."]
+PIECES = [*SPECIAL_TOKENS, "<", "\\", "/turn>", " ", "\n", "é", "😀", "ok", "\x00", "."]
 awkward_text = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
@@ -31,7 +31,7 @@ def test_tokens_read_back_as_the_turns_and_the_mask_as_the_assistant_texts(codec
     assert codec.read_turns(example["token_ids"]) == turns
     said = [text for role, text in turns if role == "assistant" and text]
     assert codec.read_masked(example["token_ids"], example["loss_mask"]) == said
-    assert (example["token_ids"] >= codec.tokenizer.token_to_id("<|endoftext|>")).sum() == 3 * len(turns)
+    assert (example["token_ids"] >= min(codec.special_ids.values())).sum() == 3 * len(turns)
 
 
 @given(st.sets(st.integers(0, 40), min_size=2), st.lists(st.integers(0, 40), min_size=6, max_size=6))
@@ -41,6 +41,13 @@ def test_binary_search_marks_the_tokens_that_overlap_a_span(cuts, edges):
     assert span_mask(offsets, spans).tolist() == expected
 
 
+@pytest.mark.parametrize("character", [" ", "\n", "a", "7", "\\"])
+def test_huge_runs_of_one_character_read_back(codec, character):
+    text = f"{character * 1_100_000}x"
+    example = codec.encode([{"role": "assistant", "text": text}])
+    assert codec.read_masked(example["token_ids"], example["loss_mask"]) == [text]
+
+
 def test_the_closing_token_can_be_trained_on():
     codec = ChatFormat.from_file(loss_on_close=True).codec()
     example = codec.encode([{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "a\\b"}])
