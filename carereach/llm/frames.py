@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carereach.llm.text import valid_text
-from carereach.runtime import broadcast_rows, measured
+from carereach.runtime import broadcast_rows, checkpointed, measured
 
 # A sample is first drawn this much too large, so that chance and copies seldom leave it short.
 _SURPLUS = 1.5
@@ -46,20 +46,36 @@ def lot(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def _with_label_counts(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The rows whose `label` isn't null, each with the `count` of its label, and the number of labels."""
+    examples = examples.where("label IS NOT NULL")
+    counts, n_labels, _ = measured(examples.groupBy("label").count())
+    return examples.join(join_side(counts, n_labels), "label"), n_labels
+
+
+def with_some_labels(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
+    """About `per_label` documents of each label, or all it has, with `label_col`, as candidates for training.
+
+    They are drawn by id before the join, so no texts are shuffled however many labels there are.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    counted, _ = _with_label_counts(checkpointed(known.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")))
+    drawn = counted.where(lot("id") * F.col("count") < per_label).select("id", "label").toDF(id_col, label_col)
+    return docs.drop(label_col).join(join_side(drawn), id_col)
+
+
 def sample_texts(rows: DataFrame, text: Column, label: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """Collect distinct whole texts and their labels to train on, in an order that looks random.
 
     Each label has an equal part of `max_rows` and `max_bytes`; if its texts are too large, the longest go.
     Rows with a null label or an empty text are not drawn.
     """
-    examples = rows.select(text.alias("text"), label.alias("label")).where("label IS NOT NULL")
-    counts, n_labels, _ = measured(examples.groupBy("label").count())
+    examples, n_labels = _with_label_counts(rows.select(text.alias("text"), label.alias("label")))
     row_quota, byte_quota = max_rows // max(n_labels, 1), max_bytes // max(n_labels, 1)
     if not row_quota:
         raise ValueError(f"A sample of {max_rows} rows can't hold {n_labels} labels.")
     drawn = (
-        examples.join(join_side(counts, n_labels), "label")
-        .where((lot("text") * F.col("count") < _SURPLUS * row_quota) & (F.col("text") != ""))
+        examples.where((lot("text") * F.col("count") < _SURPLUS * row_quota) & (F.col("text") != ""))
         .select(valid_text(F.col("text")).alias("text"), "label", lot("text").alias("lot"))
         .distinct()
     )

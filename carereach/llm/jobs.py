@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from carereach.llm.decontamination import with_leaks
 from carereach.llm.extraction import fit_block_labeller, with_main_text
-from carereach.llm.frames import join_side
+from carereach.llm.frames import with_some_labels
 from carereach.llm.language import fit_language_model, with_language
 from carereach.llm.mixing import schedule_sources
 from carereach.llm.quality import fit_quality_model, with_quality
 from carereach.llm.sharding import assign_shards, stored_size
 from carereach.llm.simhash import near_duplicate_groups
-from carereach.llm.toxicity import fit_toxicity_model, with_toxicity
+from carereach.llm.toxicity import Training, fit_toxicity_model, with_toxicity
 from carereach.session import tuned
 from carereach.sources.tables import table_path
 
@@ -74,9 +74,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth are held out, so that the model can be tested."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    docs, held_out = docs.select("doc_id", "text"), in_fold(0, 5)
-    model = fit_toxicity_model(docs.join(join_side(labels.where(~held_out).select("doc_id", "toxic")), "doc_id"))
-    scored = with_toxicity(docs, model)
+    held_out, training = in_fold(0, 5), Training()
+    examples = with_some_labels(docs, labels.where(~held_out), "doc_id", "toxic", per_label=training.max_rows)
+    scored = with_toxicity(docs, fit_toxicity_model(examples, training))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_sentences")
 
 

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carereach.llm.frames import sample_texts
+from carereach.llm.frames import sample_texts, with_some_labels
 from carereach.llm.text import per_text, shingles, split_words
 from tests.llm.made_up import frame, prose
 
@@ -40,3 +40,9 @@ def test_sample_keeps_its_bounds_and_is_not_filled_by_a_hot_label_or_by_copies(s
     counts = sample["label"].value_counts()
     assert counts["rare"] == 5 and 10 <= counts["common"] <= 20
     assert not sample.duplicated(["text", "label"]).any()
+
+
+def test_labels_are_drawn_only_among_documents_that_are_there(spark, odd_docs):
+    labels = spark.range(5000).selectExpr("id AS doc_id", "IF(id = 1, NULL, id = 2) AS label")
+    drawn = with_some_labels(odd_docs, labels, "doc_id", "label", per_label=10).select("doc_id", "label").collect()
+    assert sorted(drawn) == [(n, n == 2) for n in (2, 3, 4, 5, 6, 7, 7, 8, 9, 9)]
