@@ -169,7 +169,8 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float] | None
 
     The null source is a source like any other, with the key None. Rows of a source without a weight have a null
     schedule, and weights of absent sources are ignored. Rows with equal or null ids, and repeated rows, each get
-    a position of their own. Texts play no part. An empty table gives an empty schedule.
+    a position of their own. Texts play no part. An empty table gives an empty schedule, and one with more than
+    `MAX_SOURCES` sources an error, since a period must have a slot for each.
     """
     return unpacked(_schedule(docs, weights, **options), *SCHEDULE_COLUMNS)
 
