@@ -26,6 +26,14 @@ class Hits(NamedTuple):
     shares: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """A whole collection's numbers of items and of words, and by word hash the number of items that hold a word."""
+
+    n_items: int
+    n_words: int
+    holders: pd.Series
+
+
 @dataclass(frozen=True)
 class Index:
     """Posting lists in runs. A run is one term's postings in one block; runs are numbered in the order of blocks.
@@ -100,16 +108,21 @@ def _similar_together(items: np.ndarray, terms: np.ndarray, rarity: np.ndarray,
     return np.lexsort((lengths, commonest))
 
 
-def build_index(owners: np.ndarray, word_hashes: np.ndarray, n_items: int) -> Index:
-    """Index items, given the item number and the hash of each of their words."""
+def build_index(owners: np.ndarray, word_hashes: np.ndarray, n_items: int, whole: Statistics | None = None) -> Index:
+    """Index items, given the item number and the hash of each of their words.
+
+    If they are part of a collection, its statistics as `whole` make them score as in an index of all of it.
+    """
     word_terms, vocabulary = pd.factorize(word_hashes)
     n_terms, n_blocks = max(len(vocabulary), 1), -(-n_items // BLOCK_ITEMS)
     pairs, frequencies = np.unique(owners * n_terms + word_terms, return_counts=True)
     items, terms = np.divmod(pairs, n_terms)
 
-    lengths, holders = np.bincount(owners, minlength=n_items), np.bincount(terms, minlength=n_terms)
-    rarity = np.log1p((n_items - holders + 0.5) / (holders + 0.5))
-    relative_lengths = lengths[items] * n_items / max(len(owners), 1)
+    if whole is None:
+        whole = Statistics(n_items, len(owners), pd.Series(np.bincount(terms), vocabulary))
+    lengths, holders = np.bincount(owners, minlength=n_items), whole.holders.loc[vocabulary].to_numpy()
+    rarity = np.log1p((whole.n_items - holders + 0.5) / (holders + 0.5))
+    relative_lengths = lengths[items] * whole.n_items / max(whole.n_words, 1)
     scores = rarity[terms] * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_lengths))
     own_scores = np.bincount(items, scores, n_items)
 

@@ -2,22 +2,28 @@
 
 The items are indexed for BM25. Every passage of every document is a query; each item that it retrieves is
 then verified by how much of the item's question and of its answer the document holds word for word.
-The index travels to the documents, so these are read once and never shuffled.
+The index travels to the documents, so these are read once and never shuffled. A benchmark that is measured to be
+too large for that is searched in several passes, each with an index of bounded size, and with the same results.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carereach.functions.arrays import in_slices, pack_lists, run_starts, spread
-from carereach.llm.bm25 import Hits, Index, build_index
+from carereach.llm.bm25 import Hits, Index, Statistics, build_index
+from carereach.llm.frames import packed, unpacked
 from carereach.llm.text import AT_SIGNS, Shingles, Words, folded, per_text, shingles, split_words, valid_text
+from carereach.operators.lookup import lookup
+from carereach.runtime import checkpointed, measured
 
 _WORDS_AT_ONCE = 1_000_000
 
@@ -52,7 +58,8 @@ def _words(texts: pa.Array) -> Words:
 class _Items:
     """Indexed items. Item i has the words `bounds[i]:bounds[i + 1]`, of which the first `n_asked[i]` are its question.
 
-    `run_at` gives for each word the number in `runs` of the run that starts there, or -1.
+    `run_at` gives for each word the number in `runs` of the run that starts there, or -1. `longest` is the most
+    words that any item of the benchmark has.
     """
 
     rules: LeakRules
@@ -62,10 +69,11 @@ class _Items:
     n_asked: np.ndarray
     runs: pd.Index
     run_at: np.ndarray
+    longest: int
 
     def _retrieve(self, words: Words, hashes: np.ndarray) -> Hits:
         """Query all passages; return each pair of document and item once, with its best share."""
-        overlap = np.diff(self.bounds).max(initial=1) - 1
+        overlap = self.longest - 1
         stride, n_words = max(self.rules.stride, overlap), np.diff(words.bounds)
         docs, nth = spread(np.maximum(-((overlap - n_words) // stride), n_words > 0))
         firsts = words.bounds[docs] + nth * stride
@@ -120,58 +128,92 @@ class _Items:
         return pack_lists(docs[leaked], len(texts), fields)
 
 
-def _index_items(items: pa.Table, has_answers: bool, rules: LeakRules) -> _Items:
+def _index_items(
+    few: DataFrame, has_answers: bool, rules: LeakRules, whole: Statistics | None = None, longest: int = 1
+) -> _Items:
+    items = few.toArrow().sort_by([(name, "ascending") for name in few.columns])
     ids, questions, answers = (column.combine_chunks() for column in items.columns)
     words = _words(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
     hashes, n_words = words.hashes(), np.diff(words.bounds)
     n_asked = np.diff(_words(questions).bounds) if has_answers else n_words - n_words // 3
     runs, run_at = shingles(words.bounds, rules.run_words), np.full(len(hashes), -1)
     run_at[runs.firsts], distinct_runs = pd.factorize(runs.hashes(hashes))
-    index = build_index(words.owners(), hashes, len(ids))
-    return _Items(rules, ids, index, words.bounds, n_asked, pd.Index(distinct_runs), run_at)
-
-
-def leaked_items(
-    text: Column,
+    index = build_index(words.owners(), hashes, len(ids), whole)
+    longest = n_words.max(initial=longest)
+    return _Items(rules, ids, index, words.bounds, n_asked, pd.Index(distinct_runs), run_at, longest)
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes().view(np.int64))
+
+
+def _partial_indexes(items: DataFrame, n_indexes: int, has_answers: bool, rules: LeakRules) -> Iterator[_Items]:
+    """Index one part of the items after another. Spark counts the words of all, and each part fetches its own."""
+    number = F.pmod(F.xxhash64(*items.columns), n_indexes)
+    terms = per_text(_word_hashes, "array<bigint>", F.concat_ws(" ", "question", "answer"))
+    worded, n_items, figures = measured(
+        items.select(number.alias("number"), terms.alias("terms")),
+        n_words=F.sum(F.size("terms")),
+        longest=F.max(F.size("terms")),
+    )
+    uses = worded.selectExpr("number", "explode(array_distinct(terms)) AS term")
+    counts = checkpointed(uses.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("number").alias("numbers")))
+    for own in range(n_indexes):
+        used = counts.where(F.array_contains("numbers", own)).select("term", "n").toArrow()
+        holders = pd.Series(used["n"].to_numpy(), used["term"].to_numpy().view(np.uint64))
+        whole = Statistics(n_items, figures["n_words"], holders)
+        yield _index_items(items.where(number == own), has_answers, rules, whole, max(figures["longest"], 1))
+
+
+def _searched(
+    docs: DataFrame,
     benchmark: DataFrame,
+    text_col: str,
     rules: LeakRules = LeakRules(),
     item_col: str = "item_id",
     question_col: str = "text",
     answer_col: str | None = None,
-    index_bytes: int = 4 << 20,
-) -> Column:
-    """The items that a whole text holds, by `item_id`, each with `bm25`, `question_overlap` and `answer_overlap`.
-
-    Without `answer_col`, the last third of an item's words is taken as its answer. The benchmark is measured
-    first, and divided into as many indexes as keep each to about `index_bytes` of text; all are searched.
-
-    Null and empty texts hold nothing, and null and empty items match nothing. A missing question or answer
-    counts as present. An item shorter than a run matches only a text of exactly its words. Repeated items count
-    once, and an item with a null id is reported under that.
-    """
+    index_bytes: int = 16 << 20,
+) -> DataFrame:
+    """The `packed` documents with their `leaks`."""
     items = benchmark.select(
         F.col(item_col).alias("item_id"),
         valid_text(F.col(question_col)).alias("question"),
         valid_text(F.col(answer_col) if answer_col else F.lit("")).alias("answer"),
     ).distinct()
     size = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16)").first()[0]
-    n_indexes = math.ceil((size or 1) / index_bytes)
+    n_indexes, has_answers, text = math.ceil((size or 1) / index_bytes), answer_col is not None, F.col(text_col)
     returns = f"""array<struct<item_id: {items.schema["item_id"].dataType.simpleString()},
         bm25: double, question_overlap: double, answer_overlap: double>>"""
-    lists = []
-    for number in range(n_indexes):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), n_indexes) == number).toArrow()
-        own = own.sort_by([(name, "ascending") for name in own.column_names])
-        lists.append(per_text(_index_items(own, answer_col is not None, rules).leaks, returns, text))
-    return F.sort_array(F.concat(*lists))
+    if n_indexes == 1:
+        return packed(docs, leaks=F.sort_array(per_text(_index_items(items, has_answers, rules).leaks, returns, text)))
+
+    digest, passes = F.sha2(text, 256), []
+    for part in _partial_indexes(checkpointed(items), n_indexes, has_answers, rules):
+        searched = docs.select(digest.alias("digest"), per_text(part.leaks, returns, text).alias("leaks"))
+        passes.append(checkpointed(searched.where("size(leaks) > 0").dropDuplicates(["digest"])))
+    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.expr("flatten(collect_list(leaks)) AS leaks"))
+    joined = lookup(packed(docs, digest=digest), found, ["digest"])
+    return joined.selectExpr("row", "sort_array(coalesce(leaks, array())) AS leaks")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """Add `contaminated` and the `leaked_items` as `leaks` to every row, in place of columns of those names."""
-    leaks = leaked_items(F.col(text_col), benchmark, **options)
-    return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks})
+    """Add `contaminated` and `leaks` to every row, repeated ones too, in place of columns of those names.
+
+    `leaks` lists the items that the whole text holds under the `rules`, by `item_id`, each with `bm25`,
+    `question_overlap` and `answer_overlap`. Items are read from `item_col`, `question_col` and `answer_col`;
+    without the last, the final third of an item's words is taken as its answer. The documents are searched once
+    for every `index_bytes` of the benchmark's text, and no more than about that is held in memory at a time.
+
+    Null and empty texts hold nothing, and null and empty items match nothing. A missing question or answer
+    counts as present. An item shorter than a run matches only a text of exactly its words. Repeated items count
+    once, and an item with a null id is reported under that. An empty benchmark contaminates nothing.
+    """
+    searched = _searched(docs, benchmark, text_col, **options)
+    return unpacked(searched.withColumn("contaminated", F.size("leaks") > 0), "contaminated", "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """Keep, with all their columns and repeats, the rows without `leaked_items`."""
-    return docs.where(F.size(leaked_items(F.col(text_col), benchmark, **options)) == 0)
+    """Keep, with all their columns and repeats, the rows in which `with_leaks` finds none."""
+    return unpacked(_searched(docs, benchmark, text_col, **options).where("size(leaks) = 0"))

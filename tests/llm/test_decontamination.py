@@ -82,6 +82,18 @@ def test_planted_items_are_found_wherever_they_lie_and_clean_texts_are_left(spar
     assert found == {n: [n % 40] for n in range(300)} | {300: [0], 301: [9], 302: [20], 303: [3, 5]}
 
 
+def test_a_benchmark_searched_in_passes_scores_as_in_one_index(spark, both_strategies):
+    items = [prose(1000 + n, 20 + 20 * n) for n in range(10)]
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    texts = [f"{prose(n, 200)} {items[n]} {items[-n]}" for n in range(10)] + [prose(50), None] + [items[3]] * 60
+    docs = frame(spark, list(enumerate(texts)))
+    at_once, in_passes = (
+        sorted(with_leaks(docs, benchmark, index_bytes=size).selectExpr("doc_id", "inline(leaks)").collect())
+        for size in (1 << 20, 3000)
+    )
+    assert len(at_once) == 78 and np.array(in_passes) == pytest.approx(np.array(at_once))
+
+
 def test_a_short_question_needs_its_answer_and_a_long_one_does_not(spark):
     # Questions and answers are made up for the test.
     short, long = "Which river runs past the old mill of Karitu?", prose(1, 30)
@@ -91,11 +103,12 @@ def test_a_short_question_needs_its_answer_and_a_long_one_does_not(spark):
     assert rows.collect() == [(2, 1, 1.0, 1.0), (3, 2, 1.0, 0.0)]
 
 
-def test_odd_rows_on_both_sides(spark, odd_docs):
+@pytest.mark.parametrize("index_bytes", [4 << 20, 100])
+def test_odd_rows_on_both_sides(spark, odd_docs, index_bytes):
     item = prose(7, 30)
     benchmark = frame(spark, [(1, None), (2, ""), (3, "ka"), (None, item), (None, item)], ITEMS)
-    assert leaked_ids(odd_docs, benchmark) == {5: [3], 7: [None], 8: [None]}
-    kept = drop_contaminated(odd_docs, benchmark)
+    assert leaked_ids(odd_docs, benchmark, index_bytes=index_bytes) == {5: [3], 7: [None], 8: [None]}
+    kept = drop_contaminated(odd_docs, benchmark, index_bytes=index_bytes)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 4
 
 
