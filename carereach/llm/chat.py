@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from carereach.llm.ranges import prefix_sums
 from carereach.llm.text import valid_text
 from carereach.operators.lookup import lookup
+from carereach.runtime import checkpointed, measured
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies cut text before merging. An unbounded run of white space would overflow the matcher.
@@ -31,6 +33,8 @@ SPECIAL_TOKENS = END_OF_TEXT, OPEN, SAY, CLOSE = "<|endoftext|>", "<turn>", "<sa
 _REST_OF_SPECIAL = rf"(?=\\*(?:{'|'.join(re.escape(token[1:]) for token in SPECIAL_TOKENS)}))"
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_REST_OF_SPECIAL}"), re.compile(rf"<\\{_REST_OF_SPECIAL}")
 
+# Bounds of ranges hold this many characters of a text, to stay small. Inside a range, whole texts are compared.
+_BOUND_CHARS = 64
 _EXAMPLE = pa.struct({"formatted": pa.string(), "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 
 
@@ -119,29 +123,41 @@ class ChatCodec:
         return [unescape(self._decode(token_ids[start:stop])) for start, stop in edges]
 
 
+def _cut_by_bytes(turns: DataFrame, n_conversations: int, part_bytes: int) -> DataFrame:
+    """Add `part`: how many times `part_bytes` come before a turn in its conversation. Many tasks share the sums."""
+    key = F.struct("conv_id", "turn", "role", F.substring("text", 1, _BOUND_CHARS).alias("opening"))
+    keyed = turns.withColumn("key", key)
+    sizes = checkpointed(keyed.select("key", "size"))
+    sums = prefix_sums(sizes)
+    starts = checkpointed(sums.add_to(sizes).groupBy("key.conv_id").agg(F.min("byte").alias("start")))
+    placed = lookup(sums.add_to(keyed, "text"), starts, ["conv_id"], size=n_conversations)
+    return placed.withColumn("part", F.expr(f"(byte - start) DIV {part_bytes}"))
+
+
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add `whole` and `part`. An oversized conversation is cut at equal steps of its turn numbers."""
-    extents = turns.groupBy("conv_id").agg(
-        F.expr(f"ceil(sum(octet_length(role) + octet_length(text) + 16) / {part_bytes}) AS n_parts"),
-        F.min("turn").alias("first"),
-        F.max("turn").alias("last"),
-    )
-    return lookup(turns, extents.where("n_parts > 1"), ["conv_id"]).selectExpr(
-        *turns.columns,
-        "n_parts IS NULL AS whole",
-        "coalesce(width_bucket(turn, first, double(last) + 1, n_parts) - 1, 0) AS part",
-    )
+    """Add `whole` and `part`. Only the turns of oversized conversations are sorted to find their parts."""
+    sized = turns.withColumn("size", F.expr("bigint(octet_length(role)) + octet_length(text) + 16"))
+    totals = sized.groupBy("conv_id").agg(F.sum("size").alias("total"))
+    oversized, n_oversized, _ = measured(totals.where(F.col("total") > part_bytes).select("conv_id"))
+    uncut = [*turns.columns, "true AS whole", "0L AS part"]
+    if not n_oversized:
+        return turns.selectExpr(*uncut)
+    short, long = (lookup(sized, oversized, ["conv_id"], how, size=n_oversized) for how in ("left_anti", "left_semi"))
+    cut = _cut_by_bytes(long, n_oversized, part_bytes).selectExpr(*turns.columns, "false AS whole", "part")
+    return short.selectExpr(*uncut).union(cut)
 
 
 def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_bytes: int = 1 << 20) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, one training example for each conversation.
 
     It has `conv_id`, `whole`, `part`, `formatted`, `token_ids` and `loss_mask`. A conversation of more than
-    `part_bytes` is not `whole`: it comes in numbered parts, cut between turn numbers and made by separate tasks.
-    Joined in order, these are exactly the example that one piece would be.
+    `part_bytes` is not `whole`: it comes in parts with rising numbers, cut between turns and made by separate tasks.
+    None exceeds `part_bytes` by more than its last turn, however the turns are numbered. Joined in order, they are
+    exactly the example that one piece would be.
 
     A null role or text is empty. Null turn numbers come first, equal ones are ordered by role and text, and a
-    repeated row is a turn of its own. Rows with a null `conv_id` form one conversation. Other columns are ignored.
+    repeated row is a turn of its own. Rows with a null `conv_id` form one conversation. Other columns are ignored,
+    and an empty table gives no examples.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,10 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from carereach.runtime import checkpointed
+
 
 class Ranges(NamedTuple):
     """`size` consecutive ranges of a key. The array `firsts` holds the least key of each."""
@@ -29,3 +31,30 @@ def key_ranges(keys: DataFrame) -> Ranges:
     listed = f"[{','.join(key for _, key in sorted(least))}]"
     firsts = F.from_json(F.lit(listed), ArrayType(StructType().add("key", keys.schema["key"].dataType)))
     return Ranges(firsts["key"], max(len(least), 1))
+
+
+def _earlier(value: str, window: Window) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+
+
+class PrefixSums(NamedTuple):
+    """Ranges of `key`, and in `offsets` one row for each with the bytes and the rows of all ranges before it."""
+
+    ranges: Ranges
+    offsets: DataFrame
+
+    def add_to(self, rows: DataFrame, *ties: str) -> DataFrame:
+        """Add `byte`, the `size` of all earlier rows, and `rank` from 1. The columns `ties` order equal keys."""
+        dealt = rows.withColumn("part", self.ranges.number(F.col("key"))).repartitionById(self.ranges.size, "part")
+        in_part = Window.partitionBy("part").orderBy("key", *ties)
+        sums = {"byte": F.col("byte") + _earlier("size", in_part), "rank": F.col("rank") + F.row_number().over(in_part)}
+        return dealt.join(F.broadcast(self.offsets), "part").withColumns(sums).drop("part")
+
+
+def prefix_sums(sizes: DataFrame) -> PrefixSums:
+    """Prepare running totals of `size` in order of `key`. `sizes` is read several times, so pass a checkpoint."""
+    ranges, in_order = key_ranges(sizes), Window.orderBy("part")
+    by_range = sizes.groupBy(ranges.number(F.col("key")).alias("part"))
+    totals = by_range.agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    before = _earlier("size", in_order).alias("byte"), _earlier("n_rows", in_order).alias("rank")
+    return PrefixSums(ranges, checkpointed(totals.select("part", *before)))

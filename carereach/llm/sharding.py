@@ -8,11 +8,11 @@ from a narrow copy of keys and sizes, so the rows themselves are shuffled once a
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carereach.llm.frames import packed, row_hash, unpacked
-from carereach.llm.ranges import key_ranges
+from carereach.llm.ranges import prefix_sums
 from carereach.runtime import checkpointed, measured
 
 SHARDS = 8
@@ -34,10 +34,6 @@ def stored_order(rows: DataFrame) -> list[Column]:
     return keys
 
 
-def _earlier(value: str, window: Window) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
-
-
 def assign_shards(
     rows: DataFrame, n_shards: int = SHARDS, order: Sequence[Column | str] = ("doc_id",), size: Column | None = None
 ) -> DataFrame:
@@ -55,22 +51,11 @@ def assign_shards(
     sized = packed(rows, key=F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(keys))), size=size)
 
     narrow, _, figures = measured(sized.drop("row"), total=F.sum("size"))
-    ranges = key_ranges(narrow)
-    part = ranges.number(F.col("key")).alias("part")
-    totals = narrow.groupBy(part).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-    in_order = Window.orderBy("part")
-    offsets = checkpointed(
-        totals.select("part", _earlier("size", in_order).alias("byte"), _earlier("n_rows", in_order).alias("rank"))
-    )
+    sums = prefix_sums(narrow)
+    shard = F.expr(f"int(CAST(2 * byte + size AS DECIMAL(20)) * {n_shards} DIV {2 * (figures['total'] or 1)})")
 
     def placed(table: DataFrame) -> DataFrame:
-        dealt = table.select("*", part).repartitionById(ranges.size, "part").join(F.broadcast(offsets), "part")
-        in_part = Window.partitionBy("part").orderBy("key")
-        summed = dealt.withColumns(
-            {"byte": F.col("byte") + _earlier("size", in_part), "rank": F.col("rank") + F.row_number().over(in_part)}
-        )
-        shard = f"int(CAST(2 * byte + size AS DECIMAL(20)) * {n_shards} DIV {2 * (figures['total'] or 1)})"
-        return summed.withColumn("shard", F.expr(shard))
+        return sums.add_to(table).withColumn("shard", shard)
 
     cuts = checkpointed(placed(narrow).groupBy("shard").agg(F.min("rank").alias("first_rank")))
     slotted = placed(sized).join(F.broadcast(cuts), "shard").withColumn("slot", F.col("rank") - F.col("first_rank"))

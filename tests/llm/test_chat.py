@@ -64,6 +64,18 @@ def test_parts_of_an_oversized_conversation_join_to_the_whole(spark, chat_format
         assert [value for part in parts for value in part[name]] == whole[name].tolist()
 
 
+@pytest.mark.parametrize("numbers", [[*range(59), 2**62], [7] * 60, [None] * 60], ids=["outlier", "equal", "null"])
+def test_parts_stay_small_however_the_turns_are_numbered(spark, chat_format, codec, numbers):
+    texts = sorted(f"{prose(n % 3, 20)} {prose(n, 10)}" for n in range(60))
+    rows = [(conv_id, turn, "user", text) for conv_id in (None, 1) for turn, text in zip(numbers, texts)]
+    examples = format_conversations(frame(spark, rows[::-1], TURNS), chat_format, 2000).collect()
+    assert max(len(row["formatted"]) for row in examples) < 2400
+    for conv_id in (None, 1):
+        parts = sorted((row["part"], row["token_ids"]) for row in examples if row["conv_id"] == conv_id)
+        assert [number for number, _ in parts] == list(range(len(parts)))
+        assert [text for _, token_ids in parts for _, text in codec.read_turns(token_ids)] == texts
+
+
 def test_odd_rows_have_a_defined_order(spark, chat_format, codec):
     rows = [(1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, None, None, None)]
     rows += [(None, 0, "assistant", ""), (None, 1, "assistant", LONG_TEXT)]
