@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carereach.llm.frames import lot, packed, row_hash, unpacked
@@ -21,7 +21,8 @@ from carereach.runtime import checkpointed, measured
 
 # Weights are exact if they are whole shares of at most this many slots, and are rounded to such shares otherwise.
 RESOLUTION = 2000
-MAX_SOURCES = 2000
+# A period has a slot for every lane. Of more sources than this, those too light for a slot share one lane.
+MAX_LANES = 2000
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mixture")
 _BANDS_PER_TASK = 4
 
@@ -54,10 +55,17 @@ _EARLIEST_DEADLINE_FIRST = f"""
     )"""
 
 
+def _source(name: Column, pooled: bool = False) -> Column:
+    """As a field of a struct, the null source joins like any other, and no name can be taken for the pool."""
+    return F.struct(name.cast("string").alias("name"), F.lit(pooled).alias("pooled"))
+
+
 def _with_given_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive.")
     ratios = {source: Fraction(weight / max(weights.values())) for source, weight in weights.items() if weight}
+    if len(ratios) > MAX_LANES:
+        raise ValueError(f"At most {MAX_LANES} sources can be given a weight.")
     ratios = {source: ratio.limit_denominator(100 * RESOLUTION) or ratio for source, ratio in ratios.items()}
     scale = min(math.lcm(*(ratio.denominator for ratio in ratios.values())), 1 << 40)
     listed = json.dumps([{"name": source, "weight": float(ratio * scale)} for source, ratio in ratios.items()])
@@ -66,16 +74,31 @@ def _with_given_weights(sources: DataFrame, weights: Mapping[str | None, float])
     return sources.withColumn("weight", own["weight"]).where("weight > 0")
 
 
-def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, damping: float) -> DataFrame:
+def _pool_light_sources(rows: DataFrame, weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make one source of all that don't earn a slot. At most `RESOLUTION` do, so their list can be broadcast."""
+    earns_slot = F.col("weight") * RESOLUTION >= weighted.agg(F.sum("weight")).first()[0]
+    heavy = F.broadcast(checkpointed(weighted.where(earns_slot).selectExpr("source AS heavy")))
+
+    def pooled(table: DataFrame) -> DataFrame:
+        marked = table.join(heavy, F.expr("source = heavy"), "left")
+        return marked.withColumn("source", F.coalesce("heavy", _source(F.lit(None), pooled=True))).drop("heavy")
+
+    return pooled(rows), pooled(weighted).groupBy("source").agg(*(F.sum(n).alias(n) for n in ("n_docs", "weight")))
+
+
+def _weigh(rows: DataFrame, weights: Mapping[str | None, float] | None, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The rows under the sources they are scheduled as, and a short table of those with `n_docs` and `weight`."""
+    counts = rows.groupBy("source").agg(F.count("*").alias("n_docs"))
+    sources, n_sources, figures = measured(counts, average=F.avg("n_docs"))
+    if weights is not None:
+        return rows, _with_given_weights(sources, weights)
+    held_back = F.least(F.lit(1), F.pow((figures["average"] or 0) / F.col("n_docs"), float(damping)))
+    weighted = sources.withColumn("weight", F.ceil(F.col("n_docs") * held_back))
+    return _pool_light_sources(rows, weighted) if n_sources > MAX_LANES else (rows, weighted)
+
+
+def _lanes(weighted: DataFrame) -> DataFrame:
     """A numbered row for each source with a weight, with its `share` of the `period`."""
-    sources, n_sources, _ = measured(rows.groupBy("source").agg(F.count("*").alias("n_docs")))
-    if n_sources > MAX_SOURCES:
-        raise ValueError(f"There are {n_sources} sources. Group them into at most {MAX_SOURCES} before mixing.")
-    if weights is None:
-        damped = f"ceil(n_docs * least(1, pow(avg(n_docs) OVER () / n_docs, {float(damping)}))) AS weight"
-        weighted = sources.selectExpr("*", damped)
-    else:
-        weighted = _with_given_weights(sources, weights)
     scaled = weighted.selectExpr("*", f"floor(least(weight, weight * {RESOLUTION} / sum(weight) OVER ())) AS earned")
     return checkpointed(
         scaled.selectExpr(
@@ -135,10 +158,9 @@ def _schedule(
 ) -> DataFrame:
     if block_docs < 1:
         raise ValueError("A block needs at least one document.")
-    # As a field of a struct, the null source joins like any other.
-    source = F.struct(F.col(source_col).cast("string").alias("name"))
-    rows = packed(docs, source=source, lot=lot(id_col, F.lit(seed)), tie=row_hash(docs))
-    lanes = _lanes(rows, weights, damping)
+    rows = packed(docs, source=_source(F.col(source_col)), lot=lot(id_col, F.lit(seed)), tie=row_hash(docs))
+    rows, weighted = _weigh(rows, weights, damping)
+    lanes = _lanes(weighted)
     period = _one_period(lanes)
 
     first_missing = lanes.withColumn("block", F.expr(f"(n_docs + {block_docs - 1}) DIV {block_docs}"))
@@ -165,12 +187,12 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float] | None
 
     The mixture ends at the first slot whose source has run out. Later rows keep their slots, with gaps between
     them, and have `in_mixture` false. A source too light for one slot in a period gets one all the same, and
-    doesn't end the mixture.
+    doesn't end the mixture. Among more than `MAX_LANES` sources, the light ones are instead shuffled together
+    and scheduled as one; `target_weight` and the bound of one block then hold for that pool, not for each member.
 
     The null source is a source like any other, with the key None. Rows of a source without a weight have a null
     schedule, and weights of absent sources are ignored. Rows with equal or null ids, and repeated rows, each get
-    a position of their own. Texts play no part. An empty table gives an empty schedule, and one with more than
-    `MAX_SOURCES` sources an error, since a period must have a slot for each.
+    a position of their own. Texts play no part. An empty table gives an empty schedule.
     """
     return unpacked(_schedule(docs, weights, **options), *SCHEDULE_COLUMNS)
 
