@@ -134,17 +134,22 @@ def _cut_by_bytes(turns: DataFrame, n_conversations: int, part_bytes: int) -> Da
     return placed.withColumn("part", F.expr(f"(byte - start) DIV {part_bytes}"))
 
 
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    return turns.withColumn("conv_id", F.col("conv_id.value")).groupBy("conv_id", *keys).agg(in_order)
+
+
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add `whole` and `part`. Only the turns of oversized conversations are sorted to find their parts."""
+    """The sorted `turns` of every `conv_id` and `part`, and whether they are the `whole` conversation."""
     sized = turns.withColumn("size", F.expr("bigint(octet_length(role)) + octet_length(text) + 16"))
     totals = sized.groupBy("conv_id").agg(F.sum("size").alias("total"))
     oversized, n_oversized, _ = measured(totals.where(F.col("total") > part_bytes).select("conv_id"))
-    uncut = [*turns.columns, "true AS whole", "0L AS part"]
+    uncut = "conv_id", "true AS whole", "0L AS part", "turns"
     if not n_oversized:
-        return turns.selectExpr(*uncut)
+        return _gathered(turns).selectExpr(*uncut)
     short, long = (lookup(sized, oversized, ["conv_id"], how, size=n_oversized) for how in ("left_anti", "left_semi"))
-    cut = _cut_by_bytes(long, n_oversized, part_bytes).selectExpr(*turns.columns, "false AS whole", "part")
-    return short.selectExpr(*uncut).union(cut)
+    cut = _gathered(_cut_by_bytes(long, n_oversized, part_bytes), "part")
+    return _gathered(short).selectExpr(*uncut).unionByName(cut.withColumn("whole", F.lit(False)))
 
 
 def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_bytes: int = 1 << 20) -> DataFrame:
@@ -168,10 +173,5 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_bytes:
     # As a field of a struct, the null id joins like any other.
     key = F.struct(F.col("conv_id").alias("value")).alias("conv_id")
     rows = turns.select(key, "turn", *(valid_text(F.col(name)).alias(name) for name in ("role", "text")))
-    gathered = (
-        _in_parts(rows, part_bytes)
-        .groupBy("conv_id", "whole", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    )
     example = F.arrow_udf(encode, from_arrow_type(_EXAMPLE))("turns").alias("example")
-    return gathered.select("*", example).select(F.col("conv_id.value").alias("conv_id"), "whole", "part", "example.*")
+    return _in_parts(rows, part_bytes).select("*", example).select("conv_id", "whole", "part", "example.*")

@@ -55,6 +55,17 @@ def test_the_closing_token_can_be_trained_on():
     assert codec.read_masked(example["token_ids"], example["loss_mask"]) == ["a\\b</turn>"]
 
 
+def test_short_conversations_alone_are_all_whole(spark, chat_format, tmp_path):
+    frame(spark, [(1, 1, "assistant", "Yes"), (1, 0, "user", "Hi"), (2, 0, "user", "")], TURNS).write.parquet(
+        path := str(tmp_path / "turns")
+    )
+    examples = format_conversations(spark.read.parquet(path), chat_format).where("whole")
+    assert sorted(row[:4] for row in examples.collect()) == [
+        (1, True, 0, "<turn>user<say>Hi</turn><turn>assistant<say>Yes</turn>"),
+        (2, True, 0, "<turn>user<say></turn>"),
+    ]
+
+
 def test_parts_of_an_oversized_conversation_join_to_the_whole(spark, chat_format, codec):
     rows = [(1, n, ("user", "assistant")[n % 2], prose(n, 30)) for n in range(60)] + [(2, 0, "user", "Hi")]
     *parts, small = sorted(format_conversations(frame(spark, rows[::-1], TURNS), chat_format, 2000).collect())
