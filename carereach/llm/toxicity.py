@@ -2,7 +2,8 @@
 
 The machine judges sentences. A sentence's margin is that of its worst word, so harmless words around an
 insult can't dilute it (multiple-instance learning: Andrews, Tsochantaridis and Hofmann, NIPS 2002). Signs inside a
-word are ignored and spelled-out letters are joined; the kernel absorbs inserted and repeated letters.
+word are ignored, and spelled-out letters and the two halves of a learned insult are joined; the kernel absorbs
+inserted and repeated letters.
 
 It is trained on labelled sentences. Where a label covers a longer text, all sentences of a clean text are
 clean, and the toxic sentences of a toxic text, at least one, are chosen anew in each round.
@@ -86,9 +87,25 @@ def _word_spans(sentences: pa.Array) -> tuple[Strings, np.ndarray]:
     return Strings(letters, starts, np.diff(starts, append=len(letters))), owners[begins]
 
 
-def _split(texts: pa.Array) -> _Sentences:
+def _break_keys(words: Strings, places: np.ndarray) -> np.ndarray:
+    """A hash of each word together with the place at which a space breaks it."""
+    return span_hashes(words.data, words.starts, words.starts + words.lengths) + places.astype(np.uint64)
+
+
+def _rejoined(spans: Strings, sentences: np.ndarray, breaks: pd.Index) -> tuple[Strings, np.ndarray]:
+    """Make one word of two neighbours in a sentence wherever they are one of the `breaks`."""
+    data, starts, lengths = spans
+    keys = _break_keys(Strings(data, starts[:-1], lengths[:-1] + lengths[1:]), lengths[:-1])
+    begins = run_starts(sentences)
+    begins[1:] |= breaks.get_indexer(keys) < 0
+    return Strings(data, starts[begins], np.diff(starts[begins], append=len(data))), sentences[begins]
+
+
+def _split(texts: pa.Array, breaks: pd.Index | None = None) -> _Sentences:
     lists = pc.split_pattern_regex(folded(texts, signs=""), _SENTENCE_END)
     spans, sentences = _word_spans(lists.flatten())
+    if breaks is not None:
+        spans, sentences = _rejoined(spans, sentences, breaks)
     word, nth = spread(np.maximum((spans.lengths - 1) // (_WINDOW // 2), 1))
     starts = spans.starts[word] + nth * (_WINDOW // 2)
     ends = np.minimum(starts + _WINDOW, (spans.starts + spans.lengths)[word])
@@ -112,14 +129,18 @@ def _text_evidence(sentences: _Sentences, word_margins: np.ndarray, n_texts: int
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's margin for a word is `kernel_sum + bias`. `calibration` turns a text's margins into log odds."""
+    """The machine's margin for a word is `kernel_sum + bias`. `calibration` turns a text's margins into log odds.
+
+    `breaks` lists the pairs of neighbouring words that are read as one.
+    """
 
     kernel_sum: KernelSum | None
     bias: float
     calibration: Linear
+    breaks: pd.Index | None = None
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        sentences = _split(texts)
+        sentences = _split(texts, self.breaks)
         margins = np.full(len(sentences.vocabulary.starts), self.bias)
         if self.kernel_sum:
             margins += self.kernel_sum(sentences.vocabulary)
@@ -176,6 +197,16 @@ def _highest(values: np.ndarray, among: np.ndarray, n: int) -> np.ndarray:
     return among[np.argsort(-values[among], kind="stable")[:n]]
 
 
+def _telling_breaks(insults: Strings, ordinary: Strings) -> pd.Index:
+    """Every way to break an insult in two, except into two ordinary words, which may well meet by chance."""
+    known = span_hashes(ordinary.data, ordinary.starts, ordinary.starts + ordinary.lengths)
+    numbers, nth = spread(insults.lengths - 1)
+    whole = insults.take(numbers)
+    cuts = whole.starts + nth + 1
+    halves = span_hashes(whole.data, whole.starts, cuts), span_hashes(whole.data, cuts, whole.starts + whole.lengths)
+    return pd.Index(np.unique(_break_keys(whole, nth + 1)[~np.isin(halves, known).all(axis=0)]))
+
+
 def _train(sentences: _Sentences, toxic: np.ndarray, training: Training) -> ToxicityModel:
     margins, clean = _suspicion(sentences, toxic), ~toxic[sentences.owners]
     suspect, clean_weights = margins > 0, np.zeros(len(margins))
@@ -197,7 +228,9 @@ def _train(sentences: _Sentences, toxic: np.ndarray, training: Training) -> Toxi
         kernel_sum = space.kernel_sum(machine.weights)
         margins = kernel_sum(sentences.vocabulary) + machine.bias
     calibration = fit_linear(_text_evidence(sentences, margins, len(toxic))[0], toxic, logistic, 1.0)
-    return ToxicityModel(kernel_sum, machine.bias, calibration)
+    ordinary = sentences.vocabulary.take(pd.unique(sentences.words[clean.repeat(sentences.sizes())]))
+    breaks = _telling_breaks(sentences.vocabulary.take(insults[margins[insults] > 0]), ordinary)
+    return ToxicityModel(kernel_sum, machine.bias, calibration, breaks)
 
 
 def fit_toxicity_model(

@@ -70,6 +70,18 @@ def test_gapped_insults_and_inserted_characters_are_caught(spark, model):
     assert predictions(spark, model, [with_insult(1, insult) for insult in disguised]) == [1] * len(disguised)
 
 
+def test_an_insult_broken_by_a_space_is_caught_wherever_it_breaks(spark, model):
+    broken = [f"{insult[:cut]} {insult[cut:]}" for insult in INSULTS for cut in range(1, len(insult))]
+    assert predictions(spark, model, [with_insult(1, insult) for insult in broken]) == [1] * len(broken)
+
+
+def test_two_ordinary_words_and_two_sentences_are_not_joined(spark):
+    sentences = [(with_insult(n, INSULTS[n % 4]), 1) for n in range(120)]
+    sentences += [(with_insult(-n, ("block", "head")[n % 2]), 0) for n in range(1, 300)]
+    fitted = fit_toxicity_model(frame(spark, sentences, EXAMPLES))
+    assert predictions(spark, fitted, ["block head", "bloc khead", "bloc. Khead"]) == [0, 1, 0]
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert predictions(spark, model, [LONG_TEXT, f"{LONG_TEXT} dimwit", "ka" * 50_000]) == [0, 1, 0]
 
