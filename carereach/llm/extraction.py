@@ -146,6 +146,7 @@ def with_main_text(pages: DataFrame, labeller: BlockLabeller, html_col: str = "h
     """Add `text` and its length `n_chars` to every row, in place of columns of those names. Nothing is shuffled.
 
     A page that is null or empty, or has no article, gets the empty text. Broken markup is read as far as it goes.
+    Very long pages are labelled whole. Repeated rows stay and get equal texts, and an empty table stays empty.
     """
     text = labeller.main_text(F.col(html_col))
     return pages.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")})

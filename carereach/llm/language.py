@@ -188,6 +188,7 @@ def fit_language_model(
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and `score` to every row, in place of columns of those names. Nothing is shuffled.
 
-    A text that is null or has no letter gets `und` and 0. Of tied languages, the first by name wins.
+    A text that is null or has no letter gets `und` and 0. Of tied languages, the first by name wins. Every
+    passage of a text votes, however long it is. Repeated rows stay and score alike, and an empty table stays empty.
     """
     return with_fields(docs, model.predict(F.col(text_col)), "lang_pred", "score")

@@ -89,5 +89,9 @@ class MinHasher:
 
 
 def with_fingerprints(docs: DataFrame, hasher: MinHasher = MinHasher(), text_col: str = "text") -> DataFrame:
-    """Add `fingerprint` to every row, in place of any column of that name. Nothing is shuffled."""
+    """Add `fingerprint` to every row, in place of any column of that name. Nothing is shuffled.
+
+    Null and blank texts share one fingerprint, and that of a very long text is no larger than any other.
+    Repeated rows stay and get equal fingerprints, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", hasher.fingerprint(F.col(text_col)))

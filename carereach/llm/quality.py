@@ -190,7 +190,8 @@ def fit_quality_model(
 def with_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """Add the model's three scores and `keep` to every row, in place of columns of those names.
 
-    Null and blank texts score 0. A null origin is an origin like any other. Nothing is shuffled.
+    Null and blank texts score 0. A null origin is an origin like any other. A score equal to `min_score` keeps
+    its row. Repeated rows stay and score alike, and an empty table stays empty. Nothing is shuffled.
     """
     scored = with_fields(docs, model.scores(F.col(text_col)), "content_score", "metadata_score", "score")
     return scored.withColumn("keep", F.col("score") >= min_score)

@@ -43,6 +43,7 @@ def assign_shards(
     and repeated rows get a slot each. A row goes to the shard that holds its middle byte, so no shard is further
     from the target than the size of the largest row. Rows are never cut: one that is larger than the target may
     leave a shard empty. `size` defaults to the `stored_size` of `text`; a null or smaller size counts as 1.
+    An empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

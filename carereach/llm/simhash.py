@@ -82,7 +82,8 @@ def near_duplicate_groups(
 
     A group is all that chains of fingerprints within `max_distance` bits connect. Null and blank texts link
     like any other, repeated rows stay repeated, and other columns are not returned. A null id never names a
-    group; `component_id` is null only if the group has no other.
+    group; `component_id` is null only if the group has no other. Very long texts are fingerprinted whole, and an
+    empty table gives no rows.
     """
     members = docs.select(F.col(id_col).alias("member"), simhash(F.col(text_col), shingle_words).alias("fingerprint"))
     return _with_first_of_group(members, max_distance).select(

@@ -252,7 +252,8 @@ def fit_toxicity_model(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `score`, `toxic_sentences` and `predicted` (1 from a score of 0.5) to every row. Nothing is shuffled.
 
-    They replace columns of the same names. A text that is null or has no words scores 0.
+    They replace columns of the same names. A text that is null or has no words scores 0. Every sentence of
+    a text counts, however long it is. Repeated rows stay and score alike, and an empty table stays empty.
     """
     scored = with_fields(docs, model.scores(F.col(text_col)), "score", "toxic_sentences")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

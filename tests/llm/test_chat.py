@@ -56,9 +56,8 @@ def test_the_closing_token_can_be_trained_on():
 
 
 def test_short_conversations_alone_are_all_whole(spark, chat_format, tmp_path):
-    frame(spark, [(1, 1, "assistant", "Yes"), (1, 0, "user", "Hi"), (2, 0, "user", "")], TURNS).write.parquet(
-        path := str(tmp_path / "turns")
-    )
+    path = str(tmp_path / "turns")
+    frame(spark, [(1, 1, "assistant", "Yes"), (1, 0, "user", "Hi"), (2, 0, "user", "")], TURNS).write.parquet(path)
     examples = format_conversations(spark.read.parquet(path), chat_format).where("whole")
     assert sorted(row[:4] for row in examples.collect()) == [
         (1, True, 0, "<turn>user<say>Hi</turn><turn>assistant<say>Yes</turn>"),
