@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carereach.llm.frames import lot, packed, row_hash, unpacked
+from carereach.llm.ranges import checkpointed_counts, prefix_sums, with_unique_keys
 from carereach.runtime import checkpointed, measured
 
 # Weights are exact if they are whole shares of at most this many slots, and are rounded to such shares otherwise.
@@ -125,11 +126,18 @@ def _with_slots(blocks: DataFrame, period: DataFrame) -> DataFrame:
     return timed.withColumn("slot", F.expr("block DIV share * period + beat"))
 
 
+def _numbered_in_ranges(banded: DataFrame) -> DataFrame:
+    """Add every row's `place` among all, from 1. Unlike a band, a range can end between rows of one lot."""
+    keyed = with_unique_keys(banded.selectExpr("row", "lane", "band", "struct(band, lot, tie) AS key", "1L AS size"))
+    return prefix_sums(checkpointed(keyed.select("key", "size"))).add_to(keyed).withColumnRenamed("rank", "place")
+
+
 def _ranked_in_source(rows: DataFrame, lanes: DataFrame) -> DataFrame:
     """Number each source's rows from 0 by their lots.
 
     Sources are cut into bands of lots that hold about equally many rows, and the bands are dealt out to the
-    tasks in turn. Only one count per band is brought together.
+    tasks in turn. Only one count per band is brought together. Rows that share an id share a lot; if the counts
+    show that they crowd a band, the same numbers are found from ranges, at the cost of storing the rows once.
     """
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = lanes.selectExpr("*", f"ceil({_BANDS_PER_TASK * n_tasks} * (n_docs / sum(n_docs) OVER ())) AS n_bands")
@@ -138,11 +146,15 @@ def _ranked_in_source(rows: DataFrame, lanes: DataFrame) -> DataFrame:
     band = f"int(coalesce(first_band + floor(lot * n_bands), -1 - floor(lot * {n_tasks}))) AS band"
     banded = rows.join(F.broadcast(cut), "source", "left").selectExpr("row", "lot", "tie", "lane", band)
 
-    sizes = banded.where("band >= 0").groupBy("lane", "band").count()
-    starts = sizes.selectExpr("lane", "band", "sum(count) OVER (ORDER BY band) - count AS start")
-    offsets = checkpointed(starts.selectExpr("band", "start - min(start) OVER (PARTITION BY lane) AS earlier"))
-    place = F.row_number().over(Window.partitionBy("band").orderBy("lot", "tie"))
-    placed = banded.repartitionById(n_tasks, "band").withColumn("place", place)
+    sizes = banded.groupBy("lane", "band").agg(F.count("*").alias("n_rows"))
+    starts = sizes.selectExpr("*", "sum(n_rows) OVER (ORDER BY band) - n_rows AS start")
+    starts, crowded = checkpointed_counts(starts.selectExpr("*", "min(start) OVER (PARTITION BY lane) AS lane_start"))
+    if crowded:
+        placed, earlier = _numbered_in_ranges(banded), "-lane_start"
+    else:
+        place = F.row_number().over(Window.partitionBy("band").orderBy("lot", "tie"))
+        placed, earlier = banded.repartitionById(n_tasks, "band").withColumn("place", place), "start - lane_start"
+    offsets = starts.where("band >= 0").selectExpr("band", f"{earlier} AS earlier")
     ranked = placed.join(F.broadcast(offsets), "band", "left").selectExpr("row", "lane", "earlier + place - 1 AS rank")
     return ranked.join(F.broadcast(lanes), "lane", "left")
 

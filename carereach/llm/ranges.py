@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from carereach.runtime import checkpointed
+from carereach.runtime import checkpointed, measured, task_rows
+
+# A part is crowded if it holds this many times the rows of an average task.
+_CROWDING = 2
 
 
 class Ranges(NamedTuple):
@@ -33,15 +36,32 @@ def key_ranges(keys: DataFrame) -> Ranges:
     return Ranges(firsts["key"], max(len(least), 1))
 
 
+def checkpointed_counts(parts: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table with the `n_rows` of every part, and say whether one part is too crowded for a task."""
+    spark = parts.sparkSession
+    parts, _, figures = measured(parts, largest=F.max("n_rows"), total=F.sum("n_rows"))
+    average = (figures["total"] or 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return parts, (figures["largest"] or 0) > max(_CROWDING * average, task_rows(spark))
+
+
+def with_unique_keys(rows: DataFrame) -> DataFrame:
+    """End the struct `key` with a serial number, so that ranges can part equal keys. A checkpoint fixes the numbers."""
+    return checkpointed(rows.withColumn("key", F.col("key").withField("serial", F.monotonically_increasing_id())))
+
+
 def _earlier(value: str, window: Window) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
 
 
 class PrefixSums(NamedTuple):
-    """Ranges of `key`, and in `offsets` one row for each with the bytes and the rows of all ranges before it."""
+    """Ranges of `key`, and in `offsets` one row for each with the bytes and the rows of all ranges before it.
+
+    They are `crowded` if so many rows share a key that its range is too large for a task.
+    """
 
     ranges: Ranges
     offsets: DataFrame
+    crowded: bool
 
     def add_to(self, rows: DataFrame, *ties: str) -> DataFrame:
         """Add `byte`, the `size` of all earlier rows, and `rank` from 1. The columns `ties` order equal keys."""
@@ -57,4 +77,5 @@ def prefix_sums(sizes: DataFrame) -> PrefixSums:
     by_range = sizes.groupBy(ranges.number(F.col("key")).alias("part"))
     totals = by_range.agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     before = _earlier("size", in_order).alias("byte"), _earlier("n_rows", in_order).alias("rank")
-    return PrefixSums(ranges, checkpointed(totals.select("part", *before)))
+    offsets, crowded = checkpointed_counts(totals.select("part", "n_rows", *before))
+    return PrefixSums(ranges, offsets.drop("n_rows"), crowded)

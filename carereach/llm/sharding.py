@@ -2,7 +2,8 @@
 
 Rows are dealt into range partitions. The partitions' totals give each its offset, a running sum inside gives
 every row its place in the global byte stream, and the stream is cut at equal targets. Totals and cuts come
-from a narrow copy of keys and sizes, so the rows themselves are shuffled once and never stored in between.
+from a narrow copy of keys and sizes, so the rows themselves are shuffled once. They are stored in between only
+if the repeats of one row would crowd a task; those are then numbered, and shared by several.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carereach.llm.frames import packed, row_hash, unpacked
-from carereach.llm.ranges import prefix_sums
+from carereach.llm.ranges import prefix_sums, with_unique_keys
 from carereach.runtime import checkpointed, measured
 
 SHARDS = 8
@@ -53,6 +54,10 @@ def assign_shards(
 
     narrow, _, figures = measured(sized.drop("row"), total=F.sum("size"))
     sums = prefix_sums(narrow)
+    if sums.crowded:
+        sized = with_unique_keys(sized)
+        narrow = checkpointed(sized.drop("row"))
+        sums = prefix_sums(narrow)
     shard = F.expr(f"int(CAST(2 * byte + size AS DECIMAL(20)) * {n_shards} DIV {2 * (figures['total'] or 1)})")
 
     def placed(table: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carereach.llm.mixing import SCHEDULE_COLUMNS, mix_sources, schedule_sources
+from carereach.runtime import TASK_ROWS
 from tests.llm.made_up import frame
 
 
@@ -59,6 +60,18 @@ def test_a_hot_source_is_damped_and_ranked_by_many_tasks_alike(spark, configure)
     assert mixed == Counter(plain_schedule(sizes | {"hot": math.ceil(900 / 3**0.5)}, sizes))
 
 
+def test_null_ids_and_a_repeated_row_are_spread_over_tasks_with_the_same_schedule(spark, configure):
+    rows = [(None, str(n), None, "a") for n in range(400)] + [(7, "copy", None, "b")] * 400
+    docs = frame(spark, rows + [(n, "text", None, ("a", "b", "unlisted")[n % 3]) for n in range(400)])
+    configure("spark.sql.shuffle.partitions", 8)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    together = schedule_sources(docs, {"a": 2, "b": 1}).collect()
+    configure(TASK_ROWS, 25)
+    spread = schedule_sources(docs, {"a": 2, "b": 1}).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in spread) == Counter(together)
+    assert max(Counter(row["task"] for row in spread).values()) < 250
+
+
 def test_a_stray_source_does_not_end_the_mixture(spark):
     assert mix_sources(corpus(spark, {"a": 3000, "b": 3000, None: 1})).count() >= 5999
 

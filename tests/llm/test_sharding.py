@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carereach.llm.sharding import assign_shards, stored_order, write_shards
+from carereach.runtime import TASK_ROWS
 from tests.llm.made_up import frame
 
 
@@ -41,6 +42,17 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(row["count"] for row in sharded.groupBy(F.spark_partition_id()).count().collect()) < 150
 
 
+def test_a_row_repeated_throughout_the_table_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 8)
+    configure(TASK_ROWS, 25)
+    rows = sorted([(n, "x" * (n % 9)) for n in range(0, 800, 2)] + [(301, "copy")] * 400)
+    sharded = assign_shards(frame(spark, rows[::-1])).withColumn("task", F.spark_partition_id()).collect()
+    sharded.sort(key=lambda row: (row["shard"], row["slot"]))
+    assert [row[:2] for row in sharded] == rows
+    assert [(row["shard"], row["slot"]) for row in sharded] == plain_shards([len(text) + 1 for _, text in rows], 8)
+    assert max(Counter(row["task"] for row in sharded).values()) < 200
+
+
 def test_written_shards_keep_the_stored_order(spark, tmp_path):
     docs = frame(spark, [(n, "x" * (n % 9)) for n in range(200)])
     docs.repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/in")
