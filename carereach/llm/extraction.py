@@ -42,10 +42,10 @@ class Training:
 
     max_pages: int = 300
     max_bytes: int = 8 << 20
-    n_layouts: int = 2500
+    n_layouts: int = 4000
     n_dense: int = 48
     n_state: int = 24
-    n_steps: int = 500
+    n_steps: int = 1000
     batch_pages: int = 24
     rate: float = 0.02
     seed: int = 0
@@ -102,7 +102,8 @@ def _taught_by_markup(blocks: Sequence[Block]) -> _Lesson:
     for block in blocks:
         others |= block.section & ~_ARTICLE
     clear = all(block.section and not (block.path & _ARTICLE and block.path & others) for block in blocks)
-    return _Lesson(blocks, main) if clear and any(main) else _Lesson([], [])
+    in_article_tag = {bool(block.path & BIT["article"]) for block in compress(blocks, main)}
+    return _Lesson(blocks, main) if clear and len(in_article_tag) == 1 else _Lesson([], [])
 
 
 def _batches(lessons: Sequence[_Lesson], size: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:

@@ -3,17 +3,25 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements by how they take part in the text.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_SIBLING = frozenset("li dt dd tr td th".split())
+_RUNNING_TEXT = _HEADINGS | _ENDED_BY_SIBLING | frozenset("caption figcaption p pre summary".split())
+_BLOCK_LEVEL = _RUNNING_TEXT | frozenset(
+    """address article aside blockquote center details dialog div dl fieldset figure footer form header hgroup hr
+    legend main menu nav ol search section table tbody tfoot thead ul""".split()
+)
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s
-    samp small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s
+    samp small span strike strong sub sup time tt u var""".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param track".split())
-_UNSEEN = "script style title textarea noscript template iframe svg select".split()
-_WHOLE_PAGE = frozenset(["html", "head", "body"])
-_ENDED_BY_SIBLING = frozenset("li dt dd tr td th option".split())
+_CONTROLS = frozenset(["button", "label"])
+_UNSEEN = frozenset("annotation audio canvas datalist object select svg template video".split())
+_UNSEEN_RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
+_WITHOUT_EFFECT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 
 # What an element can say about its text: its tag, or a role that words of its id, class and role attributes suggest.
 _PLAIN_TAGS = "p h1 h2 h3 h4 h5 h6 li ul ol dl table pre blockquote figure div section label button address".split()
@@ -32,19 +40,29 @@ ROLE_WORDS = {
 PATH_FEATURES = (*_PLAIN_TAGS, *_SECTION_TAGS, *(f"role:{role}" for role in ROLE_WORDS), "role:hidden")
 BIT = {feature: 1 << number for number, feature in enumerate(PATH_FEATURES)}
 _BIT_OF_WORD = {word: BIT[f"role:{role}"] for role, words in ROLE_WORDS.items() for word in words.split()}
+_INTRUDING = BIT["role:advert"] | BIT["role:hidden"]
+# Words of place and of containers that names run together with a role word, as in topnav and commentlist.
+_ROLE_WORD = re.compile(
+    f"(?:bottom|global|left|main|page|right|site|top)??({'|'.join(_BIT_OF_WORD)})"
+    "(?:area|bar|body|box|container|form|links|list|section|slot|text|unit|wrap|wrapper)?"
+)
+# Names such as has-sidebar, tag-search and menu-open tell what a page holds, is about or shows; not what an element is.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
+_STATES = frozenset("closed disabled enabled free open".split())
 
 # Quantifiers are possessive, and whatever is left open runs to the end of the page, so matching takes linear time.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-    |(?P<unseen>{"|".join(_UNSEEN)})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=unseen)\s*>|\Z)
+    rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+    |(?P<raw>{"|".join(_UNSEEN_RAW_TEXT)})(?=[\s>]){_ATTRIBUTES}(?<!["'\s]/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
     |(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
     |[!?/][^>]*+(?:>|\Z))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_SELF_CLOSED = re.compile(r"""(?:^|["'\s])/$""")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)(?![^"=]*")|aria-hidden=.?true|display:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)(?![^"'=]*["'])|aria-hidden=.?true|display:\s*none""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -59,69 +77,140 @@ class Block(NamedTuple):
     levels_opened: int
 
 
+def _named_roles(name: str) -> int:
+    words, bits = [word.lower() for word in _NAME_WORD.findall(name)], 0
+    if _STATES.isdisjoint(words):
+        for word in takewhile(lambda word: word not in _QUALIFIERS, words):
+            if known := _ROLE_WORD.fullmatch(word):
+                bits |= _BIT_OF_WORD[known[1]]
+    return bits
+
+
 def _own_bits(tag: str, attributes: str) -> int:
-    bits = BIT.get(tag, 0)
+    bits = _named_roles(tag) if "-" in tag else BIT.get(tag, 0)
     if attributes:
-        for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
-            bits |= _BIT_OF_WORD.get(word.lower(), 0)
+        # The id of a heading or an inline element is a link target, named after the subject of the text.
+        is_target = tag in _HEADINGS or tag in _INLINE
+        for attribute, names in _NAMING.findall(attributes):
+            if not (is_target and attribute.lower() == "id"):
+                for name in names.split():
+                    bits |= _named_roles(name)
         if _HIDDEN.search(attributes):
             bits |= BIT["role:hidden"]
     return bits
 
 
+class _Element(NamedTuple):
+    """An open element. One that is lifted out of running text holds that text, to go on with it afterwards."""
+
+    tag: str
+    path: int = 0
+    section: int = 0
+    unseen: bool = False
+    ends_block: bool = True
+    interrupted: tuple[list[str], int] | None = None
+
+
 class _Outline:
     """The open elements of a page and the blocks so far. Stray end tags are ignored, and missing ones implied."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open, self._n_open = [("", 0, 0)], Counter()
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self._blocks: list[Block] = []
+        self._open, self._n_open = [_Element("")], Counter()
+        self._pieces, self._linked, self._link_depth = [], 0, 0
         self._last_depth = self._least_depth = 1
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
-        if self._in_link:
+        self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+        if self._link_depth:
             self._linked += len(text.strip())
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
+            self._close(tag)
+            self._link_depth = len(self._open) if not closing and "href" in attributes.lower() else 0
+        if tag in _BLOCK_LEVEL:
+            self._add_block_tag(tag, closing, attributes)
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag not in _INLINE and tag not in _WHOLE_PAGE:
-            self.end_block()
-            if closing:
-                self._close(tag)
-            elif tag not in _VOID:
-                self._begin(tag, attributes)
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            depth, (_, path, section) = len(self._open), self._open[-1]
+        elif closing:
+            self._close(tag)
+        elif tag not in _WITHOUT_EFFECT and not _SELF_CLOSED.search(attributes[-2:]):
+            self._begin_in_text(tag, _own_bits(tag, attributes))
+
+    def finish(self) -> list[Block]:
+        while len(self._open) > 1:
+            self._pop()
+        self._end_block()
+        return self._blocks
+
+    def _add_block_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        self._end_block()
+        innermost = self._open[-1]
+        if tag in _HEADINGS and innermost.tag in _HEADINGS:
+            self._pop()
+        if closing:
+            self._close(tag)
+            return
+        if not innermost.unseen:
+            self._close("p")
+        if self._open[-1].tag == tag and tag in _ENDED_BY_SIBLING:
+            self._pop()
+        if tag != "hr":
+            self._push(tag, _own_bits(tag, attributes))
+
+    def _begin_in_text(self, tag: str, bits: int) -> None:
+        """Lift out what is no part of a sentence. An unknown element is inline in running text, else a block."""
+        if tag in _UNSEEN or tag in _CONTROLS or bits & _INTRUDING:
+            self._push(tag, bits, interrupted=(self._pieces, self._linked))
+            self._pieces, self._linked = [], 0
+        elif tag not in _INLINE and not self._in_running_text():
+            self._end_block()
+            self._push(tag, bits)
+        elif self._n_open[tag]:
+            self._push(tag, 0, ends_block=False)
+
+    def _in_running_text(self) -> bool:
+        return self._open[-1].tag in _RUNNING_TEXT or any(map(str.strip, self._pieces[-2:]))
+
+    def _end_block(self) -> None:
+        if not self._pieces:
+            return
+        depth, element = len(self._open), self._open[-1]
+        if not element.unseen and (text := " ".join("".join(self._pieces).split())):
             moves = self._last_depth - self._least_depth, depth - self._least_depth
-            self.blocks.append(Block(text, path, section, min(self._linked / len(text), 1), *moves))
+            self._blocks.append(Block(text, element.path, element.section, min(self._linked / len(text), 1), *moves))
             self._last_depth = self._least_depth = depth
         self._pieces, self._linked = [], 0
 
-    def _begin(self, tag: str, attributes: str) -> None:
-        if self._open[-1][0] == "p":
-            self._close("p")
-        if self._open[-1][0] == tag and tag in _ENDED_BY_SIBLING:
-            self._close(tag)
-        bits, (_, path, section) = _own_bits(tag, attributes), self._open[-1]
-        telling = bits >> len(_PLAIN_TAGS) << len(_PLAIN_TAGS)
-        self._open.append((tag, path | bits, telling or section))
+    def _push(self, tag: str, bits: int, **manner) -> None:
+        parent, telling = self._open[-1], bits >> len(_PLAIN_TAGS) << len(_PLAIN_TAGS)
+        unseen = parent.unseen or tag in _UNSEEN
+        self._open.append(_Element(tag, parent.path | bits, telling or parent.section, unseen, **manner))
         self._n_open[tag] += 1
 
-    def _close(self, tag: str) -> None:
-        others = self._n_open[tag] - 1
-        while self._n_open[tag] > max(others, 0):
-            self._n_open[self._open.pop()[0]] -= 1
+    def _pop(self) -> None:
+        if self._open[-1].ends_block:
+            self._end_block()
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
         self._least_depth = min(self._least_depth, len(self._open))
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
+        if element.interrupted:
+            self._pieces, self._linked = element.interrupted
+
+    def _close(self, tag: str) -> None:
+        if n_open := self._n_open.get(tag):
+            while self._n_open[tag] == n_open:
+                self._pop()
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks of a whole page that have text, with references decoded and white space made single spaces."""
+    """The blocks of a whole page that have text, with references decoded and white space made single spaces.
+
+    A control, an advert or hidden text inside a sentence is a block of its own, listed before the unbroken sentence.
+    """
     outline, parts = _Outline(), _MARKUP.split(html)
     outline.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -129,5 +218,4 @@ def leaf_blocks(html: str) -> list[Block]:
             outline.add_tag(tag.lower(), bool(closing), attributes)
         if text:
             outline.add_text(text)
-    outline.end_block()
-    return outline.blocks
+    return outline.finish()

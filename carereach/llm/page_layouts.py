@@ -19,7 +19,7 @@ _STOCK_WORDS = {
     "advert": "Advertisement Sponsored Buy now Offer Sale Free Click here",
     "notice": "We use cookies This site uses Accept Settings consent",
     "form": "Subscribe newsletter Email Search Share Submit Send",
-    "comments": "Comments Reply says: wrote: Posted ago Thanks Great article!",
+    "comments": "Comments Reply replies says: wrote: Posted ago Thanks Great article!",
 }
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
@@ -32,6 +32,8 @@ class _Layout:
         self._prose, self._rng = prose, rng
         self._style = rng.choices(["semantic", "named", "bare"], [5, 4, 2])[0]
         self._in_cells = self._style == "bare" and self._chance(0.3)
+        # Around an article that is marked as such, the rest may go unmarked.
+        self._unmarked_share = 0.0
 
     def _chance(self, probability: float) -> bool:
         return self._rng.random() < probability
@@ -57,7 +59,9 @@ class _Layout:
         return f'<{tag} class="{self._rng.choice(ROLE_WORDS[role].split())}">{inner}</{tag}>'
 
     def _bare(self, inner: str) -> str:
-        return f"<td>{inner}</td>{'<tr>' * self._chance(0.5)}" if self._in_cells else f"<div>{inner}</div>"
+        if self._in_cells:
+            return f"<td>{inner}</td>{'<tr>' * self._chance(0.5)}"
+        return f"<section>{inner}</section>" if self._chance(0.25) else f"<div>{inner}</div>"
 
     def _comment(self) -> str:
         inner = self._filler("div", 1, 3, "comments") * self._chance(0.5)
@@ -83,7 +87,7 @@ class _Layout:
         else:
             control = self._filler(self._rng.choice(["button", "label"]), 1, 3, role)
             inner = heading * self._chance(0.3) + blurb + control * (role != "advert" and self._chance(0.6))
-        if self._style == "bare":
+        if self._style == "bare" or self._chance(self._unmarked_share):
             return self._bare(inner)
         tag = _SEMANTIC_TAGS.get(role) if self._style == "semantic" and self._chance(0.8) else None
         if tag and self._chance(0.7):
@@ -96,12 +100,22 @@ class _Layout:
     def _some(self, **chances: float) -> str:
         return "".join(self._boilerplate(role) for role, chance in chances.items() if self._chance(chance))
 
+    def _intruder(self) -> str:
+        """Something that may stand in the middle of a sentence without being part of it."""
+        if self._chance(0.35):
+            return self._filler(self._rng.choice(["button", "button", "label"]), 1, 4, "form")
+        text, tag = self._filler("", 1, 25, "advert"), self._rng.choice(["span", "ins"])
+        inner = f'<a href="/">{text}</a>' if self._chance(0.4) else text
+        return self._named("advert", inner, tag) if self._chance(0.5) else f"<{tag} hidden>{inner}</{tag}>"
+
     def _content(self, tag: str, fewest: int, most: int) -> str:
         self.main_text.append(self._words(fewest, most))
         words = escape(self.main_text[-1]).split(" ")
         if len(words) > 5 and self._chance(0.2):
             linked = self._rng.randint(1, len(words) // 2)
             words[0], words[linked] = f'<a href="/">{words[0]}', f"</a>{words[linked]}"
+        elif self._chance(0.05):
+            words[self._rng.randrange(len(words))] += self._intruder()
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _passage(self, paragraph: str) -> str:
@@ -116,6 +130,8 @@ class _Layout:
         if kind == "quote":
             outer, inner = self._rng.choice([("blockquote", "p"), ("pre", "code"), ("figure", "i"), ("section", "p")])
             return f"<{outer}>{self._content(inner, 2, 60)}</{outer}>"
+        if kind == "insert" and self._chance(0.25):
+            return self._intruder()
         if kind == "insert" and self._style != "bare":
             return self._boilerplate(self._rng.choice(["advert", "advert", "sidebar", "form", "notice", "menu"]))
         return self._content(paragraph, 1 if self._style != "bare" and self._chance(0.4) else 15, 200)
@@ -124,12 +140,17 @@ class _Layout:
         title = self._content(self._rng.choice(["h1", "h1", "h2"]), 1, 14) if self._chance(0.75) else ""
         paragraph = "p" if self._chance(0.85) else "div"
         inner = "".join(self._passage(paragraph) for _ in range(round(25 ** self._rng.uniform(-0.2, 1))))
-        if self._style == "bare" or self._chance(0.1):
-            return self._bare(title + inner) if self._in_cells or self._chance(0.6) else title + inner
+        if self._style == "bare" or self._chance(0.25):
+            if self._style != "bare" and self._chance(0.2):
+                title = self._named("content", title)
+            inner = f"<div>{title}{inner}</div>" if self._chance(0.2) else title + inner
+            return self._bare(inner) if self._in_cells or self._chance(0.6) else inner
         if self._chance(0.25):
             title = ("<header>%s</header>" if self._style == "semantic" else '<div id="post-header">%s</div>') % title
         inner = title + (self._named("content", inner) if self._chance(0.3) else inner)
         inner += self._some(form=0.1, footer=0.1, comments=0.15)
+        if len(self.main_text) > 1:
+            self._unmarked_share = self._rng.choice([0, 0, 0.3, 0.9])
         if self._style == "named":
             return self._named("content", inner)
         tag = self._rng.choice(["article", "article", "main"])
@@ -142,7 +163,7 @@ class _Layout:
             return middle
         middle = self._some(menu=0.15, sidebar=0.15, advert=0.3) + middle + self._some(comments=0.4, sidebar=0.4)
         if self._style != "bare" and self._chance(0.5):
-            wrappers = ["<main>%s</main>", '<div id="content">%s</div>', '<div class="content with-sidebar">%s</div>']
+            wrappers = ["<main>%s</main>", '<div id="content">%s</div>', '<div class="content sidebar-right">%s</div>']
             middle = self._rng.choices(wrappers, [3, 3, 1])[0] % middle
         page = self._some(notice=0.25, header=0.6, menu=0.6) + middle + self._some(form=0.2, footer=0.85, notice=0.15)
         if self._in_cells:

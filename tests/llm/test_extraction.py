@@ -28,6 +28,17 @@ HAND_WRITTEN = {
         <div class="sidebar"><p>{REMARK}</div><div class="comment-list"><p>{REMARK}</div></div>""",
     "unnamed": f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div><div>Copyright. All rights reserved.</div>',
     "plain": f"<html><head><title>Town Post</title></head><body>{STORY}",
+    "misleading names": f"""<div class="layout has-sidebar nav-open"><nav>{LINKS}</nav>
+        <article class="post category-social tag-search comments-open">{STORY}</article><aside>{REMARK}</aside>""",
+    "run-together names": f"""<div id="topnav">{LINKS}</div><div id="cookiebar"><p>{REMARK}</div>
+        <div id="maincontent">{STORY}</div><div class="commentlist"><p>{REMARK}</div><p id="pagefooter">{REMARK}""",
+    "custom elements": f"""<site-header>{LINKS}</site-header><blog-post>{STORY}</blog-post>
+        <comment-thread><p>{REMARK}</p></comment-thread>""",
+    "unmarked surroundings": f"""<nav>{LINKS}</nav><main><article>{STORY}</article>
+        <section><h2>Comments</h2><div><p>{REMARK}</p></div><div><p>{REMARK}</p></div></section></main>""",
+    "intruders": f"""<article><h1 id="legal-notice">River <button>Copy link</button>path</h1>
+        <p>{FIRST[:30]}<span class="ad">Buy <span>boots</span> now</span>{FIRST[30:]}</p>
+        <ins class="adsbygoogle">{REMARK}</ins><p>{SECOND}<span style="display:none">Cheap boots</span></article>""",
 }
 
 
@@ -45,8 +56,13 @@ def labeller(spark):
         ("<!DOCTYPE html><svg/>a<svg><text>b</text></svg><script>never closed", ["a"]),
         (f"a&#{'9' * 5000};<a {'<a ' * 50_000}", ["a�"]),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000, ["deep"]),
+        ("<!-->a<!-- x --!>b<script src=/x/>y</script z>c<script src='x'/>d", ["abcd"]),
+        ("<p>a<svg><svg><path/></svg><text>x</text></svg>b<video><p>y</p></video>c<audio>z</p>d", ["abc", "d"]),
+        ("<p><x-day>Monday</x-day> at <math><mn>4</mn></math>.</p><x-card>a</x-card>b", ["Monday at 4.", "a", "b"]),
+        ("<p>a <i hidden>x<i>y</i>z</i>b<p>c<button>never closed<p>d", ["xyz", "a b", "never closed", "c", "d"]),
+        ("<span hidden>x" * 50_000, ["x"] * 50_000),
     ],
-    ids=["inline", "unseen", "stray", "unclosed", "hostile", "deep"],
+    ids="inline unseen stray unclosed hostile deep odd-ends media unknown lifted deeply-lifted".split(),
 )
 def test_blocks_hold_the_decoded_text(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
@@ -58,6 +74,10 @@ def test_blocks_know_their_path_and_links():
     assert item[1:] == (BIT["article"] | BIT["ul"] | BIT["li"], BIT["article"], 0.5, 1, 2)
 
 
+def test_a_link_ends_with_the_element_around_it():
+    assert [block.link_share for block in leaf_blocks('<nav><a href="/"><p>Home</p></nav>Story')] == [1, 0]
+
+
 @pytest.fixture
 def small_network():
     rng = np.random.default_rng(0)
@@ -96,7 +116,7 @@ def test_hand_written_pages_give_their_article(labeller, layout):
 def test_most_unseen_layouts_come_out_exactly(labeller):
     words, rng = prose(2, 5000, "south").split(), random.Random(99)
     pages, expected = zip(*(random_page(words, rng) for _ in range(300)))
-    assert np.mean(np.array(labeller.extract(pa.array(pages)).to_pylist()) == expected) > 0.8
+    assert np.mean(np.array(labeller.extract(pa.array(pages)).to_pylist()) == expected) > 0.93
 
 
 def test_known_pages_teach_a_site_whose_markup_misleads():
