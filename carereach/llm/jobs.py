@@ -1,16 +1,18 @@
 """Each operator applied to a whole table of a corpus folder, which holds its tables as `<name>.parquet`.
 
 `documents` has doc_id, text, lang and source; `labels` marks some of them by doc_id with quality and toxic.
-`benchmark` has item_id and text, `pages` has page_id, url and html.
+`benchmark` has item_id and text, `pages` has page_id, url and html, `conversations` conv_id, turn, role and text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carereach.llm.chat import ChatFormat, format_conversations
 from carereach.llm.decontamination import with_leaks
 from carereach.llm.extraction import fit_block_labeller, with_main_text
 from carereach.llm.frames import with_some_labels
 from carereach.llm.language import fit_language_model, with_language
+from carereach.llm.minhash import with_fingerprints
 from carereach.llm.mixing import schedule_sources
 from carereach.llm.quality import fit_quality_model, with_quality
 from carereach.llm.sharding import assign_shards, stored_size
@@ -40,6 +42,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a compact MinHash fingerprint, from which its likeness to others can be estimated."""
+    return with_fingerprints(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds benchmark items, and which."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -87,6 +94,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Turn every conversation into token ids with a loss mask over the assistant's words."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatFormat.from_file(tokenizer_path))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     pages = read_corpus_table(spark, data_dir, "pages")

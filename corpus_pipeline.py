@@ -3,8 +3,13 @@
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder, where it finds
 `labels` and `benchmark`. All stages pass the documents' columns through unchanged, whatever their names, and
 give an empty table for an empty one.
+
+From the command line: `python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR [--first-stage STAGE]`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carereach.llm.decontamination import drop_contaminated
@@ -13,6 +18,7 @@ from carereach.llm.mixing import mix_sources
 from carereach.llm.quality import drop_junk, fit_quality_model
 from carereach.llm.sharding import assign_shards, stored_order
 from carereach.llm.simhash import drop_near_duplicates
+from carereach.session import build_session
 from carereach.sources.outputs import Outputs
 
 
@@ -54,12 +60,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, first_stage: str | None = None) -> DataFrame:
     """Apply all stages to `documents`. Each result is stored as `corpus/<stage>` and read again for the next.
 
-    Without `output_dir`, a new folder is taken under the cluster's shared folder.
+    Without `output_dir`, a new folder is taken under the cluster's shared folder. After a stop, or when the
+    benchmark has changed, name a `first_stage` to go on from what the stage before it stored in `output_dir`.
     """
     outputs, docs = Outputs(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    names = [name for name, _ in STAGES]
+    if first_stage not in (None, *names):
+        raise ValueError(f"The first stage must be one of {names}.")
+    start = names.index(first_stage) if first_stage else 0
+    if start:
+        stored = f"corpus/{names[start - 1]}"
+        if not outputs.has(f"{stored}/_SUCCESS"):
+            raise FileNotFoundError(f"{outputs.path(stored)} is missing or unfinished. Begin at an earlier stage.")
+        docs = spark.read.parquet(outputs.path(stored))
+    for name, stage in STAGES[start:]:
         docs = outputs.write_parquet(stage(spark, docs, sf_dir), f"corpus/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on the folders that the arguments name, and show the size of every shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder in which each stage is stored, as corpus/<stage>")
+    parser.add_argument("--first-stage", choices=dict(STAGES), help="reuse what the stages before it have stored")
+    options = parser.parse_args(arguments)
+    sharded = run(build_session(), options.corpus_dir, options.output_dir, options.first_stage)
+    sharded.groupBy("shard").agg({"slot": "count", "size": "sum"}).orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carereach.llm import jobs
+from carereach.llm.__main__ import main
 from carereach.llm.quality import fit_quality_model, with_quality
+from tests.llm.made_up import frame
 from tests.llm.test_sharding import plain_shards
 from tests.llm.test_simhash import near_pairs, plain_simhash
 
@@ -92,6 +94,31 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_data, docs, tmp_
     assert (shards.groupby("shard")["source"].nunique() == docs["source"].nunique()).all()
 
 
+def test_the_pipeline_goes_on_from_a_finished_stage_only(spark, small_data, tmp_path):
+    arguments, stored = [small_data, str(tmp_path), "--first-stage", "sharding"], tmp_path / "corpus" / "mixing"
+    stored.mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        corpus_pipeline.main(arguments)
+    with pytest.raises(ValueError, match="first stage"):
+        corpus_pipeline.run(spark, small_data, str(tmp_path), "polishing")
+
+    frame(spark, [(n, "text") for n in (5, 3, 9)]).coalesce(1).write.parquet(str(stored), mode="append")
+    corpus_pipeline.main(arguments)
+    assert list(pd.read_parquet(stored.with_name("sharding")).sort_values("shard")["doc_id"]) == [5, 3, 9]
+    assert sorted(folder.name for folder in stored.parent.iterdir()) == ["mixing", "sharding"]
+
+
+def test_the_command_line_stores_a_job_beside_earlier_results(spark, small_data, tmp_path):
+    for job in ("document_fingerprints", "chat_examples"):
+        main([job, small_data, str(tmp_path)])
+    fingerprints = pd.read_parquet(tmp_path / "results" / "document_fingerprints")
+    assert sorted(fingerprints["doc_id"]) == sorted(pd.read_parquet(f"{small_data}/documents.parquet")["doc_id"])
+    assert set(fingerprints["fingerprint"].map(len)) == {128}
+    examples = pd.read_parquet(tmp_path / "results" / "chat_examples").set_index("conv_id")
+    turns = pd.read_parquet(f"{small_data}/conversations.parquet")
+    assert examples["formatted"].str.count("<turn>").to_dict() == turns["conv_id"].value_counts().to_dict()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, small_data, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, small_data)
