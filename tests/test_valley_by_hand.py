@@ -1,13 +1,26 @@
 """Whole jobs on a country along one road, against values that were worked out by hand."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
-from pytest import approx
 
 from carereach.operators.ranking import QUINTILE_LABELS
-from carereach.plans import activity, boundaries, cleaning, coverage, distances, planning, register, scores, zones
+from carereach.plans import (
+    activity,
+    boundaries,
+    cleaning,
+    coverage,
+    distances,
+    layers,
+    planning,
+    quality,
+    register,
+    scores,
+    zones,
+)
+from carereach.streaming.places import stream_facility_counts, stream_geo_layers
 from tests import valley
+from tests.comparing import assert_rows
 from tests.country import write_tables
 from tests.valley import facility, spot
 
@@ -17,13 +30,6 @@ def data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("valley"), **valley.TABLES)
 
 
-def assert_rows(result, columns: str, *expected: tuple) -> None:
-    """The named columns, sorted from the left, hold the expected rows. Distances may be a few metres off."""
-    rows = result.select(columns.split()).orderBy(columns.split()).collect()
-    close = [[approx(value, rel=5e-5) if type(value) in (int, float) else value for value in row] for row in expected]
-    assert [list(row) for row in rows] == close
-
-
 def test_three_nearest_facilities(spark, data):
     choices = distances.nearest_three_facilities(spark, data).where("objectid = 3")
     assert_rows(choices, "choice facility_row_no dist_km", (1, 2, 5.5), (2, 3, 21), (3, 1, 25))
@@ -217,3 +223,126 @@ def test_a_repeated_district_goes_but_another_shape_of_its_code_stays(spark, tmp
     with_lake = first | {"fid": 3, "geometry": [[valley.stretch(0, 30), valley.stretch(10, 20, 0.1)]]}
     data = write_tables(tmp_path, districts=[first, first | {"fid": 2}, with_lake])
     assert_rows(cleaning.clean_districts(spark, data), "fid n_polygons n_holes n_vertices", (1, 1, 0, 5), (3, 1, 1, 10))
+
+
+def test_the_road_lies_on_the_central_meridian(spark, data):
+    projected = layers.project_utm(spark, data).selectExpr("easting_m", "1e7 - northing_m AS south_m")
+    assert_rows(projected, "south_m easting_m", *((1000 * km, 500_000) for km in (5, 12.5, 30, 55.5, 80.5)))
+
+
+def test_nearest_facility(spark, data):
+    expected = (1, 100, 1, 0), (2, 200, 1, 7.5), (3, 50, 2, 5.5), (4, 400, 3, 4.5), (5, 250, 3, 29.5)
+    assert_rows(distances.nearest_facility(spark, data), "objectid people facility_row_no dist_km", *expected)
+
+
+def test_a_border_settlement_is_located_on_both_sides_in_a_batch_and_in_a_stream(spark, data):
+    located = (1, 1, 0), (2, 1, 7.5), (3, 1, 5.5), (3, 2, 5.5), (4, 2, 4.5), (5, 3, 29.5)
+    assert_rows(layers.geo_layers(spark, data), "objectid fid dist_nearest_km", *located)
+    summed = ("010101", 3, 13 / 3, 7.5), ("010102", 2, 5, 5.5), ("020101", 1, 29.5, 29.5)
+    assert_rows(stream_geo_layers(spark, data), "ubigeo n_pop_centers mean_dist_km max_dist_km", *summed)
+
+
+def test_a_located_facility_keeps_its_stated_code(spark, data):
+    expected = (1, 1, "010101", "010101"), (2, 1, "010102", "010101"), (3, 2, "010102", "010102")
+    assert_rows(layers.facility_district_join(spark, data), "row_no fid ubigeo polygon_ubigeo", *expected)
+
+
+def test_places_beyond_the_ends_of_the_road_snap_to_an_edge_not_a_corner(spark, tmp_path):
+    places = [{"objectid": n, "geometry": spot(km)} for n, km in enumerate([-10, 5, 220], 1)]
+    data = write_tables(tmp_path, districts=valley.TABLES["districts"], settlements=places)
+    assert_rows(layers.snap_unmatched_settlements(spark, data), "objectid fid border_km", (1, 1, 10), (3, 4, 100))
+
+
+def test_each_facility_is_shared_among_the_people_in_its_reach(spark, data):
+    two = 1e4 / 300 + 1e4 / 350
+    expected = (1, 2, two), (2, 2, two), (3, 1, 1e4 / 350), (4, 1, 1e4 / 400), (5, 0, 0)
+    assert_rows(coverage.floating_catchment_access(spark, data), "objectid n_in_reach fac_per_10k", *expected)
+
+
+def test_neighbours_share_one_edge_and_holes_have_edges_too(spark, data):
+    shared = (1, 2, 2, 1), (2, 3, 2, 1), (3, 4, 2, 1)
+    assert_rows(boundaries.district_adjacency(spark, data), "fid_a fid_b n_shared_vertices n_shared_edges", *shared)
+    edges = zones.polygon_to_edges(spark, data).where("shape_id = 1").groupBy("kind").count()
+    assert_rows(edges, "kind count", ("district", 4), ("zone", 8))
+
+
+def test_a_month_without_a_readable_count_has_null_visits(spark, data):
+    assert_rows(
+        activity.facility_monthly_activity(spark, data),
+        "codigo_unico month_start ubigeo n_rows visits",
+        (11, date(2023, 1, 1), "010101", 1, 50),
+        (11, date(2024, 1, 1), "010101", 1, 100),
+        (11, date(2024, 2, 1), "010102", 1, 60),
+        (13, date(2024, 1, 1), "010102", 1, None),
+        (99, date(2024, 1, 1), "020101", 1, 40),
+    )
+
+
+def test_the_profile_counts_repeats_but_type_inference_does_not(spark, data):
+    some = "column_name IN ('edad', 'nro_total_atenciones', 'observacion')"
+    nulls = ("edad", 6, 0), ("nro_total_atenciones", 6, 0), ("observacion", 6, 1)
+    assert_rows(quality.null_profile(spark, data).where(some), "column_name n_rows null_share", *nulls)
+    inferred = quality.numeric_column_inference(spark, data).where(some)
+    numbers = ("edad", 0.2, False), ("nro_total_atenciones", 0.8, True), ("observacion", 0, False)
+    assert_rows(inferred, "column_name numeric_share is_numeric", *numbers)
+
+
+def test_counters_and_spellings_of_codes(spark, data):
+    assert dict(quality.quality_counters(spark, data).where("n > 0").collect()) == {
+        "districts_raw": 4,
+        "districts_clean": 4,
+        "settlements_raw": 5,
+        "settlements_clean": 5,
+        "settlements_multiple": 1,
+        "facilities_raw": 3,
+        "facilities_clean": 3,
+        "activity_raw": 6,
+        "activity_clean": 5,
+        "activity_in_year": 4,
+    }
+    assert_rows(
+        quality.district_code_audit(spark, data),
+        "table_name state n_rows n_spellings",
+        ("emergency_activity", "repaired", 4, 3),
+        ("emergency_activity", "sound", 2, 2),
+        ("facilities", "sound", 3, 2),
+    )
+
+
+@pytest.fixture(scope="module")
+def changing(tmp_path_factory) -> str:
+    """11 is listed twice and moves. 12 closes, then an older move arrives. 13 closes undated. 14 opens twice."""
+    changes = [(11, 3, "020101"), (12, 3, None), (12, 2, "010101"), (14, 4, "030101"), (14, 4, "020101"), (13, 0, None)]
+    updates = [
+        {"update_id": n, "codigo_unico": code, "ubigeo": ubigeo, "closed": ubigeo is None}
+        | {"changed_at": datetime(2025, month, 15, tzinfo=UTC) if month else None}
+        for n, (code, month, ubigeo) in enumerate(changes, 1)
+    ]
+    listed = [*valley.TABLES["facilities"], facility(4, spot(95), "030101") | {"codigo_unico": 11, "camas": "8"}]
+    return write_tables(tmp_path_factory.mktemp("changing"), facilities=listed, facility_updates=updates * 2)
+
+
+def test_the_first_listing_of_a_facility_wins_whole(spark, changing):
+    first = register.first_row_per_facility(spark, changing).where("codigo_unico = 11")
+    assert_rows(first, "row_no ubigeo beds n_rows", (1, "010101", None, 2))
+
+
+def test_the_latest_change_decides_the_register_and_its_counts(spark, changing):
+    merged = (11, "020101", 1), (13, "010102", None), (14, "020101", 5)
+    assert_rows(register.register_merge(spark, changing), "codigo_unico ubigeo update_id", *merged)
+    counts = ("010101", 1, 0, 0, 1), ("010102", 2, 1, 0, 1), ("020101", 0, 2, 2, 0)
+    assert_rows(stream_facility_counts(spark, changing), "ubigeo n_before n_after n_gained n_lost", *counts)
+
+
+def test_a_late_change_splits_a_period_of_the_history(spark, changing):
+    history = register.register_history(spark, changing)
+    assert_rows(
+        history.selectExpr("*", "month(valid_from) AS begins", "month(valid_to) AS ends"),
+        "codigo_unico version_no begins ends ubigeo",
+        (11, 1, None, 3, "010101"),
+        (11, 2, 3, None, "020101"),
+        (12, 1, None, 2, "010102"),
+        (12, 2, 2, 3, "010101"),
+        (13, 1, None, None, "010102"),
+        (14, 1, 4, None, "020101"),
+    )
