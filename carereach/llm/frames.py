@@ -49,7 +49,10 @@ def lot(*columns: Column | str) -> Column:
 def _with_label_counts(examples: DataFrame) -> tuple[DataFrame, int]:
     """The rows whose `label` isn't null, each with the `count` of its label, and the number of labels."""
     examples = examples.where("label IS NOT NULL")
-    counts, n_labels, _ = measured(examples.groupBy("label").count())
+    counts, n_labels, figures = measured(examples.groupBy("label").count(), total=F.sum("count"))
+    if n_labels <= 1:
+        # Spark would plan the join on a constant label as a cross join.
+        return examples.withColumn("count", F.lit(figures["total"] or 0)), n_labels
     return examples.join(join_side(counts, n_labels), "label"), n_labels
 
 
