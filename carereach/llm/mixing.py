@@ -4,8 +4,9 @@ This is Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). Block k, fro
 released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the released block
 with the earliest deadline. After t slots, each source has then had w * t blocks, give or take less than one.
 
-Weights are whole shares of a period, after which the schedule repeats. So one period is scheduled, and each
-document finds its slot from that by arithmetic. No step sees all documents, or all those of one source.
+Weights are whole shares of a period as long as their sum, after which the schedule repeats. So one period is
+scheduled, in parallel windows and only as far as the sources have blocks, and each document finds its slot from
+that by arithmetic. No step sees all documents, or all those of one source.
 """
 
 import json
@@ -16,44 +17,26 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carereach.llm.deadlines import earliest_deadline_first
 from carereach.llm.frames import lot, packed, row_hash, unpacked
 from carereach.llm.ranges import checkpointed_counts, prefix_sums, with_unique_keys
-from carereach.runtime import checkpointed, measured
+from carereach.operators.lookup import lookup
+from carereach.runtime import Measured, checkpointed, measured
 
-# Weights are exact if they are whole shares of at most this many slots, and are rounded to such shares otherwise.
-RESOLUTION = 2000
-# A period has a slot for every lane. Of more sources than this, those too light for a slot share one lane.
+# Of more sources than this, those below one part in as many share one lane.
 MAX_LANES = 2000
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mixture")
 _BANDS_PER_TASK = 4
+_WINDOW_SLOTS = 512
+_LONGEST_PERIOD = 1 << 62
 
 
 def _release(block: str, share: str) -> str:
-    return f"({block}) * period DIV {share}"
+    return f"CAST({block} AS DECIMAL(19)) * period DIV {share}"
 
 
 def _deadline(block: str, share: str) -> str:
-    return f"((({block}) + 1) * period + {share} - 1) DIV {share}"
-
-
-# The lane that each slot of a period goes to. The fold carries how many blocks each lane has had.
-_EARLIEST_DEADLINE_FIRST = f"""
-    aggregate(
-        sequence(0, period - 1),
-        named_struct('served', transform(shares, share -> 0), 'picks', CAST(array() AS ARRAY<INT>)),
-        (state, now) -> transform(
-            array(array_min(transform(state.served, (block, lane) -> IF(
-                {_release("block", "shares[lane]")} <= now,
-                named_struct('deadline', {_deadline("block", "shares[lane]")}, 'lane', lane),
-                NULL
-            ))).lane),
-            pick -> named_struct(
-                'served', transform(state.served, (block, lane) -> block + int(lane = pick)),
-                'picks', concat(state.picks, array(pick))
-            )
-        )[0],
-        state -> state.picks
-    )"""
+    return f"(CAST({block} + 1 AS DECIMAL(19)) * period + {share} - 1) DIV {share}"
 
 
 def _source(name: Column, pooled: bool = False) -> Column:
@@ -61,23 +44,34 @@ def _source(name: Column, pooled: bool = False) -> Column:
     return F.struct(name.cast("string").alias("name"), F.lit(pooled).alias("pooled"))
 
 
+def _whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in the proportions of the positive weights, to the precision of floating-point numbers."""
+    heaviest, ratios = max(weights.values()), {}
+    for source, weight in weights.items():
+        if weight:
+            ratio = Fraction(weight / heaviest)
+            simple = ratio.limit_denominator(10**7)
+            ratios[source] = simple if math.isclose(simple, ratio, rel_tol=1e-15) else ratio
+    common = math.lcm(*{ratio.denominator for ratio in ratios.values()})
+    scale = min(common, _LONGEST_PERIOD // math.ceil(math.fsum(ratios.values())))
+    return {source: math.ceil(ratio * scale) for source, ratio in ratios.items()}
+
+
 def _with_given_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive.")
-    ratios = {source: Fraction(weight / max(weights.values())) for source, weight in weights.items() if weight}
-    if len(ratios) > MAX_LANES:
+    shares = _whole_shares(weights)
+    if len(shares) > MAX_LANES:
         raise ValueError(f"At most {MAX_LANES} sources can be given a weight.")
-    ratios = {source: ratio.limit_denominator(100 * RESOLUTION) or ratio for source, ratio in ratios.items()}
-    scale = min(math.lcm(*(ratio.denominator for ratio in ratios.values())), 1 << 40)
-    listed = json.dumps([{"name": source, "weight": float(ratio * scale)} for source, ratio in ratios.items()])
-    entries = F.from_json(F.lit(listed), "array<struct<name: string, weight: double>>")
+    listed = json.dumps([{"name": source, "weight": share} for source, share in shares.items()])
+    entries = F.from_json(F.lit(listed), "array<struct<name: string, weight: bigint>>")
     own = F.get(F.filter(entries, lambda entry: entry["name"].eqNullSafe(F.col("source.name"))), 0)
     return sources.withColumn("weight", own["weight"]).where("weight > 0")
 
 
 def _pool_light_sources(rows: DataFrame, weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Make one source of all that don't earn a slot. At most `RESOLUTION` do, so their list can be broadcast."""
-    earns_slot = F.col("weight") * RESOLUTION >= weighted.agg(F.sum("weight")).first()[0]
+    """Make one source of all the light ones. At most `MAX_LANES` are heavier, so their list can be broadcast."""
+    earns_slot = F.col("weight") * MAX_LANES >= weighted.agg(F.sum("weight")).first()[0]
     heavy = F.broadcast(checkpointed(weighted.where(earns_slot).selectExpr("source AS heavy")))
 
     def pooled(table: DataFrame) -> DataFrame:
@@ -98,31 +92,38 @@ def _weigh(rows: DataFrame, weights: Mapping[str | None, float] | None, damping:
     return _pool_light_sources(rows, weighted) if n_sources > MAX_LANES else (rows, weighted)
 
 
-def _lanes(weighted: DataFrame) -> DataFrame:
-    """A numbered row for each source with a weight, with its `share` of the `period`."""
-    scaled = weighted.selectExpr("*", f"floor(least(weight, weight * {RESOLUTION} / sum(weight) OVER ())) AS earned")
+def _lanes(weighted: DataFrame, block_docs: int) -> DataFrame:
+    """A numbered row for each source with a weight, with its `n_blocks` and its `share` of the `period`."""
     return checkpointed(
-        scaled.selectExpr(
+        weighted.selectExpr(
             "source",
             "n_docs",
-            "row_number() OVER (ORDER BY weight DESC, source) - 1 AS lane",
-            "greatest(earned, 1) AS share",
-            "earned = 0 AS rounded_up",
-            "sum(greatest(earned, 1)) OVER () AS period",
+            f"(n_docs + {block_docs - 1}) DIV {block_docs} AS n_blocks",
+            "row_number() OVER (ORDER BY weight DESC, source) - 1L AS lane",
+            "weight AS share",
+            "sum(weight) OVER () AS period",
         )
     )
 
 
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """For the `nth` block of each `lane` in a period, its slot there: `beat`."""
-    shares = "sort_array(collect_list(struct(lane, share))).share AS shares"
-    together = lanes.selectExpr(shares, "max(period) AS period")
-    beats = together.selectExpr(f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (beat, lane)")
-    return checkpointed(beats.selectExpr("*", "row_number() OVER (PARTITION BY lane ORDER BY beat) - 1L AS nth"))
+def _one_period(lanes: DataFrame) -> Measured:
+    """For the `nth` block of each `lane` in a period, up to the first that it lacks, its slot there: `beat`.
 
-
-def _with_slots(blocks: DataFrame, period: DataFrame) -> DataFrame:
-    timed = blocks.withColumn("nth", F.expr("block % share")).join(F.broadcast(period), ["lane", "nth"], "left")
+    Neighbouring lanes that are alike always take their slots in order, so they wait in the queue as one batch.
+    """
+    needed = lanes.withColumn("n", F.expr("least(share, n_blocks + 1)"))
+    runs = needed.withColumn("run", F.expr("lane - row_number() OVER (PARTITION BY share, n ORDER BY lane)"))
+    bounds = F.expr("min(lane) AS lane"), F.expr("max(lane) + 1 AS stop")
+    alike, n_runs, _ = measured(runs.groupBy("share", "period", "n", "run").agg(*bounds))
+    width, n_tasks = max(_WINDOW_SLOTS, 2 * n_runs), int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = alike.selectExpr("*", f"explode(sequence(0L, n - 1, {width}L)) AS start").repartition(n_tasks)
+    blocks = pieces.selectExpr("*", f"explode(sequence(start, least(start + {width}, n) - 1)) AS nth")
+    times = f"{_release('nth', 'share')} AS release", f"{_deadline('nth', 'share')} AS deadline"
+    return measured(earliest_deadline_first(blocks.selectExpr("lane", "stop", "nth", *times), width))
+
+
+def _with_slots(blocks: DataFrame, period: Measured) -> DataFrame:
+    timed = lookup(blocks.withColumn("nth", F.expr("block % share")), period.rows, ["lane", "nth"], size=period.size)
     return timed.withColumn("slot", F.expr("block DIV share * period + beat"))
 
 
@@ -172,11 +173,10 @@ def _schedule(
         raise ValueError("A block needs at least one document.")
     rows = packed(docs, source=_source(F.col(source_col)), lot=lot(id_col, F.lit(seed)), tie=row_hash(docs))
     rows, weighted = _weigh(rows, weights, damping)
-    lanes = _lanes(weighted)
+    lanes = _lanes(weighted, block_docs)
     period = _one_period(lanes)
 
-    first_missing = lanes.withColumn("block", F.expr(f"(n_docs + {block_docs - 1}) DIV {block_docs}"))
-    ends = _with_slots(first_missing, period).selectExpr("coalesce(min(IF(rounded_up, NULL, slot)), min(slot), 0)")
+    ends = _with_slots(lanes.withColumn("block", F.col("n_blocks")), period).selectExpr("coalesce(min(slot), 0)")
     blocks = _ranked_in_source(rows, lanes).withColumn("block", F.expr(f"rank DIV {block_docs}"))
     return _with_slots(blocks, period).selectExpr(
         "row",
@@ -198,8 +198,7 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float] | None
     holds, but one that is x times the average size is held back by the factor `x ** damping`.
 
     The mixture ends at the first slot whose source has run out. Later rows keep their slots, with gaps between
-    them, and have `in_mixture` false. A source too light for one slot in a period gets one all the same, and
-    doesn't end the mixture. Among more than `MAX_LANES` sources, the light ones are instead shuffled together
+    them, and have `in_mixture` false. Among more than `MAX_LANES` sources, the light ones are shuffled together
     and scheduled as one; `target_weight` and the bound of one block then hold for that pool, not for each member.
 
     The null source is a source like any other, with the key None. Rows of a source without a weight have a null

@@ -1,5 +1,6 @@
 """The schedule against a slot-by-slot scheduler, and its bound on the deviation."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -7,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from carereach.llm import mixing
 from carereach.llm.mixing import SCHEDULE_COLUMNS, mix_sources, schedule_sources
 from carereach.runtime import TASK_ROWS
 from tests.llm.made_up import frame
@@ -29,6 +31,39 @@ def plain_schedule(shares: dict[str, int], n_blocks: dict[str, int]) -> list[str
         stream.append(due)
 
 
+def damped(sizes: dict[str, int]) -> dict[str, int]:
+    average = sum(sizes.values()) / len(sizes)
+    return {source: math.ceil(size * min(1, (average / size) ** 0.5)) for source, size in sizes.items()}
+
+
+def assert_exact_mixture(rows: list, shares: dict[str | None, float], sizes: dict[str | None, int]) -> None:
+    """Hold blocks of one document against a scheduler that goes slot by slot with the unrounded weights."""
+    total = sum(map(Fraction, shares.values()))
+    weights = {source: Fraction(share) / total for source, share in shares.items()}
+    names = sorted(weights, key=lambda name: (-weights[name], name or ""))
+    coming, queue, served, stream = [(0, lane) for lane in range(len(names))], [], Counter(), []
+    while True:
+        while coming and coming[0][0] <= len(stream):
+            lane = heapq.heappop(coming)[1]
+            heapq.heappush(queue, (math.ceil((served[names[lane]] + 1) / weights[names[lane]]), lane))
+        name = names[lane := heapq.heappop(queue)[1]]
+        if served[name] == sizes[name]:
+            break
+        served[name] += 1
+        stream.append(name)
+        heapq.heappush(coming, (math.floor(served[name] / weights[name]), lane))
+
+    mixture = [row for row in rows if row["in_mixture"]]
+    assert len(mixture) == len(stream)
+    assert {row["position"]: row["source"] for row in mixture} == dict(enumerate(stream))
+    for row in mixture:
+        weight = weights[row["source"]]
+        assert all(abs(row["block"] + after - (row["slot"] + after) * weight) < 1 for after in (0, 1))
+    assert len({row["position"] for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert all(math.isclose(row["target_weight"], weights[row["source"]], rel_tol=1e-12) for row in rows)
+
+
 @pytest.mark.parametrize("block_docs", [1, 3])
 def test_stream_is_earliest_deadline_first_and_never_a_block_off(spark, block_docs):
     # Sorted by deadline alone, the heavy source would run several blocks ahead of the many light ones.
@@ -72,6 +107,18 @@ def test_null_ids_and_a_repeated_row_are_spread_over_tasks_with_the_same_schedul
     assert max(Counter(row["task"] for row in spread).values()) < 250
 
 
+def test_hundreds_of_unequal_sources_keep_their_unrounded_weights(spark):
+    sizes = {f"host{n}": 3000 // n for n in range(1, 301)}
+    assert_exact_mixture(schedule_sources(corpus(spark, sizes)).collect(), damped(sizes), sizes)
+
+
+def test_weights_without_a_short_period_are_exact_across_many_windows(spark, monkeypatch, both_strategies):
+    monkeypatch.setattr(mixing, "_WINDOW_SLOTS", 1)
+    weights = {f"host{n}": math.exp(-n / 2) for n in range(14)} | {f"twin{n}": math.pi / 100 for n in range(9)}
+    sizes = {source: 40 + int(600 * weight) for source, weight in weights.items()} | {"twin4": 300}
+    assert_exact_mixture(schedule_sources(corpus(spark, sizes), weights).collect(), weights, sizes)
+
+
 def test_a_stray_source_does_not_end_the_mixture(spark):
     assert mix_sources(corpus(spark, {"a": 3000, "b": 3000, None: 1})).count() >= 5999
 
