@@ -4,7 +4,7 @@ All posting lists are cut into blocks at the same item numbers, and the cursors
 One NumPy operation thus finds the pivots, skips or scores for a whole batch of queries.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +39,14 @@ class Index:
     """Posting lists in runs. A run is one term's postings in one block; runs are numbered in the order of blocks.
 
     Run r has the postings `run_bounds[r]:run_bounds[r + 1]`. A last, empty run stands for the end of every list.
+    `word_scores` has for each indexed word its term's score in its item, divided among the term's repeats there.
     """
 
     terms: pd.Index
     n_blocks: int
     item_at: np.ndarray
     own_scores: np.ndarray
+    word_scores: np.ndarray
     posting_place: np.ndarray
     posting_share: np.ndarray
     run_bounds: np.ndarray
@@ -57,6 +59,15 @@ class Index:
     first_run: np.ndarray
     next_run: np.ndarray
 
+    def relative_to(self, scores: np.ndarray) -> "Index":
+        """The index with shares as parts of other positive `scores`, which gives each item a threshold of its own."""
+        items = self.item_at[self.run_block.repeat(np.diff(self.run_bounds)) * BLOCK_ITEMS + self.posting_place]
+        shares = self.posting_share * self.own_scores[items] / scores[items]
+        block_max, term_max = np.maximum.reduceat(shares, self.run_bounds[:-2]), np.zeros(len(self.first_run))
+        np.maximum.at(term_max, self.run_term[:-1], block_max)
+        maxima = {"block_max": np.append(block_max, 0), "list_max": np.append(term_max[self.run_term[:-1]], 0)}
+        return replace(self, own_scores=scores, posting_share=shares, **maxima)
+
     def _seek(self, terms: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """Each term's first run in the given block or a later one."""
         return self.skip_runs[self.skip_keys.searchsorted(terms * (self.n_blocks + 1) + blocks)]
@@ -115,7 +126,7 @@ def build_index(owners: np.ndarray, word_hashes: np.ndarray, n_items: int, whole
     """
     word_terms, vocabulary = pd.factorize(word_hashes)
     n_terms, n_blocks = max(len(vocabulary), 1), -(-n_items // BLOCK_ITEMS)
-    pairs, frequencies = np.unique(owners * n_terms + word_terms, return_counts=True)
+    pairs, pair_at, frequencies = np.unique(owners * n_terms + word_terms, return_inverse=True, return_counts=True)
     items, terms = np.divmod(pairs, n_terms)
 
     if whole is None:
@@ -144,6 +155,7 @@ def build_index(owners: np.ndarray, word_hashes: np.ndarray, n_items: int, whole
         n_blocks=n_blocks,
         item_at=item_at,
         own_scores=own_scores,
+        word_scores=(scores / frequencies)[pair_at],
         posting_place=places.astype(np.uint8),
         posting_share=shares,
         run_bounds=np.append(starts, [len(shares)] * 2),

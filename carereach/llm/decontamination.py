@@ -1,7 +1,8 @@
 """Find the training documents into which benchmark items have leaked.
 
-The items are indexed for BM25. Every passage of every document is a query; each item that it retrieves is
-then verified by how much of the item's question and of its answer the document holds word for word.
+The items are indexed for BM25. Every document is a query, made of its words that lie in a run of the benchmark;
+each item that it retrieves is then verified by how much of the item's question and of its answer the document holds
+word for word. An item's threshold is no higher than the score of any leak of it, so retrieval loses none.
 The index travels to the documents, so these are read once and never shuffled. A benchmark that is measured to be
 too large for that is searched in several passes, each with an index of bounded size, and with the same results.
 """
@@ -26,27 +27,27 @@ from carereach.operators.lookup import lookup
 from carereach.runtime import checkpointed, measured
 
 _WORDS_AT_ONCE = 1_000_000
+# An item is retrieved a little below the least score of a leak, which leaves room for rounding.
+_NEARLY_ALL = 0.999
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a leak. Case, punctuation and white space never matter.
 
-    min_share: a passage retrieves an item if it scores this part of what the item's own text would.
-    stride: words from one passage to the next. Passages overlap by the longest item, so one holds any leak whole.
+    stride: words from one passage to the next; they overlap by the longest item. The best one gives a leak's score.
     run_words: a word of an item is in a document if the two share a run of this many words around it.
     min_overlap: a question or an answer is present if this part of its words is in the document.
     words_alone: both must be present, unless one is present with this many words, which chance can't explain.
     """
 
-    min_share: float = 0.4
     stride: int = 128
     run_words: int = 4
     min_overlap: float = 0.6
     words_alone: int = 13
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_share <= 1 and 0 < self.min_overlap <= 1 and min(self.stride, self.run_words) >= 1):
+        if not (0 < self.min_overlap <= 1 and min(self.stride, self.run_words) >= 1):
             raise ValueError("Shares must be above 0 and at most 1, and numbers of words at least 1.")
 
 
@@ -59,7 +60,7 @@ class _Items:
     """Indexed items. Item i has the words `bounds[i]:bounds[i + 1]`, of which the first `n_asked[i]` are its question.
 
     `run_at` gives for each word the number in `runs` of the run that starts there, or -1. `longest` is the most
-    words that any item of the benchmark has.
+    words that any item of the benchmark has. The shares of `index` are parts of each item's `_least_scores`.
     """
 
     rules: LeakRules
@@ -69,25 +70,36 @@ class _Items:
     n_asked: np.ndarray
     runs: pd.Index
     run_at: np.ndarray
+    term_at: np.ndarray
     longest: int
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> Hits:
-        """Query all passages; return each pair of document and item once, with its best share."""
-        overlap = self.longest - 1
-        stride, n_words = max(self.rules.stride, overlap), np.diff(words.bounds)
-        docs, nth = spread(np.maximum(-((overlap - n_words) // stride), n_words > 0))
-        firsts = words.bounds[docs] + nth * stride
-        stops = np.minimum(firsts + stride + overlap, words.bounds[docs + 1])
-
-        terms = self.index.terms.get_indexer(hashes)
-        known = np.flatnonzero(terms >= 0)
-        firsts, stops = known.searchsorted(firsts), known.searchsorted(stops)
-        passages, places = spread(stops - firsts)
-        hits = self.index.search(passages, terms[known][firsts[passages] + places], self.rules.min_share)
-
-        order = np.lexsort((-hits.shares, hits.items, docs[hits.queries]))
-        best = order[run_starts(docs[hits.queries][order], hits.items[order])]
-        return Hits(docs[hits.queries[best]], hits.items[best], hits.shares[best])
+    def _retrieve(self, words: Words, hashes: np.ndarray, shared: Shingles) -> Hits:
+        """Query each document by the words of its `shared` runs, however far apart. No others can count as a leak."""
+        runs, places = spread(shared.stops - shared.firsts)
+        covered = np.zeros(len(hashes), bool)
+        covered[shared.firsts[runs] + places] = True
+        return self.index.search(words.owners()[covered], self.index.terms.get_indexer(hashes[covered]), _NEARLY_ALL)
+
+    def _best_scores(self, words: Words, hashes: np.ndarray, docs: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For pairs of document and item, the BM25 score of the document's best passage."""
+        overlap, (leaky, doc_at) = self.longest - 1, np.unique(docs, return_inverse=True)
+        stride = max(self.rules.stride, overlap)
+        n_passages = np.maximum(-((overlap - np.diff(words.bounds)[leaky]) // stride), 1)
+        owners, nth = spread(n_passages)
+        firsts = words.bounds[leaky[owners]] + nth * stride
+        passages, places = spread(np.minimum(stride + overlap, words.bounds[leaky[owners] + 1] - firsts))
+        terms = self.index.terms.get_indexer(hashes[firsts[passages] + places])
+        held = pd.Index((passages << 32 | terms)[terms >= 0]).unique()
+
+        starts, counts = (n_passages.cumsum() - n_passages)[doc_at], n_passages[doc_at]
+        n_words, best = np.diff(self.bounds)[items], np.zeros(len(items))
+        for part in in_slices(counts * n_words, _WORDS_AT_ONCE):
+            pairs, nth = spread(counts[part])
+            trials, places = spread(n_words[part][pairs])
+            at = self.bounds[items[part]][pairs][trials] + places
+            present = held.get_indexer((starts[part][pairs] + nth)[trials] << 32 | self.term_at[at]) >= 0
+            np.maximum.at(best[part], pairs, np.bincount(trials, self.index.word_scores[at] * present))
+        return best
 
     def _words_found(self, held: np.ndarray, docs: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For pairs of document and item, how many words of the question and of the answer lie in shared runs."""
@@ -104,13 +116,14 @@ class _Items:
         """The list of verified items for each text."""
         words = _words(texts)
         hashes = words.hashes()
-        docs, items, shares = self._retrieve(words, hashes)
-
         every_run = shingles(words.bounds, self.rules.run_words)
-        suspected = np.isin(every_run.owners, docs)
-        own = Shingles(*(field[suspected] for field in every_run))
-        runs = self.runs.get_indexer(own.hashes(hashes))
-        held = (own.owners << 32 | runs)[runs >= 0]
+        runs = self.runs.get_indexer(every_run.hashes(hashes))
+        known = np.flatnonzero(runs >= 0)
+        shared = Shingles(*(field[known] for field in every_run))
+        held = shared.owners << 32 | runs[known]
+        hits = self._retrieve(words, hashes, shared)
+        order = np.lexsort((hits.items, hits.queries))
+        docs, items = hits.queries[order], hits.items[order]
 
         n_words = np.diff(self.bounds)[items]
         parts = in_slices(n_words, _WORDS_AT_ONCE) or [slice(0)]
@@ -121,13 +134,30 @@ class _Items:
         leaked = present.all(axis=1) | (present & (found >= self.rules.words_alone)).any(axis=1)
         fields = {
             "item_id": self.ids.take(items[leaked]),
-            "bm25": (shares * self.index.own_scores[items])[leaked],
+            "bm25": self._best_scores(words, hashes, docs[leaked], items[leaked]),
             "question_overlap": overlaps[leaked, 0],
             "answer_overlap": overlaps[leaked, 1],
         }
         return pack_lists(docs[leaked], len(texts), fields)
 
 
+def _least_scores(word_scores: np.ndarray, lengths: np.ndarray, rules: LeakRules) -> np.ndarray:
+    """For each item, a score that every leak of it reaches: that of the fewest and commonest words the rules accept.
+
+    `lengths` has a row for each item, with the numbers of words in its question and in its answer.
+    """
+    parts, places = spread(lengths.ravel())
+    ascending = word_scores[np.lexsort((word_scores, parts))]
+
+    def lowest(n_words: np.ndarray) -> np.ndarray:
+        return np.bincount(parts, ascending * (places < n_words.ravel()[parts]), lengths.size).reshape(-1, 2)
+
+    too_few = places / lengths.ravel()[parts] < rules.min_overlap
+    present = np.bincount(parts[too_few], minlength=lengths.size).reshape(-1, 2)
+    alone = np.maximum(present, max(rules.words_alone, 1))
+    return np.minimum(lowest(present).sum(axis=1), np.where(alone <= lengths, lowest(alone), np.inf).min(axis=1))
+
+
 def _index_items(
     few: DataFrame, has_answers: bool, rules: LeakRules, whole: Statistics | None = None, longest: int = 1
 ) -> _Items:
@@ -139,8 +169,9 @@ def _index_items(
     runs, run_at = shingles(words.bounds, rules.run_words), np.full(len(hashes), -1)
     run_at[runs.firsts], distinct_runs = pd.factorize(runs.hashes(hashes))
     index = build_index(words.owners(), hashes, len(ids), whole)
-    longest = n_words.max(initial=longest)
-    return _Items(rules, ids, index, words.bounds, n_asked, pd.Index(distinct_runs), run_at, longest)
+    index = index.relative_to(_least_scores(index.word_scores, np.column_stack([n_asked, n_words - n_asked]), rules))
+    term_at, longest = index.terms.get_indexer(hashes), n_words.max(initial=longest)
+    return _Items(rules, ids, index, words.bounds, n_asked, pd.Index(distinct_runs), run_at, term_at, longest)
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:

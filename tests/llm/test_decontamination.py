@@ -1,6 +1,7 @@
 """Block-max WAND against exhaustive BM25, and planted leaks."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,38 @@ def test_a_benchmark_searched_in_passes_scores_as_in_one_index(spark, both_strat
     assert len(at_once) == 78 and np.array(in_passes) == pytest.approx(np.array(at_once))
 
 
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"\w+", text)
+
+
+def verified_ids(text: str, items: list[list[str]]) -> list[int]:
+    words, found = plain_words(text), []
+    runs = {tuple(words[at : at + 4]) for at in range(len(words) - 3)}
+    for number, item in enumerate(items):
+        covered = np.zeros(len(item), bool)
+        for at in range(len(item) - 3):
+            covered[at : at + 4] |= tuple(item[at : at + 4]) in runs
+        present = [part for part in np.split(covered, [len(item) - len(item) // 3]) if part.mean() >= 0.6]
+        if len(present) == 2 or any(part.sum() >= 13 for part in present):
+            found.append(number)
+    return found
+
+
+@pytest.mark.parametrize("index_bytes", [4 << 20, 6000])
+def test_retrieval_loses_nothing_against_verifying_every_item(spark, index_bytes):
+    items, texts = [plain_words(prose(1000 + n, 15 + 2 * n)) for n in range(40)], []
+    for n, item in enumerate(items):
+        answer = item[-(len(item) // 3) :]
+        scattered = [item[at : at + 5] for at in range(0, len(item), 5)]
+        for pieces in ([answer], [answer[:13]], [answer[:12]], [answer[:7], answer[7:]], scattered):
+            texts.append(" ".join(f"{prose(n, 400)} {' '.join(piece)}" for piece in pieces))
+    expected = {number: ids for number, text in enumerate(texts) if (ids := verified_ids(text, items))}
+    assert all(expected[5 * n] == [n] for n in range(12, 40))
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = leaked_ids(frame(spark, list(enumerate(texts))), benchmark, index_bytes=index_bytes)
+    assert len(found) == len(expected) and found == expected
+
+
 def test_a_short_question_needs_its_answer_and_a_long_one_does_not(spark):
     # Questions and answers are made up for the test.
     short, long = "Which river runs past the old mill of Karitu?", prose(1, 30)
