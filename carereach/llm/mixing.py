@@ -23,8 +23,6 @@ from carereach.llm.ranges import checkpointed_counts, prefix_sums, with_unique_k
 from carereach.operators.lookup import lookup
 from carereach.runtime import Measured, checkpointed, measured
 
-# Of more sources than this, those below one part in as many share one lane.
-MAX_LANES = 2000
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mixture")
 _BANDS_PER_TASK = 4
 _WINDOW_SLOTS = 512
@@ -39,9 +37,9 @@ def _deadline(block: str, share: str) -> str:
     return f"(CAST({block} + 1 AS DECIMAL(19)) * period + {share} - 1) DIV {share}"
 
 
-def _source(name: Column, pooled: bool = False) -> Column:
-    """As a field of a struct, the null source joins like any other, and no name can be taken for the pool."""
-    return F.struct(name.cast("string").alias("name"), F.lit(pooled).alias("pooled"))
+def _source(name: Column) -> Column:
+    """As a field of a struct, the null source joins like any other."""
+    return F.struct(name.cast("string").alias("name"))
 
 
 def _whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
@@ -60,62 +58,47 @@ def _whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
 def _with_given_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive.")
-    shares = _whole_shares(weights)
-    if len(shares) > MAX_LANES:
-        raise ValueError(f"At most {MAX_LANES} sources can be given a weight.")
-    listed = json.dumps([{"name": source, "weight": share} for source, share in shares.items()])
-    entries = F.from_json(F.lit(listed), "array<struct<name: string, weight: bigint>>")
-    own = F.get(F.filter(entries, lambda entry: entry["name"].eqNullSafe(F.col("source.name"))), 0)
-    return sources.withColumn("weight", own["weight"]).where("weight > 0")
+    listed = json.dumps([{"source": {"name": name}, "weight": n} for name, n in _whole_shares(weights).items()])
+    entries = F.from_json(F.lit(listed), "array<struct<source: struct<name: string>, weight: bigint>>")
+    return sources.join(F.broadcast(sources.sparkSession.range(1, numPartitions=1).select(F.inline(entries))), "source")
 
 
-def _pool_light_sources(rows: DataFrame, weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Make one source of all the light ones. At most `MAX_LANES` are heavier, so their list can be broadcast."""
-    earns_slot = F.col("weight") * MAX_LANES >= weighted.agg(F.sum("weight")).first()[0]
-    heavy = F.broadcast(checkpointed(weighted.where(earns_slot).selectExpr("source AS heavy")))
-
-    def pooled(table: DataFrame) -> DataFrame:
-        marked = table.join(heavy, F.expr("source = heavy"), "left")
-        return marked.withColumn("source", F.coalesce("heavy", _source(F.lit(None), pooled=True))).drop("heavy")
-
-    return pooled(rows), pooled(weighted).groupBy("source").agg(*(F.sum(n).alias(n) for n in ("n_docs", "weight")))
-
-
-def _weigh(rows: DataFrame, weights: Mapping[str | None, float] | None, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The rows under the sources they are scheduled as, and a short table of those with `n_docs` and `weight`."""
+def _weigh(rows: DataFrame, weights: Mapping[str | None, float] | None, damping: float) -> DataFrame:
+    """Each `source` that has a `weight`, with its `n_docs`."""
     counts = rows.groupBy("source").agg(F.count("*").alias("n_docs"))
-    sources, n_sources, figures = measured(counts, average=F.avg("n_docs"))
+    sources, _, figures = measured(counts, average=F.avg("n_docs"))
     if weights is not None:
-        return rows, _with_given_weights(sources, weights)
+        return _with_given_weights(sources, weights)
     held_back = F.least(F.lit(1), F.pow((figures["average"] or 0) / F.col("n_docs"), float(damping)))
-    weighted = sources.withColumn("weight", F.ceil(F.col("n_docs") * held_back))
-    return _pool_light_sources(rows, weighted) if n_sources > MAX_LANES else (rows, weighted)
-
-
-def _lanes(weighted: DataFrame, block_docs: int) -> DataFrame:
-    """A numbered row for each source with a weight, with its `n_blocks` and its `share` of the `period`."""
-    return checkpointed(
-        weighted.selectExpr(
-            "source",
-            "n_docs",
-            f"(n_docs + {block_docs - 1}) DIV {block_docs} AS n_blocks",
-            "row_number() OVER (ORDER BY weight DESC, source) - 1L AS lane",
-            "weight AS share",
-            "sum(weight) OVER () AS period",
-        )
+    return sources.withColumn("weight", F.ceil(F.col("n_docs") * held_back))
+
+
+def _lanes(weighted: DataFrame, block_docs: int) -> Measured:
+    """A numbered row for each source, the heaviest first, with its `n_blocks` and its `share` of the `period`."""
+    keyed = weighted.selectExpr("*", "struct(-weight AS lightness, source) AS key", "n_docs AS size")
+    keyed, _, figures = measured(keyed, period=F.sum("weight"))
+    numbered = prefix_sums(keyed).add_to(keyed)
+    lanes = numbered.selectExpr(
+        "source",
+        "n_docs",
+        "byte AS docs_before",
+        f"(n_docs + {block_docs - 1}) DIV {block_docs} AS n_blocks",
+        "rank - 1 AS lane",
+        "weight AS share",
+        f"{figures['period'] or 1}L AS period",
     )
+    return measured(lanes, n_docs=F.sum("n_docs"))
 
 
-def _one_period(lanes: DataFrame) -> Measured:
+def _one_period(lanes: Measured) -> Measured:
     """For the `nth` block of each `lane` in a period, up to the first that it lacks, its slot there: `beat`.
 
     Neighbouring lanes that are alike always take their slots in order, so they wait in the queue as one batch.
     """
-    needed = lanes.withColumn("n", F.expr("least(share, n_blocks + 1)"))
-    runs = needed.withColumn("run", F.expr("lane - row_number() OVER (PARTITION BY share, n ORDER BY lane)"))
-    bounds = F.expr("min(lane) AS lane"), F.expr("max(lane) + 1 AS stop")
-    alike, n_runs, _ = measured(runs.groupBy("share", "period", "n", "run").agg(*bounds))
-    width, n_tasks = max(_WINDOW_SLOTS, 2 * n_runs), int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = lanes.rows.selectExpr("lane", "share", "period", "least(share, n_blocks + 1) AS n")
+    firsts = needed.join(needed.selectExpr("lane + 1 AS lane", "share", "n"), ["lane", "share", "n"], "left_anti")
+    alike, n_runs, _ = measured(firsts.selectExpr("*", f"lead(lane, 1, {lanes.size}L) OVER (ORDER BY lane) AS stop"))
+    width, n_tasks = max(_WINDOW_SLOTS, 2 * n_runs), int(alike.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = alike.selectExpr("*", f"explode(sequence(0L, n - 1, {width}L)) AS start").repartition(n_tasks)
     blocks = pieces.selectExpr("*", f"explode(sequence(start, least(start + {width}, n) - 1)) AS nth")
     times = f"{_release('nth', 'share')} AS release", f"{_deadline('nth', 'share')} AS deadline"
@@ -129,35 +112,34 @@ def _with_slots(blocks: DataFrame, period: Measured) -> DataFrame:
 
 def _numbered_in_ranges(banded: DataFrame) -> DataFrame:
     """Add every row's `place` among all, from 1. Unlike a band, a range can end between rows of one lot."""
-    keyed = with_unique_keys(banded.selectExpr("row", "lane", "band", "struct(band, lot, tie) AS key", "1L AS size"))
+    keyed = with_unique_keys(banded.selectExpr("*", "struct(band, lane, lot, tie) AS key", "1L AS size"))
     return prefix_sums(checkpointed(keyed.select("key", "size"))).add_to(keyed).withColumnRenamed("rank", "place")
 
 
-def _ranked_in_source(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+def _ranked_in_source(rows: DataFrame, lanes: Measured) -> DataFrame:
     """Number each source's rows from 0 by their lots.
 
-    Sources are cut into bands of lots that hold about equally many rows, and the bands are dealt out to the
+    The sources, end to end, are cut into bands of lots with about equally many rows, which are dealt out to the
     tasks in turn. Only one count per band is brought together. Rows that share an id share a lot; if the counts
     show that they crowd a band, the same numbers are found from ranges, at the cost of storing the rows once.
     """
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = lanes.selectExpr("*", f"ceil({_BANDS_PER_TASK * n_tasks} * (n_docs / sum(n_docs) OVER ())) AS n_bands")
-    cut = cut.selectExpr("source", "lane", "n_bands", "sum(n_bands) OVER (ORDER BY lane) - n_bands AS first_band")
+    bands_per_doc = _BANDS_PER_TASK * n_tasks / (lanes.figures["n_docs"] or 1)
     # Rows without a lane need no rank, and are spread over bands below 0.
-    band = f"int(coalesce(first_band + floor(lot * n_bands), -1 - floor(lot * {n_tasks}))) AS band"
-    banded = rows.join(F.broadcast(cut), "source", "left").selectExpr("row", "lot", "tie", "lane", band)
+    band = f"int(coalesce(floor((docs_before + lot * n_docs) * {bands_per_doc}D), -1 - floor(lot * {n_tasks}))) AS band"
+    banded = lookup(rows, lanes.rows, ["source"], size=lanes.size).selectExpr("* EXCEPT (source)", band)
 
-    sizes = banded.groupBy("lane", "band").agg(F.count("*").alias("n_rows"))
-    starts = sizes.selectExpr("*", "sum(n_rows) OVER (ORDER BY band) - n_rows AS start")
-    starts, crowded = checkpointed_counts(starts.selectExpr("*", "min(start) OVER (PARTITION BY lane) AS lane_start"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n_rows"))
+    totals = "sum(n_rows) OVER (ORDER BY band) - n_rows AS start", "sum(IF(band < 0, n_rows, 0)) OVER () AS unranked"
+    starts, crowded = checkpointed_counts(sizes.selectExpr("*", *totals))
     if crowded:
-        placed, earlier = _numbered_in_ranges(banded), "-lane_start"
+        placed, earlier = _numbered_in_ranges(banded), "-unranked"
     else:
-        place = F.row_number().over(Window.partitionBy("band").orderBy("lot", "tie"))
-        placed, earlier = banded.repartitionById(n_tasks, "band").withColumn("place", place), "start - lane_start"
+        place = F.row_number().over(Window.partitionBy("band").orderBy("lane", "lot", "tie"))
+        placed, earlier = banded.repartitionById(n_tasks, "band").withColumn("place", place), "start - unranked"
     offsets = starts.where("band >= 0").selectExpr("band", f"{earlier} AS earlier")
-    ranked = placed.join(F.broadcast(offsets), "band", "left").selectExpr("row", "lane", "earlier + place - 1 AS rank")
-    return ranked.join(F.broadcast(lanes), "lane", "left")
+    rank = "earlier + place - 1 - docs_before AS rank"
+    return placed.join(F.broadcast(offsets), "band", "left").selectExpr("row", "lane", "share", "period", rank)
 
 
 def _schedule(
@@ -172,11 +154,10 @@ def _schedule(
     if block_docs < 1:
         raise ValueError("A block needs at least one document.")
     rows = packed(docs, source=_source(F.col(source_col)), lot=lot(id_col, F.lit(seed)), tie=row_hash(docs))
-    rows, weighted = _weigh(rows, weights, damping)
-    lanes = _lanes(weighted, block_docs)
+    lanes = _lanes(_weigh(rows, weights, damping), block_docs)
     period = _one_period(lanes)
 
-    ends = _with_slots(lanes.withColumn("block", F.col("n_blocks")), period).selectExpr("coalesce(min(slot), 0)")
+    ends = _with_slots(lanes.rows.withColumn("block", F.col("n_blocks")), period).selectExpr("coalesce(min(slot), 0)")
     blocks = _ranked_in_source(rows, lanes).withColumn("block", F.expr(f"rank DIV {block_docs}"))
     return _with_slots(blocks, period).selectExpr(
         "row",
@@ -198,8 +179,8 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float] | None
     holds, but one that is x times the average size is held back by the factor `x ** damping`.
 
     The mixture ends at the first slot whose source has run out. Later rows keep their slots, with gaps between
-    them, and have `in_mixture` false. Among more than `MAX_LANES` sources, the light ones are shuffled together
-    and scheduled as one; `target_weight` and the bound of one block then hold for that pool, not for each member.
+    them, and have `in_mixture` false. However many sources there are and however light, each has its own
+    weight, stays within one block of it, and can end the mixture.
 
     The null source is a source like any other, with the key None. Rows of a source without a weight have a null
     schedule, and weights of absent sources are ignored. Rows with equal or null ids, and repeated rows, each get

@@ -123,19 +123,30 @@ def test_a_stray_source_does_not_end_the_mixture(spark):
     assert mix_sources(corpus(spark, {"a": 3000, "b": 3000, None: 1})).count() >= 5999
 
 
-def test_thousands_of_light_sources_share_one_lane(spark):
-    docs = corpus(spark, {"hot": 3000, None: 1000} | {f"host{n}": 1 for n in range(4000)})
+def test_thousands_of_light_sources_each_keep_their_own_weight(spark):
+    sizes = {"hot": 3000, None: 1000} | {f"host{n}": 1 for n in range(4000)}
+    docs = corpus(spark, sizes)
     rows = sorted(schedule_sources(docs, damping=0).collect(), key=lambda row: row["position"])
     assert [row["position"] for row in rows if row["in_mixture"]] == list(range(8000))
-    weights, served = {"hot": 3 / 8, None: 1 / 8, "pool": 4 / 8}, Counter()
-    for t, row in enumerate(rows, 1):
-        lane = row["source"] if row["source"] in weights else "pool"
-        served[lane] += 1
-        assert row["target_weight"] == weights[lane]
-        assert all(abs(served[name] - t * weight) < 1 for name, weight in weights.items())
+    assert_exact_mixture(rows, sizes, sizes)
     assert Counter(row["source"] for row in mix_sources(docs, {"hot": 1, None: 1}).collect())[None] == 1000
 
 
+@pytest.mark.parametrize("n_light", [1999, 2000])
+def test_a_hot_source_is_held_back_by_one_rule_at_any_number_of_sources(spark, n_light):
+    sizes = {"hot": 3000} | {f"host{n}": 3 for n in range(n_light)}
+    rows = schedule_sources(corpus(spark, sizes)).collect()
+    assert sum(row["in_mixture"] for row in rows if row["source"] == "hot") == 118
+    assert_exact_mixture(rows, damped(sizes), sizes)
+
+
+@pytest.mark.parametrize("n_light", [1000, 2500])
+def test_many_light_given_weights_take_nothing_from_a_heavy_one(spark, n_light):
+    light = {f"host{n}": 1 for n in range(n_light)}
+    sizes, weights = {"hot": 12_000} | light, {"hot": 0.9} | dict.fromkeys(light, 0.1 / n_light)
+    assert_exact_mixture(schedule_sources(corpus(spark, sizes), weights).collect(), {"hot": 9 * n_light} | light, sizes)
+
+
 def test_sources_without_weight_stay_out_and_absent_ones_are_ignored(spark):
     docs = corpus(spark, {"a": 4, None: 2, "unlisted": 3, "zero": 1})
     rows = schedule_sources(docs, {"a": 2, None: 1, "zero": 0, "absent": 9}).orderBy("position").collect()
