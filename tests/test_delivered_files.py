@@ -90,8 +90,21 @@ def test_a_byte_order_mark_is_latin_1_text_in_loose_files_too(spark, tmp_path):
         assert read_activity(spark, data_dir).columns == ["ïubigeo", "mes"]
 
 
-def test_stray_quotes_far_apart_swallow_nothing(spark, tmp_path):
-    data_dir = write_files(tmp_path, {"register.csv": ["a,b", '1,"stray', *["2,x"] * 10_000, '3,stray"']})
+@pytest.mark.parametrize(
+    ("read", "name", "separator"), [(read_register, "a.csv", ","), (read_activity, "emergencia_ipress_2024.csv", ";")]
+)
+def test_a_quoted_field_runs_to_its_closing_quote_however_far(spark, tmp_path, configure, read, name, separator):
+    field = "\n".join(["first", *[f"2{separator}x"] * 10_000, "last"])
+    files = {name: [separator.join(row) for row in [("a", "b"), ("1", f'"{field}"'), ("3", "y")]]}
+    archive = write_tables(tmp_path / "archive", activity_lines=records(files), register_lines=records(files))
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    for data_dir in (archive, write_files(tmp_path / "loose", files)):
+        rows = read(spark, data_dir).rows.orderBy("line_no").collect()
+        assert len(rows) == 2 and rows == [(name, 2, "1", field), (name, 3, "3", "y")]
+
+
+def test_a_quote_that_never_closes_swallows_nothing(spark, tmp_path):
+    data_dir = write_files(tmp_path, {"register.csv": ["a,b", '1,"stray', *["2,x"] * 10_000, "3,y"]})
     delivery = read_register(spark, data_dir)
     assert (delivery.rows.count(), delivery.rejected.count()) == (10_001, 1)
 
