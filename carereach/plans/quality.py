@@ -10,6 +10,7 @@ from carereach.functions.text import CODE_WIDTH, district_code, is_digits
 from carereach.jobs import job
 from carereach.operators import profile
 from carereach.operators.cleaning import in_country, parse_activity, parse_facilities
+from carereach.operators.dedupe import distinct_rows, with_copies
 from carereach.operators.scoring import SCORED_YEAR
 from carereach.plans import inputs
 from carereach.plans.inputs import HAS_POSITION
@@ -31,7 +32,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def numeric_column_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from all distinct reports which of their text columns are really numeric."""
-    return profile.numeric_shares(read_table(spark, data_dir, "emergency_activity").distinct())
+    return profile.numeric_shares(distinct_rows(read_table(spark, data_dir, "emergency_activity")))
 
 
 @job
@@ -60,10 +61,6 @@ def _counters(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(f"stack({len(counts)}, {entries}) AS (counter, n)")
 
 
-def _with_copies(raw: DataFrame) -> DataFrame:
-    return raw.groupBy(*raw.columns).agg(F.expr("count(*) AS copies"))
-
-
 def _facility_counters(raw: DataFrame) -> DataFrame:
     counts = {
         "facilities_raw": "sum(copies)",
@@ -73,7 +70,7 @@ def _facility_counters(raw: DataFrame) -> DataFrame:
         "facilities_clean": f"count_if({in_country()})",
         "facilities_no_code": f"count_if({in_country()} AND ubigeo IS NULL)",
     }
-    return _counters(parse_facilities(_with_copies(raw.drop("row_no"))), counts)
+    return _counters(parse_facilities(with_copies(raw.drop("row_no"))), counts)
 
 
 def _settlement_counters(clean: DataFrame, districts: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def _settlement_counters(clean: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def _activity_counters(raw: DataFrame, districts: DataFrame, year: str) -> DataFrame:
-    codes = parse_activity(_with_copies(raw)).groupBy("ubigeo", (F.col("file_year") == str(year)).alias("in_year"))
+    codes = parse_activity(with_copies(raw)).groupBy("ubigeo", (F.col("file_year") == str(year)).alias("in_year"))
     totals = codes.agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS n"))
     known = districts.selectExpr("ubigeo", "true AS known").distinct()
     counts = {

@@ -7,7 +7,7 @@ import pytest
 
 from carereach.jobs import all_jobs
 from carereach.operators.dedupe import first_per_key
-from carereach.runtime import shared_folder
+from carereach.runtime import TASK_ROWS, shared_folder
 
 
 @pytest.fixture
@@ -56,6 +56,18 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activity_by_district",
+    ],
+)
+def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
+    configure(TASK_ROWS, 25)
+    shuffles = re.findall(r"observacion.*\nArguments: hashpartitioning\(.*\), (\w+)", plan_of(name))
+    assert set(shuffles) == {"REPARTITION_BY_NUM"}
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
