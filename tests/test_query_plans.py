@@ -60,6 +60,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
     "name",
     [
         "activity_by_district",
+        "correction_overcount",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
