@@ -62,6 +62,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "activity_by_district",
         "correction_overcount",
         "nearest_reporting_facility",
+        "scores_without_duplicates",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
