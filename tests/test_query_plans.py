@@ -63,6 +63,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "correction_overcount",
         "nearest_reporting_facility",
         "scores_without_duplicates",
+        "activity_register_reconcile",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
