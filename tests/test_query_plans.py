@@ -64,6 +64,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "nearest_reporting_facility",
         "scores_without_duplicates",
         "activity_register_reconcile",
+        "choropleth_table",
         "district_inputs",
     ],
 )
