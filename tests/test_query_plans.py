@@ -65,6 +65,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "scores_without_duplicates",
         "activity_register_reconcile",
         "choropleth_table",
+        "dashboard_from_stored_runs",
         "district_inputs",
     ],
 )
