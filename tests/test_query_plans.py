@@ -67,6 +67,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "choropleth_table",
         "dashboard_from_stored_runs",
         "district_inputs",
+        "district_metrics",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
