@@ -69,6 +69,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "district_inputs",
         "district_metrics",
         "district_typology",
+        "export_map_features",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
