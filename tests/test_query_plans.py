@@ -72,6 +72,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "export_map_features",
         "principal_component_score",
         "province_scores",
+        "supply_concentration",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
