@@ -76,6 +76,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "top_bottom_districts",
         "underserved_matrix",
         "underserved_regions",
+        "publish_report_tables",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
