@@ -78,6 +78,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
         "underserved_regions",
         "publish_report_tables",
         "quintile_contrast",
+        "quintile_summary",
     ],
 )
 def test_many_reports_are_dealt_out_before_they_are_compared(plan_of, configure, name):
