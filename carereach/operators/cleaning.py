reporting_timeliness: shuffle reports by filing

Symptom: The job shuffled about nine times the bytes that it read.
Evidence: On 4 million reports (0.05 GB), dropping repeats shuffled 365 MB, since hashing whole rows scattered the rows of a filing and their shared text no longer compressed. Copying the scattered rows for region and country then cost 99 and 39 MB more.
Fix: Keep a filing together: deal its rows to one task, still comparing them whole, total it there, and copy it for 'all' only after the shuffles by facility. If a filing could crowd a task, rows are dealt one by one as before. Other jobs on the clean reports share this dealing. Nothing is broadcast.
Effect: at 1 GB of input CPU 862 -> 573 s, shuffle 5.64 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 4168 -> 2484 s, shuffle 34.64 -> 14.90 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 810 -> 680 s, shuffle 5.48 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 187 MB.

@@ -19,6 +19,8 @@ DISTRICT_NAME_NAMES = ("distrito", "district_name", "nombdist")
 
 VISITS_COLUMN = "nro_total_atenciones"
 PATIENTS_COLUMN = "nro_total_atendidos"
+# A filing is what one facility reports on one month at one time. Its few rows share most of their text.
+_FILING = ("codigo_unico", "file_year", "mes", "reported_at")
 
 
 def in_country(lon: str = "longitud", lat: str = "latitud") -> str:
@@ -95,6 +97,11 @@ def parse_activity(reports: DataFrame, volume: str = VISITS_COLUMN) -> DataFrame
     )
 
 
+def filing_columns(reports: DataFrame) -> list[str]:
+    """The columns that tell filings apart, as far as these reports have them."""
+    return [name for name in _FILING if name in reports.columns]
+
+
 def tidy_activity(reports: DataFrame, volume: str = VISITS_COLUMN) -> DataFrame:
     """The distinct reports, parsed. Repeats are judged on the raw text, so corrections stay."""
-    return parse_activity(distinct_rows(reports), volume)
+    return parse_activity(distinct_rows(reports, filing_columns(reports)), volume)

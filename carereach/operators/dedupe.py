@@ -15,6 +15,10 @@ FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 _NARROW_ROW_BYTES = 128
 _FIELD_BYTES = 16
 _SAMPLE_PER_TASK = 100
+# Groups of up to this part of a task's share still fill the tasks evenly.
+_SMALL_GROUP = 1 / 32
+# The most that Spark's sketch allows. Up to that many, the groups of the sample are counted exactly.
+_GROUPS_TRACKED = 1_000_000
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -27,44 +31,50 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"xxhash64('{half}', {content}) AS {half}") for half in FINGERPRINT]
 
 
-def _estimated_load(rows: DataFrame) -> tuple[float, float]:
-    """In shares of one task: the unpacked size of all rows, and the copies of the most repeated one."""
+def _estimated_load(rows: DataFrame, group: Sequence[str]) -> tuple[float, float, float]:
+    """In shares of one task: the unpacked size, the copies of the most repeated row, and the largest group's rows."""
     share = task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLE_PER_TASK / share)
     texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
     width = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *texts])
     commonest = f"get(approx_top_k(xxhash64({', '.join(map(quoted, rows.columns))}), 1), 0)"
-    sample = rows.sample(fraction, seed=0)
-    size, copies = sample.selectExpr(f"coalesce(sum({width}), 0)", f"coalesce({commonest}.count, 0)").first()
-    return size / (_NARROW_ROW_BYTES * fraction * share), copies / (fraction * share)
+    largest = f"get(approx_top_k(xxhash64({', '.join(group)}), 1, {_GROUPS_TRACKED}), 0)"
+    figures = (f"coalesce({figure}, 0)" for figure in (f"sum({width})", f"{commonest}.count", f"{largest}.count"))
+    size, copies, members = rows.sample(fraction, seed=0).selectExpr(*figures).first()
+    sampled = fraction * share
+    return size / (_NARROW_ROW_BYTES * sampled), copies / sampled, members / sampled
 
 
-def with_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
+def with_copies(rows: DataFrame, name: str = "copies", together: Sequence[str] = ()) -> DataFrame:
     """Each distinct row once, with how often it comes. The number of tasks grows with the data, their memory doesn't.
 
     A plain grouping holds every row of an input split in a hash table, which for well-compressed text is many
     times the split's size. So rows beyond one task's share are dealt out by content before they are compared.
+    Rows that agree in the columns `together` stay side by side, which lets the shuffle compress the text they
+    share. If such a group could crowd a task, rows are dealt one by one instead.
     `rows` is read twice, first to estimate its size. That affects balance, never results.
     """
-    size, most_copies = _estimated_load(rows)
+    columns = [quoted(column) for column in rows.columns]
+    group = [quoted(column) for column in together] or columns
+    size, most_copies, largest_group = _estimated_load(rows, group)
     n_tasks = max(math.ceil(size), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt_by = group if largest_group <= _SMALL_GROUP else columns
 
-    def merged(table: DataFrame, *key: str) -> DataFrame:
-        hashed = table.withColumn("_hash", F.hash(*key))
+    def merged(table: DataFrame, *within: str) -> DataFrame:
+        hashed = table.withColumn("_hash", F.hash(*dealt_by, *within))
         dealt = hashed.repartition(n_tasks, "_hash") if size > 1 else hashed
-        return dealt.groupBy("_hash", *key).agg(F.sum(name).alias(name)).drop("_hash")
+        return dealt.groupBy("_hash", *columns, *within).agg(F.sum(name).alias(name)).drop("_hash")
 
-    columns = [quoted(column) for column in rows.columns]
     counted = rows.withColumn(name, F.lit(1))
     if most_copies > 1:
         # All copies of a row would crowd one task, so those of each input split are merged first.
-        counted = merged(counted.withColumn("_split", F.spark_partition_id()), *columns, "_split")
-    return merged(counted, *columns)
+        counted = merged(counted.withColumn("_split", F.spark_partition_id()), "_split")
+    return merged(counted)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """The same rows as `distinct()`, for tables that are large, wide and mostly free of repeats."""
-    return with_copies(rows, "_copies").drop("_copies")
+    return with_copies(rows, "_copies", together).drop("_copies")
 
 
 def drop_repeats(rows: DataFrame, position: str) -> DataFrame:

@@ -70,11 +70,22 @@ def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
         "month_start",
         "visits",
         F.expr(f"int(greatest({seconds}, 0) DIV (7 * 86400)) AS delay_weeks"),
-        F.explode(F.array_compact(F.array(F.lit("all"), region))).alias("area"),
+        region.alias("region"),
     )
-    filings = delayed.groupBy("area", "month_start", "codigo_unico", "delay_weeks").agg(F.sum("visits").alias("visits"))
-    is_first = "delay_weeks = min(delay_weeks) OVER (PARTITION BY area, month_start, codigo_unico) AS is_first"
-    weeks = filings.selectExpr("*", is_first).groupBy("area", "month_start", "delay_weeks")
+    by_delay = delayed.groupBy("codigo_unico", "month_start", "region", "delay_weeks")
+    filings = by_delay.agg(F.sum("visits").alias("visits"))
+    # A facility may file under several regions; the earliest one counts for 'all'. Both frames share one sort.
+    frame = "PARTITION BY codigo_unico, month_start ORDER BY region RANGE"
+    in_region, in_all = f"{frame} CURRENT ROW", f"{frame} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    marked = filings.selectExpr(
+        "*",
+        f"delay_weeks = min(delay_weeks) OVER ({in_region}) AS is_new",
+        f"region <=> min_by(region, delay_weeks) OVER ({in_all}) AS in_earliest_region",
+    )
+    areas = marked.selectExpr(
+        "*", "stack(2, region, is_new, 'all', is_new AND in_earliest_region) AS (area, is_first)"
+    )
+    weeks = areas.where("area IS NOT NULL").groupBy("area", "month_start", "delay_weeks")
     month, so_far = over(["area", "month_start"]), over(["area", "month_start"], "delay_weeks")
     return weeks.agg(F.expr("count_if(is_first) AS n_new"), F.expr("coalesce(sum(visits), 0) AS visits")).selectExpr(
         "area",

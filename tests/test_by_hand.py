@@ -118,6 +118,23 @@ def test_timeliness_counts_whole_weeks_in_utc(spark, series, configure):
     assert sorted(row[2:] for row in january.collect()) == [(0, 1, 10, 0.5, 0.25), (2, 2, 40, 1, 1)]
 
 
+def test_timeliness_counts_a_facility_once_in_each_of_its_regions_and_once_in_all(spark, tmp_path):
+    first, later = strip.report(1, 10), strip.report(1, 30, filed=(2, 15)) | {"ubigeo": "020101"}
+    nowhere = strip.report(2, 0, filed=(2, 8)) | {"ubigeo": None, "nro_total_atenciones": None}
+    left_out = [first | {column: None} for column in ("codigo_unico", "mes", "reported_at")]
+    same_week = [nowhere | {"ubigeo": "030101"}, first | {"ubigeo": "", "nro_total_atenciones": "S/D"}]
+    data_dir = write_tables(tmp_path / "odd", emergency_activity=[first, first, later, nowhere, *same_week, *left_out])
+    assert sorted(activity.reporting_timeliness(spark, data_dir).drop("month_start").collect()) == [
+        ("01", 0, 1, 10, 1, 1),
+        ("02", 2, 1, 30, 1, 1),
+        ("03", 1, 1, 0, 1, None),
+        ("all", 0, 1, 10, 0.5, 0.25),
+        ("all", 1, 2, 10, 1, 0.25),
+        ("all", 2, 2, 40, 1, 1),
+    ]
+    assert activity.reporting_timeliness(spark, write_tables(tmp_path / "none", emergency_activity=[])).collect() == []
+
+
 def test_spells_break_after_ninety_days_with_state_on_disk(spark, series, configure):
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     configure("spark.sql.streaming.stateStore.providerClass", provider)

@@ -50,6 +50,11 @@ def test_nearest_facility_reads_three_columns_and_shuffles_once(plan_of):
     assert len(re.findall(r"\) Exchange", plan)) == len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
+def test_timeliness_shuffles_a_filing_once_for_its_region_and_the_country(plan_of):
+    keys = re.findall(r"hashpartitioning\((.*codigo_unico.*)\)", plan_of("reporting_timeliness"))
+    assert keys and not any("area" in key for key in keys)
+
+
 @pytest.mark.parametrize("key", [["a"], ["a", "b"]])
 def test_copies_are_dropped_before_the_shuffle(spark, capsys, key):
     first_per_key(spark.range(9).selectExpr("id", "id % 2 AS a", "id % 3 AS b"), key, ["id"]).explain()

@@ -27,6 +27,25 @@ def test_a_task_compares_no_more_text_in_a_longer_or_wider_table(spark, configur
     assert most_rows_in_a_task(clean) * remark_length <= 2 * 128 * 1_000
 
 
+def filed_reports(spark, facility: str) -> DataFrame:
+    return spark.range(3_000).selectExpr(f"{facility} AS codigo_unico", f"string(id % 2000) AS {VISITS_COLUMN}")
+
+
+def test_the_rows_of_a_filing_stay_together(spark, configure):
+    configure(TASK_ROWS, 100)
+    clean = tidy_activity(filed_reports(spark, "nullif(id % 1000, 0)"))
+    placed = Counter(clean.select("codigo_unico", F.spark_partition_id()).collect())
+    assert list(placed.values()) == [2] * 1_000
+
+
+@pytest.mark.parametrize("crowded", ["-1", "NULL"])
+def test_a_filing_that_would_crowd_a_task_is_spread(spark, configure, crowded):
+    configure(TASK_ROWS, 100)
+    clean = tidy_activity(filed_reports(spark, f"IF(id % 5 = 0, {crowded}, id % 1000)"))
+    assert clean.count() == 2_000
+    assert most_rows_in_a_task(clean) < 300
+
+
 @pytest.mark.parametrize("task_rows", [10, 60, 500_000])
 def test_only_rows_that_are_equal_in_every_column_are_merged(spark, configure, task_rows):
     configure(TASK_ROWS, task_rows)
