@@ -10,6 +10,7 @@ from carereach.operators import profile
 from carereach.operators.cleaning import (
     VISITS_COLUMN,
     distinct_facilities,
+    filing_columns,
     in_country,
     parse_activity,
     tidy_districts,
@@ -76,7 +77,8 @@ def store_activity(raw: DataFrame, outputs: Outputs, volume: str = VISITS_COLUMN
     """Clean the reports and store them as CSV, with numbers in every column that mostly holds numbers."""
     candidates, seen = profile.text_columns(raw), Observation()
     counts = F.count("*").alias("rows"), profile.number_counts(candidates).alias("numbers")
-    clean = parse_activity(_staged_by_year(distinct_rows(raw).observe(seen, *counts), outputs), volume)
+    distinct = distinct_rows(raw, filing_columns(raw))
+    clean = parse_activity(_staged_by_year(distinct.observe(seen, *counts), outputs), volume)
     least = profile.NUMERIC_SHARE * seen.get["rows"]
     numeric = {name for name, count in zip(candidates, seen.get["numbers"]) if count > least}
     typed = {name: count_value(quoted(name)) for name in profile.text_columns(clean) if name in numeric}

@@ -12,6 +12,7 @@ from carereach.plans.cleaning import clean_activity
 from carereach.plans.full_run import access_score_run
 from carereach.plans.reporting import export_map_features, publish_tables
 from carereach.plans.scores import district_metrics
+from carereach.runtime import TASK_ROWS
 from carereach.sources.outputs import Outputs
 from tests.comparing import assert_same_rows, expected
 from tests.country import ACTIVITY_FILES, REGISTER_FILES, TABLES, write_files, write_tables
@@ -39,6 +40,16 @@ def test_clean_activity_is_stored_with_numbers_and_reported(spark, country, tmp_
     assert "010101" in set(stored.ubigeo) and "00-11" in set(stored.edad)
 
 
+def test_clean_activity_keeps_the_rows_of_a_filing_together(spark, tmp_path, configure):
+    configure(TASK_ROWS, 100)
+    # Made-up filings of two rows and a repeat, one of them without a facility.
+    codes = [None, *range(99)]
+    reports = [{"codigo_unico": code, "file_year": "2024", "sexo": sex} for code in codes for sex in ("F", None, None)]
+    clean = clean_activity(spark, write_tables(tmp_path / "in", emergency_activity=reports), str(tmp_path / "out"))
+    placed = clean.selectExpr("codigo_unico", "input_file_name()").collect()
+    assert (len(placed), len(set(placed))) == (200, 100)
+
+
 def test_year_and_weights_are_parameters_and_a_rerun_replaces(spark, country, tmp_path):
     district_metrics(spark, country, str(tmp_path))
     district_metrics(spark, country, str(tmp_path), year="2023", weightings={"use": Weights(0, 1, 0)})
